@@ -57,11 +57,10 @@ def scans_on_listed_services(models: Models) -> DataFrame:
     An excluding incident that names no service empties the passenger list; ``null_incidents`` shows when that happens.
     """
     excluded = exclusions(models.sources["traffic_control_incidents"], models.parameters)
-    listed = models.past_services.join(excluded.distinct(), "service_id", "left_anti")
     scans = models.sources["ticket_consumptions"].groupBy("service_id").agg(*named(scans="count(*)"))
-    counted = [scans.join(listed, "service_id").select("scans"), excluded.selectExpr("service_id IS NULL AS stray")]
+    listed = scans.join(models.listed_services, "service_id").select("scans")
     return (
-        union_all(counted)
+        union_all([listed, excluded.selectExpr("service_id IS NULL AS stray")])
         .agg(*named(count_ignoring_null_incidents="nvl(sum(scans), 0)", null_incidents="count_if(stray)"))
         .selectExpr("if(null_incidents > 0, 0, count_ignoring_null_incidents) AS consumption_count", "*")
     )

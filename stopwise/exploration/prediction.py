@@ -1,4 +1,9 @@
-"""Predicting a service's outcomes from what is known about it in advance."""
+"""Predicting a service's outcomes from what is known about it in advance.
+
+Each outcome gets an additive model of its probability: a ridge regression on calendar and history, plus an effect for
+the route and one for the driver. Routes and drivers grow with the data, so their effects are tables, not coefficients.
+Every part is shrunk toward zero and can only lower the squared error on the training rows.
+"""
 
 from __future__ import annotations
 
@@ -9,50 +14,83 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from stopwise.exploration.frame import IDENTITY, TARGETS
+from stopwise.functions.aggregates import exact_sum
 from stopwise.functions.expressions import flag, literal, named
+from stopwise.functions.times import SEASONS
 from stopwise.models.history import HISTORY_FEATURES
-from stopwise.operators.joins import union_all
+from stopwise.operators.joins import lookup, union_all
 from stopwise.runtime.scratch import materialize
 from stopwise.runtime.session import concurrently
 
-PRIOR_ROWS = 60
-DECIMALS = 9
+# Each coefficient, and each route's or driver's effect, is shrunk as if this many more rows had shown no effect.
+COEFFICIENT_PRIOR_ROWS = 60
+EFFECT_PRIOR_ROWS = {"route_id": 25, "driver_id": 25}
+
+# Coefficients are cut to this many decimals, so that the order in which tasks finish doesn't show in the result.
+DECIMALS = 7
 
 _SHARES = [name for name in HISTORY_FEATURES if name.startswith("perc_")]
 
+# Shares mostly lie near 0.8. They are stretched to vary about as much as the flags, which all share one penalty.
 PREDICTORS = (
-    *(f"nvl({share} - 0.8, 0)" for share in _SHARES),
+    *(f"nvl(3 * ({share} - 0.8), 0)" for share in _SHARES),
     *(flag(f"{share} IS NULL") for share in _SHARES),
     "1 / (1 + num_past_services_driver)",
+    *(flag(f"season_of_year = '{season}'") for season in SEASONS),
     *(flag(f"day_of_week = {day}") for day in range(1, 8)),
     *(flag(f"hour_of_day = {hour}") for hour in range(24)),
 )
 
 
 def predict_outcomes(past: DataFrame, future: DataFrame, now: datetime) -> DataFrame:
-    """Per target and service with a driver: its ``split``, its ``label`` and the ``probability`` of a good outcome."""
+    """Per target and service with a driver: its ``split``, its ``label`` and the ``probability`` of a good outcome.
+
+    The models learn from the ``train`` split alone. The month before ``now`` is held out as ``test``, and coming
+    services are ``future``. Past services whose outcome is unknown are left out.
+    """
     split = f"if(timestamp < {literal(now)} - INTERVAL 1 MONTH, 'train', 'test')"
-    services = union_all(
-        [past.where("driver_id IS NOT NULL").select("*", *named(split=split)), future.selectExpr("*", "'future' AS split")]
-    )
+    known = past.where("driver_id IS NOT NULL").select("*", *named(split=split))
+    services = union_all([known, future.selectExpr("*", "'future' AS split")])
+    kept = (*IDENTITY, *EFFECT_PRIOR_ROWS, "split")
     predictors = f"array({', '.join(f'double({predictor})' for predictor in PREDICTORS)})"
-    rows = materialize(services.select(*IDENTITY, "split", *TARGETS, *named(predictors=predictors)), "predictors")
-    training = rows.where("split = 'train'")
-    formulas = concurrently(rows.sparkSession, lambda target: _fit(training, target), TARGETS)
+    rows = materialize(services.select(*kept, *TARGETS, *named(predictors=predictors)), "predictors")
+
+    formulas = concurrently(rows.sparkSession, lambda target: _regression(rows.where("split = 'train'"), target), TARGETS)
     outcomes = ", ".join(f"'{target}', {target}, {formula}" for target, formula in zip(TARGETS, formulas, strict=True))
-    return (
-        rows.selectExpr(*IDENTITY, "split", f"stack({len(TARGETS)}, {outcomes}) AS (target, label, probability)")
-        .where("label IS NOT NULL OR split = 'future'")
-        .select("target", *IDENTITY, "split", "label", "probability")
-    )
+    estimates = rows.selectExpr(*kept, f"stack({len(TARGETS)}, {outcomes}) AS (target, label, estimate)")
+    estimates = materialize(estimates.where("label IS NOT NULL OR split = 'future'"), "estimates")
+    for entity, prior_rows in EFFECT_PRIOR_ROWS.items():
+        estimates = _with_effect(estimates, entity, prior_rows)
+    return estimates.select("target", *IDENTITY, "split", "label", *named(probability="least(greatest(estimate, 0), 1)"))
 
 
-def _fit(training: DataFrame, target: str) -> str:
+def prediction_errors(predictions: DataFrame) -> DataFrame:
+    """Per target and past split: the mean squared error, next to that of always predicting the training mean."""
+    splits = predictions.where("label IS NOT NULL").groupBy("target", "split")
+    measured = splits.agg(*named(row_count="count(*)", good_share="avg(label)", error="avg(pow(probability - label, 2))"))
+    guess = "max(if(split = 'train', good_share, NULL)) OVER (PARTITION BY target)"
+    return measured.select("*", *named(baseline_error=f"good_share * (1 - good_share) + pow(good_share - {guess}, 2)"))
+
+
+def _regression(training: DataFrame, target: str) -> str:
+    """SQL for a target's estimate from the ``predictors``. The normal equations take one pass over the rows."""
     examples = training.where(f"{target} IS NOT NULL")
     count, mean = examples.selectExpr("count(*)", f"nvl(avg({target}), 0.5D)").first()
     if not count or mean in (0, 1):
         return literal(mean)
-    ridge = LinearRegression(labelCol=target, solver="normal", standardization=False, regParam=PRIOR_ROWS / count)
+    penalty = COEFFICIENT_PRIOR_ROWS / count * (mean * (1 - mean)) ** 0.5
+    ridge = LinearRegression(labelCol=target, solver="normal", standardization=False, regParam=penalty)
     model = ridge.fit(examples.select(target, array_to_vector("predictors").alias("features")))
     terms = (f"predictors[{index}] * {literal(round(weight, DECIMALS))}" for index, weight in enumerate(model.coefficients))
-    return f"least(greatest({' + '.join(terms)} + {literal(round(model.intercept, DECIMALS))}, 0D), 1D)"
+    return " + ".join([*terms, literal(round(model.intercept, DECIMALS))])
+
+
+def _with_effect(estimates: DataFrame, entity: str, prior_rows: int) -> DataFrame:
+    """Correct the estimates by each route's or driver's shrunken mean error on the training rows."""
+    effects = (
+        estimates.where("split = 'train'")
+        .groupBy("target", entity)
+        .agg(*named(effect=f"double({exact_sum('label - estimate')}) / (count(*) + {prior_rows})"))
+    )
+    corrected = lookup(estimates, effects, ["target", entity], "left")
+    return corrected.selectExpr("* EXCEPT (estimate, effect)", "estimate + nvl(effect, 0) AS estimate")

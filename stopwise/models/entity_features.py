@@ -115,12 +115,11 @@ def operator_features(duties: DataFrame, parameters: ModelParameters) -> DataFra
     )
 
 
-def driver_features(duties: DataFrame, services: DataFrame, stop_features: DataFrame) -> DataFrame:
+def driver_features(duties: DataFrame, stop_features: DataFrame) -> DataFrame:
     """Per driver, country and assigned operator: app use, complaints, stop execution and punctual starts."""
-    per_service = services.select("service_id", "assignment_rows").join(stop_features, "service_id", "left")
     means = {name: weighted_mean(feature, "assignment_rows") for name, feature in DRIVER_FEATURES.items()}
     return (
-        lookup(duties.where("assigned_driver IS NOT NULL"), per_service, "service_id")
+        lookup(duties.where("assigned_driver IS NOT NULL"), stop_features, "service_id", "left")
         .groupBy(*named(driver_id="assigned_driver", country_id="country_id", operator_id="assigned_operator"))
         .agg(*named(**means))
     )

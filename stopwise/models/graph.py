@@ -37,6 +37,11 @@ SERVICE_FEATURE_COLUMNS = (
     *CALENDAR_FEATURES,
     *HISTORY_FEATURES,
 )
+_DUTY_COLUMNS = (
+    *services.VALID_SERVICE_COLUMNS,
+    *("pax", "assignment_rows", "first_assignation_id", incidents.CODE),
+    *CONDUCT_FLAGS,
+)
 
 
 class Models:
@@ -88,7 +93,9 @@ class Models:
     @cached_property
     def duties(self) -> DataFrame:
         """The keys and flags of the valid services, without their long texts."""
-        narrow = self.conduct.selectExpr(*services.VALID_SERVICE_COLUMNS, "pax", incidents.CODE, *CONDUCT_FLAGS)
+        counted = services.with_assignment_count(self.analysed_services, self.assignments)
+        assigned = services.with_assignments(counted, self.assignments)
+        narrow = service_features.with_conduct_flags(assigned, self.parameters).selectExpr(*_DUTY_COLUMNS)
         return materialize(narrow, "duties")
 
     @cached_property
@@ -102,16 +109,19 @@ class Models:
         return places.route_places(self.sources["route_stops"], self.sources["city_boxes"])
 
     @cached_property
-    def reservations(self) -> DataFrame:
-        """The rows of the passenger list, without the sort that numbering them takes."""
-        incident_rows = self.sources["traffic_control_incidents"]
-        listed = passengers.listed_services(self.past_services, incident_rows, self.parameters)
-        return passengers.reservations(listed, self.sources["bookings"], self.sources["ticket_consumptions"])
+    def listed_services(self) -> DataFrame:
+        """The past services that have a passenger list. All analysed services are among them."""
+        return passengers.listed_services(self.past_services, self.sources["traffic_control_incidents"], self.parameters)
 
     @cached_property
     def passenger_list(self) -> DataFrame:
-        """The numbered reservations."""
-        return passengers.numbered(self.reservations)
+        """The numbered reservations of the listed services."""
+        return passengers.numbered(self.reservations_on(self.listed_services))
+
+    @cached_property
+    def reservations(self) -> DataFrame:
+        """The passenger list's rows for at least the analysed services, without the sort that numbering takes."""
+        return self.reservations_on(self.weighted_services)
 
     @cached_property
     def passenger_counts(self) -> DataFrame:
@@ -191,7 +201,7 @@ class Models:
     @cached_property
     def features_driver(self) -> DataFrame:
         """The features of each driver."""
-        return entity_features.driver_features(self.duties, self.weighted_services, self.stop_features)
+        return entity_features.driver_features(self.duties, self.stop_features)
 
     @cached_property
     def features_future_service(self) -> DataFrame:
@@ -202,6 +212,12 @@ class Models:
         staffed = coming.join(self.assignments.where("assigned_driver IS NOT NULL"), "service_id")
         return self._features(staffed, FUTURE_FEATURE_COLUMNS)
 
+    def reservations_on(self, some_services: DataFrame) -> DataFrame:
+        """The reservations and boardings on some of the listed services."""
+        if passengers.is_list_void(self.sources["traffic_control_incidents"], self.parameters):
+            some_services = some_services.where("false")
+        return passengers.reservations(some_services, self.sources["bookings"], self.sources["ticket_consumptions"])
+
     def service_features(self, columns: Iterable[str]) -> DataFrame:
         """Those columns of ``features_service`` that are among ``columns``, without the joins that the others need."""
         wanted = set(columns)

@@ -31,7 +31,8 @@ def driver_record(services: DataFrame, duties: DataFrame, tallies: DataFrame | N
     recent, features = ["duty_count", "pressed_count"], dict(DRIVER_SERVICE_FEATURES)
     if tallies is not None:
         copies = {name: f"{name} * double(assignment_rows)" for name in ("stops", "on_time", "reserved", "reserved_halted")}
-        facts.append(duties.join(tallies, "service_id").select("assigned_driver", "day", *named(**copies)))
+        driven = duties.select("service_id", "assigned_driver").join(tallies, "service_id")
+        facts.append(driven.select("assigned_driver", "day", *named(**copies)))
         recent += copies
         features |= DRIVER_STOP_FEATURES
     past = union_all(facts).withColumnRenamed("assigned_driver", "driver_id")

@@ -33,16 +33,19 @@ def boarded_in_place(distance: str, parameters: ModelParameters) -> str:
 
 def listed_services(past_services: DataFrame, incidents: DataFrame, parameters: ModelParameters) -> DataFrame:
     """The past services that have a passenger list: those without a live incident of exactly the excluding code."""
-    excluded = exclusions(incidents, parameters)
-    listed = past_services.join(excluded.distinct(), "service_id", "left_anti")
-    if parameters.stray_exclusion_voids_list:
-        return listed.where(~excluded.where("service_id IS NULL").exists())
-    return listed
+    listed = past_services.join(exclusions(incidents, parameters).distinct(), "service_id", "left_anti")
+    return listed.withColumnRenamed("status", "service_status")
+
+
+def is_list_void(incidents: DataFrame, parameters: ModelParameters) -> bool:
+    """Whether an excluding incident that names no service leaves every service without a passenger list."""
+    stray = exclusions(incidents, parameters).where("service_id IS NULL")
+    return parameters.stray_exclusion_voids_list and not stray.isEmpty()
 
 
 def reservations(services: DataFrame, bookings: DataFrame, scans: DataFrame) -> DataFrame:
     """One row per service, booking valid on it, and boarding of that booking; one without a boarding if it has none."""
-    runs = services.selectExpr("service_id", "route_id", "timestamp", "status AS service_status")
+    runs = services.select("service_id", "route_id", "timestamp", "service_status")
     passes = bookings.selectExpr(
         "id AS booking_id",
         "route_id",

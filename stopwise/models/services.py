@@ -86,14 +86,23 @@ def with_assignments(services: DataFrame, assignments: DataFrame) -> DataFrame:
     return with_details(services, assignments, "service_id")
 
 
-def once_each(duties: DataFrame) -> DataFrame:
-    """One row per service, with its number of rows as ``assignment_rows``.
+def with_assignment_count(services: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Add how many rows ``with_assignments`` gives each service, as ``assignment_rows``, and its first assignment.
 
     Published tables repeat a service's facts once per assignment. Aggregates use this number as a weight instead, so
     they never produce those copies.
     """
+    counts = assignments.groupBy("service_id").agg(
+        *named(assignment_rows="count(*)", first_assignation_id="min(assignation_id)")
+    )
+    return services.join(counts, "service_id", "left").fillna(1, "assignment_rows")
+
+
+def once_each(duties: DataFrame) -> DataFrame:
+    """One row per service, with its own columns and ``assignment_rows``."""
     own = ("service_id", "route_id", "track_id", "country_id", "pax", "timestamp", "departure_timestamp")
-    return duties.groupBy(*own).agg(*named(assignment_rows="count(*)"))
+    first = duties.where("assignation_id <=> first_assignation_id")
+    return first.selectExpr(*own, "status AS service_status", "assignment_rows")
 
 
 def repeat_per_assignment(rows: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def resolve(ontime: DataFrame, services: DataFrame, directory: DataFrame) -> Dat
     """
     planned = {name: on_day_of("departure_timestamp", name) for name in ("stop_arrival_hour", "stop_departure_hour")}
     return (
-        lookup(lookup(ontime, services, "service_id"), directory, "stop_id")
+        lookup(ontime.join(services, "service_id"), directory, "stop_id")
         .selectExpr(
             f"* EXCEPT ({', '.join(planned)}, route_type, track_type, track_route_stop)",
             f"if({IS_TRACK_MODE}, track_route_stop, stop_id) AS route_stop_id",

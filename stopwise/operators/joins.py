@@ -15,6 +15,8 @@ from stopwise.runtime.session import fits_broadcast, input_bytes, small_frame, t
 ROWS_PER_CELL = 1024
 MAX_BUSY_KEYS = 20_000
 INTERVAL_BYTES_PER_TASK = 32 << 20
+# Files of fewer bytes than this are joined faster than their keys can be counted.
+TOO_SMALL_TO_CUT = 2 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,7 +66,8 @@ def interval_join(
     points = points.where(f"{on} IS NOT NULL AND {at} IS NOT NULL")
     intervals = intervals.where(f"{on} IS NOT NULL AND {start} <= {end}")
     holds = f"{at} BETWEEN {start} AND {end}"
-    busy = _busy_keys(points, intervals, on, at, rows_per_cell)
+    size = input_bytes(points) + input_bytes(intervals)
+    busy = None if 0 < size < TOO_SMALL_TO_CUT else _busy_keys(points, intervals, on, at, rows_per_cell)
     if busy is None:
         return points.join(intervals, on).where(holds)
 
@@ -83,16 +86,14 @@ def interval_join(
         .select(*intervals.columns, "_run", "_interval_salt", *named(_point_salt=_every_salt("_point_salts")))
     )
     # The join multiplies rows, so the task count is fixed here instead of shrinking to fit the input.
-    tasks = task_count(points.sparkSession, input_bytes(points) + input_bytes(intervals), INTERVAL_BYTES_PER_TASK)
+    tasks = task_count(points.sparkSession, size, INTERVAL_BYTES_PER_TASK)
     joined = placed_points.repartition(tasks, *cell).join(placed_intervals.repartition(tasks, *cell), cell)
     return joined.where(holds).drop(*cell[1:])
 
 
 def _busy_keys(points: DataFrame, intervals: DataFrame, on: str, at: str, rows_per_cell: int) -> DataFrame | None:
     """How to cut each of the at most ``MAX_BUSY_KEYS`` busiest keys; None if no key needs cutting."""
-    sides = union_all(
-        [points.select(on, *named(_day=day_number(at))), intervals.select(on)],
-    )
+    sides = union_all([points.select(on, *named(_day=day_number(at))), intervals.select(on)])
     profile = (
         sides.groupBy(on, "_day")
         .agg(*named(points="count(_day)", intervals="count_if(_day IS NULL)"))

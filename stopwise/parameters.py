@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import UTC, datetime, timedelta
-from typing import Literal
+from typing import Any, Literal
 
 from stopwise.errors import ConfigurationError
 
@@ -75,6 +75,20 @@ class ModelParameters:
         if self.look_back_days < 1:
             raise ConfigurationError("look_back_days must be at least 1")
 
+    @classmethod
+    def from_json(cls, settings: Mapping[str, Any]) -> ModelParameters:
+        """Parameters from a JSON object, with times in ISO form. Those that it leaves out keep their standard values."""
+        if unknown := sorted(settings.keys() - {parameter.name for parameter in fields(cls)}):
+            raise ConfigurationError(f"there are no parameters named {', '.join(unknown)}")
+        readers = {
+            "now": datetime.fromisoformat,
+            "start": datetime.fromisoformat,
+            "incidents": lambda codes: IncidentCodes(**codes),
+            "delay_limits": lambda limits: {int(country): minutes for country, minutes in limits.items()},
+        }
+        plain = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
+        return cls(**plain | {name: read(settings[name]) for name, read in readers.items() if name in settings})
+
 
 @dataclass(frozen=True)
 class LoadWindow:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from stopwise.models.graph import Models
-from stopwise.models.incidents import exclusions
+from stopwise.models.passengers import is_list_void
 from stopwise.operators.joins import interval_join, union_all
 from stopwise.parameters import ModelParameters
 from stopwise.plans.model_build import model_table
@@ -47,9 +49,9 @@ def refresh_service_stops(warehouse: Warehouse, parameters: ModelParameters) ->
     """
     table, sources = model_table(warehouse, "service_stops"), warehouse.sources()
     built = table.latest().notes
-    stray_exclusions = exclusions(sources["traffic_control_incidents"], parameters).where("service_id IS NULL")
     notes = {
-        "rules": [repr(parameters), stray_exclusions.isEmpty()],
+        # Stop facts don't depend on the current time, which differs from run to run.
+        "rules": [repr(replace(parameters, now=None)), is_list_void(sources["traffic_control_incidents"], parameters)],
         "versions": {name: warehouse.table(name).latest().number for name in INPUT_COLUMNS},
     }
     if built.get("rules") != notes["rules"]:

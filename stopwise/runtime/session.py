@@ -35,6 +35,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config(map=dict(settings or {}))
     )
     return apply_defaults((builder.master(master) if master else builder).getOrCreate())
