@@ -6,6 +6,7 @@ A graph has one row per point, with the arrays ``neighbours`` and ``weights``.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import Literal
 
 import numpy as np
@@ -18,12 +19,18 @@ from stopwise.operators.arrays import numbers, pack, starts, unpack
 from stopwise.operators.tiling import Tiling
 from stopwise.runtime.scratch import materialize
 
-POINTS_PER_TILE = 25_000
-LANDMARKS = 4096
-SWEEPS = 4
-STEPS_PER_SWEEP = 80
-REPULSIONS_PER_STEP = 3
-MAX_PUSH = 4.0
+POINTS_PER_TILE = 10_000
+LANDMARKS = 512
+# Each point draws this many of its edges by weight, and each step pulls it along a few of these.
+EDGE_DRAWS = 32
+PULLS_PER_STEP = 4
+PUSHES_PER_STEP = 4
+STEPS = 240
+SWEEPS = 12
+FIRST_RATE = 3.0
+# Repulsion grows over the steps: groups first gather, then spread out.
+REPULSION = (1.0, 25.0)
+MAX_PUSH = 0.5
 # Equal points start this far apart, or nothing could push them apart.
 JITTER = 0.05
 
@@ -79,59 +86,59 @@ def lay_out(graph: DataFrame, start: DataFrame, key: str, points_per_tile: int =
     shaken = {axis: f"{axis} + xxhash64('{axis}', {key}) / pow(2, 63) * {JITTER}" for axis in "xy"}
     points = materialize(start.select(key, *named(**shaken)), "layout")
     count = points.count()
-    tiling = Tiling.fit(points, ["x", "y"], count, points_per_tile)
-    points = materialize(tiling.assign(points), "layout")
-    edges = materialize(graph.join(points.select(key, "tile"), key), "layout-edges")
-    watched = edges.selectExpr("tile", f"explode(neighbours) AS {key}").unionByName(points.select("tile", key))
-    watched = materialize(watched.distinct(), "layout-watched")
-    unconnected = points.join(edges, key, "left_anti").drop("tile")
+    tiling = Tiling.fit(points, ["x", "y"], count, math.ceil(count / points_per_tile))
+    drawn = graph.select(key, F.arrow_udf(_draw_edges, "ARRAY<BIGINT>")("neighbours", "weights").alias("tails"))
+    edges = tiling.assign(points).join(drawn, key, "left")
+    edges = materialize(edges.select("tile", key, *named(tails=f"nvl(tails, array_repeat({key}, {EDGE_DRAWS}))")), "edges")
 
-    def by_tile(rows: DataFrame):
-        return rows.repartitionById(tiling.tiles, "tile").groupBy("tile")
+    landmarks = numbers(points.select(key).orderBy(F.xxhash64(key)).limit(LANDMARKS).toArrow()[key])
+    everywhere = f"explode(from_json('{landmarks.tolist()}', 'ARRAY<BIGINT>')) AS {key}"
+    watched = edges.selectExpr("tile", f"explode(array_append(array_distinct(tails), {key})) AS {key}")
+    watched = watched.unionByName(edges.select("tile").distinct().selectExpr("tile", everywhere))
+    watched = materialize(watched.distinct(), "watched")
 
-    for sweep in range(SWEEPS):
-        landmarks = points.orderBy(F.xxhash64(key, F.lit(sweep))).limit(LANDMARKS).toArrow()
-        descend = _descent(key, sweep, count, _plane(landmarks), numbers(landmarks["tile"]))
-        tiles = by_tile(edges).cogroup(by_tile(watched.join(points.drop("tile"), key)))
-        points = materialize(tiles.applyInArrow(descend, f"{key} BIGINT, x DOUBLE, y DOUBLE, tile INT"), "layout")
-    return points.drop("tile").unionByName(unconnected)
+    # A lone tile has no positions to exchange.
+    for steps in np.array_split(np.arange(STEPS), SWEEPS if tiling.tiles > 1 else 1):
+        tiles = tiling.group(edges).cogroup(tiling.group(watched.join(points, key)))
+        moved = tiles.applyInArrow(_descent(key, steps, count, landmarks), f"{key} BIGINT, x DOUBLE, y DOUBLE")
+        points = materialize(moved, "layout")
+    return points
 
 
-def _plane(rows: pa.Table) -> np.ndarray:
-    return (numbers(rows["x"]) + 1j * numbers(rows["y"])).astype(np.complex64)
+def _draw_edges(neighbour_lists: pa.Array, weight_lists: pa.Array) -> pa.Array:
+    """Neighbours at even steps along each point's running weight, so that each is drawn in proportion to its weight."""
+    (neighbours, lengths), (weights, _) = unpack(neighbour_lists), unpack(weight_lists)
+    running = np.r_[0, np.cumsum((weights * 2**30).astype(np.int64) + 1)]
+    before, after = running[starts(lengths), None], running[np.cumsum(lengths), None]
+    draws = before + (after - before) * np.arange(1, 2 * EDGE_DRAWS, 2) // (2 * EDGE_DRAWS)
+    return pack(neighbours[np.searchsorted(running, draws, side="right") - 1])
 
 
-def _descent(key: str, sweep: int, count: int, landmarks: np.ndarray, landmark_tiles: np.ndarray):
-    """One sweep over a tile. In each step, every point follows one edge drawn by weight and flees a few random points."""
+def _descent(key: str, steps: np.ndarray, count: int, landmarks: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Some steps of gradient descent on one tile. Positions are complex numbers."""
 
     def descend(edges: pa.Table, watched: pa.Table) -> pa.Table:
-        if not edges.num_rows:
-            return watched.select([key, "x", "y", "tile"]).slice(0, 0)
-        edges, watched, tile = edges.sort_by(key), watched.sort_by(key), edges["tile"][0].as_py()
-        keys, positions = numbers(watched[key]), _plane(watched)
+        edges, watched = edges.sort_by(key), watched.sort_by(key)
+        keys, positions = numbers(watched[key]), (numbers(watched["x"]) + 1j * numbers(watched["y"])).astype(np.complex64)
         own = np.searchsorted(keys, numbers(edges[key]))
-        (neighbours, lengths), (weights, _) = unpack(edges["neighbours"]), unpack(edges["weights"])
-        tails, running = np.searchsorted(keys, neighbours), np.r_[0, np.cumsum(weights, dtype=float)]
-        first, last = starts(lengths), np.cumsum(lengths) - 1
-        distant = landmarks[landmark_tiles != tile]
-        random = np.random.default_rng([sweep, tile])
-
-        for step in range(STEPS_PER_SWEEP):
-            rate = np.float32(1 - (sweep + step / STEPS_PER_SWEEP) / SWEEPS)
-            draws = random.uniform(running[first], running[last + 1])
+        tails = np.searchsorted(keys, unpack(edges["tails"])[0]).reshape(len(own), EDGE_DRAWS).T.copy()
+        distant = positions[np.setdiff1d(np.searchsorted(keys, landmarks), own)]
+        random = np.random.default_rng([steps[0], edges["tile"][0].as_py()])
+
+        for step, repulsion in zip(steps.tolist(), np.geomspace(*REPULSION, STEPS)[steps].tolist()):
             here = positions[own]
-            gap = here - positions[tails[np.clip(np.searchsorted(running, draws) - 1, first, last)]]
-            move = -gap / (1 + np.abs(gap) ** 2)
+            stride = EDGE_DRAWS // PULLS_PER_STEP
+            to_tails = positions[tails[step % stride :: stride]] - here
+            pull = (to_tails * (1 / (1 + np.abs(to_tails) ** 2))).mean(axis=0)
 
             nearby = random.binomial(len(own), len(own) / count) if len(distant) else len(own)
             others = np.r_[random.choice(here, nearby), random.choice(distant, len(own) - nearby)]
-            for shift in random.integers(len(own), size=REPULSIONS_PER_STEP):
-                gap = here - np.roll(others, shift)
-                apart = np.abs(gap) + np.float32(1e-3)
-                move += gap / apart * np.minimum(1 / (apart * (1 + apart**2)), MAX_PUSH) / 2
-            positions[own] = here + rate * move
+            away = here - np.stack([np.roll(others, shift) for shift in random.integers(len(own), size=PUSHES_PER_STEP)])
+            apart = np.abs(away) + 1e-3
+            force = np.minimum(repulsion / PUSHES_PER_STEP / (apart * (1 + apart**2)), MAX_PUSH)
+            positions[own] = here + FIRST_RATE * (1 - step / STEPS) * (pull + (away * (force / apart)).sum(axis=0))
 
         moved = positions[own].astype(complex)
-        return pa.table({key: edges[key], "x": moved.real, "y": moved.imag, "tile": edges["tile"]})
+        return pa.table({key: edges[key], "x": moved.real, "y": moved.imag})
 
     return descend

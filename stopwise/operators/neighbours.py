@@ -17,6 +17,7 @@ from stopwise.operators.joins import lookup
 from stopwise.operators.ranking import first_per_key
 from stopwise.operators.tiling import Tiling
 from stopwise.runtime.scratch import materialize
+from stopwise.runtime.session import task_count
 
 PLACES_PER_TILE = 50_000
 DISTANCES_PER_BLOCK = 1 << 15
@@ -33,12 +34,10 @@ def euclidean_neighbours(
     neighbours can be, and then only those other tiles that lie within that bound.
     """
     places = materialize(representatives(points, key, axes, count + 1), "places")
-    tiling = Tiling.fit(places, axes, places.count(), places_per_tile)
+    distinct = places.count()
+    tiling = Tiling.fit(places, axes, distinct, task_count(points.sparkSession, distinct, places_per_tile))
     schema = ", ".join(f"{axis} DOUBLE" for axis in axes) + ", neighbours ARRAY<BIGINT>, distances ARRAY<DOUBLE>"
 
-    def by_tile(rows: DataFrame):
-        return rows.repartitionById(tiling.tiles, "tile").groupBy("tile")
-
     def search(seekers: pa.Table, residents: pa.Table) -> pa.Table:
         keys, copies = unpack(residents["members"])
         found, distances = nearest(matrix(seekers, axes), np.repeat(matrix(residents, axes), copies, axis=0), count + 1)
@@ -56,10 +55,10 @@ def euclidean_neighbours(
                 visits[visitor].append(tile)
         return lists.append_column("visits", pa.array(visits, pa.list_(pa.int32())))
 
-    at_home = by_tile(tiling.assign(places)).applyInArrow(search_at_home, f"{schema}, visits ARRAY<INT>")
+    at_home = tiling.group(tiling.assign(places)).applyInArrow(search_at_home, f"{schema}, visits ARRAY<INT>")
     at_home = materialize(at_home, "neighbours")
-    visitors = by_tile(at_home.selectExpr(*axes, "explode(visits) AS tile"))
-    abroad = visitors.cogroup(by_tile(tiling.assign(places))).applyInArrow(search, schema)
+    visitors = tiling.group(at_home.selectExpr(*axes, "explode(visits) AS tile"))
+    abroad = visitors.cogroup(tiling.group(tiling.assign(places))).applyInArrow(search, schema)
     lists = merge_lists(at_home.drop("visits").unionByName(abroad), axes, count + 1)
     return without_self(lookup(points.select(key, *axes), lists, axes), key, count)
 

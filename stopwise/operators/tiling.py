@@ -8,11 +8,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stopwise.operators.arrays import matrix, numbers
-from stopwise.runtime.session import task_count
 
 SAMPLES_PER_TILE = 64
 MAX_TILES = 16_384
@@ -35,9 +34,9 @@ class Tiling:
     root: _Cut | int
 
     @classmethod
-    def fit(cls, points: DataFrame, axes: Sequence[str], count: int, points_per_tile: int) -> Tiling:
-        """Tiles for ``count`` points: at least one per core, unless they would hold only a handful."""
-        tiles = min(task_count(points.sparkSession, count, points_per_tile), count // SAMPLES_PER_TILE + 1, MAX_TILES)
+    def fit(cls, points: DataFrame, axes: Sequence[str], count: int, tiles: int) -> Tiling:
+        """About ``tiles`` tiles for ``count`` points; fewer if each would hold only a handful."""
+        tiles = max(min(tiles, count // SAMPLES_PER_TILE, MAX_TILES), 1)
         wanted = tiles * SAMPLES_PER_TILE
         sample = points.select(*axes).where(f"pmod(xxhash64({', '.join(axes)}), {max(count, 1)}) < {wanted}")
         return cls(tuple(axes), tiles, _grow(matrix(sample.limit(2 * wanted).toArrow(), axes), tiles, itertools.count()))
@@ -54,6 +53,10 @@ class Tiling:
 
         return points.withColumn("tile", F.arrow_udf(tile_of, "int")(*self.axes))
 
+    def group(self, rows: DataFrame) -> GroupedData:
+        """Group rows by their ``tile``, with one task per tile."""
+        return rows.repartitionById(self.tiles, "tile").groupBy("tile")
+
     def reached(self, positions: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each tile that the balls around the positions may reach, with the indexes of those that do."""
         pending = [(self.root, np.arange(len(positions)))]

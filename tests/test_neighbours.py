@@ -107,7 +107,8 @@ def test_graph_weights_fall_from_one_and_combine_fuzzily(spark):
     assert strongest("union") == {1, 5}
 
 
-def test_layout_gathers_groups_that_start_out_mixed(spark):
+@pytest.mark.parametrize("points_per_tile", [80, 1000])
+def test_layout_gathers_groups_that_start_out_mixed(spark, points_per_tile):
     draw = np.random.default_rng(5)
     groups = np.arange(600) % 6
     distances = brute_force.euclidean(np.eye(6)[groups] * 8 + draw.normal(size=(600, 6)))
@@ -115,7 +116,7 @@ def test_layout_gathers_groups_that_start_out_mixed(spark):
     lists = small_frame(spark, ((key, row.tolist(), distances[key, row].tolist()) for key, row in enumerate(order)), LISTS)
     start = spark.createDataFrame(pd.DataFrame(draw.normal(0, 3, (601, 2)), columns=["x", "y"]).reset_index(names="key"))
 
-    layout = np.array(rows(lay_out(fuzzy_graph(lists, "key", 15), start, "key")))
+    layout = np.array(rows(lay_out(fuzzy_graph(lists, "key", 15), start, "key", points_per_tile)))
 
     assert layout[:, 0].tolist() == list(range(601))
     assert brute_force.closeness(layout[:600, 1:], np.not_equal.outer(groups, groups) * 1.0) < 0.1
