@@ -82,7 +82,8 @@ def _foreign_key_report(sources: Sources, key: ForeignKey) -> DataFrame:
         for parent, in_other in ((key.parent, False), (key.other_parent, True))
         if parent
     )
-    orphan = "value IS NOT NULL AND found IS NULL"
+    # With two parents, one value may be missing from both.
+    distinct = "DISTINCT" if key.other_parent else "ALL"
     return (
         sources[key.child]
         .groupBy(*named(value=quoted(key.column), in_other=f"nvl({key.other_when}, false)"))
@@ -95,8 +96,8 @@ def _foreign_key_report(sources: Sources, key: ForeignKey) -> DataFrame:
                 parent_table=literal(key.parent),
                 row_count="nvl(sum(rows), 0)",
                 null_rows="nvl(sum(rows) FILTER (WHERE value IS NULL), 0)",
-                orphan_rows=f"nvl(sum(rows) FILTER (WHERE {orphan}), 0)",
-                orphan_keys=f"count_if({orphan})",
+                orphan_rows="nvl(sum(rows) FILTER (WHERE value IS NOT NULL AND found IS NULL), 0)",
+                orphan_keys=f"count({distinct} value) FILTER (WHERE found IS NULL)",
             )
         )
     )

@@ -17,7 +17,7 @@ _NOISE = 1e-14
 
 _VECTOR = "STRUCT<x: DOUBLE, y: DOUBLE, z: DOUBLE>"
 _EDGE = f"STRUCT<inward: {_VECTOR}, from_start: {_VECTOR}, from_end: {_VECTOR}>"
-_OUTLINES = f"ARRAY<STRUCT<name: STRING, corners: ARRAY<{_VECTOR}>, edges: ARRAY<{_EDGE}>>>"
+_OUTLINE = f"STRUCT<name: STRING, centre: {_VECTOR}, radius: DOUBLE, corners: ARRAY<{_VECTOR}>, edges: ARRAY<{_EDGE}>>"
 
 Box = tuple[str, float, float, float, float]
 
@@ -44,18 +44,25 @@ def nearest_box(point: str, boxes: Iterable[Box]) -> str:
     A box is (name, west, east, north, south) and stands for the polygon with great-circle edges through its corners.
     The distance is 0 inside and on the edge. The structs order by distance, to the micrometre, and then by name.
     """
-    outlines = json.dumps([_outline(*box) for box in boxes])
+    outlines = f"from_json({literal(json.dumps([_outline(*box) for box in boxes]))}, 'ARRAY<{_OUTLINE}>')"
 
     def along(vector: str) -> str:
         return "(" + " + ".join(f"{point}.{axis} * {vector}.{axis}" for axis in "xyz") + ")"
 
-    gap = "sqrt(" + " + ".join(f"pow({point}.{axis} - corner.{axis}, 2)" for axis in "xyz") + ")"
-    to_corners = f"array_min(transform(box.corners, corner -> 2 * asin(least({gap} / 2, 1))))"
-    to_edges = f"""array_min(transform(box.edges, edge ->
-        if({along("edge.from_start")} > 0 AND {along("edge.from_end")} > 0, abs(asin({along("edge.inward")})), NULL)))"""
+    def straight_to(vector: str) -> str:
+        return "sqrt(" + " + ".join(f"pow({point}.{axis} - {vector}.{axis}, 2)" for axis in "xyz") + ")"
+
+    # No box is farther than its centre, nor nearer than that less its radius. This leaves only a few to measure.
+    nearest_centre = f"array_min(transform({outlines}, box -> {straight_to('box.centre')}))"
+    shortlist = f"""transform(array({nearest_centre}), bound ->
+        filter({outlines}, box -> {straight_to("box.centre")} - box.radius <= bound + {_NOISE}))[0]"""
+
+    to_corners = f"array_min(transform(box.corners, corner -> 2 * asin(least({straight_to('corner')} / 2, 1))))"
+    faces_edge = f"{along('edge.from_start')} > 0 AND {along('edge.from_end')} > 0"
+    to_edges = f"array_min(transform(box.edges, edge -> if({faces_edge}, abs(asin({along('edge.inward')})), NULL)))"
     inside = f"size(box.edges) > 2 AND forall(box.edges, edge -> {along('edge.inward')} > -{_NOISE})"
-    measured = f"""transform(from_json({literal(outlines)}, '{_OUTLINES}'), box ->
-        named_struct('name', box.name, 'metres', if({inside}, 0, least({to_corners}, {to_edges})) * {EARTH_RADIUS_M}))"""
+    metres = f"if({inside}, 0, least({to_corners}, {to_edges})) * {EARTH_RADIUS_M}"
+    measured = f"transform({shortlist}, box -> named_struct('name', box.name, 'metres', {metres}))"
     return f"""array_min(transform({measured}, box ->
         named_struct('rank', rint(box.metres * 1e6), 'name', box.name, 'distance_m', box.metres)))"""
 
@@ -64,15 +71,22 @@ def _outline(name: str, west: float, east: float, north: float, south: float) ->
     """A box's corners and, per edge, its plane's inward normal and the directions in which it leaves its ends."""
     lat, lng = np.radians([south, south, north, north]), np.radians([west, east, east, west])
     corners = np.column_stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
+    centre = corners.sum(axis=0) / np.linalg.norm(corners.sum(axis=0))
     edges = []
     for start, end in zip(corners, np.roll(corners, -1, axis=0), strict=True):
         normal = np.cross(start, end - start)
         if np.linalg.norm(normal) > _NOISE:
             normal /= np.linalg.norm(normal)
-            inward = normal if normal @ corners.sum(axis=0) >= 0 else -normal
+            inward = normal if normal @ centre >= 0 else -normal
             sides = {"inward": inward, "from_start": np.cross(normal, start), "from_end": np.cross(end, normal)}
             edges.append({side: _components(vector) for side, vector in sides.items()})
-    return {"name": name, "corners": [_components(corner) for corner in corners], "edges": edges}
+    return {
+        "name": name,
+        "centre": _components(centre),
+        "radius": np.linalg.norm(corners - centre, axis=1).max(),
+        "corners": [_components(corner) for corner in corners],
+        "edges": edges,
+    }
 
 
 def _components(vector: np.ndarray) -> dict[str, float]:

@@ -54,9 +54,8 @@ def with_country(services: DataFrame, routes: DataFrame, sites: DataFrame) -> Da
     """The services whose route and primary site exist, with that site's country. ``id`` becomes ``service_id``."""
     countries = sites.selectExpr("id AS primary_site", "country_id", "country_name")
     lines = routes.selectExpr("id AS route_id", "primary_site", "circular AS route_circular")
-    return services.withColumnRenamed("id", "service_id").join(
-        lines.join(countries, "primary_site").drop("primary_site"), "route_id"
-    )
+    runs = services.withColumnRenamed("id", "service_id")
+    return runs.join(lines, "route_id").join(countries, "primary_site").drop("primary_site")
 
 
 def in_period(services: DataFrame, since: datetime | None = None, until: datetime | None = None) -> DataFrame:

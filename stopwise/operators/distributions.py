@@ -33,6 +33,12 @@ def value_shares(frame: DataFrame, columns: Mapping[str, str], total: int, by: S
     )
 
 
+def most_frequent(frame: DataFrame, elements: str, count: int) -> list[tuple[object, int]]:
+    """The ``count`` most frequent elements of an array column with their frequencies, most frequent first."""
+    frequencies = frame.selectExpr(f"explode({elements}) AS element").groupBy("element").count()
+    return [tuple(row) for row in frequencies.orderBy(["count", "element"], ascending=False).take(count)]
+
+
 def quantiles(
     frame: DataFrame, value: str, by: Sequence[str] = (), levels: Mapping[str, float] = BOX_QUANTILES
 ) -> DataFrame:

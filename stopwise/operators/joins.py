@@ -12,6 +12,9 @@ from stopwise.functions.expressions import named, quoted
 from stopwise.functions.times import day_number
 from stopwise.runtime.session import fits_broadcast, input_bytes, small_frame, task_count
 
+HOT_KEY_ROWS = 10_000
+HOT_KEY_SIGHTINGS = 10
+
 ROWS_PER_CELL = 1024
 MAX_BUSY_KEYS = 20_000
 INTERVAL_BYTES_PER_TASK = 32 << 20
@@ -33,11 +36,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 def with_details(rows: DataFrame, details: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to any number of ``details`` each, where one row may own a large share of the details.
 
-    The optional side of an outer join can't be split. Unless the details are small, matched and unmatched rows are
-    therefore found apart: by an inner join, which can be split, and by an anti join against the distinct keys.
+    The optional side of an outer join can't be split. If there is a hot key, matched and unmatched rows are therefore
+    found apart: by an inner join, which can be split, and by an anti join against the distinct keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(details):
+    details = details.dropna(subset=keys)
+    if fits_broadcast(details) or not _has_hot_key(details, keys):
         return rows.join(details, keys, "left")
     unmatched = rows.join(details.select(*keys).distinct(), keys, "left_anti")
     return rows.join(details, keys).unionByName(unmatched, allowMissingColumns=True)
@@ -91,6 +95,12 @@ def interval_join(
     return joined.where(holds).drop(*cell[1:])
 
 
+def _has_hot_key(frame: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample shows a key with about ``HOT_KEY_ROWS`` rows. It chooses a plan, and never affects a result."""
+    sampled = frame.select(*keys).sample(HOT_KEY_SIGHTINGS / HOT_KEY_ROWS, seed=0)
+    return not sampled.groupBy(*keys).count().where(f"count >= {HOT_KEY_SIGHTINGS}").isEmpty()
+
+
 def _busy_keys(points: DataFrame, intervals: DataFrame, on: str, at: str, rows_per_cell: int) -> DataFrame | None:
     """How to cut each of the at most ``MAX_BUSY_KEYS`` busiest keys; None if no key needs cutting."""
     sides = union_all([points.select(on, *named(_day=day_number(at))), intervals.select(on)])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stopwise.functions.aggregates import exact_sum, repeatable_mean
 from stopwise.functions.expressions import literal, named
 from stopwise.operators.arrays import matrix, numbers, owners, places, unpack
+from stopwise.operators.distributions import most_frequent
 from stopwise.runtime.scratch import materialize
 
 FREQUENT_POSITIONS = 1536
@@ -49,13 +50,12 @@ class Moments:
     @classmethod
     def of(cls, frame: DataFrame, key: str, dense: Sequence[str] = (), limit: int = FREQUENT_POSITIONS) -> Moments:
         """Measure a frame that has a unique ``key`` and is cheap to read again."""
-        counts = frame.selectExpr("explode(positions) AS position").groupBy("position").count()
-        top = counts.orderBy(["count", "position"], ascending=False).take(limit + 1)
-        frequent = np.sort(np.array([row.position for row in top[:limit]], dtype=int))
+        top = most_frequent(frame, "positions", limit + 1)
+        frequent = np.sort(np.array([position for position, _ in top[:limit]], dtype=int))
         products, most_rare = _sums_of_products(frame, tuple(dense), frequent)
         rows = max(products[0, 0], 1)
         mean = products[0, 1:] / rows
-        rare_variance = most_rare * top[limit]["count"] / rows if len(top) > limit else 0.0
+        rare_variance = most_rare * top[limit][1] / rows if len(top) > limit else 0.0
         return cls(frame, key, tuple(dense), frequent, mean, products[1:, 1:] / rows - np.outer(mean, mean), rare_variance)
 
     def project(self, dense: bool = True, sparse: bool = True, spread: float | None = None) -> DataFrame:

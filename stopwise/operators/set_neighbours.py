@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from stopwise.functions.expressions import named, one_of
 from stopwise.operators.arrays import numbers, pack, places, starts, unpack
+from stopwise.operators.distributions import most_frequent
 from stopwise.operators.joins import lookup
 from stopwise.operators.neighbours import merge_lists, representatives, smallest_per_row, without_self
 from stopwise.runtime.scratch import materialize
@@ -26,7 +27,7 @@ PROFILE_BITS = 64
 # A large circle is cut into blocks of this many seeking profiles against this many times as many candidate profiles.
 SEEKERS_PER_BLOCK = 1024
 CANDIDATE_FACTOR = 64
-PROFILES_PER_TASK = 30_000
+POINTS_PER_TASK = 8192
 DISTANCES_AT_ONCE = 1 << 18
 
 _PROFILE = ["circle", "bits", "size"]
@@ -44,9 +45,10 @@ def dice_neighbours(
 
     The distance is 1 minus twice the shared elements over the sum of both sizes, and 0 between two empty sets.
     """
-    memberships = materialize(_memberships(points, key, elements, profile_bits), "circles")
+    tasks = task_count(points.sparkSession, points.count(), POINTS_PER_TASK)
+    frequent = [element for element, _ in most_frequent(points, elements, profile_bits)]
+    memberships = materialize(_memberships(points.repartition(tasks, key), key, elements, frequent), "circles")
     profiles = materialize(representatives(memberships, key, _PROFILE, count + 1), "profiles")
-    tasks = task_count(points.sparkSession, profiles.count(), PROFILES_PER_TASK)
 
     def search(blocks: pa.Table) -> pa.Table:
         return _search_blocks(blocks, count + 1)
@@ -62,10 +64,8 @@ def dice_neighbours(
     return without_self(merge_lists(per_point, [key], count + 1), key, count)
 
 
-def _memberships(points: DataFrame, key: str, elements: str, profile_bits: int) -> DataFrame:
+def _memberships(points: DataFrame, key: str, elements: str, frequent: list[int]) -> DataFrame:
     """One row per point and circle. A circle is named by its rare elements, each followed by a comma."""
-    frequencies = points.selectExpr(f"explode({elements}) AS element").groupBy("element").count()
-    frequent = [row.element for row in frequencies.orderBy(["count", "element"], ascending=False).take(profile_bits)]
     is_frequent = one_of("element", frequent)
     bit = f"shiftleft(1L, int(array_position(array({', '.join(map(str, frequent)) or 0}), element)) - 1)"
     subsets = """aggregate(rare, array(''), (circles, element) ->

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +54,15 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def briefly_stored(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of a block, as jobs that never end need it."""
+    spark = reader or frame.sparkSession
+    with Folder(spark, run_folder(spark)).briefly("batch") as folder:
+        frame.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def pin_partitions(frame: DataFrame) -> DataFrame:
     """Compute a frame once, as a reliable checkpoint, which keeps its partitions and their order."""
     shared_folder(frame.sparkSession)

@@ -21,10 +21,12 @@ BYTES_PER_TASK = 128 << 20
 CONCURRENT_JOBS = 6
 
 # Joins leave hot keys to adaptive execution, which must split them even where that costs a further shuffle.
-SKEW_SETTINGS = {
+JOIN_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # Where every partition of one side has turned out this small, hashing it saves sorting both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
 }
 
 
@@ -36,6 +38,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(settings or {}))
     )
     return apply_defaults((builder.master(master) if master else builder).getOrCreate())
@@ -44,7 +47,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give the session the settings that the jobs are tuned for, except those that its owner has set."""
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
-    for name, value in (SKEW_SETTINGS | listing).items():
+    for name, value in (JOIN_SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

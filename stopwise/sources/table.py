@@ -61,9 +61,13 @@ class Table:
 
     def latest(self) -> Version:
         """The current version; number 0 if the table was never written."""
-        number = self._latest.number
-        while self._folder.contains(_version_file(number + 1)):
-            number += 1
+        # Versions are numbered without gaps, so strides that double and halve find the last without listing them all.
+        number, stride = self._latest.number, 1
+        while stride:
+            if self._folder.contains(_version_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
         if number != self._latest.number:
             self._latest = self._version(number)
         return self._latest

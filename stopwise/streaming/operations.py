@@ -1,7 +1,7 @@
 """Jobs on the streams of scans, stop events and finished services.
 
-Rows arrive up to days late and some come twice, so there are no watermarks and each id is let through once. Running
-totals live in the state store, and each batch merges only the totals that it changed, which is safe to repeat.
+Rows arrive up to days late and some come twice, so there are no watermarks and each id is let through once. Each
+batch merges only the result rows that it changes, in a way that is safe to repeat.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from stopwise.functions.expressions import named, one_of
+from stopwise.functions.expressions import flag, named, one_of
 from stopwise.functions.times import on_day_of, whole_minutes
 from stopwise.models.history import DRIVER_SERVICE_FEATURES
 from stopwise.models.passengers import IS_BOARDING, boarded_in_place
@@ -17,6 +17,7 @@ from stopwise.models.service_features import IS_PLAY_PRESSED
 from stopwise.models.stop_events import IS_TRACK_MODE
 from stopwise.operators.look_back import with_past_sums
 from stopwise.parameters import ModelParameters
+from stopwise.runtime.scratch import briefly_stored
 from stopwise.sources.table import Table
 from stopwise.streaming.runner import for_each_batch
 
@@ -44,30 +45,44 @@ def keep_service_boardings(scans: DataFrame, table: Table, parameters: ModelPara
             )
         )
     )
-    return _merge_into(totals, table, ["service_id"])
+    table.create_if_missing(totals.schema)
+    return for_each_batch(totals, lambda changed, _: table.merge(changed, ["service_id"]))
 
 
 def keep_route_punctuality(events: DataFrame, services: DataFrame, table: Table, late_minutes: int) -> DataStreamWriter:
-    """Keep each route's daily numbers of stop events, late and bypassed ones, and their mean delay."""
+    """Keep each route's daily numbers of stop events, late and bypassed ones, and their mean delay.
+
+    A join inside a stream can't split a hot service, so each batch is joined on its own and added to the stored sums.
+    The table notes the last batch added, which keeps a repeated batch from counting twice.
+    """
+    key = ["route_id", "service_date"]
     runs = services.where("departure_timestamp IS NOT NULL").selectExpr(
         "id AS service_id", "route_id", "date(departure_timestamp) AS service_date"
     )
-    totals = (
-        events.dropDuplicates(["id"])
-        .join(runs, "service_id")
-        .select("*", *named(delay=whole_minutes(on_day_of("service_date", "stop_departure_hour"), "arrivaltime")))
-        .groupBy("route_id", "service_date")
-        .agg(
-            *named(
-                event_count="count(*)",
-                timed_count="count(delay)",
-                late_count=f"count_if(delay >= {late_minutes})",
-                bypassed_count="count_if(bypassed)",
-                mean_delay_mins="avg(delay)",
-            )
-        )
-    )
-    return _merge_into(totals, table, ["route_id", "service_date"])
+    delay = whole_minutes(on_day_of("service_date", "stop_departure_hour"), "arrivaltime")
+    summands = {
+        "event_count": "1",
+        "timed_count": flag(f"{delay} IS NOT NULL"),
+        "late_count": flag(f"{delay} >= {late_minutes}"),
+        "bypassed_count": flag("bypassed"),
+        "total_delay_mins": delay,
+    }
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(*key).agg(*named(**{name: f"sum({name})" for name in summands}))
+        return sums.selectExpr("*", "try_divide(total_delay_mins, timed_count) AS mean_delay_mins")
+
+    def totals_of(some_events: DataFrame) -> DataFrame:
+        return summed(some_events.join(runs, "service_id").select(*key, *named(**summands)))
+
+    def apply(new_events: DataFrame, batch_number: int) -> None:
+        if batch_number > table.latest().notes.get("batch", -1):
+            with briefly_stored(totals_of(new_events)) as added:
+                before = table.read().join(added, key, "left_semi")
+                table.merge(summed(before.unionByName(added)), key, {"batch": batch_number})
+
+    table.create_if_missing(totals_of(events).schema)
+    return for_each_batch(events.dropDuplicates(["id"]), apply)
 
 
 def keep_driver_history(
@@ -87,7 +102,7 @@ def keep_driver_history(
         summed = with_past_sums(days, *key, days=parameters.look_back_days, recent=counts, earlier=["duty_count"])
         return summed.select(*key, *counts, *named(**DRIVER_SERVICE_FEATURES))
 
-    def apply(changed: DataFrame) -> None:
+    def apply(changed: DataFrame, _: int) -> None:
         known = table.read().select(*key, *counts).join(changed.select("driver_id").distinct(), "driver_id", "left_semi")
         table.merge(with_features(known.join(changed, key, "left_anti").unionByName(changed)), key)
 
@@ -123,8 +138,3 @@ def append_bypassed_boardings(
         "ontime_id", "boarding_id", "service_id", "route_stop_id", "arrivaltime", "boarding_timestamp"
     )
     return pairs.writeStream.format("parquet").option("path", path)
-
-
-def _merge_into(totals: DataFrame, table: Table, key: list[str]) -> DataStreamWriter:
-    table.create_if_missing(totals.schema)
-    return for_each_batch(totals, lambda changed: table.merge(changed, key))

@@ -58,7 +58,7 @@ def stream_route_punctuality(spark: SparkSession, folder: str, late_minutes: int
         lambda events: operations.keep_route_punctuality(events, export["services"], table, late_minutes),
         export["ontime"].select(*operations.EVENT_COLUMNS),
     )
-    return table.read()
+    return table.read().drop("total_delay_mins")
 
 
 def stream_driver_history(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from stopwise.runtime.files import Folder
-from stopwise.runtime.scratch import run_folder, scratch_path
+from stopwise.runtime.scratch import briefly_stored, scratch_path
 from stopwise.runtime.session import BYTES_PER_TASK, input_bytes, parallelism, temporary_settings
 
 # No job drops late rows, so state is never evicted. RocksDB keeps it on disk and uploads only each batch's changes.
@@ -25,6 +26,8 @@ STATE_SETTINGS = {
 # Each state partition costs a store and its files in every batch, which smaller inputs than this don't repay.
 MIN_BYTES_PER_STATE_PARTITION = 2 << 20
 
+_starting = threading.Lock()
+
 
 def read_landing(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that arrive anywhere below a folder, as a stream. A batch is at most one wave of tasks."""
@@ -32,24 +35,25 @@ def read_landing(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return reader.option("maxBytesPerTrigger", parallelism(spark) * BYTES_PER_TASK).parquet(path)
 
 
-def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """A writer that hands each batch's new or updated rows to ``apply``, which must be safe to repeat.
+def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A writer that hands each batch's new or updated rows, and its number, to ``apply``, which must be safe to repeat.
 
-    The batch is written out first, so ``apply`` may read it often while the stream's state is updated only once.
+    The batch is written out first, so ``apply`` may read it often while the stream's state is updated only once. It is
+    read back in the stream's own session, where adaptive execution is on.
     """
-    spark = stream.sparkSession
 
-    def handle(batch: DataFrame, _: int) -> None:
-        with Folder(spark, run_folder(spark)).briefly("batch") as folder:
-            batch.write.parquet(f"{folder}/rows")
-            apply(spark.read.schema(batch.schema).parquet(f"{folder}/rows"))
+    def handle(batch: DataFrame, number: int) -> None:
+        with briefly_stored(batch, stream.sparkSession) as rows:
+            apply(rows, number)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 
 
 def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str, state_partitions: int) -> StreamingQuery:
     """Start a job, or resume it from its checkpoint. The number of state partitions is fixed by the first start."""
-    with temporary_settings(spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_partitions)}):
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_partitions)}
+    # A stream copies the session's settings as it starts, after which they can be put back.
+    with _starting, temporary_settings(spark, settings):
         return job.option("checkpointLocation", checkpoint).start()
 
 

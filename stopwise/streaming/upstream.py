@@ -31,7 +31,7 @@ INCIDENT_FEED = feed_schema(
 def keep_table_current(changes: DataFrame, mapping: TableMapping, table: Table, since: datetime) -> DataStreamWriter:
     """Merge the changes after ``since`` into a stored table whose mapping reads one upstream table and looks nothing up."""
     recent = versions(changes, mapping.upstream).where(f"source_timestamp > {epoch_millis(since)}")
-    return for_each_batch(_newest(recent), lambda rows: table.merge(accepted(mapping.convert(rows)), table.spec.key))
+    return for_each_batch(_newest(recent), lambda rows, _: table.merge(accepted(mapping.convert(rows)), table.spec.key))
 
 
 def keep_live_incidents(
@@ -51,7 +51,7 @@ def keep_live_incidents(
             .select("*", *named(is_excluded=lists_code(parameters.incidents.excluding, parameters, "codes")))
         )
 
-    def apply(changed: DataFrame) -> None:
+    def apply(changed: DataFrame, _: int) -> None:
         stored = incidents.read()
         touched = union_all([changed, stored.join(changed, "id", "left_semi")])
         services = touched.select("service_id").where("service_id IS NOT NULL").distinct()
