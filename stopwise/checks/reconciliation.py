@@ -29,7 +29,7 @@ def stop_events_by_month(models: Models, until: datetime) -> DataFrame:
 
 
 def services_by_month(models: Models, service_enriched: DataFrame, until: datetime) -> DataFrame:
-    """Valid services against their rows in ``service_enriched``, per month. Further assignments raise the difference."""
+    """Valid services against their rows in ``service_enriched``, which has one per assignment, per month."""
     raw, model = (rows.selectExpr("timestamp", "1 AS rows") for rows in (models.analysed_services, service_enriched))
     return _compare_by_month(raw, model, until)
 

@@ -4,7 +4,8 @@ WITH judged AS (
         table_name, id,
         count(*) OVER same_id > 1 AS is_repeated,
         count(DISTINCT content) OVER same_id > 1 AS is_conflicting,
-        coalesce(MAP {'services': 'route_id', 'sites': 'name', 'track_stops': 'track_id'}[table_name], 'id') AS required,
+        coalesce(MAP {'services': 'route_id', 'sites': 'name', 'track_stops': 'track_id'}[table_name], 'id')
+            AS required,
         id IS NULL OR (content ->> required) IS NULL AS is_incomplete
     FROM stored_rows WINDOW same_id AS (PARTITION BY table_name, id)
 )

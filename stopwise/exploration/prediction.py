@@ -55,19 +55,21 @@ def predict_outcomes(past: DataFrame, future: DataFrame, now: datetime) -> DataF
     predictors = f"array({', '.join(f'double({predictor})' for predictor in PREDICTORS)})"
     rows = materialize(services.select(*kept, *TARGETS, *named(predictors=predictors)), "predictors")
 
-    formulas = concurrently(rows.sparkSession, lambda target: _regression(rows.where("split = 'train'"), target), TARGETS)
+    training = rows.where("split = 'train'")
+    formulas = concurrently(rows.sparkSession, lambda target: _regression(training, target), TARGETS)
     outcomes = ", ".join(f"'{target}', {target}, {formula}" for target, formula in zip(TARGETS, formulas, strict=True))
     estimates = rows.selectExpr(*kept, f"stack({len(TARGETS)}, {outcomes}) AS (target, label, estimate)")
     estimates = materialize(estimates.where("label IS NOT NULL OR split = 'future'"), "estimates")
     for entity, prior_rows in EFFECT_PRIOR_ROWS.items():
         estimates = _with_effect(estimates, entity, prior_rows)
-    return estimates.select("target", *IDENTITY, "split", "label", *named(probability="least(greatest(estimate, 0), 1)"))
+    return estimates.selectExpr("target", *IDENTITY, "split", "label", "least(greatest(estimate, 0), 1) AS probability")
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:
     """Per target and past split: the mean squared error, next to that of always predicting the training mean."""
     splits = predictions.where("label IS NOT NULL").groupBy("target", "split")
-    measured = splits.agg(*named(row_count="count(*)", good_share="avg(label)", error="avg(pow(probability - label, 2))"))
+    error = "avg(pow(probability - label, 2))"
+    measured = splits.agg(*named(row_count="count(*)", good_share="avg(label)", error=error))
     guess = "max(if(split = 'train', good_share, NULL)) OVER (PARTITION BY target)"
     return measured.select("*", *named(baseline_error=f"good_share * (1 - good_share) + pow(good_share - {guess}, 2)"))
 
@@ -81,7 +83,8 @@ def _regression(training: DataFrame, target: str) -> str:
     penalty = COEFFICIENT_PRIOR_ROWS / count * (mean * (1 - mean)) ** 0.5
     ridge = LinearRegression(labelCol=target, solver="normal", standardization=False, regParam=penalty)
     model = ridge.fit(examples.select(target, array_to_vector("predictors").alias("features")))
-    terms = (f"predictors[{index}] * {literal(round(weight, DECIMALS))}" for index, weight in enumerate(model.coefficients))
+    weights = model.coefficients.toArray().round(DECIMALS)
+    terms = (f"predictors[{index}] * {literal(weight)}" for index, weight in enumerate(weights))
     return " + ".join([*terms, literal(round(model.intercept, DECIMALS))])
 
 

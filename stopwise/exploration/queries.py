@@ -11,6 +11,7 @@ from stopwise.models.graph import FUTURE_FEATURE_COLUMNS, Models
 from stopwise.operators import gower
 from stopwise.operators.distributions import histogram
 from stopwise.operators.encoding import with_one_hot
+from stopwise.operators.linkage import complete_linkage
 from stopwise.operators.neighbours import ranked
 from stopwise.operators.prototypes import k_prototypes
 from stopwise.parameters import DEFAULT_PARAMETERS
@@ -89,6 +90,17 @@ def explore_services(spark: SparkSession, folder: str) -> DataFrame:
     return exploration_report.explore_services(warehouse, _NOW)
 
 
+def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbers of services and of core services in each cluster."""
+    return exploration_report.cluster_sizes(_study(spark, folder).clusters)
+
+
+def outcome_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Where on each linear embedding services go well or badly, as a grid of counts that can be drawn at any scale."""
+    study = _study(spark, folder)
+    return study.outcome_map(study.linear_embeddings())
+
+
 def cluster_score_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """The histogram and the median of the global score within each service cluster."""
     features = materialize(_features_for_scores(spark, folder), "features")
@@ -119,6 +131,12 @@ def gower_density_clusters(spark: SparkSession, folder: str, max_distance: float
     return study.last_month.select(*IDENTITY).join(gower.chained_clusters(study.last_month_points, max_distance), KEY)
 
 
+def gower_linkage_clusters(spark: SparkSession, folder: str, max_diameter: float = 0.8) -> DataFrame:
+    """Last month's services in complete-linkage clusters, within which no Gower distance exceeds ``max_diameter``."""
+    study = _study(spark, folder)
+    return study.last_month.select(*IDENTITY).join(complete_linkage(study.last_month_points, max_diameter), KEY)
+
+
 def kprototypes_clusters(spark: SparkSession, folder: str, clusters: int = 5) -> DataFrame:
     """Last month's services, split into groups around prototypes of mixed features."""
     return k_prototypes(_study(spark, folder).last_month, IDENTITY, LABELS, NUMERIC, clusters)
@@ -131,6 +149,11 @@ def predict_service_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return prediction.predict_outcomes(past, models.features_future_service, _NOW)
 
 
+def prediction_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each outcome is predicted on training and held-out services, next to always guessing the mean."""
+    return prediction.prediction_errors(predict_service_outcomes(spark, folder))
+
+
 def _study(spark: SparkSession, folder: str) -> Study:
     return Study(Models(open_export(spark, folder)).service_features(FEATURE_TYPES), _NOW)
 

@@ -12,5 +12,6 @@ vectors AS (
     FROM frame_labels JOIN levels USING (place, label) GROUP BY assignation_id
 )
 SELECT
-    assignation_id, service_id, (SELECT CAST(count(*) AS INT) FROM levels) AS vector_size, coalesce(slots, []) AS positions
+    assignation_id, service_id, (SELECT CAST(count(*) AS INT) FROM levels) AS vector_size,
+    coalesce(slots, []) AS positions
 FROM exploration_frame LEFT JOIN vectors USING (assignation_id)

@@ -8,14 +8,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from stopwise.exploration.frame import CATEGORICAL, IDENTITY, KEY, LABELS, NUMERIC, TARGETS, clean
+from stopwise.exploration.frame import CATEGORICAL, IDENTITY, KEY, LABELS, NUMERIC, TARGETS, UNKNOWN, clean
 from stopwise.functions.expressions import literal, named
 from stopwise.functions.times import weekday_name
 from stopwise.operators.density import density_clusters
 from stopwise.operators.distributions import histogram, quantiles, stack_columns, value_shares
 from stopwise.operators.encoding import with_one_hot, with_standard_scores
 from stopwise.operators.gower import MixedPoints
-from stopwise.operators.joins import union_all
+from stopwise.operators.joins import lookup, union_all
 from stopwise.operators.layout import combine_graphs, fuzzy_graph, lay_out
 from stopwise.operators.neighbours import euclidean_neighbours
 from stopwise.operators.principal_plane import Moments
@@ -35,6 +35,7 @@ MAP_SPREAD = 10.0
 CLUSTER_RADIUS = 2.0
 CLUSTER_MIN_POINTS = 5
 PROFILED_LEVELS = 10
+MAP_CELLS = 40
 
 
 class Study:
@@ -120,6 +121,24 @@ class Study:
         )
         return self._layouts(starts, lambda how: combine_graphs(numeric, categoric, KEY, how, NUMERIC_NEIGHBOURS))
 
+    def outcome_map(self, embeddings: DataFrame, cells: int = MAP_CELLS) -> DataFrame:
+        """Per embedding, target and cell of a grid over the embedding: its good, bad and unknown outcomes."""
+        points = materialize(embeddings, "embeddings")
+        bounds = points.groupBy("feature_set").agg(
+            *named(**{f"{axis}_{end}": f"{end}({axis})" for axis in "xy" for end in ("min", "max")})
+        )
+        grid = {
+            f"cell_{axis}": f"int(least(nvl(width_bucket({axis}, {axis}_min, {axis}_max, {cells}), 1), {cells}))"
+            for axis in "xy"
+        }
+        placed = lookup(points, bounds, "feature_set").select(KEY, "feature_set", *named(**grid)).join(self.frame, KEY)
+        counts = {"good_count": "1", "bad_count": "0", "unknown_count": UNKNOWN}
+        return (
+            stack_columns(placed, _as_is(TARGETS), "outcome", keep=["feature_set", *grid])
+            .groupBy("feature_set", *named(target="column_name"), *grid)
+            .agg(*named(**{name: f"count_if(outcome = '{outcome}')" for name, outcome in counts.items()}))
+        )
+
     def numeric_profiles(self, clusters: DataFrame) -> DataFrame:
         """Box statistics of each numeric column within each cluster."""
         values = stack_columns(self._with_cluster(clusters), _as_is(NUMERIC), "value", keep=["cluster"])
@@ -155,4 +174,6 @@ def _as_is(columns: Iterable[str]) -> dict[str, str]:
 
 
 def _labelled(layouts: dict[str, DataFrame]) -> DataFrame:
-    return union_all(points.select(*named(feature_set=literal(name)), *IDENTITY, "x", "y") for name, points in layouts.items())
+    return union_all(
+        points.select(*named(feature_set=literal(name)), *IDENTITY, "x", "y") for name, points in layouts.items()
+    )

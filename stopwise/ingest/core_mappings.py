@@ -1,7 +1,8 @@
 """The merges of the standard load, in the order in which they are published.
 
 Lookups that may find several rows are counted before they are joined, so no join multiplies rows, and an ambiguous
-match becomes a reject instead of a failed load. Unless said otherwise, a change in a looked-up table alone merges nothing.
+match becomes a reject instead of a failed load. Unless said otherwise, a change in a looked-up table alone merges
+nothing.
 """
 
 from __future__ import annotations
@@ -77,7 +78,13 @@ def _scans_with_booking(snapshot: Snapshot) -> DataFrame:
 def _bookings_with_plan_and_rate(snapshot: Snapshot) -> DataFrame:
     sides = {
         "user_plan_id": snapshot.current("user_plans").selectExpr(
-            "id AS user_plan_id", "true AS has_plan", "user_id", "start_timestamp", "end_timestamp", "created", "modified"
+            "id AS user_plan_id",
+            "true AS has_plan",
+            "user_id",
+            "start_timestamp",
+            "end_timestamp",
+            "created",
+            "modified",
         ),
         "routes_rate_id": snapshot.current("routes_rates").selectExpr(
             "id AS routes_rate_id", "id AS first_rate", "route_id AS first_route"

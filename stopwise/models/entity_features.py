@@ -48,7 +48,9 @@ def route_features(
 
     features = named(
         num_pickup_stops_booked_executed_from_ontime_per_route=ratio("reserved_halted", "reserved", copies),
-        num_pickup_stops_booked_executed_from_boardings_per_route=ratio("reserved_boarded_in_place", "reserved", copies),
+        num_pickup_stops_booked_executed_from_boardings_per_route=ratio(
+            "reserved_boarded_in_place", "reserved", copies
+        ),
         num_stops_on_time_per_route=ratio("on_time", "judged", copies),
         num_pickup_stops_with_reservations_per_route=ratio("pickups_reserved", "pickups", copies),
         num_pickup_stops_with_boardings_per_route=ratio("pickups_boarded", "pickups", copies),
@@ -94,7 +96,9 @@ def operator_features(duties: DataFrame, parameters: ModelParameters) -> DataFra
     features = {
         "num_services_vehicle_assigned_per_operator": "avg(is_vehicle_assigned)",
         "num_services_driver_assigned_per_operator": "avg(is_driver_assigned)",
-        "num_services_assignation_not_modified_1_hour_before_start": "avg(is_assignation_not_modified_1_hour_before_start)",
+        "num_services_assignation_not_modified_1_hour_before_start": (
+            "avg(is_assignation_not_modified_1_hour_before_start)"
+        ),
         "num_services_without_incident_service_not_performed": without(incidents.service_not_performed),
         "num_services_without_incident_bus_broke_down_per_operator": without(incidents.bus_broke_down),
         "num_services_without_incident_no_play_unresponsive": without(incidents.no_play_unresponsive),

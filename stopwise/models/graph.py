@@ -111,7 +111,8 @@ class Models:
     @cached_property
     def listed_services(self) -> DataFrame:
         """The past services that have a passenger list. All analysed services are among them."""
-        return passengers.listed_services(self.past_services, self.sources["traffic_control_incidents"], self.parameters)
+        incident_rows = self.sources["traffic_control_incidents"]
+        return passengers.listed_services(self.past_services, incident_rows, self.parameters)
 
     @cached_property
     def passenger_list(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """A driver's and a route's record before a service's day, so that no feature leaks the outcome that it is to predict.
 
-A record has one row per driver or route and ``day``. It covers the days of the past or future ``services`` it is made for.
+A record has one row per driver or route and ``day``, and covers the days of the past or future ``services`` given.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ def driver_record(services: DataFrame, duties: DataFrame, tallies: DataFrame | N
     facts = [_dated(duties).selectExpr("assigned_driver", "day", "1 AS duty_count", "is_play_pressed AS pressed_count")]
     recent, features = ["duty_count", "pressed_count"], dict(DRIVER_SERVICE_FEATURES)
     if tallies is not None:
-        copies = {name: f"{name} * double(assignment_rows)" for name in ("stops", "on_time", "reserved", "reserved_halted")}
+        measures = ("stops", "on_time", "reserved", "reserved_halted")
+        copies = {name: f"{name} * double(assignment_rows)" for name in measures}
         driven = duties.select("service_id", "assigned_driver").join(tallies, "service_id")
         facts.append(driven.select("assigned_driver", "day", *named(**copies)))
         recent += copies

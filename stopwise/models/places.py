@@ -41,8 +41,9 @@ def route_places(route_stops: DataFrame, city_boxes: DataFrame, cities_per_pass:
 
 
 def with_place_and_holiday(services: DataFrame, places: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add each service's route place and ``holiday_description``: the first by name of that city's holidays that day."""
-    names = holidays.groupBy(*named(nearest_city="city", _day="date")).agg(*named(holiday_description="min(description)"))
+    """Add each service's place, and as ``holiday_description`` the first by name of its city's holidays that day."""
+    days = holidays.groupBy(*named(nearest_city="city", _day="date"))
+    names = days.agg(*named(holiday_description="min(description)"))
     placed = lookup(services, places.drop("distance_m"), "route_id", "left").select("*", *named(_day="date(timestamp)"))
     return lookup(placed, names, ["nearest_city", "_day"], "left").drop("_day")
 

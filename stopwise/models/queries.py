@@ -115,6 +115,11 @@ def features_service(spark: SparkSession, folder: str, parameters: ModelParamete
     return _stored(spark, folder, parameters, "features_service")
 
 
+def features_service_counted_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The service features with each service once, under its accepted assignment, and exact incident codes."""
+    return features_service(spark, folder, replace(DEFAULTS, assignments="accepted", incident_match="exact"))
+
+
 def features_route(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """The feature table of routes: execution, punctuality, demand and occupancy."""
     return _stored(spark, folder, parameters, "features_route")

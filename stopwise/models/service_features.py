@@ -105,7 +105,8 @@ def with_conduct_flags(valid_services: DataFrame, parameters: ModelParameters) -
 
 def with_crew_and_calendar(services: DataFrame) -> DataFrame:
     """Add the driver, operator and calendar columns that past and future services share."""
-    return services.select("*", *named(driver_id="assigned_driver", operator_id="assigned_operator", **CALENDAR_FEATURES))
+    crew = named(driver_id="assigned_driver", operator_id="assigned_operator")
+    return services.select("*", *crew, *named(**CALENDAR_FEATURES))
 
 
 def stop_tallies(stop_facts: DataFrame) -> DataFrame:

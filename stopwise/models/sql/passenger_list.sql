@@ -3,7 +3,8 @@ WITH listed AS (
     FROM past_services
     WHERE country_id = 73 AND NOT EXISTS (
         FROM traffic_control_incidents
-        WHERE deleted_at IS NULL AND traffic_control_incident_code = 11 AND coalesce(service_id = past_services.id, true)
+        WHERE deleted_at IS NULL AND traffic_control_incident_code = 11
+            AND coalesce(service_id = past_services.id, true)
     )
 ),
 seats AS (

@@ -72,7 +72,9 @@ def stop_directory(route_stops: DataFrame, track_stops: DataFrame) -> DataFrame:
     """What each stop id means as a route stop and as a track stop, so that events need one join instead of two."""
     meanings = union_all(
         [
-            route_stops.selectExpr("id AS stop_id", "stop_type_id AS route_type", "end_timestamp AS timetable_departure"),
+            route_stops.selectExpr(
+                "id AS stop_id", "stop_type_id AS route_type", "end_timestamp AS timetable_departure"
+            ),
             track_stops.selectExpr(
                 "id AS stop_id", "id AS track_stop_id", "stop_id AS track_route_stop", "stop_type_id AS track_type"
             ),

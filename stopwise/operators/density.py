@@ -32,9 +32,10 @@ def density_clusters(
     pairs = materialize(adjacent_cells(occupied_cells(points, key, space), space), "cell-pairs")
     dense = pairs.where(f"a.node = b.node AND a.size >= {min_points}").selectExpr("a.cell AS _cell", "a.node AS node")
 
+    in_dense = f"b.size >= {min_points}"
     contacts = materialize(
         near_points(points, key, pairs.where(f"a.size < {min_points}"), space)
-        .groupBy(*named(source="in_a", target=f"if(b.size >= {min_points}, b.node, in_b)", in_dense=f"b.size >= {min_points}"))
+        .groupBy(*named(source="in_a", target=f"if({in_dense}, b.node, in_b)", in_dense=in_dense))
         .agg(*named(near="count(*)")),
         "contacts",
     )

@@ -65,9 +65,8 @@ def distance_histogram(points: MixedPoints, bins: int = 20, min_pairs: int = MIN
     """
     count = max(points.count, 1)
     reach = max(min(math.ceil(min_pairs / count), count // 2), 1)
-    shuffled = points.frame.select(
-        points.key, *named(lot=f"xxhash64({points.key})", own=f"struct({', '.join(points.categories + points.numbers)})")
-    )
+    features = f"struct({', '.join(points.categories + points.numbers)})"
+    shuffled = points.frame.select(points.key, *named(lot=f"xxhash64({points.key})", own=features))
     ring = with_row_numbers(shuffled, ["lot", points.key], "seat", start=0)
     terms = [f"int(own.{name} <> other.{name})" for name in points.categories]
     terms += [f"abs(own.{name} - other.{name})" for name in points.numbers]
@@ -90,7 +89,7 @@ def distance_histogram(points: MixedPoints, bins: int = 20, min_pairs: int = MIN
 
 
 def chained_clusters(points: MixedPoints, max_distance: float) -> DataFrame:
-    """Per key, its ``cluster`` (least key) and ``cluster_size`` when points within ``max_distance`` are chained together.
+    """Per key, its ``cluster`` (least key) and ``cluster_size`` when points within ``max_distance`` are chained.
 
     A point without any link is ``NOISE``. The result is exact and no pairs are listed: linked points differ in only a
     few categories, so under some mask that hides these they are equal, and differ in their numbers by no more than what
@@ -112,7 +111,7 @@ def chained_clusters(points: MixedPoints, max_distance: float) -> DataFrame:
 
 
 def _under_masks(points: MixedPoints, budget: float) -> DataFrame:
-    """Each point once per mask: a 128-bit hash of its visible categories, and its numbers in units of the budget left."""
+    """Each point once per mask: a 128-bit hash of its visible categories, and its numbers over the budget left."""
     most = min(math.ceil(budget) - 1, len(points.categories))
     # Once the numbers can't exceed what is left, hiding fewer categories finds nothing new.
     fewest = min(max(math.floor(budget) - len(points.numbers), 0), most)
@@ -121,9 +120,11 @@ def _under_masks(points: MixedPoints, budget: float) -> DataFrame:
         for size in range(fewest, most + 1)
         for hidden in combinations(range(len(points.categories)), size)
     ]
-    visible = ["_hidden", *(f"if(getbit(_hidden, {index}) = 0, {name}, NULL)" for index, name in enumerate(points.categories))]
+    visible = ["_hidden"]
+    visible += [f"if(getbit(_hidden, {index}) = 0, {name}, NULL)" for index, name in enumerate(points.categories)]
+    tasks = task_count(points.frame.sparkSession, points.count * len(masks), ROWS_PER_TASK)
     return (
-        points.frame.repartition(task_count(points.frame.sparkSession, points.count * len(masks), ROWS_PER_TASK), points.key)
+        points.frame.repartition(tasks, points.key)
         .selectExpr("*", f"inline(from_json('{json.dumps(masks)}', 'ARRAY<STRUCT<_hidden: BIGINT, _left: DOUBLE>>'))")
         .select(
             points.key,

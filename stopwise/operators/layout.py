@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.expressions import named
-from stopwise.operators.arrays import numbers, pack, starts, unpack
+from stopwise.operators.arrays import numbers, owners, pack, starts, unpack
 from stopwise.operators.tiling import Tiling
 from stopwise.runtime.scratch import materialize
 
@@ -34,14 +34,9 @@ MAX_PUSH = 0.5
 # Equal points start this far apart, or nothing could push them apart.
 JITTER = 0.05
 
-_COMBINATIONS = {
-    "union": "nvl(one, 0) + nvl(other, 0) - nvl(one * other, 0)",
-    "intersection": "nvl(one, floor_one) * nvl(other, floor_other)",
-}
-
 
 def fuzzy_graph(lists: DataFrame, key: str, count: int) -> DataFrame:
-    """Weigh lists of ``count`` neighbours: the nearest gets 1, and weights fall off such that they sum to log2(count)."""
+    """Weigh lists of ``count`` neighbours: the nearest gets 1, and weights fall off to a sum of log2(count)."""
 
     def weigh(column: pa.Array) -> pa.Array:
         distances, lengths = unpack(column)
@@ -68,20 +63,37 @@ def combine_graphs(
     both graphs thus prevail, yet no point is left without any.
     """
 
-    def edges(graph: DataFrame, name: str) -> DataFrame:
-        weights = "map_from_arrays(neighbours, CAST(weights AS ARRAY<DOUBLE>))"
-        return graph.selectExpr(key, f"{weights} AS edges_{name}", f"array_min(weights) / 2 AS floor_{name}")
+    def merge(*columns: pa.Array) -> pa.Array:
+        (tails_one, lengths_one), (weights_one, _) = map(unpack, columns[:2])
+        (tails_other, lengths_other), (weights_other, _) = map(unpack, columns[2:])
+        names, tails = np.unique(np.r_[tails_one, tails_other], return_inverse=True)
+        heads = np.r_[owners(lengths_one), owners(lengths_other)]
+        edges, slots = np.unique(heads * len(names) + tails, return_inverse=True)
+        heads, tails = np.divmod(edges, len(names))
+
+        def spread(weights: np.ndarray, lengths: np.ndarray, own_slots: np.ndarray) -> np.ndarray:
+            absent = np.minimum.reduceat(weights, starts(lengths)) / 2 * (how == "intersection")
+            filled = absent[heads].astype(float)
+            filled[own_slots] = weights
+            return filled
+
+        first = spread(weights_one, lengths_one, slots[: len(tails_one)])
+        second = spread(weights_other, lengths_other, slots[len(tails_one) :])
+        combined = first * second if how == "intersection" else first + second - first * second
+        lists = [pack(values, np.bincount(heads)) for values in (names[tails], 1 - np.log(combined))]
+        return pa.StructArray.from_arrays(lists, ["neighbours", "distances"])
 
-    remoteness = f"map_zip_with(edges_one, edges_other, (neighbour, one, other) -> 1 - ln({_COMBINATIONS[how]}))"
-    merged = edges(one, "one").join(edges(other, "other"), key).select(key, *named(edges=remoteness))
-    return fuzzy_graph(merged.select(key, *named(neighbours="map_keys(edges)", distances="map_values(edges)")), key, count)
+    both = one.join(other.toDF(key, "other_neighbours", "other_weights"), key)
+    merged = F.arrow_udf(merge, "neighbours ARRAY<BIGINT>, distances ARRAY<DOUBLE>")(*both.columns[1:])
+    return fuzzy_graph(both.select(key, merged.alias("merged")).select(key, "merged.*"), key, count)
 
 
 def lay_out(graph: DataFrame, start: DataFrame, key: str, points_per_tile: int = POINTS_PER_TILE) -> DataFrame:
     """Move points from their ``x`` and ``y`` in ``start`` toward their neighbours and away from all other points.
 
-    Each task descends on one tile of the starting layout. During a sweep it sees other tiles as they were before it: its
-    points' neighbours there exactly, and the rest through a sample of landmarks. Between sweeps, positions are exchanged.
+    Each task descends on one tile of the starting layout. During a sweep it sees other tiles as they were before it:
+    its points' neighbours there exactly, and the rest through a sample of landmarks. Between sweeps, positions are
+    exchanged.
     """
     shaken = {axis: f"{axis} + xxhash64('{axis}', {key}) / pow(2, 63) * {JITTER}" for axis in "xy"}
     points = materialize(start.select(key, *named(**shaken)), "layout")
@@ -89,7 +101,8 @@ def lay_out(graph: DataFrame, start: DataFrame, key: str, points_per_tile: int =
     tiling = Tiling.fit(points, ["x", "y"], count, math.ceil(count / points_per_tile))
     drawn = graph.select(key, F.arrow_udf(_draw_edges, "ARRAY<BIGINT>")("neighbours", "weights").alias("tails"))
     edges = tiling.assign(points).join(drawn, key, "left")
-    edges = materialize(edges.select("tile", key, *named(tails=f"nvl(tails, array_repeat({key}, {EDGE_DRAWS}))")), "edges")
+    tails_or_itself = f"nvl(tails, array_repeat({key}, {EDGE_DRAWS}))"
+    edges = materialize(edges.select("tile", key, *named(tails=tails_or_itself)), "edges")
 
     landmarks = numbers(points.select(key).orderBy(F.xxhash64(key)).limit(LANDMARKS).toArrow()[key])
     everywhere = f"explode(from_json('{landmarks.tolist()}', 'ARRAY<BIGINT>')) AS {key}"
@@ -114,12 +127,13 @@ def _draw_edges(neighbour_lists: pa.Array, weight_lists: pa.Array) -> pa.Array:
     return pack(neighbours[np.searchsorted(running, draws, side="right") - 1])
 
 
-def _descent(key: str, steps: np.ndarray, count: int, landmarks: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _descent(key: str, steps: np.ndarray, count: int, landmarks: np.ndarray) -> Callable[..., pa.Table]:
     """Some steps of gradient descent on one tile. Positions are complex numbers."""
 
     def descend(edges: pa.Table, watched: pa.Table) -> pa.Table:
         edges, watched = edges.sort_by(key), watched.sort_by(key)
-        keys, positions = numbers(watched[key]), (numbers(watched["x"]) + 1j * numbers(watched["y"])).astype(np.complex64)
+        keys = numbers(watched[key])
+        positions = (numbers(watched["x"]) + 1j * numbers(watched["y"])).astype(np.complex64)
         own = np.searchsorted(keys, numbers(edges[key]))
         tails = np.searchsorted(keys, unpack(edges["tails"])[0]).reshape(len(own), EDGE_DRAWS).T.copy()
         distant = positions[np.setdiff1d(np.searchsorted(keys, landmarks), own)]
@@ -133,7 +147,8 @@ def _descent(key: str, steps: np.ndarray, count: int, landmarks: np.ndarray) ->
 
             nearby = random.binomial(len(own), len(own) / count) if len(distant) else len(own)
             others = np.r_[random.choice(here, nearby), random.choice(distant, len(own) - nearby)]
-            away = here - np.stack([np.roll(others, shift) for shift in random.integers(len(own), size=PUSHES_PER_STEP)])
+            shifts = random.integers(len(own), size=PUSHES_PER_STEP)
+            away = here - np.stack([np.roll(others, shift) for shift in shifts])
             apart = np.abs(away) + 1e-3
             force = np.minimum(repulsion / PUSHES_PER_STEP / (apart * (1 + apart**2)), MAX_PUSH)
             positions[own] = here + FIRST_RATE * (1 - step / STEPS) * (pull + (away * (force / apart)).sum(axis=0))

@@ -1,0 +1,93 @@
+"""Complete-linkage clustering by Gower distance, without the matrix of all pairs.
+
+Spark first sums the points up into a bounded number of groups: by their categories with the fewest levels, and by
+bands of their numbers. The bounds of two groups limit how far apart any two of their points can be, and the hierarchy
+is built on these limits. So the promise of complete linkage holds for every pair of points, not just for the groups.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.functions.expressions import named
+from stopwise.operators.gower import MixedPoints
+from stopwise.runtime.session import small_frame
+
+MAX_GROUPS = 2048
+NUMBER_BANDS = 4
+
+
+def complete_linkage(
+    points: MixedPoints, max_diameter: float = 1.0, min_clusters: int = 1, max_groups: int = MAX_GROUPS
+) -> DataFrame:
+    """Per key: its ``cluster`` (least key), ``cluster_size``, and a ``diameter`` that no distance in it exceeds.
+
+    Clusters are merged, closest first, until the next merge would pass ``max_diameter`` or leave fewer than
+    ``min_clusters``. A group is never split, so one that is wider than the limit is a cluster of its own.
+    """
+    grouped = points.frame.select("*", *named(_group=f"xxhash64({', '.join(_grouping(points, max_groups))})"))
+    columns = points.categories + points.numbers
+    bounds = {f"{end}_{name}": f"{end}({name})" for name in columns for end in ("min", "max")}
+    summaries = grouped.groupBy("_group").agg(*named(least=f"min({points.key})", size="count(*)", **bounds))
+    groups = summaries.toArrow().to_pandas().sort_values("least", ignore_index=True)
+
+    roots, diameters = _agglomerate(_farthest(groups, points), max_diameter, min_clusters)
+    sizes = groups["size"].groupby(roots).transform("sum")
+    clusters = small_frame(
+        grouped.sparkSession,
+        zip(groups["_group"], groups["least"].iloc[roots], sizes, diameters, strict=True),
+        "_group BIGINT, cluster BIGINT, cluster_size BIGINT, diameter DOUBLE",
+    )
+    return grouped.join(F.broadcast(clusters), "_group").select(points.key, "cluster", "cluster_size", "diameter")
+
+
+def _grouping(points: MixedPoints, max_groups: int) -> list[str]:
+    """As many grouping expressions, coarsest first, as can't give more than ``max_groups`` groups."""
+    levels = {f"least(floor({name} * {NUMBER_BANDS}), {NUMBER_BANDS - 1})": NUMBER_BANDS for name in points.numbers}
+    if points.categories:
+        counts = {name: f"count(DISTINCT {name})" for name in points.categories}
+        levels |= points.frame.agg(*named(**counts)).first().asDict()
+    chosen, groups = ["0"], 1
+    for expression in sorted(levels, key=levels.get):
+        groups *= levels[expression]
+        if groups <= max_groups:
+            chosen.append(expression)
+    return chosen
+
+
+def _farthest(groups: pd.DataFrame, points: MixedPoints) -> np.ndarray:
+    """For each two groups, and each with itself, the greatest distance that their bounds allow."""
+    total = np.zeros((len(groups), len(groups)))
+    for name in points.categories:
+        level, _ = pd.factorize(groups[f"min_{name}"])
+        is_mixed = (groups[f"min_{name}"] != groups[f"max_{name}"]).to_numpy()
+        total += np.not_equal.outer(level, level) | np.logical_or.outer(is_mixed, is_mixed)
+    for name in points.numbers:
+        spans = np.subtract.outer(groups[f"max_{name}"].to_numpy(), groups[f"min_{name}"].to_numpy())
+        total += np.maximum(spans, spans.T)
+    return total / points.terms
+
+
+def _agglomerate(farthest: np.ndarray, max_diameter: float, min_clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each group, the first group of its cluster and that cluster's diameter."""
+    roots, diameters = np.arange(len(farthest)), farthest.diagonal().copy()
+    merged = np.maximum(farthest, np.maximum.outer(diameters, diameters))
+    np.fill_diagonal(merged, np.inf)
+    # A merge only ever raises entries, so each row's old minimum stays a lower bound until it is looked at again.
+    at_least = merged.min(axis=1, initial=np.inf)
+    clusters = len(roots)
+    while clusters > min_clusters and at_least.min() <= max_diameter:
+        one = int(np.argmin(at_least))
+        other = int(np.argmin(merged[one]))
+        if merged[one, other] > at_least[one]:
+            at_least[one] = merged[one, other]
+            continue
+        kept, gone = sorted((one, other))
+        diameters[kept], roots[roots == gone] = merged[kept, gone], kept
+        merged[kept] = merged[:, kept] = np.maximum(merged[kept], merged[gone])
+        merged[gone] = merged[:, gone] = at_least[gone] = np.inf
+        clusters -= 1
+    return roots, diameters[roots]

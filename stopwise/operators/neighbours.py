@@ -106,7 +106,7 @@ def representatives(points: DataFrame, key: str, columns: Sequence[str], count:
 
 
 def merge_lists(lists: DataFrame, by: Sequence[str], count: int) -> DataFrame:
-    """Merge each group's few lists into one of its ``count`` nearest distinct neighbours, each at its least distance."""
+    """Merge each group's few lists into that of its ``count`` nearest neighbours, each at its least distance."""
     gathered = (
         lists.groupBy(*by)
         .agg(*named(parts="collect_list(struct(neighbours, distances))"))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.aggregates import exact_sum, repeatable_mean
@@ -26,9 +26,10 @@ FREQUENT_POSITIONS = 1536
 KEPT_VARIANCE = 0.99
 NO_VARIANCE = 1e-12
 
-BLOCK_SIZE = 8
-MAX_ITERATIONS = 60
+# The iteration improves this many directions at once, until the variance of the best two grows by less than SETTLED.
+BLOCK = tuple(f"v{index}" for index in range(8))
 SETTLED = 1e-4
+MAX_ITERATIONS = 60
 
 
 @dataclass(frozen=True)
@@ -52,11 +53,12 @@ class Moments:
         """Measure a frame that has a unique ``key`` and is cheap to read again."""
         top = most_frequent(frame, "positions", limit + 1)
         frequent = np.sort(np.array([position for position, _ in top[:limit]], dtype=int))
-        products, most_rare = _sums_of_products(frame, tuple(dense), frequent)
+        products, rare_per_row = _sums_of_products(frame, tuple(dense), frequent)
         rows = max(products[0, 0], 1)
         mean = products[0, 1:] / rows
-        rare_variance = most_rare * top[limit][1] / rows if len(top) > limit else 0.0
-        return cls(frame, key, tuple(dense), frequent, mean, products[1:, 1:] / rows - np.outer(mean, mean), rare_variance)
+        covariance = products[1:, 1:] / rows - np.outer(mean, mean)
+        rare_share = top[limit][1] / rows if len(top) > limit else 0.0
+        return cls(frame, key, tuple(dense), frequent, mean, covariance, rare_per_row * rare_share)
 
     def project(self, dense: bool = True, sparse: bool = True, spread: float | None = None) -> DataFrame:
         """The frame with the centred projections ``x`` and ``y`` of the chosen parts of its vectors.
@@ -70,12 +72,13 @@ class Moments:
 
         loadings = np.zeros((len(self.mean), 2))
         loadings[chosen] = directions
-        frame, terms, split = self.frame, list(self.dense), len(self.dense)
+        of_dense, of_sparse = np.split(loadings, [len(self.dense)])
+        frame, terms, weights = self.frame, list(self.dense), of_dense
         if sparse:
-            frame = frame.withColumn("_sparse", _sum_of_loadings(self.frequent, loadings[split:])("positions"))
-            terms += ["_sparse.x", "_sparse.y"]
-        axes = _combinations(terms, np.vstack([loadings[:split], np.eye(2)]), self.mean @ loadings)
-        return frame.select(*self.frame.columns, *named(x=axes[0], y=axes[1]))
+            frame = frame.withColumn("_sparse", _sum_of_loadings(self.frequent, of_sparse))
+            terms, weights = [*terms, "_sparse.x", "_sparse.y"], np.vstack([weights, np.eye(2)])
+        x, y = _combinations(terms, weights, self.mean @ loadings)
+        return frame.select(*self.frame.columns, *named(x=x, y=y))
 
 
 def _slots(positions: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -84,57 +87,62 @@ def _slots(positions: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def _sums_of_products(frame: DataFrame, dense: tuple[str, ...], frequent: np.ndarray) -> tuple[np.ndarray, int]:
-    """The sum of v v' over the rows, where v is 1, the dense values and the frequent flags; and the most rare flags."""
+    """The sum of the rows' outer products of (1, dense values, frequent flags), and the most rare flags in a row."""
     lead = 1 + len(dense)
     side = lead + len(frequent) + 1
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, most_rare = np.zeros(side * side), 0
+        sums, rare_per_row = np.zeros(side * side), 0
         for batch in batches:
+            # Each row becomes a few pairs of matrix slot and value, padded with zeros to a common length.
             positions, lengths = unpack(batch["positions"])
             slots = np.zeros((batch.num_rows, lead + lengths.max(initial=0)), dtype=int)
             values = np.zeros(slots.shape)
-            slots[:, :lead], values[:, 0], values[:, 1:lead] = np.arange(lead), 1, matrix(batch, dense)
+            slots[:, :lead] = np.arange(lead)
+            values[:, :lead] = np.column_stack([np.ones(batch.num_rows), matrix(batch, dense)])
             flags = owners(lengths), lead + places(lengths)
             slots[flags], values[flags] = lead + _slots(positions, frequent), 1
-            np.add.at(sums, (slots[:, :, None] * side + slots[:, None]).ravel(), (values[:, :, None] * values[:, None]).ravel())
-            most_rare = max(most_rare, (slots == side - 1).sum(axis=1).max(initial=0))
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "total": sums[cells], "most_rare": np.full(len(cells), most_rare)})
+
+            cells = slots[:, :, None] * side + slots[:, None]
+            np.add.at(sums, cells.ravel(), (values[:, :, None] * values[:, None]).ravel())
+            rare_per_row = max(rare_per_row, (slots == side - 1).sum(axis=1).max(initial=0))
+        filled = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": filled, "total": sums[filled], "rare": np.full(len(filled), rare_per_row)})
 
     gathered = (
         frame.select(*dense, "positions")
-        .mapInArrow(partial_sums, "cell BIGINT, total DOUBLE, most_rare BIGINT")
+        .mapInArrow(partial_sums, "cell BIGINT, total DOUBLE, rare BIGINT")
         .groupBy("cell")
-        .agg(*named(total="sum(total)", most_rare="max(most_rare)"))
+        .agg(*named(total="sum(total)", rare="max(rare)"))
         .toArrow()
     )
     products = np.zeros(side * side)
     products[numbers(gathered["cell"])] = numbers(gathered["total"])
-    return products.reshape(side, side)[:-1, :-1], int(numbers(gathered["most_rare"]).max(initial=0))
+    return products.reshape(side, side)[:-1, :-1], int(numbers(gathered["rare"]).max(initial=0))
 
 
 def _main_directions(covariance: np.ndarray, spread: float | None) -> tuple[np.ndarray, np.ndarray]:
     """The two greatest variances and their directions, each with its greatest entry positive."""
     variances, directions = np.zeros(2), np.zeros((len(covariance), 2))
     values, vectors = np.linalg.eigh(covariance)
-    for axis, (value, vector) in enumerate(zip(values[:-3:-1], vectors.T[:-3:-1])):
+    for axis, value, vector in zip(range(2), values[::-1], vectors.T[::-1]):
         if value > NO_VARIANCE:
-            scale = 1 if spread is None else spread / np.sqrt(value)
-            variances[axis], directions[:, axis] = value, vector * np.sign(vector[np.argmax(np.abs(vector))]) * scale
+            sign = np.sign(vector[np.argmax(np.abs(vector))])
+            variances[axis] = value
+            directions[:, axis] = vector * sign * (1 if spread is None else spread / np.sqrt(value))
     return variances, directions
 
 
-def _sum_of_loadings(frequent: np.ndarray, loadings: np.ndarray):
-    padded = np.vstack([loadings, np.zeros(2)])
+def _sum_of_loadings(frequent: np.ndarray, loadings: np.ndarray) -> Column:
+    with_rare = np.vstack([loadings, np.zeros(2)])
 
     def total(lists: pa.Array) -> pa.Array:
         positions, lengths = unpack(lists)
-        terms = padded[_slots(positions, frequent)]
+        terms = with_rare[_slots(positions, frequent)]
         sums = [np.bincount(owners(lengths), terms[:, axis], len(lengths)).astype(float) for axis in range(2)]
         return pa.StructArray.from_arrays(sums, ["x", "y"])
 
-    return F.arrow_udf(total, "x DOUBLE, y DOUBLE")
+    return F.arrow_udf(total, "x DOUBLE, y DOUBLE")("positions")
 
 
 def _combinations(terms: Sequence[str], weights: np.ndarray, offsets: np.ndarray) -> list[str]:
@@ -146,36 +154,45 @@ def _combinations(terms: Sequence[str], weights: np.ndarray, offsets: np.ndarray
 
 
 def _project_by_iteration(frame: DataFrame, key: str, dense: Sequence[str], spread: float | None) -> DataFrame:
-    """Subspace iteration with the directions as a table. Only matrices of ``BLOCK_SIZE`` squared are collected."""
+    """Subspace iteration. Directions and scores are tables, and only matrices of the ``BLOCK`` size are collected."""
     flags = "transform(positions, position -> struct(position, 1D AS value))"
-    measures = [f"array(struct({-1 - index} AS position, double({name}) AS value))" for index, name in enumerate(dense)]
+    measures = [f"array(struct({~index} AS position, double({name}) AS value))" for index, name in enumerate(dense)]
     entries = frame.selectExpr(key, f"inline_outer(concat({', '.join([flags, *measures])}))")
-    block = [f"v{index}" for index in range(BLOCK_SIZE)]
-
-    def multiply(factor: DataFrame, on: str, by: str, columns: Sequence[str]) -> DataFrame:
-        sums = {name: f"nvl(double({exact_sum(f'value * ({column})')}), 0)" for name, column in zip(block, columns)}
-        return materialize(entries.join(factor, on, "left").groupBy(by).agg(*named(**sums)), "subspace")
 
-    def moments(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-        terms = ", ".join(repeatable_mean(f"{left} * {right}") for left in ("1", *block) for right in block)
-        means, count = rows.selectExpr(f"array({terms})", "count(*)").first()
-        return np.array(means[:BLOCK_SIZE]), np.array(means[BLOCK_SIZE:]).reshape(BLOCK_SIZE, BLOCK_SIZE), count
+    def multiply(factor: DataFrame, columns: Sequence[str], on: str, by: str) -> DataFrame:
+        sums = (f"nvl(double({exact_sum(f'value * ({column})')}), 0)" for column in columns)
+        product = entries.join(factor, on, "left").groupBy(by).agg(*named(**dict(zip(BLOCK, sums, strict=True))))
+        return materialize(product.where(f"{by} IS NOT NULL"), "subspace")
 
-    noise = {name: f"xxhash64({literal(name)}, position) / pow(2, 63)" for name in block}
-    directions, captured = entries.select("position").distinct().select("position", *named(**noise)), 0.0
+    noise = {name: f"xxhash64({literal(name)}, position) / pow(2, 63)" for name in BLOCK}
+    directions = entries.select("position").dropna().distinct().select("position", *named(**noise))
+    directions, captured = materialize(directions, "subspace"), 0.0
     for _ in range(MAX_ITERATIONS):
-        _, products, width = moments(directions.where("position IS NOT NULL"))
-        lengths, axes = np.linalg.eigh(products * width)
-        independent = lengths > 1e-9 * lengths.max()
-        orthonormal = axes[:, independent] / np.sqrt(lengths[independent])
-        scores = multiply(directions, "position", key, block)
-        mean, products, rows = moments(scores)
-        variances, plane = _main_directions(orthonormal.T @ (products - np.outer(mean, mean)) @ orthonormal, spread)
+        _, products, width = _block_moments(directions)
+        basis = _orthonormalising(products * width)
+        scores = multiply(directions, BLOCK, on="position", by=key)
+        mean, products, rows = _block_moments(scores)
+        variances, plane = _main_directions(basis.T @ (products - np.outer(mean, mean)) @ basis, spread)
         if variances.sum() <= captured * (1 + SETTLED):
             break
         captured = variances.sum()
-        step = np.pad(orthonormal, ((0, 0), (0, BLOCK_SIZE - independent.sum()))) * np.sqrt(width) / (rows * variances[0])
-        directions = multiply(scores, key, "position", _combinations(block, step, mean @ step))
+        # The scale keeps the entries of the next directions near 1, where fixed-point sums are precise.
+        step = basis * np.sqrt(width) / (rows * variances[0])
+        directions = multiply(scores, _combinations(BLOCK, step, mean @ step), on=key, by="position")
 
-    x, y = _combinations(block, orthonormal @ plane, mean @ orthonormal @ plane)
+    x, y = _combinations(BLOCK, basis @ plane, mean @ basis @ plane)
     return frame.join(scores.select(key, *named(x=x, y=y)), key).select(*frame.columns, "x", "y")
+
+
+def _block_moments(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """The means of the block's columns, the means of their products, and the number of rows."""
+    terms = ", ".join(repeatable_mean(f"{left} * {right}") for left in ("1", *BLOCK) for right in BLOCK)
+    means, count = rows.selectExpr(f"array({terms})", "count(*)").first()
+    means = np.reshape(means, (-1, len(BLOCK)))
+    return means[0], means[1:], count
+
+
+def _orthonormalising(inner_products: np.ndarray) -> np.ndarray:
+    """The matrix that makes directions with these inner products orthonormal, and dependent ones zero."""
+    lengths, axes = np.linalg.eigh(inner_products)
+    return axes / np.sqrt(np.where(lengths > 1e-9 * lengths.max(), lengths, np.inf))

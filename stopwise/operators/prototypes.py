@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import math
+import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -27,80 +28,75 @@ class Prototype(NamedTuple):
     modes: tuple[str, ...]
 
 
+Prototypes = dict[int, Prototype]
+
+
 def k_prototypes(
     frame: DataFrame,
     keep: Sequence[str],
     categorical: Sequence[str],
     numeric: Sequence[str],
     clusters: int,
-    max_rounds: int = 100,
+    max_passes: int = 100,
 ) -> DataFrame:
-    """The ``keep`` columns of rows without nulls, with ``cluster``, ``cost`` and the number of reassignments, ``rounds``.
+    """The ``keep`` columns of rows without nulls, with ``cluster``, ``cost`` and the number of passes as ``rounds``.
 
     A row's cost is its squared numeric distance from its prototype plus gamma per differing category; gamma is half the
-    mean standard deviation of the numbers. Each reassignment is one aggregation that returns only the prototypes. All
-    sums are exact, so the same rows always give the same result. No cluster stays empty while enough rows differ.
+    mean standard deviation of the numbers. Each pass reassigns all rows in one aggregation that returns only the
+    prototypes. All sums are exact, so the same rows always give the same result. No cluster stays empty while enough
+    rows differ.
     """
     features = {name: f"string({name})" for name in categorical} | {name: f"double({name})" for name in numeric}
     rows = materialize(frame.select(*keep, *named(**features)), "prototype-rows")
-    problem = _Problem(rows, tuple(categorical), tuple(numeric), _gamma(rows, numeric))
-
-    rounds, following = 0, problem.seeds(clusters)
-    wanted = len(following)
-    assigning = updated = following
-    while following and rounds < max_rounds:
-        rounds, assigning = rounds + 1, following
-        updated = problem.updated(assigning)
-        if updated == assigning:
-            break
-        following = dict(updated)
-        for cluster in sorted(set(range(wanted)) - set(updated)):
-            following[cluster] = problem.worst_served(following)
-
-    own_costs = " ".join(f"WHEN {cluster} THEN {problem.cost(prototype)}" for cluster, prototype in updated.items())
-    cluster = f"{problem.best(assigning)}.cluster" if assigning else "0"
-    return rows.select("*", *named(cluster=cluster)).select(
-        *keep, "cluster", *named(cost=f"CASE cluster {own_costs} END" if updated else "0D", rounds=str(rounds))
+    problem = _Problem(rows, tuple(categorical), tuple(numeric))
+    prototypes = problem.seeds(clusters)
+    if not prototypes:
+        return rows.select(*keep, *named(cluster="0", cost="0D", rounds="0"))
+
+    passes, centres = 1, problem.recentred(prototypes)
+    while centres != prototypes and passes < max_passes:
+        prototypes = problem.with_empty_restarted(centres, len(prototypes))
+        passes, centres = passes + 1, problem.recentred(prototypes)
+
+    costs = " ".join(f"WHEN {cluster} THEN {problem.cost(centre)}" for cluster, centre in centres.items())
+    return problem.assigned(prototypes).select(
+        *keep, "cluster", *named(cost=f"CASE cluster {costs} END", rounds=str(passes))
     )
 
 
-def _gamma(rows: DataFrame, numeric: Sequence[str]) -> float:
-    summary = rows.selectExpr(*(f"struct({repeatable_mean(name)}, max({name}) - min({name}))" for name in numeric)).first()
-    # Deviations are measured in ranges, which keeps their squares within what an exact sum can hold.
-    spreads = [
-        f"{literal(span)} * sqrt({repeatable_mean(f'pow(({name} - {literal(mean)}) / {literal(span)}, 2)')})" if span else "0D"
-        for name, (mean, span) in zip(numeric, summary, strict=True)
-    ]
-    return math.fsum(rows.selectExpr(*spreads).first() or ()) / len(numeric) / 2
-
-
 @dataclass(frozen=True)
 class _Problem:
+    """Stored rows with text categories and double numbers, and the steps of the search on them."""
+
     rows: DataFrame
     categorical: tuple[str, ...]
     numeric: tuple[str, ...]
-    gamma: float
 
-    def mismatches(self, prototype: Prototype) -> str:
-        return " + ".join(f"int({name} <> {literal(mode)})" for name, mode in zip(self.categorical, prototype.modes))
+    @cached_property
+    def gamma(self) -> float:
+        """What one differing category costs."""
+        summaries = (f"struct({repeatable_mean(name)}, max({name}) - min({name}))" for name in self.numeric)
+        deviations = []
+        for name, (mean, span) in zip(self.numeric, self.rows.selectExpr(*summaries).first(), strict=True):
+            # Measuring in ranges keeps the squares within what an exact sum can hold.
+            square = f"pow(({name} - {literal(mean)}) / {literal(span or 1.0)}, 2)"
+            deviations.append(f"{literal(span)} * sqrt({repeatable_mean(square)})")
+        return statistics.fmean(self.rows.selectExpr(*deviations).first()) / 2
 
     def cost(self, prototype: Prototype) -> str:
+        """SQL for a row's cost to a prototype."""
         squares = " + ".join(f"pow({name} - {literal(mean)}, 2)" for name, mean in zip(self.numeric, prototype.means))
-        return f"({squares} + {literal(self.gamma)} * ({self.mismatches(prototype)}))"
+        return f"({squares} + {literal(self.gamma)} * ({self._mismatches(prototype)}))"
 
-    def best(self, prototypes: dict[int, Prototype]) -> str:
-        """A row's cheapest prototype. Mismatches settle ties, so categories still count where gamma is 0."""
-        offers = (
-            f"struct({self.cost(prototype)} AS cost, {self.mismatches(prototype)} AS mismatches, {cluster} AS cluster)"
-            for cluster, prototype in prototypes.items()
-        )
-        return f"array_min(array({', '.join(offers)}))"
+    def assigned(self, prototypes: Prototypes) -> DataFrame:
+        """The rows with the ``cluster`` of their cheapest prototype."""
+        return self.rows.select("*", *named(cluster=f"{self._best(prototypes)}.cluster"))
 
-    def updated(self, prototypes: dict[int, Prototype]) -> dict[int, Prototype]:
-        """The prototypes of the clusters that are left with any rows once each row has gone to its cheapest one."""
-        assigned = self.rows.select("*", *named(cluster=f"{self.best(prototypes)}.cluster"))
+    def recentred(self, prototypes: Prototypes) -> Prototypes:
+        """The means and modes of the rows that each prototype attracts; nothing for one that attracts none."""
+        categories = {name: name for name in self.categorical}
         summaries = (
-            stack_columns(assigned, {name: name for name in self.categorical}, "category", ["cluster", *self.numeric])
+            stack_columns(self.assigned(prototypes), categories, "category", keep=["cluster", *self.numeric])
             .groupBy("cluster", "column_name", "category")
             .agg(*named(size="count(*)", **{name: exact_sum(name) for name in self.numeric}))
             .groupBy("cluster", "column_name")
@@ -110,37 +106,44 @@ class _Problem:
             )
             .collect()
         )
-        modes = {(row.cluster, row.column_name): row.mode for row in summaries}
-        return {
-            row.cluster: Prototype(
-                tuple(row[name] for name in self.numeric), tuple(modes[row.cluster, name] for name in self.categorical)
-            )
-            for row in summaries
-        }
-
-    def worst_served(self, prototypes: dict[int, Prototype]) -> Prototype:
-        """The row that is farthest from all prototypes, as the start of an empty cluster."""
-        order = [F.expr(self.best(prototypes)).desc(), *self.numeric, *self.categorical]
-        return self._as_prototype(self.rows.orderBy(*order).first())
-
-    def seeds(self, clusters: int) -> dict[int, Prototype]:
-        """Distinct rows spread along the widest number. k-means on a small sample moves them, which saves many passes."""
+        centres: dict[int, dict] = {}
+        for summary in summaries:
+            centres.setdefault(summary.cluster, summary.asDict())[summary.column_name] = summary.mode
+        return {cluster: self._as_prototype(centre) for cluster, centre in sorted(centres.items())}
+
+    def with_empty_restarted(self, centres: Prototypes, clusters: int) -> Prototypes:
+        """Give each cluster that has lost its rows the row that is farthest from all prototypes."""
+        prototypes = dict(centres)
+        for cluster in sorted(set(range(clusters)) - set(centres)):
+            order = [F.expr(self._best(prototypes)).desc(), *self.numeric, *self.categorical]
+            prototypes[cluster] = self._as_prototype(self.rows.orderBy(*order).first())
+        return prototypes
+
+    def seeds(self, clusters: int) -> Prototypes:
+        """Distinct rows spread along the widest number, moved by k-means on a sample, which saves many passes."""
         features = [*self.numeric, *self.categorical]
-        sample = self.rows.select(*features).distinct().orderBy(F.xxhash64(*features)).take(SEED_SAMPLE)
+        drawn = self.rows.select(*features).distinct().orderBy(F.xxhash64(*features)).take(SEED_SAMPLE)
+        sample = [self._as_prototype(row) for row in drawn]
         if len(sample) <= clusters:
-            return dict(enumerate(map(self._as_prototype, sample)))
-        values = np.array([row[: len(self.numeric)] for row in sample])
+            return dict(enumerate(sample))
+        values = np.array([row.means for row in sample])
         order = np.argsort(values[:, np.argmax(values.std(axis=0))], kind="stable")
         picks = [part[len(part) // 2] for part in np.array_split(order, clusters)]
-        centres = values[picks]
+        means = values[picks]
         for _ in range(SEED_STEPS):
-            nearest = np.argmin(((values[:, None] - centres) ** 2).sum(axis=2), axis=1)
+            nearest = np.argmin(((values[:, None] - means) ** 2).sum(axis=2), axis=1)
             for cluster in np.unique(nearest):
-                centres[cluster] = values[nearest == cluster].mean(axis=0)
-        return {
-            cluster: self._as_prototype(sample[pick])._replace(means=tuple(centres[cluster].tolist()))
-            for cluster, pick in enumerate(picks)
-        }
+                means[cluster] = values[nearest == cluster].mean(axis=0)
+        return {cluster: Prototype(tuple(means[cluster]), sample[pick].modes) for cluster, pick in enumerate(picks)}
+
+    def _mismatches(self, prototype: Prototype) -> str:
+        return " + ".join(f"int({name} <> {literal(mode)})" for name, mode in zip(self.categorical, prototype.modes))
+
+    def _best(self, prototypes: Prototypes) -> str:
+        """A row's cheapest prototype. Where all numbers are equal, so are all costs, and the categories decide."""
+        price = self.cost if self.gamma else self._mismatches
+        offers = (f"struct({price(offer)} AS price, {cluster} AS cluster)" for cluster, offer in prototypes.items())
+        return f"array_min(array({', '.join(offers)}))"
 
-    def _as_prototype(self, row: Row) -> Prototype:
+    def _as_prototype(self, row: Row | dict) -> Prototype:
         return Prototype(tuple(row[name] for name in self.numeric), tuple(row[name] for name in self.categorical))

@@ -59,8 +59,9 @@ class Space:
 
     def may_touch(self, low: str, high: str, box: str) -> str:
         """SQL for whether anything between two corner positions can be within the radius of a cell's bounding box."""
-        gaps = (f"greatest({low}.{axis} - {box}.high.{axis}, {box}.low.{axis} - {high}.{axis}, 0)" for axis in self.axes)
-        return self._within(gaps)
+        return self._within(
+            f"greatest({low}.{axis} - {box}.high.{axis}, {box}.low.{axis} - {high}.{axis}, 0)" for axis in self.axes
+        )
 
     def _within(self, gaps: Iterable[str]) -> str:
         if self.metric == "euclidean":
@@ -69,7 +70,7 @@ class Space:
 
 
 def occupied_cells(points: DataFrame, key: str, space: Space, depth: int = 0) -> DataFrame:
-    """One struct ``box`` per cell: its ``size``, its least key as ``node``, that point as ``witness``, and its bounds."""
+    """One struct ``box`` per cell: its ``size``, least key as ``node``, that point as ``witness``, and bounds."""
 
     def per_axis(aggregate: str) -> str:
         return f"struct({', '.join(f'{aggregate.format(axis)} AS {axis}' for axis in space.axes)})"
@@ -103,7 +104,8 @@ def near_points(points: DataFrame, key: str, pairs: DataFrame, space: Space, dep
     """
 
     def members(side: str) -> DataFrame:
-        return points.select(*named(**{f"cell_{side}": space.cell(depth), f"in_{side}": key, f"at_{side}": space.position}))
+        columns = {f"cell_{side}": space.cell(depth), f"in_{side}": key, f"at_{side}": space.position}
+        return points.select(*named(**columns))
 
     return (
         pairs.selectExpr("*", "a.cell AS cell_a", "b.cell AS cell_b")

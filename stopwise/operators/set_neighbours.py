@@ -81,7 +81,7 @@ def _memberships(points: DataFrame, key: str, elements: str, frequent: list[int]
 
 
 def _blocks(profiles: DataFrame, seekers_per_block: int) -> DataFrame:
-    """Lay each circle out as a grid of blocks. A profile seeks along its own row and is a candidate along its column."""
+    """Lay each circle out as a grid of blocks. A profile seeks along its row and is a candidate along its column."""
     grids = (
         profiles.groupBy("circle")
         .agg(*named(rows=f"ceil(count(*) / {seekers_per_block})", points="sum(size(members))"))

@@ -39,7 +39,8 @@ class Tiling:
         tiles = max(min(tiles, count // SAMPLES_PER_TILE, MAX_TILES), 1)
         wanted = tiles * SAMPLES_PER_TILE
         sample = points.select(*axes).where(f"pmod(xxhash64({', '.join(axes)}), {max(count, 1)}) < {wanted}")
-        return cls(tuple(axes), tiles, _grow(matrix(sample.limit(2 * wanted).toArrow(), axes), tiles, itertools.count()))
+        positions = matrix(sample.limit(2 * wanted).toArrow(), axes)
+        return cls(tuple(axes), tiles, _grow(positions, tiles, itertools.count()))
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's ``tile``."""

@@ -77,7 +77,7 @@ class ModelParameters:
 
     @classmethod
     def from_json(cls, settings: Mapping[str, Any]) -> ModelParameters:
-        """Parameters from a JSON object, with times in ISO form. Those that it leaves out keep their standard values."""
+        """Parameters from a JSON object, with times in ISO form. Those left out keep their standard values."""
         if unknown := sorted(settings.keys() - {parameter.name for parameter in fields(cls)}):
             raise ConfigurationError(f"there are no parameters named {', '.join(unknown)}")
         readers = {

@@ -77,8 +77,7 @@ def catch_up(
     """
     _check_targets([target])
     start = max(stored_watermark(warehouse, target) or backlog.watermark, backlog.watermark)
-    remaining = LoadWindow(start, max(start, backlog.snapshot))
-    snapshots = [Snapshot(changes, window) for window in remaining.split(step)]
+    snapshots = Snapshot(changes, LoadWindow(start, max(start, backlog.snapshot))).split(step)
     loads = []
     with closing(concurrently(warehouse.spark, lambda snapshot: _stage(target, snapshot), snapshots)) as backlog_runs:
         for staged in backlog_runs:

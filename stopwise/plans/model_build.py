@@ -47,8 +47,8 @@ def store_model(warehouse: Warehouse, models: Models, model: str) -> DataFrame:
 def build_models(warehouse: Warehouse, sources: Sources, parameters: ModelParameters) -> None:
     """Check all sources and seeds, then replace the model tables stage by stage.
 
-    A table is replaced whole or not at all, and a failure stops the later stages. The result depends only on the sources
-    and the parameters, so a failed build is simply started again.
+    A table is replaced whole or not at all, and a failure stops the later stages. The result depends only on the
+    sources and the parameters, so a failed build is simply started again.
     """
     spark = warehouse.spark
     list(concurrently(spark, lambda spec: sources[spec.name], (*SOURCE_TABLES, *SEED_TABLES)))

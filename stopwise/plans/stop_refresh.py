@@ -43,9 +43,9 @@ INPUT_COLUMNS = {
 def refresh_service_stops(warehouse: Warehouse, parameters: ModelParameters) -> None:
     """Make the stored ``service_stops`` equal to a full build from the warehouse's current tables.
 
-    The table notes which source versions it reflects. Rows that differ since then lead to the services to recompute, and
-    only the files that hold those are rewritten. Everything is built anew the first time, and when the parameters or a
-    rule that concerns all services have changed.
+    The table notes which source versions it reflects. Rows that differ since then lead to the services to recompute,
+    and only the files that hold those are rewritten. Everything is built anew the first time, and when the parameters
+    or a rule that concerns all services have changed.
     """
     table, sources = model_table(warehouse, "service_stops"), warehouse.sources()
     built = table.latest().notes
@@ -69,7 +69,7 @@ def refresh_service_stops(warehouse: Warehouse, parameters: ModelParameters) ->
 
 
 def affected_services(sources: Sources, changed: dict[str, DataFrame]) -> DataFrame:
-    """The distinct ``service_id`` of all services whose stop facts may differ, given old and new forms of changed rows."""
+    """The distinct ``service_id`` whose stop facts may differ, given the old and new forms of the changed rows."""
     services = sources["services"].selectExpr("id AS service_id", "route_id", "timestamp")
     at_changed_sites = sources["routes"].join(changed["sites"].selectExpr("id AS primary_site"), "primary_site", "semi")
     routes = union_all(rows.selectExpr("id AS route_id") for rows in (changed["routes"], at_changed_sites))

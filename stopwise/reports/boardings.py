@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from stopwise.functions.expressions import named
 from stopwise.functions.geo import chord, is_position, unit_vector
 from stopwise.models.passengers import IS_BOARDING, boarded_in_place
-from stopwise.operators.density import density_clusters
+from stopwise.operators.density import NOISE, density_clusters
 from stopwise.parameters import ModelParameters
 
 
@@ -17,7 +17,8 @@ def unofficial_stops(scans: DataFrame, parameters: ModelParameters, metres: floa
     Straight distances between points on the unit sphere rise with great-circle distances, so clustering those points
     is exact everywhere, also at the poles and the date line.
     """
-    astray = f"{IS_BOARDING} AND NOT {boarded_in_place('distance_route_stop', parameters)} AND {is_position('lat', 'lng')}"
+    in_place = boarded_in_place("distance_route_stop", parameters)
+    astray = f"{IS_BOARDING} AND NOT {in_place} AND {is_position('lat', 'lng')}"
     points = (
         scans.where(astray)
         .select("id", "lat", "lng")
@@ -27,3 +28,19 @@ def unofficial_stops(scans: DataFrame, parameters: ModelParameters, metres: floa
     )
     clustered = density_clusters(points, "id", ["x", "y", "z"], chord(metres), min_scans)
     return clustered.select("id", "lat", "lng", "is_core", "cluster")
+
+
+def cluster_centres(clustered: DataFrame) -> DataFrame:
+    """Per cluster of boardings, their number and their mean position on the sphere."""
+    return (
+        clustered.where(f"cluster <> {NOISE}")
+        .select("cluster", *named(place=unit_vector("lat", "lng")))
+        .groupBy("cluster")
+        .agg(
+            *named(
+                boarding_count="count(*)",
+                lat="degrees(atan2(sum(place.z), hypot(sum(place.x), sum(place.y))))",
+                lng="degrees(atan2(sum(place.y), sum(place.x)))",
+            )
+        )
+    )

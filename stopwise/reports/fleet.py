@@ -17,7 +17,7 @@ def monthly_resources(services: DataFrame, assignments: DataFrame) -> DataFrame:
         "route_id", *named(service_id="id", operator_id="provider", year_month=year_month("timestamp"))
     )
     counted = {"distinct_drivers": "driver", "distinct_vehicles": "vehicle", "distinct_routes": "route_id"}
-    estimates = {name: f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS}))" for name, value in counted.items()}
+    estimates = {name: f"hll_sketch_estimate(hll_sketch_agg({ids}, {SKETCH_BITS}))" for name, ids in counted.items()}
     return (
         assignments.join(runs, "service_id")
         .groupBy("operator_id", "year_month")

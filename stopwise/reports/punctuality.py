@@ -59,7 +59,9 @@ def reconstructed_departures(
     starts = services.selectExpr("id AS service_id", "departure_timestamp").join(
         first_stops.agg(*named(first_stop="min(end_timestamp)")), "service_id", "left"
     )
-    on_route = f"if(end_timestamp - first_stop <= {LONGEST_ROUTE}, departure_timestamp + (end_timestamp - first_stop), NULL)"
+    offset = "(end_timestamp - first_stop)"
+    on_route = f"if({offset} <= {LONGEST_ROUTE}, departure_timestamp + {offset}, NULL)"
+    recorded = on_day_of("estimated_departure", "stop_departure_hour")
     on_track = plus_seconds("departure_timestamp", "seconds_until_departure")
     return (
         lookup(passed.distinct().join(timetables, ["mode", "stop_id"], "left"), starts, "service_id")
@@ -69,7 +71,7 @@ def reconstructed_departures(
             "service_id",
             "estimated_departure",
             *named(
-                planned_departure=f"nvl({on_day_of('estimated_departure', 'stop_departure_hour')}, estimated_departure)",
+                planned_departure=f"nvl({recorded}, estimated_departure)",
                 is_reconstructed="stop_departure_hour IS NULL AND estimated_departure IS NOT NULL",
             ),
         )

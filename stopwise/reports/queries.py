@@ -40,6 +40,11 @@ def approx_distinct_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.monthly_resources(export["services"], export["service_assignation"])
 
 
+def stop_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per place where riders keep boarding away from any stop, with its centre and its number of boardings."""
+    return boardings.cluster_centres(boarding_density_clusters(spark, folder))
+
+
 def boarding_density_clusters(spark: SparkSession, folder: str, metres: float = 25, min_scans: int = 5) -> DataFrame:
     """The places away from any stop where at least ``min_scans`` boardings lie within ``metres`` of each other."""
     scans = open_export(spark, folder)["ticket_consumptions"]

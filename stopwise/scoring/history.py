@@ -31,13 +31,14 @@ class ScoreHistory:
     def attach_latest(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the newest scores for each row's ``key``, their instant, and the number of ``history_rows`` that it has.
 
-        If ``key`` is only a part of the entity's key, ties within a run go to the least values of the rest, nulls first.
+        If ``key`` is only a part of the entity's key, ties within a run go to the least of the other ids, nulls first.
         """
         history = self.table.read()
         values = [quoted(name) for name in history.columns if name not in (*self.entity.key, CALCULATED_AT)]
         rest = [name for name in self.entity.key if name not in key]
         precedence = [CALCULATED_AT, *(f"{name} IS NULL, ~{name}" for name in rest)]
-        latest = history.groupBy(*key).agg(*named(newest=f"max(struct({', '.join(precedence + values)}))", held="count(*)"))
+        newest = f"max(struct({', '.join(precedence + values)}))"
+        latest = history.groupBy(*key).agg(*named(newest=newest, held="count(*)"))
         return lookup(rows, latest, key, "left").selectExpr(
             *map(quoted, rows.columns),
             *(f"newest.{name}" for name in (CALCULATED_AT, *values)),

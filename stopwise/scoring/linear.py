@@ -53,7 +53,8 @@ def compare_weight_sets(features: DataFrame, candidates: Mapping[str, Weights])
         else:
             verdicts += [(name, tag, "ok", _score(weights, tag)) for tag in weights.tags]
     rows = (
-        f"struct({literal(name)} AS weight_set, {literal(tag)} AS tag, '{status}' AS status, avg({score}) AS mean_score)"
+        f"""named_struct(
+            'weight_set', {literal(name)}, 'tag', {literal(tag)}, 'status', '{status}', 'mean_score', avg({score}))"""
         for name, tag, status, score in verdicts
     )
     return features.selectExpr(f"array({', '.join(rows)}) AS verdicts").selectExpr("inline(verdicts)")
@@ -61,5 +62,8 @@ def compare_weight_sets(features: DataFrame, candidates: Mapping[str, Weights])
 
 def _score(weights: Weights, tag: str) -> str:
     """A tag's score over feature columns; null if the tag's weights cancel."""
-    terms = (f"{literal(float(row.weight))} * nanvl(nvl(double({quoted(row.feature)}), 0), 0D)" for row in weights.of(tag))
+    terms = (
+        f"{literal(float(weight))} * nanvl(nvl(double({quoted(feature)}), 0), 0D)"
+        for feature, _, weight in weights.of(tag)
+    )
     return f"({' + '.join(terms)}) / {literal(weights.total(tag))}"

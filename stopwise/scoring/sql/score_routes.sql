@@ -2,7 +2,8 @@
 WITH sums AS (
     SELECT
         route_id, country_id,
-        5 * num_stops_on_time_per_route - num_did_service_start_on_time / 2 - num_did_service_end_on_time AS punctuality,
+        5 * num_stops_on_time_per_route - num_did_service_start_on_time / 2 - num_did_service_end_on_time
+            AS punctuality,
         3 * num_pickup_stops_booked_executed_from_ontime_per_route + num_pickup_stops_with_boardings_in_place_per_route
             AS execution,
         2 * route_expected_occupancy + num_pickup_stops_with_reservations_per_route AS demand,

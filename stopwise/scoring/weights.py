@@ -31,7 +31,7 @@ class Weights:
         self.rows = tuple(Weight(*row) for row in rows)
         for row in self.rows:
             if not row.feature or row.tag in (None, "", GLOBAL) or row.weight is None or not math.isfinite(row.weight):
-                raise WeightsError("bad_weight", f"{row} needs a feature, a tag other than {GLOBAL} and a finite weight")
+                raise WeightsError("bad_weight", f"{row} needs a feature, a tag of its own and a finite weight")
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> Weights:

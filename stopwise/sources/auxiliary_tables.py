@@ -76,7 +76,15 @@ AUXILIARY_TABLES = (
         Field("day", DATE, "The day off."),
         *_UPDATED_CREATED,
     ),
-    _table("companies", "Employers at a site.", _NAME, _link("site_id", "sites"), *_POSITION, *_UPDATED_CREATED, DELETED_AT),
+    _table(
+        "companies",
+        "Employers at a site.",
+        _NAME,
+        _link("site_id", "sites"),
+        *_POSITION,
+        *_UPDATED_CREATED,
+        DELETED_AT,
+    ),
     _table(
         "employees",
         "Which rider works for which company.",

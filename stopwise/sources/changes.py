@@ -6,6 +6,11 @@ milliseconds), and the whole row in the struct column that ``source_table`` name
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -14,6 +19,7 @@ from stopwise.functions.expressions import literal, named, quoted
 from stopwise.functions.times import epoch_millis
 from stopwise.operators.ranking import first_per_key
 from stopwise.parameters import LoadWindow
+from stopwise.runtime.scratch import materialize
 
 CHANGE_FEED = "source_changes"
 COMMIT_TIME = "datastream_metadata.source_timestamp"
@@ -47,27 +53,57 @@ class Snapshot:
     """All upstream tables as of a load's snapshot instant, so that every merge of the load sees the same state."""
 
     def __init__(self, changes: DataFrame, window: LoadWindow):
+        self.changes = changes
         self.window = window
-        self._changes = changes.where(f"{COMMIT_TIME} <= {epoch_millis(window.snapshot)}")
+        self._is_visible = f"source_timestamp <= {epoch_millis(window.snapshot)}"
         self._is_changed = f"source_timestamp > {epoch_millis(window.watermark)}"
 
     def current(self, table: str) -> DataFrame:
         """The current version of every row of a table, with ``is_changed`` if it is newer than the watermark."""
-        newest = first_per_key(versions(self._changes, table), ["id"], NEWEST_FIRST)
-        return newest.select("*", *named(is_changed=self._is_changed))
+        return self._newest(self._versions(table, with_older=True)).select("*", *named(is_changed=self._is_changed))
 
     def changed(self, table: str) -> DataFrame:
         """The current version of the rows that changed. Both bounds reach the scan, so older files are skipped."""
-        return first_per_key(versions(self._changes, table).where(self._is_changed), ["id"], NEWEST_FIRST)
+        return self._newest(self._versions(table, with_older=False).where(self._is_changed))
 
     def index(self) -> DataFrame:
         """For every row of every upstream table: which change is its current version, and whether it is new."""
-        ids = " ".join(f"WHEN {literal(table)} THEN {quoted(table)}.id" for table in upstream_tables(self._changes))
-        entries = self._changes.select(
-            "source_table",
-            *named(row_id=f"CASE source_table {ids} END"),
-            "change_id",
-            *named(source_timestamp=COMMIT_TIME),
+        ids = " ".join(f"WHEN {literal(table)} THEN {quoted(table)}.id" for table in upstream_tables(self.changes))
+        entries = self.changes.selectExpr(
+            "source_table", f"CASE source_table {ids} END AS row_id", "change_id", f"{COMMIT_TIME} AS source_timestamp"
         )
-        newest = first_per_key(entries.where("row_id IS NOT NULL"), ["source_table", "row_id"], NEWEST_FIRST)
+        newest = self._newest(entries.where("row_id IS NOT NULL"), ["source_table", "row_id"])
         return newest.select("*", *named(is_changed=self._is_changed))
+
+    def split(self, step: timedelta) -> list[Snapshot]:
+        """Consecutive snapshots that cover this one's window. They share one reading of each table's long history."""
+        lock, extract = threading.Lock(), cache(self._extract)
+
+        def shared(table: str, with_older: bool) -> DataFrame:
+            with lock:
+                return extract(table, with_older)
+
+        return [_PartOfBacklog(self.changes, window, shared) for window in self.window.split(step)]
+
+    def _versions(self, table: str, with_older: bool) -> DataFrame:
+        """A table's versions within the window, and at least each row's last one before it if ``with_older``."""
+        return versions(self.changes, table)
+
+    def _extract(self, table: str, with_older: bool) -> DataFrame:
+        rows = self._versions(table, with_older).where(self._is_visible)
+        recent, older = rows.where(self._is_changed), self._newest(rows.where(f"NOT {self._is_changed}"))
+        return materialize(recent.unionByName(older) if with_older else recent, f"versions-{table}")
+
+    def _newest(self, row_versions: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+        return first_per_key(row_versions.where(self._is_visible), key, NEWEST_FIRST)
+
+
+class _PartOfBacklog(Snapshot):
+    """A snapshot that reads stored extracts of a longer window instead of the feed."""
+
+    def __init__(self, changes: DataFrame, window: LoadWindow, extract: Callable[[str, bool], DataFrame]):
+        super().__init__(changes, window)
+        self._shared_extract = extract
+
+    def _versions(self, table: str, with_older: bool) -> DataFrame:
+        return self._shared_extract(table, with_older)

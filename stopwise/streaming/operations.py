@@ -88,7 +88,7 @@ def keep_route_punctuality(events: DataFrame, services: DataFrame, table: Table,
 def keep_driver_history(
     services: DataFrame, assignments: DataFrame, table: Table, parameters: ModelParameters
 ) -> DataStreamWriter:
-    """Keep each driver's duties per day and look-back features. A late service corrects that driver's later days too."""
+    """Keep each driver's duties per day and look-back features. A late service corrects their later days too."""
     key, counts = ["driver_id", "service_date"], ["duty_count", "pressed_count"]
     daily = (
         services.where(f"timestamp IS NOT NULL AND {one_of('status', parameters.past_statuses)}")
@@ -103,7 +103,8 @@ def keep_driver_history(
         return summed.select(*key, *counts, *named(**DRIVER_SERVICE_FEATURES))
 
     def apply(changed: DataFrame, _: int) -> None:
-        known = table.read().select(*key, *counts).join(changed.select("driver_id").distinct(), "driver_id", "left_semi")
+        drivers = changed.select("driver_id").distinct()
+        known = table.read().select(*key, *counts).join(drivers, "driver_id", "left_semi")
         table.merge(with_features(known.join(changed, key, "left_anti").unionByName(changed)), key)
 
     table.create_if_missing(with_features(daily).schema)

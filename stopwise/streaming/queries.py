@@ -19,7 +19,9 @@ _PAIR_SCHEMA = """ontime_id BIGINT, boarding_id BIGINT, service_id BIGINT, route
     arrivaltime TIMESTAMP_NTZ, boarding_timestamp TIMESTAMP_NTZ"""
 
 
-def stream_upsert_assignations(spark: SparkSession, folder: str, since: datetime = DEFAULT_WINDOW.watermark) -> DataFrame:
+def stream_upsert_assignations(
+    spark: SparkSession, folder: str, since: datetime = DEFAULT_WINDOW.watermark
+) -> DataFrame:
     """The assignment table, kept current from the upstream changes after ``since``."""
     name = "service_assignation"
     table = Warehouse.temporary(spark).copy_from(open_export(spark, folder), [name]).table(name)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from stopwise.runtime.files import Folder
 from stopwise.runtime.scratch import briefly_stored, scratch_path
-from stopwise.runtime.session import BYTES_PER_TASK, input_bytes, parallelism, temporary_settings
+from stopwise.runtime.session import BYTES_PER_TASK, input_bytes, parallelism, task_count, temporary_settings
 
 # No job drops late rows, so state is never evicted. RocksDB keeps it on disk and uploads only each batch's changes.
 STATE_SETTINGS = {
@@ -73,7 +73,8 @@ def backfill(job: Callable[..., DataStreamWriter], *tables: DataFrame, instalmen
         streams.append(read_landing(spark, f"{work.path}/landed-{number}", table.schema))
 
     size = sum(map(input_bytes, tables))
-    partitions = max(min(math.ceil(size / MIN_BYTES_PER_STATE_PARTITION), parallelism(spark)), size // BYTES_PER_TASK, 1)
+    worthwhile = math.ceil(size / MIN_BYTES_PER_STATE_PARTITION)
+    partitions = max(min(worthwhile, task_count(spark, size, BYTES_PER_TASK)), 1)
     writer = job(*streams).trigger(availableNow=True)
     for instalment in range(instalments):
         for number in range(len(tables)):

@@ -1,5 +1,6 @@
 SELECT DISTINCT
-    event.id AS ontime_id, scan.id AS boarding_id, service_id, route_stop_id, arrivaltime, timestamp AS boarding_timestamp
+    event.id AS ontime_id, scan.id AS boarding_id, service_id, route_stop_id, arrivaltime,
+    timestamp AS boarding_timestamp
 FROM ontime AS event
 JOIN ticket_consumptions AS scan USING (service_id)
 LEFT JOIN track_stops ON track_stops.id = event.stop_id

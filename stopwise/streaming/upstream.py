@@ -29,7 +29,7 @@ INCIDENT_FEED = feed_schema(
 
 
 def keep_table_current(changes: DataFrame, mapping: TableMapping, table: Table, since: datetime) -> DataStreamWriter:
-    """Merge the changes after ``since`` into a stored table whose mapping reads one upstream table and looks nothing up."""
+    """Merge the changes after ``since`` into a stored table whose mapping looks nothing up and rejects nothing."""
     recent = versions(changes, mapping.upstream).where(f"source_timestamp > {epoch_millis(since)}")
     return for_each_batch(_newest(recent), lambda rows, _: table.merge(accepted(mapping.convert(rows)), table.spec.key))
 

@@ -48,7 +48,9 @@ def dbscan(keys: np.ndarray, near: np.ndarray, min_points: int) -> list[tuple[in
     return sorted(zip(keys.tolist(), core.tolist(), map(int, clusters)))
 
 
-def assert_exact_neighbours(found: pd.DataFrame, key: str, keys: Sequence[int], distances: np.ndarray, count: int) -> None:
+def assert_exact_neighbours(
+    found: pd.DataFrame, key: str, keys: Sequence[int], distances: np.ndarray, count: int
+) -> None:
     """Each point names distinct others at their true distances, and these are its least distances in order."""
     count = min(count, len(keys) - 1)
     place = pd.Series(range(len(keys)), index=keys)

@@ -22,7 +22,9 @@ ROUTE = {"id": 1, "primary_site": 1, "circular": False}
 def table(spark: SparkSession, name: str, records: Iterable[Mapping[str, object]]) -> DataFrame:
     """Rows of a declared table."""
     spec = SPECS[name]
-    return small_frame(spark, ([record.get(column) for column in spec.columns] for record in records), spec.schema.toNullable())
+    return small_frame(
+        spark, ([record.get(column) for column in spec.columns] for record in records), spec.schema.toNullable()
+    )
 
 
 def sources(spark: SparkSession, **records: Iterable[Mapping[str, object]]) -> Sources:
@@ -37,11 +39,13 @@ def service(service_id: int, day: str = "2023-06-01", **columns: object) -> dict
     return {"id": service_id, "route_id": 1, "status": 40, "provider": 1, **times} | columns
 
 
-def feed(spark: SparkSession, columns: Mapping[str, str], changes: Iterable[tuple[int, str, str, Mapping]]) -> DataFrame:
+def feed(
+    spark: SparkSession, columns: Mapping[str, str], changes: Iterable[tuple[int, str, str, Mapping]]
+) -> DataFrame:
     """A change feed from (change_id, commit time, upstream table, row), given each upstream table's columns."""
     schema = StructType.fromDDL(feed_schema(**columns))
     records = (
-        [change_id, name, {"source_timestamp": epoch_millis(at(time))}, *(row if name == other else None for other in columns)]
+        [change_id, name, {"source_timestamp": epoch_millis(at(time))}, *map({name: row}.get, columns)]
         for change_id, time, name, row in changes
     )
     return small_frame(spark, records, schema)

@@ -23,7 +23,9 @@ def test_a_stop_missing_in_both_modes_is_one_orphan_key(spark):
     stops = [("track", 1), ("Track", 1), ("track", 2), (None, 2), ("track", 9), ("route", 9), ("route", None)]
     tables = {"route_stops": [{"id": 1}], "track_stops": [{"id": 1}, {"id": 2}]}
     events = [{"id": 1, "mode": mode, "stop_id": stop} for mode, stop in stops]
-    report = foreign_key_report(sources(spark, ontime=events, **tables), [key for key in FOREIGN_KEYS if key.other_parent])
+    report = foreign_key_report(
+        sources(spark, ontime=events, **tables), [key for key in FOREIGN_KEYS if key.other_parent]
+    )
     assert rows(report, "row_count", "null_rows", "orphan_rows", "orphan_keys") == [(7, 1, 3, 2)]
 
 
@@ -57,6 +59,8 @@ def test_timetables_reach_past_midnight_but_not_past_a_day(spark):
 
 def test_fleet_estimates_hold_for_large_and_for_empty_groups(spark):
     assignments = spark.range(200_000).selectExpr("1L AS service_id", "id % 70000 AS driver", "bigint(NULL) AS vehicle")
-    [(*_, count, drivers, vehicles, routes)] = rows(monthly_resources(table(spark, "services", [service(1)]), assignments))
+    [(*_, count, drivers, vehicles, routes)] = rows(
+        monthly_resources(table(spark, "services", [service(1)]), assignments)
+    )
     assert (count, vehicles, routes) == (200_000, 0, 1)
     assert abs(drivers - 70_000) < 0.03 * 70_000

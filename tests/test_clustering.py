@@ -10,9 +10,10 @@ from stopwise.functions.geo import EARTH_RADIUS_M
 from stopwise.operators.components import connected_components
 from stopwise.operators.density import density_clusters
 from stopwise.operators.gower import MixedPoints, chained_clusters, distance_histogram
+from stopwise.operators.linkage import complete_linkage
 from stopwise.operators.prototypes import k_prototypes
 from stopwise.parameters import DEFAULT_PARAMETERS
-from stopwise.reports.boardings import unofficial_stops
+from stopwise.reports.boardings import cluster_centres, unofficial_stops
 from stopwise.runtime.session import small_frame
 from tests import brute_force
 from tests.builders import table
@@ -25,7 +26,9 @@ NUMBERS = ["u", "v"]
 def mixed_rows(count: int, levels: int, seed: int = 0) -> pd.DataFrame:
     draw = np.random.default_rng(seed)
     frame = pd.DataFrame({name: draw.integers(levels, size=count) for name in CATEGORIES})
-    frame = frame.assign(c0="same", c1=frame["c1"].astype(str), u=draw.integers(5, size=count) / 4, v=draw.random(count) * 9)
+    frame = frame.assign(
+        c0="same", c1=frame["c1"].astype(str), u=draw.integers(5, size=count) / 4, v=draw.random(count) * 9
+    )
     frame.iloc[: count // 10] = frame.iloc[0]
     return frame.assign(key=draw.permutation(count) * 3)
 
@@ -79,18 +82,29 @@ def test_boardings_cluster_across_the_date_line_and_at_the_pole(spark):
     assert rows(found, "id", "is_core", "cluster") == brute_force.dbscan(np.arange(len(lat)), metres <= 25, 5)
 
 
+def test_a_cluster_across_the_date_line_has_its_centre_there(spark):
+    scans = small_frame(
+        spark, [(7, 1.0, 179.0), (7, -1.0, -177.0), (-1, 0.0, 0.0)], "cluster INT, lat DOUBLE, lng DOUBLE"
+    )
+    assert rows(cluster_centres(scans)) == [(7, 2, pytest.approx(0), pytest.approx(-179))]
+
+
 @pytest.mark.parametrize(("levels", "limit"), [(4, 0.15), (9, 0.28), (25, 0.40)])
 def test_gower_clusters_match_brute_force(spark, levels, limit):
     frame = mixed_rows(300, levels)
     points = MixedPoints.of(spark.createDataFrame(frame), "key", CATEGORIES, NUMBERS)
 
-    labels = brute_force.least_reachable(frame["key"].to_numpy(), brute_force.gower(frame, CATEGORIES, NUMBERS) <= limit + 1e-9)
+    labels = brute_force.least_reachable(
+        frame["key"].to_numpy(), brute_force.gower(frame, CATEGORIES, NUMBERS) <= limit + 1e-9
+    )
     sizes = np.equal.outer(labels, labels).sum(axis=1)
     assert len(set(labels[sizes > 1])) > 3
     assert rows(chained_clusters(points, limit)) == sorted(zip(frame["key"], np.where(sizes > 1, labels, -1), sizes))
 
 
-@pytest.mark.parametrize(("count", "min_pairs", "error"), [(2, 99, 0), (7, 99, 0), (40, 999, 0), (1500, 150_000, 0.005)])
+@pytest.mark.parametrize(
+    ("count", "min_pairs", "error"), [(2, 99, 0), (7, 99, 0), (40, 999, 0), (1500, 150_000, 0.005)]
+)
 def test_gower_histogram_is_exact_for_few_points_and_close_for_many(spark, count, min_pairs, error):
     frame = mixed_rows(count, 3)
     points = MixedPoints.of(spark.createDataFrame(frame), "key", CATEGORIES, NUMBERS)
@@ -100,6 +114,25 @@ def test_gower_histogram_is_exact_for_few_points_and_close_for_many(spark, count
     np.testing.assert_allclose(found, wanted, atol=error + 1e-12)
 
 
+@pytest.mark.parametrize(("max_groups", "limit"), [(2048, 0.4), (60, 0.6)])
+def test_no_two_points_of_a_linkage_cluster_are_farther_apart_than_its_diameter(spark, max_groups, limit):
+    frame = mixed_rows(400, 2)
+    points = MixedPoints.of(spark.createDataFrame(frame), "key", CATEGORIES, NUMBERS)
+    found = frame.merge(complete_linkage(points, limit, max_groups=max_groups).toPandas(), how="left")
+    distances = brute_force.gower(frame, CATEGORIES, NUMBERS)
+    assert 1 < found["cluster"].nunique() < 60
+    for cluster, members in found.groupby("cluster"):
+        assert (cluster, len(members)) == (members["key"].min(), members["cluster_size"].iloc[0])
+        assert distances[np.ix_(members.index, members.index)].max() - 1e-12 <= members["diameter"].iloc[0] <= limit
+
+
+def test_linkage_joins_the_closest_farthest_pair_first(spark):
+    frame = pd.DataFrame({"key": range(4), "u": [0.0, 3.0, 5.6, 10.0]})
+    points = MixedPoints.of(spark.createDataFrame(frame), "key", [], ["u"])
+    assert rows(complete_linkage(points, 0.5), "key", "cluster") == [(0, 0), (1, 1), (2, 1), (3, 3)]
+    assert rows(complete_linkage(points, min_clusters=2), "key", "cluster") == [(0, 0), (1, 0), (2, 0), (3, 3)]
+
+
 def assert_settled_prototypes(frame: pd.DataFrame, found: pd.DataFrame, clusters: int) -> None:
     merged = frame.merge(found, on="key")
     assert sorted(merged["cluster"].unique()) == list(range(clusters))
@@ -120,7 +153,8 @@ def test_prototypes_settle_and_do_not_depend_on_partitioning(spark):
     frame = mixed_rows(120, 3)
     found = k_prototypes(spark.createDataFrame(frame).coalesce(1), ["key"], CATEGORIES, NUMBERS, 5)
     assert_settled_prototypes(frame, found.toPandas(), 5)
-    assert rows(k_prototypes(spark.createDataFrame(frame[::-1]).repartition(3), ["key"], CATEGORIES, NUMBERS, 5)) == rows(found)
+    reshuffled = spark.createDataFrame(frame[::-1]).repartition(3)
+    assert rows(k_prototypes(reshuffled, ["key"], CATEGORIES, NUMBERS, 5)) == rows(found)
 
 
 @pytest.mark.parametrize(("distinct", "clusters"), [(3, 3), (12, 5)])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from importlib import import_module
 
@@ -15,21 +17,47 @@ from stopwise.scoring import queries as scoring
 from tests.compare import assert_same_rows, duckdb_over
 
 
-def defined_queries():
+def defined_queries() -> Iterator[tuple[Callable, str]]:
+    yield models.refresh_service_stops, definition_after_load("service_stops")
+    yield scoring.nightly_refresh, definition_after_load("score_services")
     for name, path in definition_files().items():
         queries = import_module(f"stopwise.{path.parents[1].name}.queries")
         query_name = name.replace("merged_traffic_control_", "upsert_").replace("merged_", "upsert_")
         if hasattr(queries, query_name):
-            yield pytest.param(getattr(queries, query_name), definition(name), id=query_name)
-    yield pytest.param(models.refresh_service_stops, definition_after_load("service_stops"), id="refresh_service_stops")
-    yield pytest.param(scoring.nightly_refresh, definition_after_load("score_services"), id="nightly_refresh")
+            yield getattr(queries, query_name), definition(name)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(defined_queries()))
-def test_query_matches_its_definition(spark, export, query, statement):
-    expected = duckdb_over(export).sql(statement).to_arrow_table()
+STATEMENTS = dict(defined_queries())
+
+
+@pytest.fixture(scope="module")
+def results(spark, export, request):
+    """The selected queries, run a few at a time, since none keeps all cores busy on tables this small."""
+    selected = [item.callspec.params["query"] for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda run: run(spark, export).toArrow(), query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_definition(export, results, query):
+    expected = duckdb_over(export).sql(STATEMENTS[query]).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, export), expected)
+    assert_same_rows(results[query].result(), expected)
+
+
+def test_counting_once_equals_the_standard_rules_on_tidied_tables(spark, export):
+    database = duckdb_over(export)
+    tidied = {
+        "service_assignation": """status = 1
+            QUALIFY row_number() OVER (PARTITION BY service_id ORDER BY modified DESC NULLS LAST, id DESC) = 1""",
+        "traffic_control_incidents": "traffic_control_incident_code IN (2, 3, 4, 5, 6, 7, 11)",
+    }
+    for name, kept in tidied.items():
+        database.sql(f"CREATE TABLE tidy_{name} AS FROM {name} WHERE {kept}")
+        database.sql(f"CREATE OR REPLACE VIEW {name} AS FROM tidy_{name}")
+    expected = database.sql(definition("features_service")).to_arrow_table()
+    assert_same_rows(models.features_service_counted_once(spark, export), expected)
 
 
 def test_daily_catch_up_matches_ten_single_merges(spark, export):
@@ -38,7 +66,8 @@ def test_daily_catch_up_matches_ten_single_merges(spark, export):
     for day in DEFAULT_WINDOW.split(timedelta(days=1)):
         changed = definition("changed_services").replace("2024-01-25", str(day.snapshot))
         changed = changed.replace("2024-01-15", str(day.watermark))
-        fresh = f"SELECT * EXCLUDE (reason), DATE '{day.snapshot.date()}' AS loaded_on FROM ({changed}) WHERE reason IS NULL"
+        loaded_on = f"DATE '{day.snapshot.date()}' AS loaded_on"
+        fresh = f"SELECT * EXCLUDE (reason), {loaded_on} FROM ({changed}) WHERE reason IS NULL"
         database.sql(f"CREATE OR REPLACE TABLE fresh AS {fresh}")
         database.sql("DELETE FROM stored WHERE id IN (SELECT id FROM fresh); INSERT INTO stored BY NAME FROM fresh")
     assert_same_rows(ingest.upsert_daily_catch_up(spark, export), database.sql("FROM stored").to_arrow_table())

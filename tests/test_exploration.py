@@ -56,11 +56,15 @@ def distances(services) -> dict[str, np.ndarray]:
 
 
 def layouts(frame) -> dict[str, np.ndarray]:
-    return {name: points.sort_values(KEY)[["x", "y"]].to_numpy() for name, points in frame.toPandas().groupby("feature_set")}
+    return {
+        name: points.sort_values(KEY)[["x", "y"]].to_numpy() for name, points in frame.toPandas().groupby("feature_set")
+    }
 
 
 def test_both_kinds_of_neighbours_are_exact(study, services, distances):
-    for name, lists, count in [("numeric", study.numeric_neighbours(), 15), ("categoric", study.categoric_neighbours(), 150)]:
+    for name, lists, count in [
+        ("numeric", study.numeric_neighbours(), 15), ("categoric", study.categoric_neighbours(), 150)
+    ]:
         brute_force.assert_exact_neighbours(ranked(lists, KEY).toPandas(), KEY, services[KEY], distances[name], count)
 
 
@@ -72,9 +76,22 @@ def test_linear_embeddings_have_the_greatest_variances(study, services):
         np.testing.assert_allclose(found[name].mean(axis=0), 0, atol=1e-9)
 
 
+def test_the_outcome_map_counts_every_service_in_its_cell(study, services):
+    embeddings = study.linear_embeddings()
+    found = study.outcome_map(embeddings, cells=7).toPandas()
+    for name, places in layouts(embeddings).items():
+        for target in TARGETS:
+            wanted, _ = np.histogramdd(places, bins=7, weights=services[target] == "0")
+            cells = found[(found["feature_set"] == name) & (found["target"] == target)]
+            assert cells["bad_count"].tolist() == wanted[cells["cell_x"] - 1, cells["cell_y"] - 1].tolist()
+            assert cells[["good_count", "bad_count", "unknown_count"]].to_numpy().sum() == len(services)
+
+
 def test_graph_layouts_keep_neighbours_close(study, distances):
     found = layouts(study.neighbourhood_embeddings()) | layouts(study.combined_embeddings())
-    closeness = {(name, kind): brute_force.closeness(found[name], distances[kind]) for name in found for kind in distances}
+    closeness = {
+        (name, kind): brute_force.closeness(found[name], distances[kind]) for name in found for kind in distances
+    }
     assert closeness["numeric", "numeric"] < 0.2
     assert closeness["categoric", "categoric"] < 0.7
     for name in ("intersection", "union"):
@@ -148,18 +165,22 @@ def test_predictions_beat_the_training_mean_and_never_see_held_out_labels(models
     assert errors.loc["test", "error"].sum() < errors.loc["test", "baseline_error"].sum()
 
     flipped = [f"if(timestamp >= '2023-12-15', 1 - {name}, {name}) AS {name}" for name in TARGETS]
-    again = predict_outcomes(features.selectExpr(f"* EXCEPT ({', '.join(TARGETS)})", *flipped).repartition(3), future, NOW)
+    again = predict_outcomes(
+        features.selectExpr(f"* EXCEPT ({', '.join(TARGETS)})", *flipped).repartition(3), future, NOW
+    )
     assert rows(again.drop("label")) == rows(predictions.drop("label"))
 
 
 def test_estimated_quartiles_are_delays_of_about_the_right_rank(spark, export):
     delays = duckdb_over(export).sql(
         """SELECT route_id, list(delay ORDER BY delay) FROM (
-            SELECT route_id, date_sub('second', departure_timestamp::DATE + to_seconds(stop_departure_hour), arrivaltime) AS delay
+            SELECT route_id, departure_timestamp::DATE + to_seconds(stop_departure_hour) AS planned,
+                date_sub('second', planned, arrivaltime) AS delay
             FROM ontime JOIN services ON services.id = service_id)
         WHERE delay IS NOT NULL GROUP BY route_id ORDER BY route_id"""
     )
-    for found, (route, values) in zip(rows(reports.approx_delay_quantiles(spark, export)), delays.fetchall(), strict=True):
+    estimates = rows(reports.approx_delay_quantiles(spark, export))
+    for found, (route, values) in zip(estimates, delays.fetchall(), strict=True):
         assert (*found[:3], found[-1]) == (route, len(values), values[0], values[-1])
         for level, estimate in zip((0.25, 0.5, 0.75), found[3:6]):
             assert estimate in values
@@ -175,4 +196,6 @@ def test_estimated_distinct_counts_are_close(spark, export):
     )
     for found, wanted in zip(rows(reports.approx_distinct_drivers(spark, export)), exact.fetchall(), strict=True):
         assert found[:3] == wanted[:3]
-        assert all(abs(estimate - true) <= max(0.05 * true, min(true, 1)) for estimate, true in zip(found[3:], wanted[3:]))
+        assert all(
+            abs(estimate - true) <= max(0.05 * true, min(true, 1)) for estimate, true in zip(found[3:], wanted[3:])
+        )

@@ -42,8 +42,12 @@ def test_the_window_excludes_its_watermark_and_includes_its_snapshot(spark):
         (10, "2024-01-20", "unheard_of", None),
     ]
     snapshot = Snapshot(feed(spark, COUNTRIES, changes), DEFAULT_WINDOW)
-    assert rows(snapshot.changed("countries"), "name") == [("at the snapshot",), ("just after it",), ("later in the log",)]
-    assert rows(snapshot.index(), "row_id", "change_id", "is_changed") == [(1, 1, False), (2, 2, True), (3, 3, True), (4, 6, True)]
+    assert rows(snapshot.changed("countries"), "name") == [
+        ("at the snapshot",), ("just after it",), ("later in the log",)
+    ]
+    assert rows(snapshot.index(), "row_id", "change_id", "is_changed") == [
+        (1, 1, False), (2, 2, True), (3, 3, True), (4, 6, True)
+    ]
 
 
 def test_a_window_is_kept_in_utc_and_must_run_forward():
@@ -131,7 +135,10 @@ LOOKED_UP = {
 def test_each_reporting_table_is_mapped_by_name(spark, target):
     mapping, types = MAPPINGS[target], {field.name: field.type.simpleString() for field in SPECS[target].fields}
     upstream = {"companies": "commuting_companies", "service_tickets": "services_tickets"}.get(target, mapping.upstream)
-    sent = {UPSTREAM_NAMES.get((target, name), name): UPSTREAM_TYPES.get(kind, kind) for name, kind in reversed(types.items())}
+    sent = {
+        UPSTREAM_NAMES.get((target, name), name): UPSTREAM_TYPES.get(kind, kind)
+        for name, kind in reversed(types.items())
+    }
     records = LOOKED_UP | {upstream: {name: SAMPLES[kind] for name, kind in sent.items()}}
     columns = {name: ", ".join(f"{column} BIGINT" for column in row) for name, row in LOOKED_UP.items()}
     columns[upstream] = ", ".join(f"`{name}` {kind}" for name, kind in sent.items())

@@ -51,7 +51,9 @@ def test_a_failed_model_leaves_no_table_and_stops_its_dependants(spark, warehous
     ],
 )
 def test_a_change_affects_only_the_services_that_it_reaches(spark, network, name, row, services):
-    changed = {each: table(spark, each, [row] * (each == name)).select(*columns) for each, columns in INPUT_COLUMNS.items()}
+    changed = {
+        each: table(spark, each, [row] * (each == name)).select(*columns) for each, columns in INPUT_COLUMNS.items()
+    }
     assert rows(affected_services(network, changed)) == [(id_,) for id_ in services]
 
 
@@ -95,4 +97,5 @@ def test_a_restarted_night_stores_each_score_once(spark, warehouse, small_export
     assert_same_rows(model_table(warehouse, "features_service").read(), features)
     assert "score_load" in ScoreHistory(warehouse, ROUTES).table.read().columns
     for entity in ENTITIES:
-        assert ScoreHistory(warehouse, entity).table.read().count() == model_table(warehouse, entity.model).read().count()
+        scores = ScoreHistory(warehouse, entity).table.read()
+        assert scores.count() == model_table(warehouse, entity.model).read().count()

@@ -16,7 +16,9 @@ from stopwise.runtime.session import small_frame
 from tests.builders import ROUTE, SITE, at, service, sources, table
 from tests.compare import rows
 
-PASS = {"id": 1, "route_id": 1, "route_stop_id": 1, "start_timestamp": at("2023-01-01"), "end_timestamp": at("2099-01-01")}
+PASS = {
+    "id": 1, "route_id": 1, "route_stop_id": 1, "start_timestamp": at("2023-01-01"), "end_timestamp": at("2099-01-01")
+}
 
 
 def models(spark, settings=None, **records) -> Models:
@@ -29,7 +31,9 @@ def incident(service_id: int | None, code: int, **columns):
 
 def test_unknown_routes_sites_and_flags_put_a_service_out_of_scope(spark):
     routes = [ROUTE, ROUTE | {"id": 2, "circular": None}, ROUTE | {"id": 3, "primary_site": 9}]
-    services = [service(1, "2023-05-15"), service(2, "2023-05-14 23:59"), service(3, status=None), service(4, timestamp=None)]
+    services = [
+        service(1, "2023-05-15"), service(2, "2023-05-14 23:59"), service(3, status=None), service(4, timestamp=None)
+    ]
     services += [service(10 + route, route_id=route) for route in (2, 3, 4)]
     assert rows(models(spark, services=services, routes=routes).valid_services, "service_id") == [(1,)]
     assert models(spark, {"countries": ()}, services=services).valid_services.count() == 0
@@ -38,7 +42,9 @@ def test_unknown_routes_sites_and_flags_put_a_service_out_of_scope(spark):
 @pytest.mark.parametrize(("match", "valid"), [("substring", [3, 4]), ("exact", [2, 3, 4])])
 def test_incident_codes_match_as_substrings_unless_told_otherwise(spark, match, valid):
     incidents = [incident(1, 11), incident(1, 2), incident(2, 111), incident(3, 11, deleted_at=at("2023-06-02"))]
-    built = models(spark, {"incident_match": match}, services=map(service, range(1, 5)), traffic_control_incidents=incidents)
+    built = models(
+        spark, {"incident_match": match}, services=map(service, range(1, 5)), traffic_control_incidents=incidents
+    )
     assert rows(built.valid_services, "service_id") == [(id_,) for id_ in valid]
     assert rows(built.listed_services, "service_id") == [(2,), (3,), (4,)]
 
@@ -53,10 +59,14 @@ def test_an_exclusion_without_a_service_voids_the_passenger_list(spark, voids, r
 
 def test_a_booking_holds_both_ends_and_each_boarding_gets_a_row(spark, without_broadcasts):
     day = at("2023-06-01")
-    bookings = [PASS | {"end_timestamp": day}, PASS | {"id": 2, "start_timestamp": day}, PASS | {"id": 3, "end_timestamp": None}]
+    bookings = [
+        PASS | {"end_timestamp": day}, PASS | {"id": 2, "start_timestamp": day}, PASS | {"id": 3, "end_timestamp": None}
+    ]
     scans = [
         {"id": id_, "booking_id": booking, "service_id": 1, "error": error}
-        for id_, booking, error in [(7, 1, False), (5, 1, False), (5, 1, False), (6, 2, None), (8, 2, True), (9, None, False)]
+        for id_, booking, error in [
+            (7, 1, False), (5, 1, False), (5, 1, False), (6, 2, None), (8, 2, True), (9, None, False)
+        ]
     ]
     built = models(spark, services=[service(1)], bookings=bookings, ticket_consumptions=scans)
     listed = rows(built.passenger_list, "reservation_id", "booking_id", "boarding_id")
@@ -103,7 +113,9 @@ def test_punctuality_depends_on_stop_type_and_country(spark):
         (9, 3, "08:00:00", None, None),
         (None, 2, "07:00:00", "07:00:00", 0),
     ]
-    records = [(*case[:2], *(time and at(f"2023-06-01 {time}") for time in (*case[2:4], "08:00")), case[4]) for case in cases]
+    records = [
+        (*case[:2], *(time and at(f"2023-06-01 {time}") for time in (*case[2:4], "08:00")), case[4]) for case in cases
+    ]
     times = ", ".join(f"{name} TIMESTAMP_NTZ" for name in ("arrivaltime", "departuretime", "stop_departure_hour"))
     events = small_frame(spark, records, f"country_id INT, stop_type_id INT, {times}, verdict INT")
     assert with_punctuality(events, {73: 5, 41: 10}).where("NOT is_stop_on_time <=> verdict").collect() == []
@@ -124,7 +136,9 @@ def test_continuity_is_attached_by_operator_alone_unless_told_otherwise(spark, b
 @pytest.mark.parametrize("cities_per_pass", [1, 1000])
 def test_the_nearest_city_is_the_first_by_name_among_equals(spark, cities_per_pass):
     box = {"west": 0.0, "east": 1.0, "north": 1.0, "south": -1.0}
-    cities = [box | {"city": "Évora"}, box | {"city": "Zeta", "north": 2.0}, box | {"city": "Far", "west": 8.0, "east": 9.0}]
+    cities = [
+        box | {"city": "Évora"}, box | {"city": "Zeta", "north": 2.0}, box | {"city": "Far", "west": 8.0, "east": 9.0}
+    ]
     stops = [(1, 0.0, 0.5), (2, 0.0, None), (2, None, -1.0), (3, None, 0.5), (4, 91.0, 0.5), (None, 0.0, 0.5)]
     stops = [{"id": 1, "route_id": route, "lat": lat, "lng": lng} for route, lat, lng in stops]
     places = route_places(table(spark, "route_stops", stops), table(spark, "city_boxes", cities), cities_per_pass)
@@ -135,7 +149,9 @@ def test_the_nearest_city_is_the_first_by_name_among_equals(spark, cities_per_pa
 
 def test_parameters_are_read_from_json():
     settings = {"countries": [41], "start": "2023-01-01", "delay_limits": {"41": 7}, "incidents": {"excluding": 12}}
-    wanted = {"countries": (41,), "start": at("2023-01-01"), "delay_limits": {41: 7}, "incidents": IncidentCodes(excluding=12)}
+    wanted = {
+        "countries": (41,), "start": at("2023-01-01"), "delay_limits": {41: 7}, "incidents": IncidentCodes(excluding=12)
+    }
     assert ModelParameters.from_json(settings) == ModelParameters(**wanted)
     for faulty in ({"country": 41}, {"assignments": "first"}, {"incident_match": "fuzzy"}, {"look_back_days": 0}):
         with pytest.raises(ConfigurationError):

@@ -20,7 +20,9 @@ LISTS = "key BIGINT, neighbours ARRAY<BIGINT>, distances ARRAY<DOUBLE>"
 
 def awkward_points(draw: np.random.Generator) -> np.ndarray:
     line = np.column_stack([np.ones(300), draw.integers(200, size=300)])
-    return np.vstack([draw.normal(size=(600, 2)), np.zeros((450, 2)), line, [[1e6, -1e6]], draw.normal(50, 1e-6, (9, 2))])
+    return np.vstack(
+        [draw.normal(size=(600, 2)), np.zeros((450, 2)), line, [[1e6, -1e6]], draw.normal(50, 1e-6, (9, 2))]
+    )
 
 
 def random_sets(count: int, draw: np.random.Generator) -> list[list[int]]:
@@ -75,7 +77,8 @@ def test_projection_keeps_the_greatest_variance(spark, limit, dense):
     sets = random_sets(300, draw)
     sizes = [len(elements) / 2 for elements in sets]
     frame = small_frame(spark, zip(range(len(sets)), sizes, sets), "key BIGINT, load DOUBLE, positions ARRAY<INT>")
-    plane = np.array(rows(Moments.of(frame.coalesce(2), "key", ["load"], limit).project(dense=dense), "key", "x", "y"))[:, 1:]
+    moments = Moments.of(frame.coalesce(2), "key", ["load"], limit)
+    plane = np.array(rows(moments.project(dense=dense), "key", "x", "y"))[:, 1:]
 
     vectors = np.column_stack([np.array(sizes) * dense, brute_force.indicator_matrix(sets)])
     vectors -= vectors.mean(axis=0)
@@ -113,8 +116,12 @@ def test_layout_gathers_groups_that_start_out_mixed(spark, points_per_tile):
     groups = np.arange(600) % 6
     distances = brute_force.euclidean(np.eye(6)[groups] * 8 + draw.normal(size=(600, 6)))
     order = np.argsort(distances, axis=1)[:, 1:16]
-    lists = small_frame(spark, ((key, row.tolist(), distances[key, row].tolist()) for key, row in enumerate(order)), LISTS)
-    start = spark.createDataFrame(pd.DataFrame(draw.normal(0, 3, (601, 2)), columns=["x", "y"]).reset_index(names="key"))
+    lists = small_frame(
+        spark, ((key, row.tolist(), distances[key, row].tolist()) for key, row in enumerate(order)), LISTS
+    )
+    start = spark.createDataFrame(
+        pd.DataFrame(draw.normal(0, 3, (601, 2)), columns=["x", "y"]).reset_index(names="key")
+    )
 
     layout = np.array(rows(lay_out(fuzzy_graph(lists, "key", 15), start, "key", points_per_tile)))
 

@@ -37,7 +37,9 @@ def sample_frame(spark, samples):
 
 def test_row_numbers_are_gapless_and_follow_the_order(spark):
     draw = random.Random(2)
-    records = [(draw.choice([0, 0, draw.randrange(50)]), draw.choice([None, 1, draw.randrange(99)])) for _ in range(900)]
+    records = [
+        (draw.choice([0, 0, draw.randrange(50)]), draw.choice([None, 1, draw.randrange(99)])) for _ in range(900)
+    ]
     frame = small_frame(spark, records, "major INT, minor INT").repartition(5)
     numbered = with_row_numbers(frame, ["major", "minor"], "number")
     assert [tuple(row) for row in numbered.collect()] == [(place + 1, *row) for place, row in enumerate(rows(frame))]
@@ -95,7 +97,9 @@ def test_shares_skip_nulls(spark):
 
 
 def test_coercion_counts_bad_values_and_keeps_other_columns(spark):
-    frame = small_frame(spark, [("1.5", "7", "x"), ("1,5", "seven", "y"), (None, None, "z")], "a STRING, b STRING, c STRING")
+    frame = small_frame(
+        spark, [("1.5", "7", "x"), ("1,5", "seven", "y"), (None, None, "z")], "a STRING, b STRING, c STRING"
+    )
     coerced = coerce(frame, {"a": "double", "b": "int"}, count_as="bad")
     assert rows(coerced) == [(None, None, "y", 2), (None, None, "z", 0), (1.5, 7, "x", 0)]
     with pytest.raises(SchemaError, match="lacks"):

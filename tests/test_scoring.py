@@ -28,8 +28,9 @@ def test_a_missing_feature_counts_as_zero_and_keeps_its_weight(features):
 
 
 def test_weights_may_come_from_a_table_at_any_scale(spark, features):
-    stored = small_frame(spark, [(*row[:2], row.weight * 8) for row in WEIGHTS.rows], "feature STRING, tag STRING, weight INT")
-    assert rows(linear_scores(features, Weights.from_frame(stored), ["key"])) == rows(linear_scores(features, WEIGHTS, ["key"]))
+    scaled = [(feature, tag, weight * 8) for feature, tag, weight in WEIGHTS.rows]
+    stored = Weights.from_frame(small_frame(spark, scaled, "feature STRING, tag STRING, weight INT"))
+    assert rows(linear_scores(features, stored, ["key"])) == rows(linear_scores(features, WEIGHTS, ["key"]))
 
 
 def test_a_tag_whose_weights_cancel_has_no_score(features):
@@ -66,13 +67,17 @@ def test_long_features_score_like_wide_ones(spark):
 
 def test_candidate_weights_are_vetted_even_without_rows(features):
     candidates = {"good": Weights([("b", "app", 2)]), "stale": Weights([("gone", "app", 1)])}
-    verdicts = [("good", "app", "ok", 0.75), ("good", "global", "ok", 0.75), ("stale", "global", "unknown_feature", None)]
+    verdicts = [
+        ("good", "app", "ok", 0.75), ("good", "global", "ok", 0.75), ("stale", "global", "unknown_feature", None)
+    ]
     assert rows(compare_weight_sets(features, candidates)) == verdicts
     assert rows(compare_weight_sets(features.where("false"), candidates)) == [(*row[:3], None) for row in verdicts]
 
 
 def test_the_history_keeps_every_run_once_and_finds_the_latest(spark, warehouse):
-    history, columns = ScoreHistory(warehouse, SERVICES), "service_id BIGINT, assignation_id BIGINT, score_global DOUBLE"
+    history, columns = ScoreHistory(
+        warehouse, SERVICES
+    ), "service_id BIGINT, assignation_id BIGINT, score_global DOUBLE"
     may, june = at("2023-05-01"), at("2023-06-01")
     for instant, run in [(june, [(1, 8, 0.9), (1, 7, 0.2)])] * 2 + [(may, [(1, 3, 0.5), (2, None, 0.4)])]:
         assert rows(history.record(small_frame(spark, run, columns), instant)) == sorted(run)

@@ -14,7 +14,9 @@ from tests.builders import at, feed, service, table
 from tests.compare import rows
 
 INCIDENTS = {
-    "traffic_control_incidents": "id BIGINT, service_id BIGINT, traffic_control_incident_code_id BIGINT, deleted_at TIMESTAMP_NTZ"
+    "traffic_control_incidents": (
+        "id BIGINT, service_id BIGINT, traffic_control_incident_code_id BIGINT, deleted_at TIMESTAMP_NTZ"
+    )
 }
 
 
@@ -54,6 +56,30 @@ def test_incidents_move_vanish_and_ignore_older_versions_across_a_failed_batch(s
     assert rows(by_service.read()) == [(300, 2, "111,2", True)]
 
 
+def test_a_repeated_batch_and_a_repeated_event_count_once(spark, warehouse, deliver, monkeypatch):
+    totals, services = warehouse.table("totals"), table(spark, "services", [service(1)])
+    merge = totals.merge
+
+    def job(events):
+        return operations.keep_route_punctuality(events, services, totals, late_minutes=5)
+
+    def events(*delays):
+        planned = {"service_id": 1, "stop_departure_hour": 8 * 3600}
+        return table(
+            spark, "ontime", [planned | {"id": late, "arrivaltime": at(f"2023-06-01 08:0{late}")} for late in delays]
+        )
+
+    def outage_after_merging(*arguments):
+        merge(*arguments)
+        raise OSError("made-up outage")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(totals, "merge", outage_after_merging)
+        deliver(job, events(1, 5))
+    deliver(job, events(5, 9))
+    assert rows(totals.read(), "event_count", "late_count", "mean_delay_mins") == [(3, 2, 5.0)]
+
+
 def test_a_late_service_corrects_the_later_days(spark, warehouse, deliver):
     history = warehouse.table("history")
     assignments = table(spark, "service_assignation", [{"id": id_, "service_id": id_, "driver": 7} for id_ in range(4)])
@@ -62,7 +88,9 @@ def test_a_late_service_corrects_the_later_days(spark, warehouse, deliver):
         return operations.keep_driver_history(services, assignments, history, DEFAULT_PARAMETERS)
 
     deliver(job, table(spark, "services", [service(0, "2023-06-01"), service(1, "2023-06-20")]))
-    deliver(job, table(spark, "services", [service(2, "2023-06-01", status=-50, error_type=1), service(3, "2023-01-01")]))
+    deliver(
+        job, table(spark, "services", [service(2, "2023-06-01", status=-50, error_type=1), service(3, "2023-01-01")])
+    )
 
     found = rows(history.read(), "service_date", "duty_count", "num_past_services_driver", "perc_pressed_play_driver")
     assert found == [(date(2023, 1, 1), 1, 0, None), (date(2023, 6, 1), 2, 1, None), (date(2023, 6, 20), 1, 3, 0.5)]

@@ -11,7 +11,6 @@ import pytest
 from stopwise.errors import ConfigurationError, ConstraintError, SchemaError, TableError
 from stopwise.plans.initial_load import create_tables, holiday_calendar, load_seeds
 from stopwise.runtime.scratch import materialize, shared_folder
-from stopwise.runtime.session import small_frame
 from stopwise.sources.core_tables import ROUTES, SITES
 from stopwise.sources.seeds import write_csv
 from tests.builders import ROUTE, SITE, service, sources, table
@@ -98,7 +97,9 @@ def test_a_refused_load_leaves_the_table_as_it_was(spark, warehouse):
 
 
 def test_seeds_survive_the_trip_through_csv(spark, warehouse, tmp_path):
-    texts = ['Día, "grande"', " blanks ", "two\nlines", "dos\r\nlíneas", "cr\ronly", "back\\slash\\", "#1", "null", '"', None]
+    texts = [
+        'Día, "grande"', " blanks ", "two\nlines", "dos\r\nlíneas", "cr\ronly", "back\\slash\\", "#1", "null", '"', None
+    ]
     box = {"west": 0.1 + 0.2, "east": 1e-7, "north": -0.0, "south": 1 / 3}
     seeds = {
         "city_boxes": [{"city": city, **box} for city in (" Añá, ", "")],
