@@ -11,19 +11,19 @@ from stopwise.checks import integrity, reconciliation
 from stopwise.models.graph import Models
 from stopwise.operators.coercion import coerce
 from stopwise.parameters import DEFAULT_PARAMETERS
-from stopwise.sources.warehouse import open_export
+from stopwise.sources.warehouse import open_tables
 
 POSITION_TYPES = {f"{end}{part}": "double" for end in ("arrival", "departure") for part in ("lat", "lng", "distance")}
 
 
 def check_ontime_monthly(spark: SparkSession, folder: str, until: datetime = datetime(2023, 12, 31)) -> DataFrame:
     """Monthly counts of raw stop events against those of the resolved ones."""
-    return reconciliation.stop_events_by_month(Models(open_export(spark, folder)), until)
+    return reconciliation.stop_events_by_month(Models(open_tables(spark, folder)), until)
 
 
 def check_services_monthly(spark: SparkSession, folder: str, until: datetime = datetime(2023, 11, 30)) -> DataFrame:
     """Monthly counts of valid services against those of the enriched ones."""
-    models = Models(open_export(spark, folder))
+    models = Models(open_tables(spark, folder))
     return reconciliation.services_by_month(models, models.service_enriched, until)
 
 
@@ -31,30 +31,30 @@ def check_ontime_nulls(
     spark: SparkSession, folder: str, since: datetime = datetime(2023, 1, 1), until: datetime = datetime(2023, 11, 30)
 ) -> DataFrame:
     """Monthly counts of stop events that lack a planned or an actual time."""
-    return reconciliation.missing_stop_times(Models(open_export(spark, folder)), since, until)
+    return reconciliation.missing_stop_times(Models(open_tables(spark, folder)), since, until)
 
 
 def check_valid_consumptions(spark: SparkSession, folder: str) -> DataFrame:
     """The number of ticket scans on services that have a passenger list."""
-    return reconciliation.scans_on_listed_services(Models(open_export(spark, folder)))
+    return reconciliation.scans_on_listed_services(Models(open_tables(spark, folder)))
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per table, whether its ids are unique and its required columns are filled."""
-    return integrity.key_report(open_export(spark, folder))
+    return integrity.key_report(open_tables(spark, folder))
 
 
 def check_references(spark: SparkSession, folder: str) -> DataFrame:
     """Per foreign key, the rows that lead nowhere and that the models therefore drop or leave unmatched."""
-    return integrity.foreign_key_report(open_export(spark, folder))
+    return integrity.foreign_key_report(open_tables(spark, folder))
 
 
 def incident_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many more services each watched incident code flags as a substring than it would exactly."""
-    incidents = open_export(spark, folder)["traffic_control_incidents"]
+    incidents = open_tables(spark, folder)["traffic_control_incidents"]
     return reconciliation.incident_matches(incidents, DEFAULT_PARAMETERS.incidents)
 
 
 def coerce_ontime_positions(spark: SparkSession, folder: str, types: Mapping[str, str] = POSITION_TYPES) -> DataFrame:
     """Stop events with their text positions as numbers, and the number of unreadable ones in each row."""
-    return coerce(open_export(spark, folder, verify=True)["ontime"], types, count_as="bad_values")
+    return coerce(open_tables(spark, folder, verify=True)["ontime"], types, count_as="bad_values")

@@ -3,29 +3,41 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopwise.checks import queries as check_queries
 from stopwise.checks.integrity import foreign_key_report, key_report
 from stopwise.errors import ConfigurationError, StopwiseError
+from stopwise.exploration import queries as exploration_queries
 from stopwise.parameters import LoadWindow, ModelParameters
 from stopwise.plans import exploration_report, incremental_load, initial_load, model_build, nightly, stop_refresh
+from stopwise.plans.live_tables import STREAMED_INPUTS, LiveTables
+from stopwise.reports import queries as report_queries
 from stopwise.runtime.session import build_session
 from stopwise.scoring.weights import Weights
 from stopwise.sources.core_tables import SEED_TABLES, SOURCE_TABLES
-from stopwise.sources.warehouse import Warehouse, open_export
+from stopwise.sources.warehouse import Warehouse, open_tables
 
 SHOWN_ROWS = 200
 
+REPORTS = {
+    name: query
+    for queries in (check_queries, report_queries, exploration_queries)
+    for name, query in inspect.getmembers(queries, inspect.isfunction)
+    if query.__module__ == queries.__name__ and not name.startswith("_")
+}
+
 
 def create(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Create or replace the source and lookup tables from a full export."""
-    export = open_export(warehouse.spark, options.export, verify=True)
+    export = open_tables(warehouse.spark, options.export, verify=True)
     initial_load.create_tables(warehouse, export, (*SOURCE_TABLES, *SEED_TABLES))
     _show(initial_load.describe_tables(warehouse))
 
@@ -83,6 +95,20 @@ def explore(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show(exploration_report.report_table(warehouse, "cluster_sizes").read())
 
 
+def stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Bring one live table up to date with the files that have landed since its last run."""
+    LiveTables(warehouse, warehouse.sources(), _parameters(options)).catch_up(options.live, options.landing)
+
+
+def report(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run one query on the warehouse's tables, and store its result under reports/."""
+    if options.query not in REPORTS:
+        raise ConfigurationError(f"the query must be one of {', '.join(sorted(REPORTS))}")
+    table = warehouse.table(f"reports/{options.query}")
+    table.overwrite(REPORTS[options.query](warehouse.spark, warehouse.root))
+    _show(table.read())
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -95,22 +121,28 @@ _OPTIONS = {
     "changes": {"required": True, "help": "Parquet path of the upstream change feed"},
     "tables": {"nargs": "+", "default": incremental_load.CORE_TARGETS, "help": "tables to merge into"},
     "watermark": {"type": _moment, "help": "take changes after this UTC time (default: where the last load ended)"},
+    "overlap": {"type": float, "default": 3, "help": "days before the last load's end to search for late deliveries"},
     "now": {"type": _moment, "default": "now", "help": "the current UTC time; give it to make a rerun repeatable"},
     "parameters": {"type": Path, "help": "JSON file with model parameters that differ from the standard ones"},
     "weights": {"type": Path, "help": "JSON file that lists [feature, tag, weight] rows by entity"},
+    "live": {"required": True, "choices": list(STREAMED_INPUTS), "help": "the live table to update"},
+    "landing": {"required": True, "help": "folder with one subfolder of arriving Parquet files per streamed table"},
+    "query": {"required": True, "help": "name of a check, report or exploration query"},
 }
 
 _COMMANDS = {
     "create": (create, ["export"]),
     "seeds": (seeds, ["boxes", "holidays"]),
-    "load": (load, ["changes", "tables", "watermark", "now"]),
+    "load": (load, ["changes", "tables", "watermark", "overlap", "now"]),
     "catch-up": (catch_up, ["changes", "tables", "watermark", "now"]),
     "build": (build, ["now", "parameters"]),
     "refresh-stops": (refresh_stops, ["now", "parameters"]),
     "score": (score, ["now", "weights"]),
-    "nightly": (run_nightly, ["changes", "watermark", "now", "parameters", "weights"]),
+    "nightly": (run_nightly, ["changes", "watermark", "overlap", "now", "parameters", "weights"]),
     "check": (check, []),
     "explore": (explore, ["now"]),
+    "stream": (stream, ["live", "landing", "now", "parameters"]),
+    "report": (report, ["query"]),
 }
 
 
@@ -143,7 +175,8 @@ def _window(warehouse: Warehouse, options: argparse.Namespace, tables: Sequence[
     stored = [incremental_load.stored_watermark(warehouse, table) for table in tables]
     if None in stored:
         raise ConfigurationError("a table's first load needs --watermark: the time up to which the export is complete")
-    return LoadWindow(min(stored), options.now)
+    # A change that was delivered after its own load is found by going back. Merging a row twice does no harm.
+    return LoadWindow(min(stored) - timedelta(days=getattr(options, "overlap", 0)), options.now)
 
 
 def _parameters(options: argparse.Namespace) -> ModelParameters:

@@ -21,7 +21,7 @@ from stopwise.runtime.scratch import materialize
 from stopwise.scoring.entities import SERVICES
 from stopwise.scoring.history import ScoreHistory
 from stopwise.scoring.linear import linear_scores
-from stopwise.sources.warehouse import Warehouse, open_export
+from stopwise.sources.warehouse import Warehouse, open_tables
 
 _NOW = DEFAULT_PARAMETERS.now
 
@@ -144,7 +144,7 @@ def kprototypes_clusters(spark: SparkSession, folder: str, clusters: int = 5) ->
 
 def predict_service_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of each good outcome for past and coming services, learnt from all but the last month."""
-    models = Models(open_export(spark, folder))
+    models = Models(open_tables(spark, folder))
     past = models.service_features([*FUTURE_FEATURE_COLUMNS, *TARGETS])
     return prediction.predict_outcomes(past, models.features_future_service, _NOW)
 
@@ -155,8 +155,8 @@ def prediction_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _study(spark: SparkSession, folder: str) -> Study:
-    return Study(Models(open_export(spark, folder)).service_features(FEATURE_TYPES), _NOW)
+    return Study(Models(open_tables(spark, folder)).service_features(FEATURE_TYPES), _NOW)
 
 
 def _features_for_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return Models(open_export(spark, folder)).service_features([*FEATURE_TYPES, *SERVICES.weights.features])
+    return Models(open_tables(spark, folder)).service_features([*FEATURE_TYPES, *SERVICES.weights.features])

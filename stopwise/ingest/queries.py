@@ -10,7 +10,7 @@ from stopwise.ingest.audits import missed_side_changes
 from stopwise.parameters import DEFAULT_WINDOW, LoadWindow
 from stopwise.plans import incremental_load, initial_load
 from stopwise.sources.changes import CHANGE_FEED, Snapshot
-from stopwise.sources.warehouse import Warehouse, open_export
+from stopwise.sources.warehouse import Warehouse, open_tables
 
 EXPORTED_TARGETS = tuple(target for target in incremental_load.CORE_TARGETS if target != "route_config")
 
@@ -18,18 +18,18 @@ EXPORTED_TARGETS = tuple(target for target in incremental_load.CORE_TARGETS if t
 def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load the export into typed tables, and count each stored column's rows, nulls and true values."""
     warehouse = Warehouse.temporary(spark)
-    initial_load.create_tables(warehouse, open_export(spark, folder, verify=True))
+    initial_load.create_tables(warehouse, open_tables(spark, folder, verify=True))
     return initial_load.describe_tables(warehouse)
 
 
 def source_snapshot(spark: SparkSession, folder: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
     """The current version of every upstream row at the snapshot instant, and whether it is newer than the watermark."""
-    return Snapshot(open_export(spark, folder)[CHANGE_FEED], window).index()
+    return Snapshot(open_tables(spark, folder)[CHANGE_FEED], window).index()
 
 
 def upsert_data_since(spark: SparkSession, folder: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
     """Run the whole incremental load, and report per table what was inserted, updated and rejected."""
-    export = open_export(spark, folder, verify=True)
+    export = open_tables(spark, folder, verify=True)
     warehouse = Warehouse.temporary(spark).copy_from(export, EXPORTED_TARGETS)
     loads = incremental_load.load_changes(warehouse, export[CHANGE_FEED], window)
     return incremental_load.describe_loads(warehouse, loads)
@@ -39,7 +39,7 @@ def upsert_daily_catch_up(
     spark: SparkSession, folder: str, window: LoadWindow = DEFAULT_WINDOW, days_per_sitting: int = 5
 ) -> DataFrame:
     """Load services day by day, in sittings that each resume from the stored watermark; adds ``loaded_on``."""
-    export = open_export(spark, folder, verify=True)
+    export = open_tables(spark, folder, verify=True)
     warehouse = Warehouse.temporary(spark).copy_from(export, ["services"])
     for sitting in window.split(timedelta(days=days_per_sitting)):
         backlog = LoadWindow(window.watermark, sitting.snapshot)
@@ -50,13 +50,13 @@ def upsert_daily_catch_up(
 def upsert_rejects(spark: SparkSession, folder: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
     """Quarantine the changed rows that the load can't merge, and list them with their reasons."""
     warehouse = Warehouse.temporary(spark)
-    incremental_load.quarantine_rejects(warehouse, open_export(spark, folder)[CHANGE_FEED], window)
+    incremental_load.quarantine_rejects(warehouse, open_tables(spark, folder)[CHANGE_FEED], window)
     return incremental_load.read_quarantine(warehouse).select("target_table", "id", "reason")
 
 
 def upsert_missed_side_changes(spark: SparkSession, folder: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
     """The stored rows that the load leaves stale because only a table that they look up has changed."""
-    export = open_export(spark, folder)
+    export = open_tables(spark, folder)
     return missed_side_changes(Snapshot(export[CHANGE_FEED], window), export)
 
 
@@ -116,7 +116,7 @@ def upsert_route_config(spark: SparkSession, folder: str, window: LoadWindow = D
 
 
 def _merged(spark: SparkSession, folder: str, target: str, window: LoadWindow) -> DataFrame:
-    export = open_export(spark, folder, verify=True)
+    export = open_tables(spark, folder, verify=True)
     warehouse = Warehouse.temporary(spark).copy_from(export, [target] if target in EXPORTED_TARGETS else [])
     incremental_load.load_changes(warehouse, export[CHANGE_FEED], window, [target])
     return warehouse.table(target).read()

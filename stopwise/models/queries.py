@@ -18,7 +18,7 @@ from stopwise.parameters import DEFAULT_PARAMETERS as DEFAULTS
 from stopwise.parameters import DEFAULT_WINDOW, LoadWindow, ModelParameters
 from stopwise.plans import incremental_load, model_build, stop_refresh
 from stopwise.sources.changes import CHANGE_FEED
-from stopwise.sources.warehouse import Warehouse, open_export
+from stopwise.sources.warehouse import Warehouse, open_tables
 
 ALL_JUDGED_COUNTRIES = replace(DEFAULTS, countries=tuple(DEFAULTS.delay_limits))
 
@@ -26,7 +26,7 @@ ALL_JUDGED_COUNTRIES = replace(DEFAULTS, countries=tuple(DEFAULTS.delay_limits))
 def build_models(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Store all ten models in dependency order, and count each one's rows and subjects."""
     warehouse = Warehouse.temporary(spark)
-    model_build.build_models(warehouse, open_export(spark, folder, verify=True), parameters)
+    model_build.build_models(warehouse, open_tables(spark, folder, verify=True), parameters)
     return model_build.describe_models(warehouse)
 
 
@@ -42,7 +42,7 @@ def service_incident_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_single_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each service's latest and latest accepted assignment, by which it can be counted once."""
-    export = open_export(spark, folder)
+    export = open_tables(spark, folder)
     return single_assignments(export["services"], export["service_assignation"])
 
 
@@ -82,7 +82,7 @@ def refresh_service_stops(
     spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS, window: LoadWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Store the stop facts, run the incremental load, and bring them up to date for the services that it touched."""
-    export = open_export(spark, folder, verify=True)
+    export = open_tables(spark, folder, verify=True)
     warehouse = Warehouse.temporary(spark).copy_from(export, EXPORTED_TARGETS)
     stop_refresh.refresh_service_stops(warehouse, parameters)
     incremental_load.load_changes(warehouse, export[CHANGE_FEED], window)
@@ -153,7 +153,7 @@ def features_future_service(spark: SparkSession, folder: str, parameters: ModelP
 
 
 def _models(spark: SparkSession, folder: str, parameters: ModelParameters) -> Models:
-    return Models(open_export(spark, folder), parameters)
+    return Models(open_tables(spark, folder), parameters)
 
 
 def _stored(spark: SparkSession, folder: str, parameters: ModelParameters, model: str) -> DataFrame:

@@ -9,34 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from stopwise.models.graph import Models
 from stopwise.parameters import DEFAULT_PARAMETERS
 from stopwise.reports import boardings, fleet, punctuality
-from stopwise.sources.warehouse import open_export
+from stopwise.sources.warehouse import open_tables
 
 
 def punctuality_by_country(
     spark: SparkSession, folder: str, limits: Mapping[int, int] = DEFAULT_PARAMETERS.delay_limits
 ) -> DataFrame:
     """Stop punctuality in all countries, each judged by its own delay limit in minutes."""
-    models = Models(open_export(spark, folder))
+    models = Models(open_tables(spark, folder))
     events, services = models.sources["ontime"], models.services_with_country
     return punctuality.punctuality_by_country(events, services, models.stop_directory, limits)
 
 
 def reconstruct_stop_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Planned stop departures, with missing ones filled in from the route's or track's timetable."""
-    export = open_export(spark, folder)
+    export = open_tables(spark, folder)
     tables = (export[name] for name in ("ontime", "services", "route_stops", "track_stops"))
     return punctuality.reconstructed_departures(*tables)
 
 
 def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics of each route's stop delays over its whole history, with estimated quartiles."""
-    export = open_export(spark, folder)
+    export = open_tables(spark, folder)
     return punctuality.delay_quantiles(export["ontime"], export["services"])
 
 
 def approx_distinct_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of how many different drivers, vehicles and routes each operator uses per month."""
-    export = open_export(spark, folder)
+    export = open_tables(spark, folder)
     return fleet.monthly_resources(export["services"], export["service_assignation"])
 
 
@@ -47,5 +47,5 @@ def stop_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def boarding_density_clusters(spark: SparkSession, folder: str, metres: float = 25, min_scans: int = 5) -> DataFrame:
     """The places away from any stop where at least ``min_scans`` boardings lie within ``metres`` of each other."""
-    scans = open_export(spark, folder)["ticket_consumptions"]
+    scans = open_tables(spark, folder)["ticket_consumptions"]
     return boardings.unofficial_stops(scans, DEFAULT_PARAMETERS, metres, min_scans)

@@ -15,7 +15,7 @@ from stopwise.scoring.linear import linear_scores
 from stopwise.scoring.weights import Weights
 from stopwise.sources.changes import CHANGE_FEED
 from stopwise.sources.core_tables import SEED_TABLES, SOURCE_TABLES
-from stopwise.sources.warehouse import Warehouse, open_export
+from stopwise.sources.warehouse import Warehouse, open_tables
 
 
 def score_services(spark: SparkSession, folder: str, weights: Weights = SERVICES.weights) -> DataFrame:
@@ -45,12 +45,12 @@ def score_route_stops(spark: SparkSession, folder: str, weights: Weights = ROUTE
 
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """The histogram and the median of the global service score."""
-    return histogram(_scores(Models(open_export(spark, folder)), SERVICES, SERVICES.weights), "score_global")
+    return histogram(_scores(Models(open_tables(spark, folder)), SERVICES, SERVICES.weights), "score_global")
 
 
 def operator_driver_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Each operator's own score next to the number and the plain mean score of its drivers."""
-    models = Models(open_export(spark, folder))
+    models = Models(open_tables(spark, folder))
     crews = (
         _scores(models, DRIVERS, DRIVERS.weights)
         .groupBy("operator_id")
@@ -62,7 +62,7 @@ def operator_driver_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, folder: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
     """Run load, models and scores on a stored copy of the export, and return this run's service scores."""
-    export = open_export(spark, folder, verify=True)
+    export = open_tables(spark, folder, verify=True)
     warehouse = Warehouse.temporary(spark).copy_from(export, [spec.name for spec in (*SOURCE_TABLES, *SEED_TABLES)])
     return nightly.nightly_refresh(warehouse, export[CHANGE_FEED], window, DEFAULT_PARAMETERS)[SERVICES.name]
 
@@ -74,6 +74,6 @@ def _scores(models: Models, entity: Entity, weights: Weights) -> DataFrame:
 
 
 def _recorded(spark: SparkSession, folder: str, entity: Entity, weights: Weights) -> DataFrame:
-    models = Models(open_export(spark, folder))
+    models = Models(open_tables(spark, folder))
     history = ScoreHistory(Warehouse.temporary(spark), entity)
     return history.record(_scores(models, entity, weights), models.parameters.now)

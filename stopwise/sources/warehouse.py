@@ -35,13 +35,15 @@ class Sources:
         return Sources(lambda name: frames[name] if name in frames else self[name])
 
 
-def open_export(spark: SparkSession, folder: str, verify: bool = False) -> Sources:
-    """The tables of a folder that holds one ``<name>.parquet`` each, with both seeds in ``city_coordinates``.
+def open_tables(spark: SparkSession, folder: str, verify: bool = False) -> Sources:
+    """The tables of a warehouse, or of an export: one ``<name>.parquet`` each, with both seeds in ``city_coordinates``.
 
-    Tables are read under their declared schemas. With ``verify``, which jobs that store anything ask for, the files'
-    own schemas are read instead, so that a missing or retyped column is refused before any work is done.
+    An export is read under the declared schemas. With ``verify``, which the loading jobs ask for, the files' own
+    schemas are read instead, so that a missing or retyped column is refused before any work is done.
     """
-    apply_defaults(spark)
+    warehouse = Warehouse(spark, folder)
+    if warehouse.table("services").exists():
+        return warehouse.sources()
 
     @cache
     def read(name: str) -> DataFrame:

@@ -112,9 +112,9 @@ def keep_driver_history(
 
 
 def append_bypassed_boardings(
-    events: DataFrame, scans: DataFrame, track_stops: DataFrame, path: str, parameters: ModelParameters
+    events: DataFrame, scans: DataFrame, track_stops: DataFrame, table: Table, parameters: ModelParameters
 ) -> DataStreamWriter:
-    """Append each pair of a stop reported as bypassed and a boarding at that stop to a Parquet folder, exactly once."""
+    """Append each pair of a stop reported as bypassed and a boarding at that stop to a table, exactly once."""
     bypasses = (
         events.where("bypassed")
         .dropDuplicates(["id"])
@@ -138,4 +138,5 @@ def append_bypassed_boardings(
     pairs = bypasses.join(boardings, ["service_id", "route_stop_id", "salt"]).select(
         "ontime_id", "boarding_id", "service_id", "route_stop_id", "arrivaltime", "boarding_timestamp"
     )
-    return pairs.writeStream.format("parquet").option("path", path)
+    table.create_if_missing(pairs.schema)
+    return pairs.writeStream.foreachBatch(lambda found, batch_number: table.append(found, str(batch_number)))

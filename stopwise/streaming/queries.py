@@ -2,90 +2,48 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.parameters import DEFAULT_PARAMETERS as DEFAULTS
-from stopwise.parameters import DEFAULT_WINDOW, ModelParameters
-from stopwise.plans.incremental_load import MAPPINGS
-from stopwise.runtime.scratch import scratch_path
-from stopwise.sources.changes import CHANGE_FEED
-from stopwise.sources.warehouse import Warehouse, open_export
-from stopwise.streaming import operations, upstream
-from stopwise.streaming.runner import backfill
-
-_PAIR_SCHEMA = """ontime_id BIGINT, boarding_id BIGINT, service_id BIGINT, route_stop_id BIGINT,
-    arrivaltime TIMESTAMP_NTZ, boarding_timestamp TIMESTAMP_NTZ"""
-
-
-def stream_upsert_assignations(
-    spark: SparkSession, folder: str, since: datetime = DEFAULT_WINDOW.watermark
-) -> DataFrame:
-    """The assignment table, kept current from the upstream changes after ``since``."""
-    name = "service_assignation"
-    table = Warehouse.temporary(spark).copy_from(open_export(spark, folder), [name]).table(name)
-    backfill(
-        lambda changes: upstream.keep_table_current(changes, MAPPINGS[name], table, since),
-        _feed(spark, folder, upstream.ASSIGNMENT_FEED),
-    )
-    return table.read()
+from stopwise.plans.live_tables import LiveTables
+from stopwise.sources.warehouse import Warehouse, open_tables
+
 
+def stream_upsert_assignations(spark: SparkSession, folder: str) -> DataFrame:
+    """The assignment table, kept current from the upstream changes made after the export."""
+    export = open_tables(spark, folder, verify=True)
+    warehouse = Warehouse.temporary(spark).copy_from(export, ["service_assignation"])
+    LiveTables(warehouse, export).backfill("assignments", folder)
+    return warehouse.table("service_assignation").read()
 
-def stream_live_incidents(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
+
+def stream_live_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Each service's live incident codes, kept current as incidents are opened, withdrawn and restored."""
-    warehouse = Warehouse.temporary(spark)
-    incidents, by_service = warehouse.table("live/incident_versions"), warehouse.table("live/incidents")
-    backfill(
-        lambda changes: upstream.keep_live_incidents(changes, incidents, by_service, parameters),
-        _feed(spark, folder, upstream.INCIDENT_FEED),
-    )
-    return by_service.read()
+    return _backfilled(spark, folder, "incidents")
 
 
-def stream_service_boardings(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
+def stream_service_boardings(spark: SparkSession, folder: str) -> DataFrame:
     """Scans and boardings per service, kept current as scans arrive."""
-    table = Warehouse.temporary(spark).table("live/service_boardings")
-    backfill(
-        lambda scans: operations.keep_service_boardings(scans, table, parameters),
-        open_export(spark, folder)["ticket_consumptions"].select(*operations.SCAN_COLUMNS),
-    )
-    return table.read()
+    return _backfilled(spark, folder, "service_boardings")
 
 
-def stream_route_punctuality(spark: SparkSession, folder: str, late_minutes: int = 5) -> DataFrame:
+def stream_route_punctuality(spark: SparkSession, folder: str) -> DataFrame:
     """Delays and bypassed stops per route and day, kept current as stop events arrive."""
-    export, table = open_export(spark, folder), Warehouse.temporary(spark).table("live/route_punctuality")
-    backfill(
-        lambda events: operations.keep_route_punctuality(events, export["services"], table, late_minutes),
-        export["ontime"].select(*operations.EVENT_COLUMNS),
-    )
-    return table.read().drop("total_delay_mins")
+    return _backfilled(spark, folder, "route_punctuality").drop("total_delay_mins")
 
 
-def stream_driver_history(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
+def stream_driver_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's daily duties, experience and recent app use, kept current as finished services arrive."""
-    export, table = open_export(spark, folder), Warehouse.temporary(spark).table("live/driver_history")
-    backfill(
-        lambda services: operations.keep_driver_history(services, export["service_assignation"], table, parameters),
-        export["services"].select(*operations.SERVICE_COLUMNS),
-    )
-    return table.read().select(
+    return _backfilled(spark, folder, "driver_history").select(
         "driver_id", "service_date", "duty_count", "num_past_services_driver", "perc_pressed_play_driver"
     )
 
 
-def stream_bypassed_boardings(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
+def stream_bypassed_boardings(spark: SparkSession, folder: str) -> DataFrame:
     """The stops reported as bypassed at which someone boarded, found by joining both streams."""
-    export, path = open_export(spark, folder), scratch_path(spark, "bypassed-boardings")
-    track_stops = export["track_stops"]
-    backfill(
-        lambda events, scans: operations.append_bypassed_boardings(events, scans, track_stops, path, parameters),
-        export["ontime"].select(*operations.EVENT_COLUMNS),
-        export["ticket_consumptions"].select(*operations.SCAN_COLUMNS),
-    )
-    return spark.read.schema(_PAIR_SCHEMA).parquet(path)
+    return _backfilled(spark, folder, "bypassed_boardings")
 
 
-def _feed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/{CHANGE_FEED}.parquet")
+def _backfilled(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    warehouse = Warehouse.temporary(spark)
+    LiveTables(warehouse, open_tables(spark, folder)).backfill(job, folder)
+    return warehouse.table(f"live/{job}").read()

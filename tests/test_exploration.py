@@ -20,7 +20,7 @@ from stopwise.runtime.scratch import materialize
 from stopwise.scoring.entities import SERVICES
 from stopwise.scoring.history import ScoreHistory
 from stopwise.scoring.linear import linear_scores
-from stopwise.sources.warehouse import open_export
+from stopwise.sources.warehouse import open_tables
 from tests import brute_force
 from tests.compare import duckdb_over, rows
 
@@ -29,7 +29,7 @@ NOW = DEFAULT_PARAMETERS.now
 
 @pytest.fixture(scope="module")
 def models(spark, export):
-    return Models(open_export(spark, export))
+    return Models(open_tables(spark, export))
 
 
 @pytest.fixture(scope="module")

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from stopwise.cli import main
 from stopwise.models.graph import Models
 from stopwise.parameters import DEFAULT_PARAMETERS
-from stopwise.plans.model_build import SUBJECTS, build_models, model_table
+from stopwise.plans.model_build import SUBJECTS, build_models, model_table, store_model
 from stopwise.plans.stop_refresh import INPUT_COLUMNS, affected_services, refresh_service_stops
+from stopwise.runtime.session import temporary_settings
 from stopwise.scoring.entities import ENTITIES, ROUTES
 from stopwise.scoring.history import ScoreHistory
+from stopwise.sources.warehouse import open_tables
 from tests.builders import ROUTE, at, service, sources, table
 from tests.compare import assert_same_rows, rows
 
@@ -76,6 +79,28 @@ def test_a_refresh_follows_moved_events_and_stray_exclusions(spark, warehouse, n
     assert stops.latest() == refreshed
 
 
+def test_reports_and_live_tables_run_on_a_stored_warehouse(spark, warehouse, network, tmp_path):
+    warehouse.copy_from(network, INPUT_COLUMNS)
+    assert main(["report", warehouse.root, "--query", "punctuality_by_country"], spark) == 0
+    assert rows(warehouse.table("reports/punctuality_by_country").read()) == [(73, 1, 5, 3, 0, 0, 3)]
+    assert main(["report", warehouse.root, "--query", "open_tables"], spark) == 1
+
+    for ids in ([1, 2], [2, 3]):
+        scans = table(spark, "ticket_consumptions", [{"id": id_, "service_id": 1} for id_ in ids])
+        scans.write.mode("append").parquet(str(tmp_path / "ticket_consumptions"))
+        assert main(["stream", warehouse.root, "--live", "service_boardings", "--landing", str(tmp_path)], spark) == 0
+    assert rows(warehouse.table("live/service_boardings").read(), "service_id", "scan_count") == [(1, 3)]
+
+
+def test_sorted_models_are_stored_in_order_across_their_files(spark, warehouse, small_export):
+    models = Models(open_tables(spark, small_export))
+    for model, column in (("passenger_list", "reservation_id"), ("ontime_resolved", "service_id")):
+        with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            files = sorted(store_model(warehouse, models, model).inputFiles())
+        values = [value for name in files for value in pq.read_table(name, columns=[column])[column].to_pylist()]
+        assert len(files) > 1 and values == sorted(values)
+
+
 def test_a_restarted_night_stores_each_score_once(spark, warehouse, small_export, tmp_path, capsys):
     def run(job, *options):
         return main([job, warehouse.root, *map(str, options)], spark)

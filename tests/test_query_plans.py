@@ -12,7 +12,7 @@ from stopwise.parameters import DEFAULT_WINDOW
 from stopwise.plans.incremental_load import CORE_TARGETS, MAPPINGS
 from stopwise.plans.model_build import SUBJECTS
 from stopwise.sources.changes import CHANGE_FEED, Snapshot
-from stopwise.sources.warehouse import open_export
+from stopwise.sources.warehouse import open_tables
 from tests.builders import at, service, table
 
 DOES_NOT_SCALE = re.compile("Cartesian|Broadcast|SinglePartition|EvalPython")
@@ -28,7 +28,7 @@ def plan_of(capsys, without_broadcasts):
 
 
 def test_models_and_loads_need_no_broadcast_single_task_or_python(spark, small_export, plan_of):
-    export = open_export(spark, small_export)
+    export = open_tables(spark, small_export)
     models, snapshot = Models(export), Snapshot(export[CHANGE_FEED], DEFAULT_WINDOW)
     frames = {name: getattr(models, name) for name in [*SUBJECTS, "conduct", "reservations"]}
     frames |= {target: MAPPINGS[target].delta(snapshot) for target in CORE_TARGETS}
@@ -36,7 +36,7 @@ def test_models_and_loads_need_no_broadcast_single_task_or_python(spark, small_e
 
 
 def test_the_load_window_and_the_needed_columns_reach_the_scan(spark, small_export, plan_of):
-    snapshot = Snapshot(open_export(spark, small_export)[CHANGE_FEED], DEFAULT_WINDOW)
+    snapshot = Snapshot(open_tables(spark, small_export)[CHANGE_FEED], DEFAULT_WINDOW)
     plan = plan_of(snapshot.changed("tickets").select("id", "route_id"))
     assert "GreaterThan(datastream_metadata.source_timestamp" in plan and "EqualTo(source_table,tickets)" in plan
     assert "tickets:struct<id:bigint,route_id:bigint>" in plan and "ontime:struct" not in plan
