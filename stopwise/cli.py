@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
@@ -36,9 +37,10 @@ REPORTS = {
 
 
 def create(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Create or replace the source and lookup tables from a full export."""
+    """Create or replace the source and lookup tables from a full export, and create all other tables empty."""
     export = open_tables(warehouse.spark, options.export, verify=True)
     initial_load.create_tables(warehouse, export, (*SOURCE_TABLES, *SEED_TABLES))
+    initial_load.create_missing_tables(warehouse)
     _show(initial_load.describe_tables(warehouse))
 
 
@@ -157,6 +159,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for option in option_names:
             command.add_argument(f"--{option}", **_OPTIONS[option])
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stopwise").setLevel(logging.INFO)
     try:
         options.job(Warehouse(spark or build_session(), options.warehouse), options)
     except StopwiseError as refusal:

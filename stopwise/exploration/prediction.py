@@ -26,8 +26,8 @@ from stopwise.runtime.session import concurrently
 COEFFICIENT_PRIOR_ROWS = 60
 EFFECT_PRIOR_ROWS = {"route_id": 25, "driver_id": 25}
 
-# Coefficients are cut to this many decimals, so that the order in which tasks finish doesn't show in the result.
-DECIMALS = 7
+# Predictors move in steps of a power of two. Their products then add up exactly, in whatever order tasks finish.
+STEPS_PER_UNIT = 128
 
 _SHARES = [name for name in HISTORY_FEATURES if name.startswith("perc_")]
 
@@ -52,7 +52,8 @@ def predict_outcomes(past: DataFrame, future: DataFrame, now: datetime) -> DataF
     known = past.where("driver_id IS NOT NULL").select("*", *named(split=split))
     services = union_all([known, future.selectExpr("*", "'future' AS split")])
     kept = (*IDENTITY, *EFFECT_PRIOR_ROWS, "split")
-    predictors = f"array({', '.join(f'double({predictor})' for predictor in PREDICTORS)})"
+    stepped = (f"rint({predictor} * {STEPS_PER_UNIT}) / {STEPS_PER_UNIT}" for predictor in PREDICTORS)
+    predictors = f"array({', '.join(stepped)})"
     rows = materialize(services.select(*kept, *TARGETS, *named(predictors=predictors)), "predictors")
 
     training = rows.where("split = 'train'")
@@ -80,12 +81,12 @@ def _regression(training: DataFrame, target: str) -> str:
     count, mean = examples.selectExpr("count(*)", f"nvl(avg({target}), 0.5D)").first()
     if not count or mean in (0, 1):
         return literal(mean)
+    # Spark penalises relative to the mean error and to the spread of the label.
     penalty = COEFFICIENT_PRIOR_ROWS / count * (mean * (1 - mean)) ** 0.5
     ridge = LinearRegression(labelCol=target, solver="normal", standardization=False, regParam=penalty)
     model = ridge.fit(examples.select(target, array_to_vector("predictors").alias("features")))
-    weights = model.coefficients.toArray().round(DECIMALS)
-    terms = (f"predictors[{index}] * {literal(weight)}" for index, weight in enumerate(weights))
-    return " + ".join([*terms, literal(round(model.intercept, DECIMALS))])
+    terms = (f"predictors[{index}] * {literal(weight)}" for index, weight in enumerate(model.coefficients))
+    return " + ".join([*terms, literal(model.intercept)])
 
 
 def _with_effect(estimates: DataFrame, entity: str, prior_rows: int) -> DataFrame:

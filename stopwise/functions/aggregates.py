@@ -19,8 +19,8 @@ def exact_sum(value: str) -> str:
 
 
 def repeatable_mean(value: str) -> str:
-    """A mean that is the same, to the last bit, on every run."""
-    return f"try_divide(double({exact_sum(value)}), count({value}))"
+    """A mean that is the same, to the last bit, on every run, and that of equal values is that very value."""
+    return f"least(greatest(try_divide(double({exact_sum(value)}), count({value})), min({value})), max({value}))"
 
 
 def sorted_text_list(value: str) -> str:

@@ -40,4 +40,6 @@ def finite_number(text: str) -> str:
 def json_flags(document: str, *members: str) -> str:
     """A struct of the named top-level members of a JSON object, as text. JSON ``true`` reads as ``'true'``."""
     schema = ", ".join(f"{member} STRING" for member in members)
-    return f"from_json({document}, '{schema}', map('allowSingleQuotes', 'false'))"
+    # The parser stops after the first value. Nesting the document makes it refuse anything that follows, too.
+    nested = f"""concat('{{"document": ', {document}, '}}')"""
+    return f"from_json({nested}, 'document STRUCT<{schema}>', map('allowSingleQuotes', 'false')).document"

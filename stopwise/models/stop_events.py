@@ -64,6 +64,15 @@ SERVICE_STOP_COLUMNS = (
     "is_stop_executed_from_boardings",
 )
 
+# What stop facts call the columns of a resolved event.
+_FACT_NAMES = {
+    "ontime_id": "id",
+    "arrival_time_actual": "arrivaltime",
+    "arrival_time_expected": "stop_arrival_hour",
+    "departure_time_actual": "departuretime",
+    "departure_time_expected": "stop_departure_hour",
+}
+
 IS_TRACK_MODE = f"mode = '{TRACK_MODE}'"
 _IS_PICKUP = one_of("stop_type_id", [ORIGIN, PICKUP])
 
@@ -99,6 +108,7 @@ def resolve(ontime: DataFrame, services: DataFrame, directory: DataFrame) -> Dat
             *(f"{moment} AS {name}" for name, moment in planned.items()),
         )
         .where(f"route_stop_id IS NOT NULL AND {one_of('stop_type_id', [ORIGIN, PICKUP, DESTINATION])}")
+        .select("*", *named(**_FACT_NAMES))
     )
 
 
@@ -142,11 +152,6 @@ def stop_facts(events: DataFrame, stop_counts: DataFrame, parameters: ModelParam
         .select(
             "*",
             *named(
-                ontime_id="id",
-                arrival_time_actual="arrivaltime",
-                arrival_time_expected="stop_arrival_hour",
-                departure_time_actual="departuretime",
-                departure_time_expected="stop_departure_hour",
                 is_stop_executed_from_ontime=flag_if_known("NOT bypassed"),
                 is_pickup_stop=flag(_IS_PICKUP),
                 is_stop_reserved=flag("passengers_expected > 0"),
@@ -168,24 +173,19 @@ def endpoints(events: DataFrame) -> DataFrame:
 
     A service that has only one of the two kinds of stop takes both ends from that kind.
     """
+    starts = ("departure_time_expected", "departure_time_actual")
+    ends = ("arrival_time_expected", "arrival_time_actual")
     return (
         events.where(one_of("stop_type_id", [ORIGIN, DESTINATION]))
         .groupBy("service_id")
         .agg(
-            *named(
-                opening="min(struct(stop_type_id, id, stop_departure_hour AS planned, departuretime AS actual))",
-                closing="max(struct(stop_type_id, id, stop_arrival_hour AS planned, arrivaltime AS actual))",
-            )
+            *named(opening=f"min(struct(stop_type_id, ontime_id, {', '.join(starts)}))"),
+            *named(closing=f"max(struct(stop_type_id, ontime_id, {', '.join(ends)}))"),
         )
+        .select("service_id", "opening.*", "closing.*")
         .select(
             "service_id",
-            *named(
-                service_departure_time_expected="opening.planned",
-                service_departure_time_actual="opening.actual",
-                service_arrival_time_expected="closing.planned",
-                service_arrival_time_actual="closing.actual",
-                start_delay_mins=clock_minutes("opening.planned", "opening.actual"),
-                end_delay_mins=clock_minutes("closing.planned", "closing.actual"),
-            ),
+            *named(**{f"service_{name}": name for name in starts + ends}),
+            *named(start_delay_mins=clock_minutes(*starts), end_delay_mins=clock_minutes(*ends)),
         )
     )

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.aggregates import exact_sum, repeatable_mean
+from stopwise.functions.aggregates import exact_sum
 from stopwise.functions.expressions import literal, named
 from stopwise.operators.arrays import matrix, numbers, owners, places, unpack
 from stopwise.operators.distributions import most_frequent
@@ -186,9 +186,9 @@ def _project_by_iteration(frame: DataFrame, key: str, dense: Sequence[str], spre
 
 def _block_moments(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     """The means of the block's columns, the means of their products, and the number of rows."""
-    terms = ", ".join(repeatable_mean(f"{left} * {right}") for left in ("1", *BLOCK) for right in BLOCK)
-    means, count = rows.selectExpr(f"array({terms})", "count(*)").first()
-    means = np.reshape(means, (-1, len(BLOCK)))
+    terms = ", ".join(exact_sum(f"{left} * {right}") for left in ("1", *BLOCK) for right in BLOCK)
+    sums, count = rows.selectExpr(f"array({terms})", "count(*)").first()
+    means = np.array(sums, dtype=float).reshape(-1, len(BLOCK)) / count
     return means[0], means[1:], count
 
 

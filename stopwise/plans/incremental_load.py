@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from contextlib import closing
 from datetime import datetime, timedelta
@@ -27,6 +28,8 @@ CORE_TARGETS = tuple(mapping.target for mapping in CORE_MAPPINGS)
 
 _WATERMARK_NOTE = "watermark"
 
+log = logging.getLogger(__name__)
+
 
 class TableLoad(NamedTuple):
     """What one load did to one table."""
@@ -170,6 +173,7 @@ def _publish(warehouse: Warehouse, staged: _Staged, merge: Merge) -> TableLoad:
     if staged.rejects or _batch_name(staged.window) in _quarantine_table(warehouse, staged.target).batches():
         _quarantine(warehouse, staged.target, staged.window, staged.delta)
     warehouse.table(staged.target).publish(merge.version, {_WATERMARK_NOTE: staged.window.snapshot.isoformat()})
+    log.info("%s: %d inserted, %d updated, %d rejected", staged.target, merge.inserted, merge.updated, staged.rejects)
     return TableLoad(staged.target, merge.version.number, merge.inserted, merge.updated, staged.rejects)
 
 

@@ -24,6 +24,12 @@ def create_tables(warehouse: Warehouse, export: Sources, specs: Iterable[TableSp
     warehouse.copy_from(export.replacing(**loads), loads)
 
 
+def create_missing_tables(warehouse: Warehouse) -> None:
+    """Create every declared table that doesn't exist yet, without rows."""
+    for name in SPECS:
+        warehouse.table(name).create_if_missing()
+
+
 def load_seeds(warehouse: Warehouse, csv_paths: Mapping[str, str]) -> None:
     """Create or replace lookup tables from hand-kept CSV files, given by table name. All are parsed first."""
     spark = warehouse.spark

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from stopwise.parameters import DEFAULT_PARAMETERS, ModelParameters
 from stopwise.plans.incremental_load import MAPPINGS, stored_watermark
-from stopwise.runtime.session import parallelism
 from stopwise.sources.changes import CHANGE_FEED
 from stopwise.sources.warehouse import SPECS, Sources, Warehouse
 from stopwise.streaming import operations, runner, upstream
@@ -80,7 +79,7 @@ class LiveTables:
         spark, inputs = self.warehouse.spark, STREAMED_INPUTS[job]
         streams = (runner.read_landing(spark, f"{landing}/{table}", schema) for table, schema in inputs.items())
         writer = getattr(self, job)(*streams).trigger(availableNow=True)
-        runner.start(spark, writer, f"{self.warehouse.root}/checkpoints/{job}", parallelism(spark)).awaitTermination()
+        runner.start(spark, writer, f"{self.warehouse.root}/checkpoints/{job}").awaitTermination()
 
     def backfill(self, job: str, export: str) -> None:
         """Run a job from scratch over the whole tables of an export."""

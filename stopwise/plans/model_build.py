@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from stopwise.functions.expressions import literal, named
+from stopwise.models import stop_events
 from stopwise.models.graph import Models
 from stopwise.operators.joins import union_all
 from stopwise.parameters import ModelParameters
+from stopwise.runtime.scratch import materialize
 from stopwise.runtime.session import concurrently
 from stopwise.sources.core_tables import SEED_TABLES, SOURCE_TABLES
 from stopwise.sources.table import Table
@@ -31,6 +35,29 @@ STAGES: Sequence[Mapping[str, str]] = (
 )
 SUBJECTS = {model: subject for stage in STAGES for model, subject in stage.items()}
 
+log = logging.getLogger(__name__)
+
+
+class _ModelsOfBuild(Models):
+    """When all models are wanted, later ones read the stored passenger list and one stored copy of the stop facts."""
+
+    def __init__(self, warehouse: Warehouse, sources: Sources, parameters: ModelParameters):
+        super().__init__(sources, parameters)
+        self._warehouse = warehouse
+
+    @cached_property
+    def reservations(self) -> DataFrame:
+        return model_table(self._warehouse, "passenger_list").read()
+
+    @cached_property
+    def stop_facts(self) -> DataFrame:
+        published = [name for name in stop_events.SERVICE_STOP_COLUMNS if name != "driver_id"]
+        return materialize(super().stop_facts.selectExpr(*published, "pax", "assignment_rows"), "stop-facts")
+
+    @cached_property
+    def endpoints(self) -> DataFrame:
+        return stop_events.endpoints(self.stop_facts)
+
 
 def model_table(warehouse: Warehouse, model: str) -> Table:
     """Where a model is stored."""
@@ -52,13 +79,12 @@ def build_models(warehouse: Warehouse, sources: Sources, parameters: ModelParame
     """
     spark = warehouse.spark
     list(concurrently(spark, lambda spec: sources[spec.name], (*SOURCE_TABLES, *SEED_TABLES)))
-    models = Models(sources, parameters)
+    models = _ModelsOfBuild(warehouse, sources, parameters)
     for stage in STAGES:
         # Planning comes first and in turn, because it writes the intermediate results that the stage's models share.
         plans = [(model_table(warehouse, model), getattr(models, model)) for model in stage]
         list(concurrently(spark, lambda plan: Table.overwrite(*plan), plans))
-        if "passenger_list" in stage:
-            models.reservations = model_table(warehouse, "passenger_list").read()
+        log.info("built %s", ", ".join(stage))
 
 
 def describe_models(warehouse: Warehouse) -> DataFrame:

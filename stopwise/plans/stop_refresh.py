@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,8 @@ INPUT_COLUMNS = {
     ),
 }
 
+log = logging.getLogger(__name__)
+
 
 def refresh_service_stops(warehouse: Warehouse, parameters: ModelParameters) -> None:
     """Make the stored ``service_stops`` equal to a full build from the warehouse's current tables.
@@ -55,6 +58,7 @@ def refresh_service_stops(warehouse: Warehouse, parameters: ModelParameters) ->
         "versions": {name: warehouse.table(name).latest().number for name in INPUT_COLUMNS},
     }
     if built.get("rules") != notes["rules"]:
+        log.info("building all stop facts, as none are stored under these rules")
         table.overwrite(_by_service(Models(sources, parameters).service_stops), notes)
     elif built["versions"] != notes["versions"]:
 
@@ -64,6 +68,7 @@ def refresh_service_stops(warehouse: Warehouse, parameters: ModelParameters) ->
 
         changed = dict(zip(INPUT_COLUMNS, concurrently(warehouse.spark, changed_rows, INPUT_COLUMNS), strict=True))
         affected = materialize(affected_services(sources, changed), "affected-services")
+        log.info("recomputing the stop facts of %d services", affected.count())
         fresh = Models(_limited_to(sources, affected), parameters).service_stops
         table.replace_keys(affected, fresh, notes)
 

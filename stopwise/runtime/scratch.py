@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.errors import ConfigurationError
 from stopwise.runtime.files import Folder
+from stopwise.runtime.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not is_local(spark):
                 raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="stopwise-")
         if context.getCheckpointDir() is None:

@@ -46,8 +46,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give the session the settings that the jobs are tuned for, except those that its owner has set."""
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
-    for name, value in (JOIN_SETTINGS | listing).items():
+    settings = dict(JOIN_SETTINGS)
+    if is_local(spark):
+        # Listing a table's files would otherwise take a task per file.
+        settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(parallelism(spark))
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -69,6 +72,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -49,9 +49,16 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], object])
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str, state_partitions: int) -> StreamingQuery:
-    """Start a job, or resume it from its checkpoint. The number of state partitions is fixed by the first start."""
-    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_partitions)}
+def start(
+    spark: SparkSession, job: DataStreamWriter, checkpoint: str, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a job, or resume it from its checkpoint.
+
+    The first start fixes the number of state partitions, by default at that of the session's shuffle partitions.
+    """
+    settings = dict(STATE_SETTINGS)
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     # A stream copies the session's settings as it starts, after which they can be put back.
     with _starting, temporary_settings(spark, settings):
         return job.option("checkpointLocation", checkpoint).start()

@@ -84,6 +84,9 @@ def test_json_flags_read_only_the_top_level(evaluate):
         '[{"on": true}]': None,
         "{'on': true}": None,
         '{"on": true': None,
+        '{"on": true} and more': None,
+        '{"on": true, "next": }': None,
+        "true": None,
     }
     found = evaluate(*(f"{conversions.json_flags(literal(text), 'on')}.on" for text in documents))
     assert found == list(documents.values())
