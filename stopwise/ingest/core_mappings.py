@@ -50,7 +50,8 @@ def _sites_with_details(snapshot: Snapshot) -> DataFrame:
         .drop("source_timestamp", "change_id")
         .withColumnsRenamed({"id": "commuting_site_id", "is_changed": "details_changed"})
     )
-    return snapshot.current("sites").join(details, "commuting_site_id", "left").where("is_changed OR details_changed")
+    sites = lookup(snapshot.current("sites"), details, "commuting_site_id", "left")
+    return sites.where("is_changed OR details_changed")
 
 
 def _scans_with_booking(snapshot: Snapshot) -> DataFrame:

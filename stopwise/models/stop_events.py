@@ -10,6 +10,7 @@ from stopwise.functions.expressions import flag, flag_if_known, flag_unless, nam
 from stopwise.functions.times import clock_minutes, on_day_of, whole_minutes
 from stopwise.models.services import repeat_per_assignment
 from stopwise.operators.joins import lookup, union_all
+from stopwise.operators.ranking import sorted_in_ranges
 from stopwise.parameters import ModelParameters
 from stopwise.sources.codes import DESTINATION, ORIGIN, PICKUP, TRACK_MODE
 
@@ -114,9 +115,8 @@ def resolve(ontime: DataFrame, services: DataFrame, directory: DataFrame) -> Dat
 
 def in_timetable_order(events: DataFrame) -> DataFrame:
     """The published form of resolved events: once per assignment, by service and then by the route's timetable."""
-    ordered = events.selectExpr(*RESOLVED_COLUMNS, "assignment_rows", "timetable_departure").orderBy(
-        "service_id", "timetable_departure", "id"
-    )
+    published = events.selectExpr(*RESOLVED_COLUMNS, "assignment_rows", "timetable_departure")
+    ordered = sorted_in_ranges(published, ["service_id", "timetable_departure", "id"])
     return repeat_per_assignment(ordered).selectExpr(*RESOLVED_COLUMNS)
 
 

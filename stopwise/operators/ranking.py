@@ -24,16 +24,23 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: str, count: int
     return frame.select("*", *named(_place=place)).where(f"_place <= {count}").drop("_place")
 
 
+def sorted_in_ranges(frame: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """The rows in a global order, nulls first, in partitions of similar size even if many rows are copies of one.
+
+    Ties are spread by the partition that they come from, which a retried task reproduces.
+    """
+    count = [] if ranges is None else [ranges]
+    spread = frame.selectExpr("*", "spark_partition_id() AS _origin").repartitionByRange(*count, *order, "_origin")
+    return spread.drop("_origin").sortWithinPartitions(*order)
+
+
 def with_row_numbers(frame: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number all rows without gaps by the ``order`` columns, nulls first. The result is sorted by that number.
 
     Rows are sorted in ranges, and each range is shifted by the number of rows in those before it.
     """
-    ranges = pin_partitions(
-        frame.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("*", *named(_range="spark_partition_id()", _row="monotonically_increasing_id()"))
-    )
+    position = named(_range="spark_partition_id()", _row="monotonically_increasing_id()")
+    ranges = pin_partitions(sorted_in_ranges(frame, order).select("*", *position))
     number = f"{_range_offset(ranges, '1')} + (_row & {_POSITION_MASK}) + {start}"
     return ranges.select(*named(**{name: number}), *frame.columns)
 

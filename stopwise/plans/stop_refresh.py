@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from stopwise.models.graph import Models
 from stopwise.models.passengers import is_list_void
-from stopwise.operators.joins import interval_join, union_all
+from stopwise.operators.joins import interval_join, lookup, union_all
+from stopwise.operators.ranking import sorted_in_ranges
 from stopwise.parameters import ModelParameters
 from stopwise.plans.model_build import model_table
 from stopwise.runtime.scratch import materialize
@@ -97,10 +98,10 @@ def _limited_to(sources: Sources, services: DataFrame) -> Sources:
         for name in ("service_assignation", "ontime", "ticket_consumptions")
     }
     runs = materialize(sources["services"].join(services.selectExpr("service_id AS id"), "id", "semi"), "services")
-    bookings = sources["bookings"].join(runs.select("route_id").distinct(), "route_id", "semi")
+    bookings = lookup(sources["bookings"], runs.select("route_id").distinct(), "route_id", "semi")
     return sources.replacing(services=runs, bookings=bookings, **own_rows)
 
 
 def _by_service(service_stops: DataFrame) -> DataFrame:
     """Files that each cover a range of services, so that a refresh of recent services rewrites few of them."""
-    return service_stops.repartitionByRange("service_id", "ontime_id")
+    return sorted_in_ranges(service_stops, ["service_id"])

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from stopwise.errors import SchemaError
 from stopwise.functions.expressions import literal, named, quoted
+from stopwise.operators.ranking import sorted_in_ranges
 from stopwise.runtime.session import BYTES_PER_TASK, input_bytes, task_count
 
 BIGINT = T.LongType()
@@ -55,9 +56,9 @@ class Layout:
             day, moment = self.day_partition
             tasks = task_count(frame.sparkSession, input_bytes(frame), BYTES_PER_TASK)
             dated = frame.select("*", *named(**{day: f"date({quoted(moment)})"}))
-            return dated.repartitionByRange(tasks, day, *key).sortWithinPartitions(day, *key)
+            return sorted_in_ranges(dated, [day, *key], tasks)
         if self.cluster_by:
-            return frame.repartitionByRange(*self.cluster_by, *key).sortWithinPartitions(*self.cluster_by, *key)
+            return sorted_in_ranges(frame, [*self.cluster_by, *key])
         return frame
 
 

@@ -19,7 +19,7 @@ from stopwise.operators.look_back import with_past_sums
 from stopwise.parameters import ModelParameters
 from stopwise.runtime.scratch import briefly_stored
 from stopwise.sources.table import Table
-from stopwise.streaming.runner import for_each_batch
+from stopwise.streaming.runner import each_id_once, for_each_batch
 
 SCAN_COLUMNS = ("id", "service_id", "timestamp", "error", "route_stop_id", "distance_route_stop")
 EVENT_COLUMNS = ("id", "service_id", "mode", "stop_id", "arrivaltime", "bypassed", "stop_departure_hour")
@@ -33,7 +33,7 @@ def keep_service_boardings(scans: DataFrame, table: Table, parameters: ModelPara
     """Keep each service's numbers of scans and boardings, and its first and last boarding."""
     totals = (
         scans.where("service_id IS NOT NULL")
-        .dropDuplicates(["id"])
+        .transform(each_id_once)
         .groupBy("service_id")
         .agg(
             *named(
@@ -82,7 +82,7 @@ def keep_route_punctuality(events: DataFrame, services: DataFrame, table: Table,
                 table.merge(summed(before.unionByName(added)), key, {"batch": batch_number})
 
     table.create_if_missing(totals_of(events).schema)
-    return for_each_batch(events.dropDuplicates(["id"]), apply)
+    return for_each_batch(each_id_once(events), apply)
 
 
 def keep_driver_history(
@@ -117,7 +117,7 @@ def append_bypassed_boardings(
     """Append each pair of a stop reported as bypassed and a boarding at that stop to a table, exactly once."""
     bypasses = (
         events.where("bypassed")
-        .dropDuplicates(["id"])
+        .transform(each_id_once)
         .join(track_stops.selectExpr("id AS stop_id", "stop_id AS track_route_stop"), "stop_id", "left")
         .select(
             "service_id",
@@ -128,7 +128,7 @@ def append_bypassed_boardings(
     )
     boardings = (
         scans.where(f"{IS_BOARDING} AND {boarded_in_place('distance_route_stop', parameters)}")
-        .dropDuplicates(["id"])
+        .transform(each_id_once)
         .select(
             "service_id",
             "route_stop_id",

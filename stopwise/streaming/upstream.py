@@ -12,7 +12,7 @@ from stopwise.functions.expressions import named
 from stopwise.functions.times import epoch_millis
 from stopwise.ingest.mapping import TableMapping, accepted
 from stopwise.models.incidents import lists_code, live
-from stopwise.operators.joins import union_all
+from stopwise.operators.joins import lookup, union_all
 from stopwise.parameters import ModelParameters
 from stopwise.sources.changes import feed_schema, versions
 from stopwise.sources.table import Table
@@ -56,7 +56,7 @@ def keep_live_incidents(
         touched = union_all([changed, stored.join(changed, "id", "left_semi")])
         services = touched.select("service_id").where("service_id IS NOT NULL").distinct()
         current = union_all([changed, stored.join(changed, "id", "left_anti")])
-        by_service.replace_keys(services, summarise(current.join(services, "service_id", "left_semi")))
+        by_service.replace_keys(services, summarise(lookup(current, services, "service_id", "left_semi")))
         incidents.merge(changed, ["id"])
 
     newest = _newest(versions(changes, "traffic_control_incidents"))

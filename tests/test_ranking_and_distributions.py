@@ -12,7 +12,7 @@ from stopwise.errors import SchemaError
 from stopwise.operators.coercion import coerce
 from stopwise.operators.distributions import histogram, quantiles, value_shares
 from stopwise.operators.look_back import look_back
-from stopwise.operators.ranking import first_per_key, with_row_numbers
+from stopwise.operators.ranking import first_per_key, sorted_in_ranges, with_row_numbers
 from stopwise.runtime.session import small_frame, temporary_settings
 from tests.compare import rows
 
@@ -46,6 +46,13 @@ def test_row_numbers_are_gapless_and_follow_the_order(spark):
     assert with_row_numbers(frame.where("false"), ["major"], "number").count() == 0
 
 
+def test_copies_of_one_row_are_spread_over_several_ranges(spark):
+    mostly_copies = spark.range(0, 8000, numPartitions=8).selectExpr("if(id % 4 = 0, id, 4001) AS value")
+    ordered = sorted_in_ranges(mostly_copies, ["value"]).selectExpr("value", "spark_partition_id() AS part").toPandas()
+    assert len(ordered) == 8000 and ordered["value"].is_monotonic_increasing
+    assert ordered["part"].value_counts(normalize=True).max() < 0.3
+
+
 def test_first_rows_are_limited_before_the_shuffle(spark, capsys):
     firsts = first_per_key(spark.range(100).selectExpr("id", "id % 2 AS side"), ["side"], "id DESC", count=2)
     firsts.explain()
