@@ -60,6 +60,8 @@ def load_changes(
     changes nothing, so the load can simply be started again. A target that doesn't exist yet starts empty.
     """
     _check_targets(targets)
+    if ahead := [name for name in targets if (stored_watermark(warehouse, name) or window.snapshot) > window.snapshot]:
+        raise ConfigurationError(f"a load as of {window.snapshot} would put older rows back into {', '.join(ahead)}")
     snapshot = Snapshot(changes, window)
 
     def prepare(target: str) -> tuple[_Staged, Merge]:

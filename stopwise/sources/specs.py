@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stopwise.errors import SchemaError
+from stopwise.errors import ConstraintError, SchemaError
 from stopwise.functions.expressions import literal, named, quoted
 from stopwise.operators.ranking import sorted_in_ranges
 from stopwise.runtime.session import BYTES_PER_TASK, input_bytes, task_count
@@ -21,6 +26,8 @@ DOUBLE = T.DoubleType()
 STRING = T.StringType()
 SECONDS_OF_DAY = T.IntegerType()
 
+_IS_MISSING = "is required but null"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -118,6 +125,24 @@ class TableSpec:
         }
         return self.verify(frame).select(*named(**values))
 
+    def guarded(self, frame: DataFrame) -> DataFrame:
+        """The same rows, but computing them fails if a required value is null; see ``reporting_missing_values``."""
+        complaints = {name: literal(f"{self.name}.{name} {_IS_MISSING}") for name in self.required}
+        return frame.withColumns(
+            {name: F.expr(f"coalesce({quoted(name)}, raise_error({text}))") for name, text in complaints.items()}
+        )
+
+
+@contextmanager
+def reporting_missing_values() -> Iterator[None]:
+    """Turn the task failure that a guarded frame causes into a ``ConstraintError``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        if complaint := re.search(rf"\w+\.\w+ {_IS_MISSING}", str(failure)):
+            raise ConstraintError(complaint.group()) from failure
+        raise
+
 
 ID = Field("id", BIGINT, "Identifier, shared with the upstream row.", required=True)
 

@@ -14,15 +14,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
 from stopwise.errors import ConstraintError, SchemaError, TableError
 from stopwise.functions.expressions import named, quoted
-from stopwise.operators.joins import union_all
+from stopwise.operators.joins import union_all, with_details
 from stopwise.runtime.files import Folder
 from stopwise.runtime.session import small_frame
-from stopwise.sources.specs import Layout, TableSpec
+from stopwise.sources.specs import Layout, TableSpec, reporting_missing_values
 
 
 @dataclass(frozen=True)
@@ -135,9 +135,10 @@ class Table:
         touched, inserted, updated = self._locate(state, rows.select(*key))
         if touched:
             stored = self._scan(state, touched).drop(*self._layout.partition_columns)
-            old, new = stored.selectExpr(*key, "struct(*) AS _old"), rows.selectExpr(*key, "struct(*) AS _new")
-            current = old.join(new, key, "left").selectExpr("coalesce(_new, _old) AS _row").select("_row.*")
-            rows = current.unionByName(rows.join(stored.select(*key).distinct(), key, "left_anti"))
+            # Stored rows meet only the new keys, not the new rows, so most merges needn't shuffle them.
+            kept = stored.join(rows.select(*key), key, "left_anti")
+            once_per_copy = with_details(rows, stored.select(*key), key)
+            rows = kept.unionByName(once_per_copy).selectExpr(*map(quoted, stored.columns))
         return Merge(self._rewrite(state, touched, rows if inserted or updated else None), inserted, updated)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
@@ -209,16 +210,12 @@ class Table:
         return Version(state.number + 1, state.schema, kept | added, state.notes)
 
     def _write(self, rows: DataFrame, batch: str = "") -> dict[str, str]:
-        """Write rows to a new folder and list its files, unless a required value is null."""
-        required = self.spec.required if self.spec else []
-        rows = self._layout.arrange(rows, self.spec.key if self.spec else ())
-        nulls = Observation()
-        if required:
-            rows = rows.observe(nulls, *named(**{name: f"count_if({quoted(name)} IS NULL)" for name in required}))
+        """Write rows to a new folder and list its files. The first null in a required column ends the write."""
+        if self.spec:
+            rows = self.spec.guarded(self._layout.arrange(rows, self.spec.key))
         folder = f"{self._data}/write=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self._layout.partition_columns).parquet(folder)
-        if required and (broken := [name for name, count in nulls.get.items() if count]):
-            raise ConstraintError(f"{self.spec.name}: the required columns {', '.join(broken)} hold nulls")
+        with reporting_missing_values():
+            rows.write.partitionBy(*self._layout.partition_columns).parquet(folder)
         written = self.spark.read.schema(rows.schema).parquet(folder).inputFiles()
         return dict.fromkeys(sorted(map(_data_file, written)), batch)
 

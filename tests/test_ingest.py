@@ -63,6 +63,8 @@ def test_a_second_load_changes_neither_table_nor_quarantine(spark, warehouse):
     assert rows(warehouse.table("countries").read()) == [(1, "Norland", False)]
     [(target, id_, reason, upstream_row, _)] = rows(read_quarantine(warehouse))
     assert (target, id_, reason, json.loads(upstream_row)["change_id"]) == ("countries", 2, "null_name", 2)
+    with pytest.raises(ConfigurationError, match="older rows"):
+        load_changes(warehouse, changes, LoadWindow(at("2024-01-15"), at("2024-01-19")), ["countries"])
 
 
 def test_a_failed_merge_keeps_earlier_tables_and_stops_later_ones(spark, warehouse):
