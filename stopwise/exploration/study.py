@@ -115,7 +115,8 @@ class Study:
 
     def combined_embeddings(self) -> DataFrame:
         """Each service in a layout of the intersection, and in one of the union, of both neighbour graphs."""
-        starts = dict.fromkeys(("intersection", "union"), self._start("combined"))
+        # Numeric edges agree with each other and prevail in a union, unless it starts from the categories' map.
+        starts = {"intersection": self._start("combined"), "union": self._start("categoric")}
         numeric, categoric = concurrently(
             self.frame.sparkSession, lambda name: materialize(self._graph(name), "graph"), ("numeric", "categoric")
         )

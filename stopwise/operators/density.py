@@ -29,12 +29,13 @@ def density_clusters(
     """
     space = Space(tuple(axes), radius)
     points = materialize(points, "points")
-    pairs = materialize(adjacent_cells(occupied_cells(points, key, space), space), "cell-pairs")
-    dense = pairs.where(f"a.node = b.node AND a.size >= {min_points}").selectExpr("a.cell AS _cell", "a.node AS node")
+    cells = materialize(occupied_cells(points, key, space), "cells")
+    dense, sparse = cells.where(f"box.size >= {min_points}"), cells.where(f"box.size < {min_points}")
 
+    # For each point of a sparse cell: how many points of each node, a dense cell or another such point, are near it.
     in_dense = f"b.size >= {min_points}"
     contacts = materialize(
-        near_points(points, key, pairs.where(f"a.size < {min_points}"), space)
+        near_points(points, key, adjacent_cells(sparse, cells, space), space)
         .groupBy(*named(source="in_a", target=f"if({in_dense}, b.node, in_b)", in_dense=in_dense))
         .agg(*named(near="count(*)")),
         "contacts",
@@ -47,13 +48,13 @@ def density_clusters(
         .where("in_dense OR is_core")
     )
     edges = [
-        dense.selectExpr("node AS source", "node AS target"),
-        linked_cells(points, key, pairs.where(f"least(a.size, b.size) >= {min_points}"), space, direct_limit),
+        dense.selectExpr("box.node AS source", "box.node AS target"),
+        linked_cells(points, key, dense, space, direct_limit),
         between_cores.select("source", "target"),
     ]
     clusters = connected_components(union_all(edges))
 
-    of_cells = dense.join(clusters, "node").selectExpr("_cell", "component AS _of_cell")
+    of_cells = dense.select("box.*").join(clusters, "node").selectExpr("cell AS _cell", "component AS _of_cell")
     of_points = (
         contacts.join(clusters.withColumnRenamed("node", "target"), "target", "left")
         .groupBy(*named(**{key: "source"}))

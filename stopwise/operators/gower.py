@@ -18,7 +18,7 @@ from stopwise.functions.expressions import literal, named
 from stopwise.operators.components import connected_components
 from stopwise.operators.density import NOISE
 from stopwise.operators.joins import lookup, union_all
-from stopwise.operators.proximity import Space, adjacent_cells, linked_cells, occupied_cells
+from stopwise.operators.proximity import Space, linked_cells, occupied_cells
 from stopwise.operators.ranking import with_row_numbers
 from stopwise.runtime.scratch import materialize
 from stopwise.runtime.session import task_count
@@ -103,7 +103,7 @@ def chained_clusters(points: MixedPoints, max_distance: float) -> DataFrame:
     cells = materialize(occupied_cells(members, key, space), "masked-cells")
     crowds = cells.where("box.size > 1").selectExpr("box.cell AS cell", "box.node AS target")
     within_cells = members.select(*named(source=key, cell=space.cell())).join(crowds, "cell").drop("cell")
-    edges = union_all([within_cells, linked_cells(members, key, adjacent_cells(cells, space), space)])
+    edges = union_all([within_cells, linked_cells(members, key, cells, space)])
 
     clusters = connected_components(edges.where("source <> target")).toDF(key, "cluster")
     sized = lookup(clusters, clusters.groupBy("cluster").agg(*named(cluster_size="count(*)")), "cluster")

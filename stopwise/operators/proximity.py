@@ -81,8 +81,8 @@ def occupied_cells(points: DataFrame, key: str, space: Space, depth: int = 0) ->
     return points.select(key, *space.axes, *named(**levels)).groupBy(*levels).agg(*named(box=box)).drop("cell")
 
 
-def adjacent_cells(cells: DataFrame, space: Space) -> DataFrame:
-    """The ordered pairs of boxes ``a`` and ``b``, each box with itself too, that lie within the radius of each other.
+def adjacent_cells(cells: DataFrame, others: DataFrame, space: Space) -> DataFrame:
+    """The pairs of a box ``a`` of ``cells`` and a box ``b`` of ``others`` that lie within the radius of each other.
 
     The grid bounds the number of cells in a block, however many points they hold.
     """
@@ -93,7 +93,7 @@ def adjacent_cells(cells: DataFrame, space: Space) -> DataFrame:
     for axis in space.axes:
         blocks = f"sequence(floor((a.low.{axis} - {reach}) / {block}), floor((a.low.{axis} + {reach}) / {block}))"
         seekers = seekers.selectExpr("*", f"explode({blocks}) AS {axis}")
-    pairs = seekers.join(cells.select(*named(b="box", **groups, **homes)), [*groups, *homes])
+    pairs = seekers.join(others.select(*named(b="box", **groups, **homes)), [*groups, *homes])
     return pairs.where(space.may_touch("a.low", "a.high", "b")).select("a", "b")
 
 
@@ -117,14 +117,15 @@ def near_points(points: DataFrame, key: str, pairs: DataFrame, space: Space, dep
 
 
 def linked_cells(
-    points: DataFrame, key: str, pairs: DataFrame, space: Space, direct_limit: int = DIRECT_LIMIT
+    points: DataFrame, key: str, cells: DataFrame, space: Space, direct_limit: int = DIRECT_LIMIT
 ) -> DataFrame:
-    """Of the adjacent ``pairs``, those that hold two near points, as edges from ``source`` to ``target`` node.
+    """The pairs of ``cells`` that hold two near points, as edges from ``source`` to ``target`` node.
 
     Most pairs are settled by their witnesses. Two crowded cells that aren't are cut into parts, of which only those
     that may still touch go on, so no step compares two crowds point by point.
     """
-    pairs = pairs.where("a.node < b.node").selectExpr("a.node AS source", "b.node AS target", "a", "b")
+    adjacent = adjacent_cells(cells, cells, space).where("a.node < b.node")
+    pairs = materialize(adjacent.selectExpr("a.node AS source", "b.node AS target", "a", "b"), "cell-pairs")
     links = []
     for depth in range(MAX_DEPTH + 1):
         witnessed = pairs.where(space.near("a.witness", "b.witness")).select(*_LINK)

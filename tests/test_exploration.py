@@ -95,8 +95,8 @@ def test_graph_layouts_keep_neighbours_close(study, distances):
     assert closeness["numeric", "numeric"] < 0.2
     assert closeness["categoric", "categoric"] < 0.7
     for name in ("intersection", "union"):
-        assert closeness[name, "numeric"] < closeness["categoric", "numeric"]
-        assert closeness[name, "categoric"] < closeness["numeric", "categoric"]
+        assert closeness[name, "numeric"] < 0.97 * closeness["categoric", "numeric"]
+        assert closeness[name, "categoric"] < 0.97 * closeness["numeric", "categoric"]
 
 
 def test_clusters_are_the_density_clusters_of_the_map(services, distances):
