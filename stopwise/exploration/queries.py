@@ -90,6 +90,11 @@ def explore_services(spark: SparkSession, folder: str) -> DataFrame:
     return exploration_report.explore_services(warehouse, _NOW)
 
 
+def neighbourhood_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The density clusters of the services on the layout that keeps their categoric neighbours close."""
+    return _study(spark, folder).neighbourhood_clusters()
+
+
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of services and of core services in each cluster."""
     return exploration_report.cluster_sizes(_study(spark, folder).clusters)

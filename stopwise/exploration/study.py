@@ -92,9 +92,11 @@ class Study:
 
         The map is the linear projection, which puts equal services on one point and is the same on every run.
         """
-        places = self.moments.project(*FEATURE_SETS["categoric"], spread=MAP_SPREAD).select(*IDENTITY, "x", "y")
-        clustered = density_clusters(places, KEY, ["x", "y"], CLUSTER_RADIUS, CLUSTER_MIN_POINTS)
-        return clustered.select(*IDENTITY, "x", "y", "cluster", "is_core")
+        return _clustered(self._linear_map("categoric"))
+
+    def neighbourhood_clusters(self) -> DataFrame:
+        """The same on the layout of the categoric neighbour graph, which also shows shared routes and drivers."""
+        return _clustered(self._layouts({"categoric": self._linear_map("categoric")}, self._graph))
 
     def numeric_neighbours(self) -> DataFrame:
         """Each service's list of nearest services by standard scores."""
@@ -110,13 +112,13 @@ class Study:
 
     def neighbourhood_embeddings(self) -> DataFrame:
         """Each service in a layout of its numeric, and in one of its categoric neighbour graph."""
-        starts = {name: self._start(name) for name in ("numeric", "categoric")}
+        starts = {name: self._linear_map(name) for name in ("numeric", "categoric")}
         return self._layouts(starts, self._graph)
 
     def combined_embeddings(self) -> DataFrame:
         """Each service in a layout of the intersection, and in one of the union, of both neighbour graphs."""
         # Numeric edges agree with each other and prevail in a union, unless it starts from the categories' map.
-        starts = {"intersection": self._start("combined"), "union": self._start("categoric")}
+        starts = {"intersection": self._linear_map("combined"), "union": self._linear_map("categoric")}
         numeric, categoric = concurrently(
             self.frame.sparkSession, lambda name: materialize(self._graph(name), "graph"), ("numeric", "categoric")
         )
@@ -155,7 +157,7 @@ class Study:
     def _with_cluster(self, clusters: DataFrame) -> DataFrame:
         return self.frame.join(clusters.select(KEY, "cluster"), KEY)
 
-    def _start(self, feature_set: str) -> DataFrame:
+    def _linear_map(self, feature_set: str) -> DataFrame:
         return self.moments.project(*FEATURE_SETS[feature_set], spread=MAP_SPREAD)
 
     def _graph(self, feature_set: str) -> DataFrame:
@@ -174,6 +176,12 @@ def _as_is(columns: Iterable[str]) -> dict[str, str]:
     return {name: name for name in columns}
 
 
+def _clustered(places: DataFrame) -> DataFrame:
+    points = places.select(*IDENTITY, "x", "y")
+    clustered = density_clusters(points, KEY, ["x", "y"], CLUSTER_RADIUS, CLUSTER_MIN_POINTS)
+    return clustered.select(*points.columns, "cluster", "is_core")
+
+
 def _labelled(layouts: dict[str, DataFrame]) -> DataFrame:
     return union_all(
         points.select(*named(feature_set=literal(name)), *IDENTITY, "x", "y") for name, points in layouts.items()

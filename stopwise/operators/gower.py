@@ -120,6 +120,7 @@ def _under_masks(points: MixedPoints, budget: float) -> DataFrame:
         for size in range(fewest, most + 1)
         for hidden in combinations(range(len(points.categories)), size)
     ]
+    # The mask is hashed too, since the hash skips nulls and wouldn't tell which categories are hidden.
     visible = ["_hidden"]
     visible += [f"if(getbit(_hidden, {index}) = 0, {name}, NULL)" for index, name in enumerate(points.categories)]
     tasks = task_count(points.frame.sparkSession, points.count * len(masks), ROWS_PER_TASK)

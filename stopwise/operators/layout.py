@@ -19,6 +19,11 @@ from stopwise.operators.arrays import numbers, owners, pack, starts, unpack
 from stopwise.operators.tiling import Tiling
 from stopwise.runtime.scratch import materialize
 
+LOG_DECAY_RANGE = (-4, 12)
+BISECTIONS = 12
+# No weight falls below exp(-MAX_DECAY), so that products of weights stay above zero.
+MAX_DECAY = 18
+
 POINTS_PER_TILE = 10_000
 LANDMARKS = 512
 # Each point draws this many of its edges by weight, and each step pulls it along a few of these.
@@ -44,10 +49,13 @@ def fuzzy_graph(lists: DataFrame, key: str, count: int) -> DataFrame:
         closest = np.minimum.reduceat(np.where(distances > 0, distances, np.inf), first)
         beyond = np.maximum(distances - np.repeat(closest, lengths), 0)
         beyond = (beyond / np.repeat(np.maximum.reduceat(beyond, first) + 1e-300, lengths)).astype(np.float32)
-        log_rate = np.full(len(lengths), 4, dtype=np.float32)
-        for halving in range(12):
-            weights = np.exp(-np.minimum(beyond * np.repeat(np.exp(log_rate), lengths), 18))
-            log_rate += np.where(np.add.reduceat(weights, first) > math.log2(count), 4, -4) / 2**halving
+        # Bisect on the logarithm of each point's rate of decay.
+        low, high = (np.full(len(lengths), bound, dtype=np.float32) for bound in LOG_DECAY_RANGE)
+        for _ in range(BISECTIONS):
+            middle = (low + high) / 2
+            weights = np.exp(-np.minimum(beyond * np.repeat(np.exp(middle), lengths), MAX_DECAY))
+            too_heavy = np.add.reduceat(weights, first) > math.log2(count)
+            low, high = np.where(too_heavy, middle, low), np.where(too_heavy, high, middle)
         return pack(weights, lengths)
 
     weights = F.arrow_udf(weigh, "ARRAY<FLOAT>")("distances").alias("weights")

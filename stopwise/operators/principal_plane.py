@@ -156,6 +156,7 @@ def _combinations(terms: Sequence[str], weights: np.ndarray, offsets: np.ndarray
 def _project_by_iteration(frame: DataFrame, key: str, dense: Sequence[str], spread: float | None) -> DataFrame:
     """Subspace iteration. Directions and scores are tables, and only matrices of the ``BLOCK`` size are collected."""
     flags = "transform(positions, position -> struct(position, 1D AS value))"
+    # Dense columns take negative positions, which no flag has.
     measures = [f"array(struct({~index} AS position, double({name}) AS value))" for index, name in enumerate(dense)]
     entries = frame.selectExpr(key, f"inline_outer(concat({', '.join([flags, *measures])}))")
 

@@ -11,6 +11,8 @@ of a point's lists from all its circles are its true neighbours, at their true d
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +33,7 @@ POINTS_PER_TASK = 8192
 DISTANCES_AT_ONCE = 1 << 18
 
 _PROFILE = ["circle", "bits", "size"]
+_BLOCK = ["circle", "seeking_part", "candidate_part"]
 
 
 def dice_neighbours(
@@ -105,33 +108,40 @@ def _blocks(profiles: DataFrame, seekers_per_block: int) -> DataFrame:
 
 
 def _search_blocks(rows: pa.Table, count: int) -> pa.Table:
-    """One list per block and seeking profile."""
-    block = ["circle", "seeking_part", "candidate_part"]
-    rows = rows.sort_by([(name, "ascending") for name in (*block, "bits", "size")])
-    blocks = rows.append_column("row", pa.array(np.arange(rows.num_rows))).group_by(block)
-    blocks = blocks.aggregate([("row", "min"), ("row", "max")])
+    """One list per block and seeking profile: members of its nearest profiles, until there are ``count``."""
+    rows = rows.sort_by([(name, "ascending") for name in (*_BLOCK, "bits", "size")])
     bits, sizes = numbers(rows["bits"]).view(np.uint64), numbers(rows["size"])
-    seeks, is_candidate = numbers(rows["seeks"]), numbers(rows["is_candidate"])
     members, copies = unpack(rows["members"])
 
     served, lengths, chosen, taken, distances = ([np.zeros(0, dtype=int)] for _ in range(5))
-    for circle, first, last in zip(*(blocks[name].to_pylist() for name in ("circle", "row_min", "row_max"))):
-        seekers, pool = (first + np.flatnonzero(role[first : last + 1]) for role in (seeks, is_candidate))
-        step = DISTANCES_AT_ONCE // max(len(pool), 1) + 1
-        for start in range(0, len(seekers) if len(pool) else 0, step):
-            some = seekers[start : start + step]
-            shared = np.bitwise_count(bits[some, None] & bits[pool]) + np.int32(circle.count(","))
-            total = sizes[some, None] + sizes[pool]
-            dice = (total - 2 * shared) / np.maximum(total, 1)
-            best = smallest_per_row(dice, count)
-            filled = np.minimum(np.cumsum(copies[pool[best]], axis=1), count)
-            served.append(some)
-            lengths.append(filled[:, -1])
-            chosen.append(pool[best].ravel())
-            taken.append(np.diff(filled, axis=1, prepend=0).ravel())
-            distances.append(np.take_along_axis(dice, best, axis=1).ravel())
-
+    for rare_shared, seekers, pool in _comparisons(rows):
+        shared = np.bitwise_count(bits[seekers, None] & bits[pool]) + np.int32(rare_shared)
+        total = sizes[seekers, None] + sizes[pool]
+        dice = (total - 2 * shared) / np.maximum(total, 1)
+        best = smallest_per_row(dice, count)
+        filled = np.minimum(np.cumsum(copies[pool[best]], axis=1), count)
+
+        served.append(seekers)
+        lengths.append(filled[:, -1])
+        chosen.append(pool[best].ravel())
+        taken.append(np.diff(filled, axis=1, prepend=0).ravel())
+        distances.append(np.take_along_axis(dice, best, axis=1).ravel())
+
+    # Each chosen profile contributes the first ``taken`` of its members, all at its distance.
     served, lengths, chosen, taken, distances = map(np.concatenate, (served, lengths, chosen, taken, distances))
     neighbours = members[np.repeat(starts(copies)[chosen], taken) + places(taken)]
     lists = rows.select(_PROFILE).take(served).append_column("neighbours", pack(neighbours, lengths))
     return lists.append_column("distances", pack(np.repeat(distances.astype(float), taken), lengths))
+
+
+def _comparisons(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For rows sorted by block: a circle's number of rare elements, a few seeking rows, and their candidate rows."""
+    seeks, is_candidate = numbers(rows["seeks"]), numbers(rows["is_candidate"])
+    numbered = rows.select(_BLOCK).append_column("row", pa.array(np.arange(rows.num_rows)))
+    for block in numbered.group_by(_BLOCK).aggregate([("row", "min"), ("row", "max")]).to_pylist():
+        span = np.arange(block["row_min"], block["row_max"] + 1)
+        seekers, pool = span[seeks[span]], span[is_candidate[span]]
+        if len(pool):
+            step = DISTANCES_AT_ONCE // len(pool) + 1
+            for start in range(0, len(seekers), step):
+                yield block["circle"].count(","), seekers[start : start + step], pool

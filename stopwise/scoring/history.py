@@ -36,6 +36,7 @@ class ScoreHistory:
         history = self.table.read()
         values = [quoted(name) for name in history.columns if name not in (*self.entity.key, CALCULATED_AT)]
         rest = [name for name in self.entity.key if name not in key]
+        # The bitwise complement reverses the order of ids without ever overflowing.
         precedence = [CALCULATED_AT, *(f"{name} IS NULL, ~{name}" for name in rest)]
         newest = f"max(struct({', '.join(precedence + values)}))"
         latest = history.groupBy(*key).agg(*named(newest=newest, held="count(*)"))

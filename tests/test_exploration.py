@@ -109,6 +109,12 @@ def test_clusters_are_the_density_clusters_of_the_map(services, distances):
     assert found == brute_force.dbscan(services[KEY].to_numpy(), apart <= 2, 5)
 
 
+def test_neighbourhood_clusters_are_the_density_clusters_of_their_layout(study, services):
+    found = study.neighbourhood_clusters().toArrow()
+    near = brute_force.euclidean(np.array(rows(found, KEY, "x", "y"))[:, 1:]) <= 2
+    assert rows(found, KEY, "is_core", "cluster") == brute_force.dbscan(services[KEY].to_numpy(), near, 5)
+
+
 def test_cluster_profiles_match_pandas(study, services):
     boxes = [
         (cluster, name, len(members), *map(pytest.approx, members[name].quantile([0, 0.25, 0.5, 0.75, 1])))
