@@ -133,3 +133,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_single_machine_falls_back_to_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [folder] and Path(folder).is_dir()
