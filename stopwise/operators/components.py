@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from stopwise.functions.expressions import named
 from stopwise.operators.arrays import numbers
 from stopwise.operators.joins import lookup
-from stopwise.runtime.scratch import materialize
+from stopwise.runtime.scratch import materialize, release
 
 EDGES_PER_TASK = 500_000
 
@@ -28,18 +28,38 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while edges.count() > edges_per_task:
         leaders = _choose_leaders(edges, seed=len(contractions))
         contractions.append(leaders)
+        uncontracted = edges
         for end, other in (("source", "target"), ("target", "source")):
             edges = edges.join(leaders.withColumnRenamed("node", end), end).selectExpr(f"leader AS {end}", other)
         edges = _distinct(edges.where("source <> target"))
+        release(uncontracted)
 
     labels = edges.coalesce(1).mapInArrow(_label_remainder, "node BIGINT, component BIGINT")
     for leaders in reversed(contractions):
         known = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = materialize(known.selectExpr("node", "nvl(component, leader) AS component"), "components")
+        coarse, labels = labels, materialize(known.selectExpr("node", "nvl(component, leader) AS component"), "labels")
+        release(coarse, leaders)
     if contractions:
         least = labels.groupBy("component").agg(*named(least="min(node)"))
         labels = lookup(labels, least, "component").selectExpr("node", "least AS component")
-    return materialize(labels, "components")
+    components = materialize(labels, "components")
+    release(edges)
+    return components
+
+
+def least_connected(edges: np.ndarray, nodes: int) -> np.ndarray:
+    """Inside a task: for each of the nodes 0 to ``nodes`` - 1, the least node that a 2 × n array of edges leads to.
+
+    Hooks each tree onto the least tree that it touches, flattens the trees, and repeats until no edge joins two.
+    """
+    parent = np.arange(nodes)
+    while edges.size:
+        np.minimum.at(parent, edges.max(axis=0), edges.min(axis=0))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        edges = parent[edges]
+        edges = edges[:, edges[0] != edges[1]]
+    return parent
 
 
 def _distinct(edges: DataFrame) -> DataFrame:
@@ -58,16 +78,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each tree onto the least tree that it touches, flatten the trees, and repeat until no edge joins two."""
     ends = [np.stack([numbers(batch["source"]), numbers(batch["target"])]) for batch in batches]
-    if not ends:
-        return
-    nodes, edges = np.unique(np.hstack(ends), return_inverse=True)
-    edges, parent = edges.reshape(2, -1), np.arange(len(nodes))
-    while edges.size:
-        np.minimum.at(parent, edges.max(axis=0), edges.min(axis=0))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
-        edges = parent[edges]
-        edges = edges[:, edges[0] != edges[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[parent]})
+    if ends:
+        nodes, edges = np.unique(np.hstack(ends), return_inverse=True)
+        yield pa.record_batch({"node": nodes, "component": nodes[least_connected(edges.reshape(2, -1), len(nodes))]})

@@ -28,6 +28,10 @@ class Folder:
         """Make this folder and its parents."""
         self._system.mkdirs(self._as_path(self.path))
 
+    def remove(self) -> None:
+        """Remove this folder with all that it holds. Meant only for scratch folders that the same run has made."""
+        self._system.delete(self._as_path(self.path), True)
+
     def create_temporary(self, prefix: str) -> str:
         """Make a subfolder with a new name, which is removed when the application ends, and return its path."""
         made = self._child(f"{prefix}-{uuid.uuid4().hex}")

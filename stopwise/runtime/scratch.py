@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import threading
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,22 +16,25 @@ from stopwise.runtime.files import Folder
 from stopwise.runtime.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "STOPWISE_SCRATCH_DIR"
 
 _lock = threading.RLock()
 _run_folders: dict[str, str] = {}
+_materialized: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may go without one."""
-    context = spark.sparkContext
-    with _lock:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-        if not folder:
-            if not is_local(spark):
-                raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-            folder = tempfile.mkdtemp(prefix="stopwise-")
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may go without one. It uses the folder that the environment variable
+    ``STOPWISE_SCRATCH_DIR`` names, or else its SQL warehouse.
+    """
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if not folder and is_local(spark):
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
+    folder = folder or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return folder
 
 
@@ -40,6 +44,8 @@ def run_folder(spark: SparkSession) -> str:
         shared = shared_folder(spark)
         if shared not in _run_folders:
             _run_folders[shared] = Folder(spark, shared).create_temporary("stopwise")
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(_run_folders[shared])
         return _run_folders[shared]
 
 
@@ -52,7 +58,19 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once, as Parquet. Its readers get a short lineage, column pruning and a true size."""
     path = scratch_path(frame.sparkSession, label)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    with _lock:
+        _materialized[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files of frames that ``materialize`` returned and that nothing will read again. Others are ignored."""
+    for frame in frames:
+        with _lock:
+            path = _materialized.pop(frame, None)
+        if path:
+            Folder(frame.sparkSession, path).remove()
 
 
 @contextmanager
@@ -66,5 +84,5 @@ def briefly_stored(frame: DataFrame, reader: SparkSession | None = None) -> Iter
 
 def pin_partitions(frame: DataFrame) -> DataFrame:
     """Compute a frame once, as a reliable checkpoint, which keeps its partitions and their order."""
-    shared_folder(frame.sparkSession)
+    run_folder(frame.sparkSession)
     return frame.checkpoint()
