@@ -47,7 +47,8 @@ def apply_list(pages: DataFrame, listed: Sequence[ListedRule], id_column: str =
     """
     fits, verdicts = {}, {}
     for rule in sorted(listed, key=lambda rule: -len(rule.name)):
-        fits[rule.name] = f"endswith('.' || host, {literal('.' + rule.host)}) AND startswith(path, {literal(rule.path)})"
+        on_host = f"endswith('.' || host, {literal('.' + rule.host)})"
+        fits[rule.name] = f"{on_host} AND startswith(path, {literal(rule.path)})"
         verdicts.setdefault(rule.name, rule.verdict)
     host = f"translate({_part(1)}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     return (
@@ -84,9 +85,14 @@ def mine_rules(
         numPartitions=task_count(spark, totals.baskets, BASKETS_PER_TASK),
     ).fit(baskets.select(*named(items=f"if(blocked, array_append({basket}, '{BLOCK}'), {basket})")))
     frequencies = model.freqItemsets.where("size(items) = 1").select(*named(token="items[0]"), "freq")
+    confident = model.associationRules.where(f"consequent = array('{BLOCK}')")
+    confident = materialize(confident.select(*named(tokens="array_sort(antecedent)")), "confident-rules")
+    # Nearly all combinations merely add a token to a confident one. They are dropped before any URL is matched.
+    shortened = confident.select("tokens", *named(part="explode(transform(tokens, t -> array_remove(tokens, t)))"))
+    extensions = shortened.join(confident.toDF("part"), "part", "semi").select("tokens")
     proposed = (
-        model.associationRules.where(f"consequent = array('{BLOCK}')")
-        .select(*named(tokens="array_sort(antecedent)", token="explode(antecedent)"))
+        confident.subtract(extensions)
+        .select("tokens", *named(token="explode(tokens)"))
         .join(frequencies, "token")
         .groupBy("tokens")
         .agg(*named(anchor="min_by(token, struct(freq, token))"))
