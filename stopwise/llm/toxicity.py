@@ -27,7 +27,8 @@ STEM_MARK = "*"
 MIN_EVIDENCE = 4.0
 # Every term is fitted as if it had also been seen this often in clean text, which silences chance companions.
 CLEAN_PRIOR = 1.0
-FITTING_STEPS = 300
+# Stopping early leaves the blame for a document shared among its insults, which serves rare ones.
+FITTING_STEPS = 60
 
 
 @dataclass(frozen=True)
@@ -145,5 +146,4 @@ def _fit_noisy_or(counted: pa.Table, terms: int) -> tuple[np.ndarray, float]:
         surprise = -1 / np.expm1(-background - np.bincount(document, counts * hazards[term], toxic.sum()))
         hazards *= np.bincount(term, counts * surprise[document], terms) / exposure
         background *= surprise.sum() / (len(toxic) + CLEAN_PRIOR)
-        hazards[hazards < 1e-12] = 0
     return hazards.round(4), float(background)
