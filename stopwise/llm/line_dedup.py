@@ -148,5 +148,6 @@ def _settle(uncertain: DataFrame, rule: LineRule) -> DataFrame:
     """Judge the ends of the ranges. A key brings at most ``min_documents`` documents from each range that it spans."""
     in_order = "PARTITION BY high, low ORDER BY doc_id, digest"
     places = named(document=f"dense_rank() OVER ({in_order})", place=f"rank() OVER ({in_order}, position)")
-    counted = uncertain.select("*", *places).select("*", *named(documents="max(document) OVER (PARTITION BY high, low)"))
+    total = named(documents="max(document) OVER (PARTITION BY high, low)")
+    counted = uncertain.select("*", *places).select("*", *total)
     return counted.where(f"documents >= {rule.min_documents} AND place > {int(rule.keep_first)}").select(*_ORDER)

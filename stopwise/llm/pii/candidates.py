@@ -53,7 +53,9 @@ CUES = {
     "card": "amex|card|carte|credit|debit|karte|mastercard|paid|payment|tarjeta|visa",
     "phone": "call|cell|fax|mobile|phone|tel|telefon|telephone|teléfono|téléphone|whatsapp",
 }
-OTHER_CUES = "build|date|id|invoice|isbn|order|part|price|ref|release|section|serial|sku|timestamp|total|tracking|version"
+OTHER_CUES = (
+    "build|date|id|invoice|isbn|order|part|price|ref|release|section|serial|sku|timestamp|total|tracking|version"
+)
 
 
 def passes_luhn(digits: str) -> str:

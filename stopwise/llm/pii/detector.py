@@ -47,7 +47,8 @@ class PiiDetector:
         if len(sizes) < 2:
             return cls("0D", "0D", {})
         compact = examples.coalesce(math.ceil(sizes[False] / TRAINING_ROWS_PER_TASK))
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(compact.where("NOT held_out"))
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        vectors = assembler.transform(compact.where("NOT held_out"))
         model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=5, seed=0).fit(vectors)
         margin = " + ".join(
             f"{literal(weight)} * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]))}"
@@ -85,7 +86,8 @@ class PiiDetector:
         earlier = "ORDER BY start, end DESC, base DESC, probability DESC, kind ROWS BETWEEN UNBOUNDED PRECEDING"
         covered = f"nvl(max(end) OVER (PARTITION BY document {earlier} AND 1 PRECEDING), 0)"
         order = translate("kind", {kind: place for place, kind in enumerate(KINDS)}, "INT")
-        listed = f"array_sort(collect_list(struct(start, {order}, struct(start, kind, end, base, probability) AS span)))"
+        span = "struct(start, kind, end, base, probability) AS span"
+        listed = f"array_sort(collect_list(struct(start, {order}, {span})))"
         chosen = (
             candidates(documents)
             .select("document", "kind", "start", "end", "base", *named(margin=self.margin))

@@ -33,10 +33,11 @@ PERSONAL_LAYOUTS = {
 AMBIGUOUS_LAYOUTS = ("NDDNDDDDDD", "NDD DDD DDD", "NDD-DDDD", "NDD NDD DDDD")
 # Dates, times, amounts, versions, book and article numbers, and places on the web.
 HARMLESS_LAYOUTS = (
-    "20DD-0N-1D", "0N.0N.20DD", "1D/0N/20DD", "20DD-0N-1D 1D", "19DD-20DD", "1D:3D:4D", "ND.DD", "ND DDD DDD", "NDD-NDD",
-    "ND ND ND ND ND ND", "D.D.NDDD.DD", "1D.D.9DD.D", "978-D-DD-DDDDDD-D", "978DDDDDDDDDD", "1DDDDDDDDD", "1DDDDDDDDDDDD",
-    "NDDDDDDDDDDDDDDD", "1DDDDDDDDDDDDDDDDD", "DDDD-DDDD-DDDD-DDDD", "19DD 19DD 20DD 20DD", "XX-NDD-DDD-DDDD-X",
-    "HHXDDDDDDDDDDXHH", "HX0DDDDDDDDDXHHH", "XHXDDDDDDDDDDDDDDX", "HH:HH:HH:HH:HH:HH", "XXXXXX at XXXXXXX.com", "ND", "NDDD",
+    "20DD-0N-1D", "0N.0N.20DD", "1D/0N/20DD", "20DD-0N-1D 1D", "19DD-20DD", "1D:3D:4D", "ND.DD", "ND DDD DDD",
+    "NDD-NDD", "ND ND ND ND ND ND", "D.D.NDDD.DD", "1D.D.9DD.D", "978-D-DD-DDDDDD-D", "978DDDDDDDDDD", "1DDDDDDDDD",
+    "1DDDDDDDDDDDD", "NDDDDDDDDDDDDDDD", "1DDDDDDDDDDDDDDDDD", "DDDD-DDDD-DDDD-DDDD", "19DD 19DD 20DD 20DD",
+    "XX-NDD-DDD-DDDD-X", "HHXDDDDDDDDDDXHH", "HX0DDDDDDDDDXHHH", "XHXDDDDDDDDDDDDDDX", "HH:HH:HH:HH:HH:HH",
+    "XXXXXX at XXXXXXX.com", "ND", "NDDD",
 )
 NEUTRAL_WORDS = ("", "and", "the", "see", "is", "of", "with", "und", "avec", "para", "here:", "then")
 ENDINGS = ("", ".", ", and so on", " was noted.", "\n", " or later", ") ", "; thanks")

@@ -59,7 +59,7 @@ class QualityRules:
     def fit(
         cls, documents: DataFrame, labels: DataFrame, max_training_chains: int = 8000, furniture_documents: int = 5
     ) -> QualityRules:
-        """Fit the field on at most ``max_training_chains`` chains of lines, from labels with ``doc_id`` and ``quality``.
+        """Fit the field on at most ``max_training_chains`` chains of lines, given each ``doc_id``'s ``quality``.
 
         Lines have no labels of their own. One counts as boilerplate if its document's quality is 0, or if it is found
         in ``furniture_documents`` different texts of the sample. Null labels are ignored and a repeated id counts once.
