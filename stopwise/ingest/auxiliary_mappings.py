@@ -1,7 +1,9 @@
-"""The merges of the reporting tables. A load runs them when it names their targets and the feed carries their rows."""
+"""The merges of the reporting tables. Their feed names each upstream table after the table that it fills."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from stopwise.functions.expressions import named
@@ -21,14 +23,22 @@ def _companies_with_site(snapshot: Snapshot) -> DataFrame:
         .agg(*named(matching_sites="count(*)", warehouse_site="min(id)"))
         .join(details, "site_id", "left_semi")
     )
-    return lookup(snapshot.changed("commuting_companies"), sites, "site_id", "left")
+    return lookup(snapshot.changed("companies"), sites, "site_id", "left")
+
 
+def _reservations_with_booking(snapshot: Snapshot) -> DataFrame:
+    reservations = snapshot.changed("reservations")
+    tickets = snapshot.current("tickets", reservations.selectExpr("ticket_id AS id"))
+    tickets = tickets.selectExpr("id AS ticket_id", "route_rate_user_plan_id AS booking_id")
+    bookings = snapshot.current("routes_rates_user_plans", tickets.selectExpr("booking_id AS id"))
+    booked = lookup(tickets, bookings.selectExpr("id AS booking_id"), "booking_id", "left_semi")
+    return lookup(reservations, booked, "ticket_id", "left")
 
-def _service_tickets_with_booking(snapshot: Snapshot) -> DataFrame:
-    bookings = snapshot.current("routes_rates_user_plans").selectExpr("id AS booking_id")
-    tickets = snapshot.current("tickets").selectExpr("id AS ticket_id", "route_rate_user_plan_id AS booking_id")
-    booked = lookup(tickets, bookings, "booking_id", "left_semi")
-    return lookup(snapshot.changed("services_tickets"), booked, "ticket_id", "left")
+
+def _like_named(
+    target: str, columns: Mapping[str, str] | None = None, rejects: Mapping[str, str] | None = None
+) -> TableMapping:
+    return TableMapping(target, target, columns or {}, rejects or {})
 
 
 def _needs(*columns: str) -> dict[str, str]:
@@ -40,42 +50,41 @@ def _midnight_of(moment: str) -> str:
 
 
 AUXILIARY_MAPPINGS = (
-    TableMapping("traffic_control_incidents_codes", "traffic_control_incidents_codes"),
-    TableMapping("traffic_control_errors", "traffic_control_error_codes", {"created": "created_at"}),
-    TableMapping("countries", "countries", flags("is_available"), _needs("name")),
-    TableMapping("provinces", "provinces", rejects=_needs("country_id")),
-    TableMapping("promoters", "commuting_promoters"),
-    TableMapping("calendar_days", "commuting_cal_days", {"day": "date(day)"}),
+    _like_named("traffic_control_incidents_codes"),
+    _like_named("traffic_control_errors", {"created": "created_at"}),
+    _like_named("countries", flags("is_available"), _needs("name")),
+    _like_named("provinces", rejects=_needs("country_id")),
+    _like_named("promoters"),
+    _like_named("calendar_days", {"day": "date(day)"}),
     TableMapping(
         "companies",
         _companies_with_site,
         {"site_id": "warehouse_site", "lat": "latitude", "lng": "longitude"},
         {"no_site": "warehouse_site IS NULL", "several_sites": "matching_sites > 1"},
     ),
-    TableMapping("employees", "commuting_employees", rejects=_needs("company_id", "user_id")),
-    TableMapping("users", "users"),
-    TableMapping(
+    _like_named("employees", rejects=_needs("company_id", "user_id")),
+    _like_named("users"),
+    _like_named(
         "master_stops",
-        "stop",
         {
             "date_creation": _midnight_of("date_creation"),
             "date_last_modification": _midnight_of("data_last_modification"),
             **flags("door_to_door"),
         },
     ),
-    TableMapping("bus_type", "bus_types"),
-    TableMapping("drivers", "drivers", {"first_name": "firstname", **flags("active")}),
-    TableMapping("period_rates", "periods_rates"),
-    TableMapping("route_rates", "routes_rates", {"type_rate": "type_rate_id"}),
-    TableMapping("providers", "providers"),
-    TableMapping("route_track_points", "route_track_points", rejects=_needs("route_id")),
-    TableMapping("route_vehicles", "route_vehicles"),
-    TableMapping("sites_routes", "commuting_sites_routes", flags("primary", "return"), _needs("site_id")),
-    TableMapping("tracks", "tracks", {"time": seconds_of_day("time")}, _needs("route_id")),
-    TableMapping("tracking", "tracking"),
-    TableMapping("vehicles", "vehicles"),
-    TableMapping("service_tickets", _service_tickets_with_booking, rejects={"no_booking": "booking_id IS NULL"}),
-    TableMapping("route_plannings", "route_schedules", flags(**WEEKDAY_COLUMNS)),
-    TableMapping("recommendations_applied", "recommendations_applied"),
-    TableMapping("recommendations_config", "recommendations_config"),
+    _like_named("bus_type"),
+    _like_named("drivers", {"first_name": "firstname", **flags("active")}),
+    _like_named("period_rates"),
+    _like_named("route_rates", {"type_rate": "type_rate_id"}),
+    _like_named("providers"),
+    _like_named("route_track_points", rejects=_needs("route_id")),
+    _like_named("route_vehicles"),
+    _like_named("sites_routes", flags("primary", "return"), _needs("site_id")),
+    _like_named("tracks", {"time": seconds_of_day("time")}, _needs("route_id")),
+    _like_named("tracking"),
+    _like_named("vehicles"),
+    TableMapping("reservations", _reservations_with_booking, rejects={"no_booking": "booking_id IS NULL"}),
+    _like_named("route_plannings", flags(**WEEKDAY_COLUMNS)),
+    _like_named("recommendations_applied"),
+    _like_named("recommendations_config"),
 )

@@ -14,6 +14,7 @@ from stopwise.functions.expressions import named
 from stopwise.functions.times import seconds_of_day, utc_wall_clock
 from stopwise.ingest.mapping import TableMapping, flags
 from stopwise.operators.joins import lookup
+from stopwise.runtime.scratch import materialize
 from stopwise.sources.changes import Snapshot
 from stopwise.sources.codes import ASSIGNMENT_ACCEPTED
 from stopwise.sources.core_tables import WEEKDAY_COLUMNS
@@ -34,13 +35,14 @@ def _services_with_route_and_crew(snapshot: Snapshot) -> DataFrame:
         .groupBy(*named(external_route_id="external_id"))
         .agg(*named(matching_routes="count(*)", route_id="min(id)"))
     )
+    services = snapshot.changed("services")
     crews = (
-        snapshot.current("providers_services")
+        snapshot.current("providers_services", services.selectExpr("id AS services_id"))
         .where(f"status = {ASSIGNMENT_ACCEPTED}")
         .groupBy(*named(id="services_id"))
         .agg(*named(accepted_assignments="count(*)", vehicle="min(vehicles_id)", provider="min(providers_id)"))
     )
-    return lookup(snapshot.changed("services").join(crews, "id", "left"), routes, "external_route_id", "left")
+    return lookup(services.join(crews, "id", "left"), routes, "external_route_id", "left")
 
 
 def _sites_with_details(snapshot: Snapshot) -> DataFrame:
@@ -56,29 +58,33 @@ def _sites_with_details(snapshot: Snapshot) -> DataFrame:
 
 def _scans_with_booking(snapshot: Snapshot) -> DataFrame:
     """A ticket names its booking, or else has the one booking that its plan holds on its route."""
-    bookings = snapshot.current("routes_rates_user_plans")
-    linked = bookings.selectExpr("id AS route_rate_user_plan_id", "id AS linked_booking")
-    plans = snapshot.current("user_plans").selectExpr("id AS user_plan_id")
+    scans = snapshot.changed("ticket_consumptions")
+    tickets = snapshot.current("tickets", scans.selectExpr("ticket_id AS id")).selectExpr(
+        "id AS ticket_id",
+        "route_id",
+        "route_rate_user_plan_id",
+        "if(route_rate_user_plan_id IS NULL, user_plan_id, NULL) AS user_plan_id",
+    )
+    tickets = materialize(tickets, "tickets")
+    linked = snapshot.current("routes_rates_user_plans", tickets.selectExpr("route_rate_user_plan_id AS id"))
+    linked = linked.selectExpr("id AS route_rate_user_plan_id", "id AS linked_booking")
+    bookings = snapshot.current("routes_rates_user_plans", tickets.select("user_plan_id"))
+    plans = snapshot.current("user_plans", tickets.selectExpr("user_plan_id AS id")).selectExpr("id AS user_plan_id")
     rates = snapshot.current("routes_rates").selectExpr("id AS routes_rate_id", "route_id")
     by_plan = (
         lookup(lookup(bookings, plans, "user_plan_id", "left_semi"), rates, "routes_rate_id")
         .groupBy("user_plan_id", "route_id")
         .agg(*named(plan_bookings="count(*)", plan_booking="min(id)"))
     )
-    tickets = snapshot.current("tickets").selectExpr(
-        "id AS ticket_id",
-        "route_id",
-        "route_rate_user_plan_id",
-        "if(route_rate_user_plan_id IS NULL, user_plan_id, NULL) AS user_plan_id",
-    )
-    scans = lookup(snapshot.changed("ticket_consumptions"), tickets, "ticket_id", "left")
+    scans = lookup(scans, tickets, "ticket_id", "left")
     scans = lookup(scans, linked, "route_rate_user_plan_id", "left")
     return lookup(scans, by_plan, ["user_plan_id", "route_id"], "left")
 
 
 def _bookings_with_plan_and_rate(snapshot: Snapshot) -> DataFrame:
+    bookings = snapshot.changed("routes_rates_user_plans")
     sides = {
-        "user_plan_id": snapshot.current("user_plans").selectExpr(
+        "user_plan_id": snapshot.current("user_plans", bookings.selectExpr("user_plan_id AS id")).selectExpr(
             "id AS user_plan_id",
             "true AS has_plan",
             "user_id",
@@ -94,7 +100,6 @@ def _bookings_with_plan_and_rate(snapshot: Snapshot) -> DataFrame:
             "id AS rate_route_id", "id AS second_rate", "routes_id AS second_route"
         ),
     }
-    bookings = snapshot.changed("routes_rates_user_plans")
     for key, side in sides.items():
         bookings = lookup(bookings, side, key, "left")
     return bookings

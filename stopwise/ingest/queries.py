@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopwise.ingest.audits import missed_side_changes
 from stopwise.parameters import DEFAULT_WINDOW, LoadWindow
 from stopwise.plans import incremental_load, initial_load
-from stopwise.sources.changes import CHANGE_FEED, Snapshot
+from stopwise.sources.changes import CHANGE_FEED, REPORTING_FEED, Snapshot
 from stopwise.sources.warehouse import Warehouse, open_tables
 
 EXPORTED_TARGETS = tuple(target for target in incremental_load.CORE_TARGETS if target != "route_config")
@@ -115,6 +115,13 @@ def upsert_route_config(spark: SparkSession, folder: str, window: LoadWindow = D
     return _merged(spark, folder, "route_config", window)
 
 
+def upsert_reporting_tables(spark: SparkSession, folder: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Every value of the 25 reporting tables, after their first load and the merge of their changes."""
+    export, warehouse = open_tables(spark, folder), Warehouse.temporary(spark)
+    incremental_load.load_reporting_tables(warehouse, export[REPORTING_FEED], export[CHANGE_FEED], window)
+    return initial_load.stored_values(warehouse, incremental_load.REPORTING_TARGETS)
+
+
 def _merged(spark: SparkSession, folder: str, target: str, window: LoadWindow) -> DataFrame:
     export = open_tables(spark, folder, verify=True)
     warehouse = Warehouse.temporary(spark).copy_from(export, [target] if target in EXPORTED_TARGETS else [])

@@ -8,18 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.expressions import named, quoted
+from stopwise.functions.expressions import literal, named, quoted
 from stopwise.functions.times import day_number
-from stopwise.runtime.session import fits_broadcast, input_bytes, small_frame, task_count
+from stopwise.runtime.scratch import materialize
+from stopwise.runtime.session import fits_broadcast, input_bytes, task_count
 
 HOT_KEY_ROWS = 10_000
 HOT_KEY_SIGHTINGS = 10
 
 ROWS_PER_CELL = 1024
-MAX_BUSY_KEYS = 20_000
 INTERVAL_BYTES_PER_TASK = 32 << 20
-# Files of fewer bytes than this are joined faster than their keys can be counted.
-TOO_SMALL_TO_CUT = 2 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,6 +45,17 @@ def with_details(rows: DataFrame, details: DataFrame, on: str | Sequence[str]) -
     return rows.join(details, keys).unionByName(unmatched, allowMissingColumns=True)
 
 
+def within_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that lie between the least and the greatest of ``keys`` in each of its columns.
+
+    Put before a join with a small batch of keys, this reaches the scan, which skips sorted files outside the range.
+    """
+    names = list(map(quoted, keys.columns))
+    bounds = keys.selectExpr(*(f"struct(min({name}), max({name}))" for name in names)).first()
+    between = (f"{name} BETWEEN {literal(low)} AND {literal(high)}" for name, (low, high) in zip(names, bounds))
+    return rows.where(" AND ".join(between))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -70,27 +79,24 @@ def interval_join(
     points = points.where(f"{on} IS NOT NULL AND {at} IS NOT NULL")
     intervals = intervals.where(f"{on} IS NOT NULL AND {start} <= {end}")
     holds = f"{at} BETWEEN {start} AND {end}"
-    size = input_bytes(points) + input_bytes(intervals)
-    busy = None if 0 < size < TOO_SMALL_TO_CUT else _busy_keys(points, intervals, on, at, rows_per_cell)
-    if busy is None:
-        return points.join(intervals, on).where(holds)
+    busy = materialize(_busy_keys(points, intervals, on, at, rows_per_cell), "busy-keys")
 
     cell = [on, "_run", "_point_salt", "_interval_salt"]
     first, last = f"greatest({day_number(start)}, _first_day)", f"least({day_number(end)}, _last_day)"
     placed_points = (
-        points.join(F.broadcast(busy), on, "left")
+        points.join(busy, on, "left")
         .select("*", *named(_run=_run_of(day_number(at)), _point_salt=_own_salt(points, "_point_salts")))
         .select(*points.columns, "_run", "_point_salt", *named(_interval_salt=_every_salt("_interval_salts")))
     )
     placed_intervals = (
-        intervals.join(F.broadcast(busy), on, "left")
+        intervals.join(busy, on, "left")
         .where(f"{first} <= {last}")
         .select("*", *named(_run=f"explode(sequence({_run_of(first)}, {_run_of(last)}))"))
         .select("*", *named(_interval_salt=_own_salt(intervals, "_interval_salts")))
         .select(*intervals.columns, "_run", "_interval_salt", *named(_point_salt=_every_salt("_point_salts")))
     )
     # The join multiplies rows, so the task count is fixed here instead of shrinking to fit the input.
-    tasks = task_count(points.sparkSession, size, INTERVAL_BYTES_PER_TASK)
+    tasks = task_count(points.sparkSession, input_bytes(points) + input_bytes(intervals), INTERVAL_BYTES_PER_TASK)
     joined = placed_points.repartition(tasks, *cell).join(placed_intervals.repartition(tasks, *cell), cell)
     return joined.where(holds).drop(*cell[1:])
 
@@ -101,10 +107,10 @@ def _has_hot_key(frame: DataFrame, keys: Sequence[str]) -> bool:
     return not sampled.groupBy(*keys).count().where(f"count >= {HOT_KEY_SIGHTINGS}").isEmpty()
 
 
-def _busy_keys(points: DataFrame, intervals: DataFrame, on: str, at: str, rows_per_cell: int) -> DataFrame | None:
-    """How to cut each of the at most ``MAX_BUSY_KEYS`` busiest keys; None if no key needs cutting."""
+def _busy_keys(points: DataFrame, intervals: DataFrame, on: str, at: str, rows_per_cell: int) -> DataFrame:
+    """How to cut each key that needs cutting."""
     sides = union_all([points.select(on, *named(_day=day_number(at))), intervals.select(on)])
-    profile = (
+    return (
         sides.groupBy(on, "_day")
         .agg(*named(points="count(_day)", intervals="count_if(_day IS NULL)"))
         .groupBy(on)
@@ -113,8 +119,6 @@ def _busy_keys(points: DataFrame, intervals: DataFrame, on: str, at: str, rows_p
             *named(_first_day="min(_day)", _last_day="max(_day)"),
         )
         .where(f"least(points, intervals) > 0 AND greatest(points, intervals) > {rows_per_cell}")
-        .orderBy(F.expr("-double(points) * intervals"), on)
-        .limit(MAX_BUSY_KEYS)
         .select(
             on,
             "_first_day",
@@ -126,8 +130,6 @@ def _busy_keys(points: DataFrame, intervals: DataFrame, on: str, at: str, rows_p
             ),
         )
     )
-    busy = profile.collect()
-    return small_frame(points.sparkSession, busy, profile.schema) if busy else None
 
 
 def _run_of(day: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from contextlib import closing
+from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from stopwise.sources.warehouse import Warehouse
 
 MAPPINGS = {mapping.target: mapping for mapping in (*CORE_MAPPINGS, *AUXILIARY_MAPPINGS)}
 CORE_TARGETS = tuple(mapping.target for mapping in CORE_MAPPINGS)
+REPORTING_TARGETS = tuple(mapping.target for mapping in AUXILIARY_MAPPINGS)
 
 _WATERMARK_NOTE = "watermark"
 
@@ -72,6 +74,19 @@ def load_changes(
         return [_publish(warehouse, staged, merge) for staged, merge in prepared]
 
 
+def load_reporting_tables(
+    warehouse: Warehouse, reporting_changes: DataFrame, source_changes: DataFrame, window: LoadWindow
+) -> list[TableLoad]:
+    """Merge the changes of a window into the reporting tables, which look up sites and tickets in the main feed.
+
+    These tables come with no export, so one that was never loaded first gets all its rows as of the watermark.
+    """
+    changes = union_all([reporting_changes, source_changes])
+    new = [target for target in REPORTING_TARGETS if stored_watermark(warehouse, target) is None]
+    load_changes(warehouse, changes, LoadWindow(datetime.min, window.watermark), new)
+    return load_changes(warehouse, changes, window, REPORTING_TARGETS)
+
+
 def catch_up(
     warehouse: Warehouse, changes: DataFrame, target: str, backlog: LoadWindow, step: timedelta = timedelta(days=1)
 ) -> list[TableLoad]:
@@ -99,6 +114,13 @@ def stored_watermark(warehouse: Warehouse, target: str) -> datetime | None:
     return datetime.fromisoformat(noted) if noted else None
 
 
+def store_watermark(warehouse: Warehouse, target: str, watermark: datetime) -> None:
+    """Note up to when a table is complete, without changing its rows."""
+    table = warehouse.table(target)
+    table.create_if_missing()
+    table.publish(replace(table.latest(), number=table.latest().number + 1), {_WATERMARK_NOTE: watermark.isoformat()})
+
+
 def with_load_dates(warehouse: Warehouse, target: str) -> DataFrame:
     """A stored table with ``loaded_on``: the snapshot date of the last catch-up load that merged each row, if any."""
     rows, log = warehouse.table(target).read(), _load_log(warehouse, target)

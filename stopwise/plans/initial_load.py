@@ -11,9 +11,18 @@ from stopwise.operators.joins import union_all
 from stopwise.runtime.session import concurrently
 from stopwise.sources.core_tables import SOURCE_TABLES
 from stopwise.sources.seeds import read_csv
-from stopwise.sources.specs import BOOLEAN, Field, TableSpec
+from stopwise.sources.specs import BOOLEAN, SECONDS_OF_DAY, Field, TableSpec
 from stopwise.sources.warehouse import SPECS, Sources, Warehouse
 
+VALUE_COLUMNS = {
+    "integer_value": "bigint",
+    "double_value": "double",
+    "boolean_value": "boolean",
+    "string_value": "string",
+    "date_value": "date",
+    "timestamp_value": "timestamp_ntz",
+}
+
 
 def create_tables(warehouse: Warehouse, export: Sources, specs: Iterable[TableSpec] = SOURCE_TABLES) -> None:
     """Create or replace the tables with every row of the export, repeats included and defaults filled in.
@@ -57,6 +66,23 @@ def describe_tables(warehouse: Warehouse, specs: Iterable[TableSpec] = SOURCE_TA
     )
 
 
+def stored_values(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+    """One row per stored value that is neither null nor an id, in the column of its type, to compare tables by."""
+
+    def entry(column: Field) -> str:
+        own = "bigint" if column.type == SECONDS_OF_DAY else column.type.simpleString()
+        value = quoted(column.name)
+        values = (f"CAST({value if kind == own else 'NULL'} AS {kind})" for kind in VALUE_COLUMNS.values())
+        return f"{literal(column.name)}, {', '.join(values)}"
+
+    def unpivoted(name: str) -> DataFrame:
+        entries = [entry(column) for column in SPECS[name].fields if column.name != "id"]
+        stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, {', '.join(VALUE_COLUMNS)})"
+        return warehouse.table(name).read().selectExpr(f"{literal(name)} AS target_table", "id", stacked)
+
+    return union_all(map(unpivoted, names)).where(" OR ".join(f"{name} IS NOT NULL" for name in VALUE_COLUMNS))
+
+
 def holiday_calendar(warehouse: Warehouse) -> DataFrame:
     """The stored seeds side by side: each city's box with each of its holidays, or once without any."""
     return warehouse.table("city_boxes").read().join(warehouse.table("holidays").read(), "city", "left")

@@ -234,7 +234,7 @@ AUXILIARY_TABLES = (
         *_CREATED_MODIFIED,
     ),
     _table(
-        "service_tickets",
+        "reservations",
         "The passenger list as the booking system keeps it: tickets issued per service.",
         _link("service_id", "services"),
         _link("booking_id", "bookings"),

@@ -22,6 +22,7 @@ from stopwise.parameters import LoadWindow
 from stopwise.runtime.scratch import materialize
 
 CHANGE_FEED = "source_changes"
+REPORTING_FEED = "reporting_changes"
 COMMIT_TIME = "datastream_metadata.source_timestamp"
 NEWEST_FIRST = "source_timestamp DESC, change_id DESC"
 
@@ -58,9 +59,17 @@ class Snapshot:
         self._is_visible = f"source_timestamp <= {epoch_millis(window.snapshot)}"
         self._is_changed = f"source_timestamp > {epoch_millis(window.watermark)}"
 
-    def current(self, table: str) -> DataFrame:
-        """The current version of every row of a table, with ``is_changed`` if it is newer than the watermark."""
-        return self._newest(self._versions(table, with_older=True)).select("*", *named(is_changed=self._is_changed))
+    def current(self, table: str, wanted: DataFrame | None = None) -> DataFrame:
+        """The current version of every row of a table, with ``is_changed`` if it is newer than the watermark.
+
+        ``wanted`` has one of the table's columns. With it, only the rows that have ever had one of its values are
+        ranked and returned, so a lookup costs what its delta needs and not the table's whole history.
+        """
+        rows = self._versions(table, with_older=True)
+        if wanted is not None:
+            ids = wanted if wanted.columns == ["id"] else rows.join(wanted.distinct(), wanted.columns, "left_semi")
+            rows = rows.join(ids.select("id").distinct(), "id", "left_semi")
+        return self._newest(rows).select("*", *named(is_changed=self._is_changed))
 
     def changed(self, table: str) -> DataFrame:
         """The current version of the rows that changed. Both bounds reach the scan, so older files are skipped."""

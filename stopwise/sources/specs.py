@@ -46,7 +46,8 @@ class Layout:
 
     Attributes:
         day_partition: The name of a partition column, and the time column whose date it holds.
-        cluster_by: Columns by which files cover narrow, sorted ranges, so that readers can skip most of them.
+        cluster_by: Columns by which files cover narrow, sorted ranges, so that readers can skip most of them. Without
+            any, files cover ranges of the table's key.
     """
 
     day_partition: tuple[str, str] | None = None
@@ -64,9 +65,8 @@ class Layout:
             tasks = task_count(frame.sparkSession, input_bytes(frame), BYTES_PER_TASK)
             dated = frame.select("*", *named(**{day: f"date({quoted(moment)})"}))
             return sorted_in_ranges(dated, [day, *key], tasks)
-        if self.cluster_by:
-            return sorted_in_ranges(frame, [*self.cluster_by, *key])
-        return frame
+        order = [*self.cluster_by, *key]
+        return sorted_in_ranges(frame, order) if order else frame
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,8 @@
 
 Spark can't replace files of a plain Parquet table atomically, nor overwrite a folder that it is reading. So each write
 goes to a new folder under ``data``, and becomes visible when a small numbered file under ``versions`` lists its files.
-A merge rewrites only the files that hold a matched key. Nothing is ever deleted, which keeps earlier versions readable
-and makes a failed write harmless. A table has one writer at a time.
+Files cover sorted ranges, and a merge rewrites only those that hold a matched key. Nothing is ever deleted, which keeps
+earlier versions readable and makes a failed write harmless. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, StructType
 
 from stopwise.errors import ConstraintError, SchemaError, TableError
 from stopwise.functions.expressions import named, quoted
-from stopwise.operators.joins import union_all, with_details
+from stopwise.operators.joins import union_all, with_details, within_range
 from stopwise.runtime.files import Folder
 from stopwise.runtime.session import small_frame
 from stopwise.sources.specs import Layout, TableSpec, reporting_missing_values
@@ -49,13 +49,13 @@ class Merge:
 
 
 class Table:
-    """A stored table. With a ``spec``, writes are checked against it and follow its layout."""
+    """A stored table. Writes are checked against its ``spec`` and follow that layout, or else ``cluster_by``."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec | None = None):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec | None = None, cluster_by: Sequence[str] = ()):
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
-        self._layout = spec.layout if spec else Layout()
+        self._layout = spec.layout if spec else Layout(cluster_by=tuple(cluster_by))
         self._data = f"{self._folder.path}/data"
         self._latest = Version()
 
@@ -182,12 +182,15 @@ class Table:
         return rows.selectExpr(*map(quoted, stored))
 
     def _locate(self, state: Version, keys: DataFrame) -> tuple[list[str], int, int]:
-        """The files that hold any of the keys, and how many keys are new and stored. Reads only the key columns."""
+        """The files that hold any of the keys, and how many keys are new and stored.
+
+        Only the key columns are read, and only where a file's own statistics overlap the range of the keys.
+        """
         key = keys.columns
         sightings = [keys.select("*", *named(_file="string(NULL)"))]
         if state.files:
             stored = self._scan(state, state.files).select(*key, *named(_file="_metadata.file_path"))
-            sightings.append(stored.join(keys, key, "left_semi"))
+            sightings.append(within_range(stored, keys).join(keys, key, "left_semi"))
         found = (
             union_all(sightings)
             .groupBy(*key)
@@ -211,8 +214,8 @@ class Table:
 
     def _write(self, rows: DataFrame, batch: str = "") -> dict[str, str]:
         """Write rows to a new folder and list its files. The first null in a required column ends the write."""
-        if self.spec:
-            rows = self.spec.guarded(self._layout.arrange(rows, self.spec.key))
+        rows = self._layout.arrange(rows, self.spec.key if self.spec else ())
+        rows = self.spec.guarded(rows) if self.spec else rows
         folder = f"{self._data}/write=w{uuid.uuid4().hex}"
         with reporting_missing_values():
             rows.write.partitionBy(*self._layout.partition_columns).parquet(folder)

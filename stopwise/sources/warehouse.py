@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,9 +72,9 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder, which lasts until the application ends."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def table(self, name: str) -> Table:
-        """A table of this warehouse, whether or not it exists yet."""
-        return Table(self.spark, f"{self.root}/{name}", SPECS.get(name))
+    def table(self, name: str, cluster_by: Sequence[str] = ()) -> Table:
+        """A table of this warehouse, whether or not it exists yet. ``cluster_by`` lays out one that isn't declared."""
+        return Table(self.spark, f"{self.root}/{name}", SPECS.get(name), cluster_by)
 
     def sources(self) -> Sources:
         """The stored tables, as input for models and checks."""

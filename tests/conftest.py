@@ -26,20 +26,27 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    session = build_session("local[*]", SETTINGS | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def export() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def exports() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the exports sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_export() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def export(exports: Path) -> str:
+    return str(exports / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_export(exports: Path) -> str:
+    return str(exports / "sf0.001")
 
 
 @pytest.fixture

@@ -114,14 +114,14 @@ UPSTREAM_NAMES = {
     ("route_rates", "type_rate"): "type_rate_id",
     ("companies", "lat"): "latitude",
     ("companies", "lng"): "longitude",
-    ("service_tickets", "booking_id"): "ticket_id",
+    ("reservations", "booking_id"): "ticket_id",
     **{("route_plannings", short): long for short, long in WEEKDAY_COLUMNS.items()},
 }
 STORED_VALUES = {
     ("master_stops", "date_creation"): at("2024-01-20"),
     ("master_stops", "date_last_modification"): at("2024-01-20"),
     ("companies", "site_id"): 8,
-    ("service_tickets", "booking_id"): 9,
+    ("reservations", "booking_id"): 9,
 }
 UPSTREAM_TYPES = {"boolean": "bigint", "int": "timestamp_ntz", "date": "timestamp_ntz"}
 CONVERTED = SAMPLES | {"boolean": True, "int": 27015, "date": MOMENT.date()}
@@ -136,14 +136,13 @@ LOOKED_UP = {
 @pytest.mark.parametrize("target", [mapping.target for mapping in AUXILIARY_MAPPINGS])
 def test_each_reporting_table_is_mapped_by_name(spark, target):
     mapping, types = MAPPINGS[target], {field.name: field.type.simpleString() for field in SPECS[target].fields}
-    upstream = {"companies": "commuting_companies", "service_tickets": "services_tickets"}.get(target, mapping.upstream)
     sent = {
         UPSTREAM_NAMES.get((target, name), name): UPSTREAM_TYPES.get(kind, kind)
         for name, kind in reversed(types.items())
     }
-    records = LOOKED_UP | {upstream: {name: SAMPLES[kind] for name, kind in sent.items()}}
+    records = LOOKED_UP | {target: {name: SAMPLES[kind] for name, kind in sent.items()}}
     columns = {name: ", ".join(f"{column} BIGINT" for column in row) for name, row in LOOKED_UP.items()}
-    columns[upstream] = ", ".join(f"`{name}` {kind}" for name, kind in sent.items())
+    columns[target] = ", ".join(f"`{name}` {kind}" for name, kind in sent.items())
     changes = feed(spark, columns, [(number, "2024-01-20", *record) for number, record in enumerate(records.items())])
 
     delta = mapping.delta(Snapshot(changes, DEFAULT_WINDOW))

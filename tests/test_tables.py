@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from stopwise.errors import ConfigurationError, ConstraintError, SchemaError, TableError
 from stopwise.plans.initial_load import create_tables, holiday_calendar, load_seeds
-from stopwise.runtime.scratch import materialize, shared_folder
+from stopwise.runtime.scratch import LOCAL_FOLDER_VARIABLE, materialize, release, shared_folder
+from stopwise.runtime.session import temporary_settings
 from stopwise.sources.core_tables import ROUTES, SITES
 from stopwise.sources.seeds import write_csv
 from tests.builders import ROUTE, SITE, service, sources, table
@@ -135,8 +137,34 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_single_machine_falls_back_to_a_temporary_folder():
-    chosen = []
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-    folder = shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    assert chosen == [folder] and Path(folder).is_dir()
+def test_a_single_machine_falls_back_to_a_named_folder_or_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "tables"})
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "scratch")
+    assert shared_folder(session) == "scratch"
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE)
+    assert shared_folder(session) == "tables"
+
+
+def test_releasing_removes_intermediate_results_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    stored = materialize(given, "numbers")
+    files = [Path(urlparse(frame.inputFiles()[0]).path) for frame in (given, stored)]
+    release(given, stored, stored)
+    assert [file.exists() for file in files] == [True, False]
+
+
+@pytest.mark.parametrize(("name", "cluster_by"), [("ticket_consumptions", []), ("live/scans", ["id"])])
+def test_merging_the_newest_keys_rewrites_only_their_files(spark, warehouse, without_broadcasts, name, cluster_by):
+    stored = warehouse.table(name, cluster_by)
+    scans = table(spark, "ticket_consumptions", [{"id": id_} for id_ in range(10_000)]).repartition(16)
+    sixteen = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, sixteen):
+        stored.overwrite(scans)
+    before = stored.latest().files.keys()
+
+    assert stored.merge(scans.where("id >= 9900"), ["id"]).updated == 100
+
+    assert len(before) == 16 and len(before - stored.latest().files.keys()) <= 2
+    assert stored.read().count() == 10_000
