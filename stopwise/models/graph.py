@@ -117,17 +117,12 @@ class Models:
     @cached_property
     def passenger_list(self) -> DataFrame:
         """The numbered reservations of the listed services."""
-        return passengers.numbered(self.reservations_on(self.listed_services))
-
-    @cached_property
-    def reservations(self) -> DataFrame:
-        """The passenger list's rows for at least the analysed services, without the sort that numbering takes."""
-        return self.reservations_on(self.weighted_services)
+        return passengers.numbered(passengers.reservations(*self._passenger_inputs(self.listed_services)))
 
     @cached_property
     def passenger_counts(self) -> DataFrame:
-        """Reservations and boardings per service and stop."""
-        return materialize(passengers.counts_per_stop(self.reservations, self.parameters), "passenger-counts")
+        """Reservations and boardings per analysed service and stop."""
+        return materialize(self.passenger_counts_of(self.weighted_services), "passenger-counts")
 
     @cached_property
     def service_enriched(self) -> DataFrame:
@@ -213,17 +208,20 @@ class Models:
         staffed = coming.join(self.assignments.where("assigned_driver IS NOT NULL"), "service_id")
         return self._features(staffed, FUTURE_FEATURE_COLUMNS)
 
-    def reservations_on(self, some_services: DataFrame) -> DataFrame:
-        """The reservations and boardings on some of the listed services."""
-        if passengers.is_list_void(self.sources["traffic_control_incidents"], self.parameters):
-            some_services = some_services.where("false")
-        return passengers.reservations(some_services, self.sources["bookings"], self.sources["ticket_consumptions"])
+    def passenger_counts_of(self, some_services: DataFrame) -> DataFrame:
+        """Reservations and boardings per stop, for some of the listed services."""
+        return passengers.counts_per_stop(*self._passenger_inputs(some_services), self.parameters)
 
     def service_features(self, columns: Iterable[str]) -> DataFrame:
         """Those columns of ``features_service`` that are among ``columns``, without the joins that the others need."""
         wanted = set(columns)
         return self._features(self.duties, [name for name in SERVICE_FEATURE_COLUMNS if name in wanted])
 
+    def _passenger_inputs(self, some_services: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        if passengers.is_list_void(self.sources["traffic_control_incidents"], self.parameters):
+            some_services = some_services.where("false")
+        return some_services, self.sources["bookings"], self.sources["ticket_consumptions"]
+
     def _features(self, duties: DataFrame, columns: Sequence[str]) -> DataFrame:
         def needs(group: Iterable[str]) -> bool:
             return not set(columns).isdisjoint(group)

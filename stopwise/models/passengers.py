@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from stopwise.functions.expressions import flag_if_known, literal, named
 from stopwise.models.incidents import exclusions
-from stopwise.operators.joins import interval_join, with_details
+from stopwise.operators.coverage import with_interval_counts
+from stopwise.operators.joins import interval_join, lookup, union_all, with_details
 from stopwise.operators.ranking import with_row_numbers
 from stopwise.parameters import ModelParameters
 
@@ -71,26 +72,42 @@ def numbered(reserved: DataFrame) -> DataFrame:
     return with_row_numbers(reserved, ["booking_id", "service_id", "boarding_id"], "reservation_id")
 
 
-def counts_per_stop(reserved: DataFrame, parameters: ModelParameters) -> DataFrame:
-    """Per service and stop: reservations, boardings, and the share of boardings made at the stop.
+def counts_per_stop(
+    services: DataFrame, bookings: DataFrame, scans: DataFrame, parameters: ModelParameters
+) -> DataFrame:
+    """Per service and stop: its rows in the passenger list, its boardings, and the share of these made at the stop.
+
+    The list itself is never formed, so a route with many services and many bookings costs their sum. A booking has one
+    row on each service of its period, and one more for each boarding of that service after its first.
 
     Counts are null instead of 0. Reservations that name no stop are counted under a null ``route_stop_id``.
     """
-    in_place = flag_if_known(boarded_in_place("distance", parameters))
-    return (
-        reserved.selectExpr(
+    runs = services.select("service_id", "route_id", "timestamp")
+    period = ("timestamp", "start_timestamp", "end_timestamp")
+    stops = lookup(runs, bookings.select("route_id", "route_stop_id").distinct(), "route_id")
+    booked = with_interval_counts(stops, bookings, ["route_id", "route_stop_id"], *period, "bookings")
+    boardings = (
+        scans.where(IS_BOARDING)
+        .selectExpr("booking_id", "service_id", "route_stop_id AS scan_stop", "distance_route_stop")
+        .join(bookings.selectExpr("id AS booking_id", "route_id", "route_stop_id", *period[1:]), "booking_id")
+        .join(runs, ["service_id", "route_id"])
+        .where("timestamp BETWEEN start_timestamp AND end_timestamp")
+        .selectExpr(
             "service_id",
             """stack(2,
-                false, reservation_route_stop_id, NULL,
-                true, boarding_route_stop_id, boarding_distance_to_stop) AS (is_boarding, route_stop_id, distance)""",
+                false, route_stop_id, booking_id, NULL,
+                true, scan_stop, NULL, distance_route_stop) AS (is_boarding, route_stop_id, booking_id, distance)""",
         )
         .where("NOT is_boarding OR route_stop_id IS NOT NULL")
+    )
+    return (
+        union_all([booked.where("bookings > 0").select("service_id", "route_stop_id", "bookings"), boardings])
         .groupBy("service_id", "route_stop_id")
         .agg(
             *named(
-                passengers_expected="nullifzero(count_if(NOT is_boarding))",
+                passengers_expected="sum(bookings) + count(booking_id) - count(DISTINCT booking_id)",
                 passengers_boarded="nullifzero(count_if(is_boarding))",
-                num_boardings_in_place=f"avg({in_place})",
+                num_boardings_in_place=f"avg({flag_if_known(boarded_in_place('distance', parameters))})",
             )
         )
     )

@@ -11,7 +11,6 @@ from stopwise.models.assignments import single_assignments
 from stopwise.models.entity_features import operator_features
 from stopwise.models.graph import SERVICE_KEY, Models
 from stopwise.models.history import HISTORY_FEATURES
-from stopwise.models.passengers import counts_per_stop
 from stopwise.models.service_features import CONDUCT_FLAGS
 from stopwise.models.services import VALID_SERVICE_COLUMNS
 from stopwise.parameters import DEFAULT_PARAMETERS as DEFAULTS
@@ -69,8 +68,7 @@ def ontime_resolved(spark: SparkSession, folder: str, parameters: ModelParameter
 def stop_passenger_counts(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Expected and boarded passengers per service and stop, and the share who boarded at the stop itself."""
     models = _models(spark, folder, parameters)
-    counts = counts_per_stop(models.reservations_on(models.listed_services), parameters)
-    return counts.where("route_stop_id IS NOT NULL")
+    return models.passenger_counts_of(models.listed_services).where("route_stop_id IS NOT NULL")
 
 
 def service_stops(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:

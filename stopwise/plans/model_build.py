@@ -39,15 +39,7 @@ log = logging.getLogger(__name__)
 
 
 class _ModelsOfBuild(Models):
-    """When all models are wanted, later ones read the stored passenger list and one stored copy of the stop facts."""
-
-    def __init__(self, warehouse: Warehouse, sources: Sources, parameters: ModelParameters):
-        super().__init__(sources, parameters)
-        self._warehouse = warehouse
-
-    @cached_property
-    def reservations(self) -> DataFrame:
-        return model_table(self._warehouse, "passenger_list").read()
+    """When all models are wanted, they share one stored copy of the stop facts."""
 
     @cached_property
     def stop_facts(self) -> DataFrame:
@@ -79,7 +71,7 @@ def build_models(warehouse: Warehouse, sources: Sources, parameters: ModelParame
     """
     spark = warehouse.spark
     list(concurrently(spark, lambda spec: sources[spec.name], (*SOURCE_TABLES, *SEED_TABLES)))
-    models = _ModelsOfBuild(warehouse, sources, parameters)
+    models = _ModelsOfBuild(sources, parameters)
     for stage in STAGES:
         # Planning comes first and in turn, because it writes the intermediate results that the stage's models share.
         plans = [(model_table(warehouse, model), getattr(models, model)) for model in stage]

@@ -7,9 +7,11 @@ from datetime import timedelta
 
 import pytest
 
+from stopwise.models.passengers import counts_per_stop
 from stopwise.operators.joins import interval_join, lookup, with_details
+from stopwise.parameters import DEFAULT_PARAMETERS
 from stopwise.runtime.session import small_frame, temporary_settings
-from tests.builders import at
+from tests.builders import at, table
 from tests.compare import assert_same_rows, rows
 
 
@@ -79,3 +81,20 @@ def test_interval_join_spreads_one_busy_key_on_one_day(spark, without_broadcasts
     points = spark.range(400).selectExpr("id AS point", "id div 400 AS line", f"{day} AS time")
     spans = spark.range(400).selectExpr("id AS span", "id div 400 AS line", f"{day} AS opens", f"{day} AS closes")
     assert greatest_task_share(interval_join(points, spans, "line", "time", "opens", "closes", rows_per_cell=16)) < 0.6
+
+
+def test_passengers_of_a_route_with_many_services_and_bookings_are_counted_without_pairs(spark, without_broadcasts):
+    def day(number):
+        return f"TIMESTAMP_NTZ '2023-01-01' + make_dt_interval(int({number}))"
+
+    size = 100_000
+    services = spark.range(size).selectExpr("id AS service_id", "1L AS route_id", f"{day('id % 100')} AS timestamp")
+    period = f"{day('id % 100')} AS start_timestamp", f"{day('id % 100 + 49')} AS end_timestamp"
+    bookings = spark.range(size).selectExpr("id", "1L AS route_id", "7L AS route_stop_id", *period)
+    scan = {"booking_id": 0, "service_id": 0, "route_stop_id": 7, "error": False, "distance_route_stop": 1.0}
+    scans = table(spark, "ticket_consumptions", [scan, scan, scan | {"booking_id": 1}])
+
+    counts = counts_per_stop(services, bookings, scans, DEFAULT_PARAMETERS)
+
+    wanted = [(service, 7, 1000 * min(service % 100 + 1, 50), None, None) for service in range(1, size)]
+    assert rows(counts) == [(0, 7, 1001, 2, 1.0), *wanted]

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from stopwise.models.graph import Models
+from stopwise.models.passengers import reservations
 from stopwise.models.services import in_period
 from stopwise.parameters import DEFAULT_WINDOW
 from stopwise.plans.incremental_load import CORE_TARGETS, MAPPINGS
@@ -30,7 +31,9 @@ def plan_of(capsys, without_broadcasts):
 def test_models_and_loads_need_no_broadcast_single_task_or_python(spark, small_export, plan_of):
     export = open_tables(spark, small_export)
     models, snapshot = Models(export), Snapshot(export[CHANGE_FEED], DEFAULT_WINDOW)
-    frames = {name: getattr(models, name) for name in [*SUBJECTS, "conduct", "reservations"]}
+    frames = {name: getattr(models, name) for name in [*SUBJECTS, "conduct"]}
+    frames["passenger_counts"] = models.passenger_counts_of(models.listed_services)
+    frames["reservations"] = reservations(models.listed_services, export["bookings"], export["ticket_consumptions"])
     frames |= {target: MAPPINGS[target].delta(snapshot) for target in CORE_TARGETS}
     assert {name: found for name, frame in frames.items() if (found := DOES_NOT_SCALE.findall(plan_of(frame)))} == {}
 
