@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from stopwise.errors import ConfigurationError
 from stopwise.parameters import DEFAULT_PARAMETERS, ModelParameters
-from stopwise.plans.incremental_load import MAPPINGS, stored_watermark
+from stopwise.plans.incremental_load import MAPPINGS, store_watermark, stored_watermark
 from stopwise.sources.changes import CHANGE_FEED
 from stopwise.sources.warehouse import SPECS, Sources, Warehouse
 from stopwise.streaming import operations, runner, upstream
@@ -38,35 +40,48 @@ STREAMED_INPUTS: Mapping[str, Mapping[str, StructType | str]] = {
 
 @dataclass(frozen=True)
 class LiveTables:
-    """The streaming jobs of a warehouse. They join the ``fixed`` tables, and all but one write below ``live/``."""
+    """The streaming jobs of a warehouse. They join the ``fixed`` tables, and all but one write below ``live/``.
+
+    Live tables are sorted by id or by day, so that the recent rows, which batches change, lie in few files.
+    """
 
     warehouse: Warehouse
     fixed: Sources
     parameters: ModelParameters = DEFAULT_PARAMETERS
+    first_watermark: datetime | None = None
 
     def assignments(self, changes: DataFrame) -> DataStreamWriter:
-        """Merge into ``service_assignation`` itself what has changed since its last load or, without one, since now."""
+        """Merge into ``service_assignation`` itself what has changed since its stored watermark.
+
+        A table without one needs ``first_watermark``, the time up to which it is complete, and keeps it from then on.
+        """
         name = "service_assignation"
-        since = stored_watermark(self.warehouse, name) or self.parameters.now
+        if stored_watermark(self.warehouse, name) is None:
+            if self.first_watermark is None:
+                raise ConfigurationError(f"the first start needs a watermark: the time up to which {name} is complete")
+            store_watermark(self.warehouse, name, self.first_watermark)
+        since = stored_watermark(self.warehouse, name)
         return upstream.keep_table_current(changes, MAPPINGS[name], self.warehouse.table(name), since)
 
     def incidents(self, changes: DataFrame) -> DataStreamWriter:
         """Keep each service's live incident codes."""
-        versions, by_service = self.warehouse.table("live/incident_versions"), self.warehouse.table("live/incidents")
+        versions = self.warehouse.table("live/incident_versions", ["id"])
+        by_service = self.warehouse.table("live/incidents", ["service_id"])
         return upstream.keep_live_incidents(changes, versions, by_service, self.parameters)
 
     def service_boardings(self, scans: DataFrame) -> DataStreamWriter:
         """Keep each service's scans and boardings."""
-        return operations.keep_service_boardings(scans, self.warehouse.table("live/service_boardings"), self.parameters)
+        table = self.warehouse.table("live/service_boardings", ["service_id"])
+        return operations.keep_service_boardings(scans, table, self.parameters)
 
     def route_punctuality(self, events: DataFrame) -> DataStreamWriter:
         """Keep each route's daily delays and bypassed stops."""
-        table = self.warehouse.table("live/route_punctuality")
+        table = self.warehouse.table("live/route_punctuality", ["service_date", "route_id"])
         return operations.keep_route_punctuality(events, self.fixed["services"], table, LATE_MINUTES)
 
     def driver_history(self, services: DataFrame) -> DataStreamWriter:
         """Keep each driver's daily look-back features."""
-        table = self.warehouse.table("live/driver_history")
+        table = self.warehouse.table("live/driver_history", ["service_date", "driver_id"])
         return operations.keep_driver_history(services, self.fixed["service_assignation"], table, self.parameters)
 
     def bypassed_boardings(self, events: DataFrame, scans: DataFrame) -> DataStreamWriter:

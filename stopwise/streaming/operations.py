@@ -15,6 +15,7 @@ from stopwise.models.history import DRIVER_SERVICE_FEATURES
 from stopwise.models.passengers import IS_BOARDING, boarded_in_place
 from stopwise.models.service_features import IS_PLAY_PRESSED
 from stopwise.models.stop_events import IS_TRACK_MODE
+from stopwise.operators.joins import within_range
 from stopwise.operators.look_back import with_past_sums
 from stopwise.parameters import ModelParameters
 from stopwise.runtime.scratch import briefly_stored
@@ -28,6 +29,8 @@ SERVICE_COLUMNS = ("id", "timestamp", "status", "error_type")
 # The scans at one stop are spread over this many state partitions; the much rarer bypasses go to each of them.
 SCAN_SALTS = 8
 
+_BATCH_NOTE = "batch"
+
 
 def keep_service_boardings(scans: DataFrame, table: Table, parameters: ModelParameters) -> DataStreamWriter:
     """Keep each service's numbers of scans and boardings, and its first and last boarding."""
@@ -53,7 +56,6 @@ def keep_route_punctuality(events: DataFrame, services: DataFrame, table: Table,
     """Keep each route's daily numbers of stop events, late and bypassed ones, and their mean delay.
 
     A join inside a stream can't split a hot service, so each batch is joined on its own and added to the stored sums.
-    The table notes the last batch added, which keeps a repeated batch from counting twice.
     """
     key = ["route_id", "service_date"]
     runs = services.where("departure_timestamp IS NOT NULL").selectExpr(
@@ -72,43 +74,51 @@ def keep_route_punctuality(events: DataFrame, services: DataFrame, table: Table,
         sums = rows.groupBy(*key).agg(*named(**{name: f"sum({name})" for name in summands}))
         return sums.selectExpr("*", "try_divide(total_delay_mins, timed_count) AS mean_delay_mins")
 
-    def totals_of(some_events: DataFrame) -> DataFrame:
-        return summed(some_events.join(runs, "service_id").select(*key, *named(**summands)))
+    def totals_of(some_events: DataFrame, some_runs: DataFrame) -> DataFrame:
+        return summed(some_events.join(some_runs, "service_id").select(*key, *named(**summands)))
 
     def apply(new_events: DataFrame, batch_number: int) -> None:
-        if batch_number > table.latest().notes.get("batch", -1):
-            with briefly_stored(totals_of(new_events)) as added:
-                before = table.read().join(added, key, "left_semi")
-                table.merge(summed(before.unionByName(added)), key, {"batch": batch_number})
+        if _is_new(batch_number, table):
+            with briefly_stored(totals_of(new_events, within_range(runs, new_events.select("service_id")))) as added:
+                before = within_range(table.read(), added.select(*key)).join(added, key, "left_semi")
+                table.merge(summed(before.unionByName(added)), key, {_BATCH_NOTE: batch_number})
 
-    table.create_if_missing(totals_of(events).schema)
+    table.create_if_missing(totals_of(events, runs).schema)
     return for_each_batch(each_id_once(events), apply)
 
 
 def keep_driver_history(
     services: DataFrame, assignments: DataFrame, table: Table, parameters: ModelParameters
 ) -> DataStreamWriter:
-    """Keep each driver's duties per day and look-back features. A late service corrects their later days too."""
+    """Keep each driver's duties per day and look-back features. A late service corrects their later days too.
+
+    A batch looks up only its own services' assignments, and rewrites only the days from each driver's first new one.
+    """
     key, counts = ["driver_id", "service_date"], ["duty_count", "pressed_count"]
-    daily = (
-        services.where(f"timestamp IS NOT NULL AND {one_of('status', parameters.past_statuses)}")
-        .select(*named(service_id="id", service_date="date(timestamp)", pressed=IS_PLAY_PRESSED))
-        .join(assignments.where("driver IS NOT NULL").selectExpr("service_id", "driver AS driver_id"), "service_id")
-        .groupBy(*key)
-        .agg(*named(duty_count="count(*)", pressed_count="sum(pressed)"))
-    )
+    finished = each_id_once(services.where(f"timestamp IS NOT NULL AND {one_of('status', parameters.past_statuses)}"))
+    finished = finished.select(*named(service_id="id", service_date="date(timestamp)", pressed=IS_PLAY_PRESSED))
+    crews = assignments.where("driver IS NOT NULL").selectExpr("service_id", "driver AS driver_id")
 
-    def with_features(days: DataFrame) -> DataFrame:
+    def duties_of(some_services: DataFrame, some_crews: DataFrame) -> DataFrame:
+        duties = some_services.join(some_crews, "service_id")
+        return duties.select(*key, *named(duty_count="1", pressed_count="pressed"))
+
+    def with_features(duties: DataFrame) -> DataFrame:
+        days = duties.groupBy(*key).agg(*named(**{name: f"sum({name})" for name in counts}))
         summed = with_past_sums(days, *key, days=parameters.look_back_days, recent=counts, earlier=["duty_count"])
         return summed.select(*key, *counts, *named(**DRIVER_SERVICE_FEATURES))
 
-    def apply(changed: DataFrame, _: int) -> None:
-        drivers = changed.select("driver_id").distinct()
-        known = table.read().select(*key, *counts).join(drivers, "driver_id", "left_semi")
-        table.merge(with_features(known.join(changed, key, "left_anti").unionByName(changed)), key)
+    def apply(new_services: DataFrame, batch_number: int) -> None:
+        if _is_new(batch_number, table):
+            added = duties_of(new_services, within_range(crews, new_services.select("service_id")))
+            drivers = added.groupBy("driver_id").agg(*named(first_new_day="min(service_date)"))
+            known = table.read().select(*key, *counts).join(drivers, "driver_id", "left_semi")
+            days = with_features(known.unionByName(added)).join(drivers, "driver_id")
+            with briefly_stored(days.where("service_date >= first_new_day").drop("first_new_day")) as changed:
+                table.merge(changed, key, {_BATCH_NOTE: batch_number})
 
-    table.create_if_missing(with_features(daily).schema)
-    return for_each_batch(daily, apply)
+    table.create_if_missing(with_features(duties_of(finished, crews)).schema)
+    return for_each_batch(finished, apply)
 
 
 def append_bypassed_boardings(
@@ -140,3 +150,8 @@ def append_bypassed_boardings(
     )
     table.create_if_missing(pairs.schema)
     return pairs.writeStream.foreachBatch(lambda found, batch_number: table.append(found, str(batch_number)))
+
+
+def _is_new(batch_number: int, table: Table) -> bool:
+    """A table of sums notes the last batch that was added, which keeps a repeated batch from counting twice."""
+    return batch_number > table.latest().notes.get(_BATCH_NOTE, -1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopwise.parameters import DEFAULT_WINDOW
 from stopwise.plans.live_tables import LiveTables
 from stopwise.sources.warehouse import Warehouse, open_tables
 
@@ -12,7 +13,7 @@ def stream_upsert_assignations(spark: SparkSession, folder: str) -> DataFrame:
     """The assignment table, kept current from the upstream changes made after the export."""
     export = open_tables(spark, folder, verify=True)
     warehouse = Warehouse.temporary(spark).copy_from(export, ["service_assignation"])
-    LiveTables(warehouse, export).backfill("assignments", folder)
+    LiveTables(warehouse, export, first_watermark=DEFAULT_WINDOW.watermark).backfill("assignments", folder)
     return warehouse.table("service_assignation").read()
 
 

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from stopwise.operators.arrays import numbers
 from stopwise.runtime.files import Folder
 from stopwise.runtime.scratch import briefly_stored, scratch_path
 from stopwise.runtime.session import BYTES_PER_TASK, input_bytes, parallelism, task_count, temporary_settings
@@ -39,16 +36,8 @@ def read_landing(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 
 def each_id_once(stream: DataFrame) -> DataFrame:
-    """The first delivery of each ``id``.
-
-    A stream's own deduplication sends all copies of a row to one task, so each task thins out its copies beforehand.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(numbers(batch["id"]), return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(["id"])
+    """The first delivery of each ``id``."""
+    return stream.dropDuplicates(["id"])
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> DataStreamWriter:

@@ -12,8 +12,9 @@ from stopwise.functions.expressions import named
 from stopwise.functions.times import epoch_millis
 from stopwise.ingest.mapping import TableMapping, accepted
 from stopwise.models.incidents import lists_code, live
-from stopwise.operators.joins import lookup, union_all
+from stopwise.operators.joins import lookup, union_all, within_range
 from stopwise.parameters import ModelParameters
+from stopwise.runtime.scratch import briefly_stored
 from stopwise.sources.changes import feed_schema, versions
 from stopwise.sources.table import Table
 from stopwise.streaming.runner import for_each_batch
@@ -53,10 +54,10 @@ def keep_live_incidents(
 
     def apply(changed: DataFrame, _: int) -> None:
         stored = incidents.read()
-        touched = union_all([changed, stored.join(changed, "id", "left_semi")])
-        services = touched.select("service_id").where("service_id IS NOT NULL").distinct()
-        current = union_all([changed, stored.join(changed, "id", "left_anti")])
-        by_service.replace_keys(services, summarise(lookup(current, services, "service_id", "left_semi")))
+        touched = union_all([changed, within_range(stored, changed.select("id")).join(changed, "id", "left_semi")])
+        with briefly_stored(touched.select("service_id").where("service_id IS NOT NULL").distinct()) as services:
+            current = union_all([changed, within_range(stored, services).join(changed, "id", "left_anti")])
+            by_service.replace_keys(services, summarise(lookup(current, services, "service_id", "left_semi")))
         incidents.merge(changed, ["id"])
 
     newest = _newest(versions(changes, "traffic_control_incidents"))
