@@ -21,6 +21,10 @@ class TableError(StopwiseError):
     """A stored table doesn't exist, or another writer changed it in the meantime."""
 
 
+class ConvergenceError(StopwiseError):
+    """An iteration hasn't settled within its limit, so its result can't be trusted."""
+
+
 class WeightsError(StopwiseError):
     """A set of scoring weights can't be used; ``reason`` is a short code that says why."""
 

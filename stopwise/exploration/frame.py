@@ -27,6 +27,7 @@ NUMERIC = ("perc_pressed_play_driver", "num_past_services_driver")
 TARGETS = ("did_service_end_on_time", "did_service_start_on_time", "has_reserved_stops_executed", "is_play_pressed")
 LABELS = (*CATEGORICAL, *TARGETS)
 UNKNOWN = "na"
+IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in CATEGORICAL)
 
 FEATURE_TYPES = {
     **dict.fromkeys(IDENTITY, "bigint"),
@@ -37,13 +38,18 @@ FEATURE_TYPES = {
 }
 
 
+def is_last_month(now: datetime) -> str:
+    """SQL for whether a past service lies in the month before ``now``."""
+    return f"timestamp >= {literal(now)} - INTERVAL 1 MONTH"
+
+
 def clean(features: DataFrame, now: datetime) -> DataFrame:
     """The services whose categories are all known, with missing numbers set to the mean and outcomes as text.
 
     A known driver implies an assignment, so ``assignation_id`` identifies a row. The result is cheap to read again.
     """
     typed = coerce(features, FEATURE_TYPES).selectExpr(*FEATURE_TYPES)
-    complete = materialize(typed.dropna(subset=list(CATEGORICAL)), "exploration-frame")
+    complete = materialize(typed.where(IS_COMPLETE), "exploration-frame")
     means = complete.selectExpr(*(f"nvl({repeatable_mean(name)}, 0)" for name in NUMERIC)).first()
     return complete.select(
         *IDENTITY,
@@ -51,5 +57,5 @@ def clean(features: DataFrame, now: datetime) -> DataFrame:
         *CATEGORICAL,
         *named(**{name: f"nvl({name}, {literal(mean)})" for name, mean in zip(NUMERIC, means, strict=True)}),
         *named(**{name: f"nvl(string({name}), '{UNKNOWN}')" for name in TARGETS}),
-        *named(is_last_month=f"timestamp >= {literal(now)} - INTERVAL 1 MONTH"),
+        *named(is_last_month=is_last_month(now)),
     )

@@ -11,10 +11,10 @@ from stopwise.models.graph import FUTURE_FEATURE_COLUMNS, Models
 from stopwise.operators import gower
 from stopwise.operators.distributions import histogram
 from stopwise.operators.encoding import with_one_hot
-from stopwise.operators.linkage import complete_linkage
 from stopwise.operators.neighbours import ranked
 from stopwise.operators.prototypes import k_prototypes
-from stopwise.parameters import DEFAULT_PARAMETERS
+from stopwise.parameters import DEFAULT_PARAMETERS as DEFAULTS
+from stopwise.parameters import ModelParameters
 from stopwise.plans import exploration_report
 from stopwise.plans.model_build import model_table
 from stopwise.runtime.scratch import materialize
@@ -23,145 +23,150 @@ from stopwise.scoring.history import ScoreHistory
 from stopwise.scoring.linear import linear_scores
 from stopwise.sources.warehouse import Warehouse, open_tables
 
-_NOW = DEFAULT_PARAMETERS.now
 
-
-def exploration_frame(spark: SparkSession, folder: str) -> DataFrame:
+def exploration_frame(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """The service features, cleaned into categorical, numeric and target columns, in order of time."""
-    return _study(spark, folder).frame.orderBy("timestamp", KEY)
+    return _study(spark, folder, parameters).frame.orderBy("timestamp", KEY)
 
 
-def category_shares(spark: SparkSession, folder: str) -> DataFrame:
+def category_shares(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """How services spread over seasons, months, weekdays, hours, drivers, operators and routes."""
-    return _study(spark, folder).category_shares
+    return _study(spark, folder, parameters).category_shares
 
 
-def target_counts(spark: SparkSession, folder: str) -> DataFrame:
+def target_counts(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """The numbers of good, bad and unknown outcomes of the four targets."""
-    return _study(spark, folder).target_counts
+    return _study(spark, folder, parameters).target_counts
 
 
-def numeric_histograms(spark: SparkSession, folder: str) -> DataFrame:
+def numeric_histograms(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Histograms and medians of the drivers' app use and experience."""
-    return _study(spark, folder).numeric_histograms
+    return _study(spark, folder, parameters).numeric_histograms
 
 
-def standardized_numerics(spark: SparkSession, folder: str) -> DataFrame:
+def standardized_numerics(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """The numeric features, scaled to mean 0 and standard deviation 1."""
-    return _study(spark, folder).standardized.select(*IDENTITY, *STANDARD_SCORES)
+    return _study(spark, folder, parameters).standardized.select(*IDENTITY, *STANDARD_SCORES)
 
 
-def one_hot_encoding(spark: SparkSession, folder: str) -> DataFrame:
+def one_hot_encoding(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """The categorical and target columns as sparse 0/1 vectors, without each column's first level."""
-    return with_one_hot(_study(spark, folder).frame, LABELS).select(*IDENTITY, "vector_size", "positions")
+    return with_one_hot(_study(spark, folder, parameters).frame, LABELS).select(*IDENTITY, "vector_size", "positions")
 
 
-def numeric_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+def numeric_neighbours(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Each service's 15 nearest services by scaled numeric features."""
-    return ranked(_study(spark, folder).numeric_neighbours(), KEY)
+    return ranked(_study(spark, folder, parameters).numeric_neighbours(), KEY)
 
 
-def dice_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+def dice_neighbours(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Each service's 150 most similar services by the categories and outcomes that they share."""
-    return ranked(_study(spark, folder).categoric_neighbours(), KEY)
+    return ranked(_study(spark, folder, parameters).categoric_neighbours(), KEY)
 
 
-def linear_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+def linear_embeddings(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Services on the two main directions of variation of their numeric, categoric and combined features."""
-    return _study(spark, folder).linear_embeddings()
+    return _study(spark, folder, parameters).linear_embeddings()
 
 
-def neighbourhood_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+def neighbourhood_embeddings(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Services laid out such that their numeric, and their categoric, neighbours stay close."""
-    return _study(spark, folder).neighbourhood_embeddings()
+    return _study(spark, folder, parameters).neighbourhood_embeddings()
 
 
-def intersection_union_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+def intersection_union_embeddings(
+    spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS
+) -> DataFrame:
     """Services laid out by the neighbours that they have in both senses, and by those that they have in either."""
-    return _study(spark, folder).combined_embeddings()
+    return _study(spark, folder, parameters).combined_embeddings()
 
 
-def explore_services(spark: SparkSession, folder: str) -> DataFrame:
+def explore_services(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Store features and scores, run the whole exploration on them, and return the mapped and clustered services."""
     warehouse = Warehouse.temporary(spark)
     features = model_table(warehouse, SERVICES.model)
-    features.overwrite(_features_for_scores(spark, folder))
-    ScoreHistory(warehouse, SERVICES).record(linear_scores(features.read(), SERVICES.weights, SERVICES.key), _NOW)
-    return exploration_report.explore_services(warehouse, _NOW)
+    features.overwrite(_features_for_scores(spark, folder, parameters))
+    scores = linear_scores(features.read(), SERVICES.weights, SERVICES.key)
+    ScoreHistory(warehouse, SERVICES).record(scores, parameters.now)
+    return exploration_report.explore_services(warehouse, parameters.now)
 
 
-def neighbourhood_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def neighbourhood_clusters(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """The density clusters of the services on the layout that keeps their categoric neighbours close."""
-    return _study(spark, folder).neighbourhood_clusters()
+    return _study(spark, folder, parameters).neighbourhood_clusters()
 
 
-def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_sizes(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """The numbers of services and of core services in each cluster."""
-    return exploration_report.cluster_sizes(_study(spark, folder).clusters)
+    return exploration_report.cluster_sizes(_study(spark, folder, parameters).clusters)
 
 
-def outcome_map(spark: SparkSession, folder: str) -> DataFrame:
+def outcome_map(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Where on each linear embedding services go well or badly, as a grid of counts that can be drawn at any scale."""
-    study = _study(spark, folder)
+    study = _study(spark, folder, parameters)
     return study.outcome_map(study.linear_embeddings())
 
 
-def cluster_score_histograms(spark: SparkSession, folder: str) -> DataFrame:
+def feature_map(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
+    """Where scores, categories and numeric features lie on the map of services, as summaries per grid cell."""
+    features = materialize(_features_for_scores(spark, folder, parameters), "features")
+    return Study(features, parameters.now).feature_map(linear_scores(features, SERVICES.weights, [KEY]))
+
+
+def cluster_score_histograms(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """The histogram and the median of the global score within each service cluster."""
-    features = materialize(_features_for_scores(spark, folder), "features")
+    features = materialize(_features_for_scores(spark, folder, parameters), "features")
     scores = linear_scores(features, SERVICES.weights, [KEY])
-    return histogram(Study(features, _NOW).clusters.join(scores, KEY), "score_global", ["cluster"])
+    return histogram(Study(features, parameters.now).clusters.join(scores, KEY), "score_global", ["cluster"])
 
 
-def cluster_numeric_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_numeric_profiles(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Box statistics of the numeric features within each service cluster."""
-    study = _study(spark, folder)
+    study = _study(spark, folder, parameters)
     return study.numeric_profiles(study.clusters)
 
 
-def cluster_category_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_category_profiles(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """The values of the columns with few levels within each service cluster."""
-    study = _study(spark, folder)
+    study = _study(spark, folder, parameters)
     return study.category_profiles(study.clusters)
 
 
-def gower_distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def gower_distance_histogram(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """How far apart last month's services are over all their features, as shares of all pairs."""
-    return gower.distance_histogram(_study(spark, folder).last_month_points)
+    return gower.distance_histogram(_study(spark, folder, parameters).last_month_points)
 
 
-def gower_density_clusters(spark: SparkSession, folder: str, max_distance: float = 0.25) -> DataFrame:
+def gower_density_clusters(
+    spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS, max_distance: float = 0.25
+) -> DataFrame:
     """Last month's services, grouped by chains of Gower distances of at most ``max_distance``."""
-    study = _study(spark, folder)
+    study = _study(spark, folder, parameters)
     return study.last_month.select(*IDENTITY).join(gower.chained_clusters(study.last_month_points, max_distance), KEY)
 
 
-def gower_linkage_clusters(spark: SparkSession, folder: str, max_diameter: float = 0.8) -> DataFrame:
-    """Last month's services in complete-linkage clusters, within which no Gower distance exceeds ``max_diameter``."""
-    study = _study(spark, folder)
-    return study.last_month.select(*IDENTITY).join(complete_linkage(study.last_month_points, max_diameter), KEY)
-
-
-def kprototypes_clusters(spark: SparkSession, folder: str, clusters: int = 5) -> DataFrame:
+def kprototypes_clusters(
+    spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS, clusters: int = 5
+) -> DataFrame:
     """Last month's services, split into groups around prototypes of mixed features."""
-    return k_prototypes(_study(spark, folder).last_month, IDENTITY, LABELS, NUMERIC, clusters)
+    return k_prototypes(_study(spark, folder, parameters).last_month, IDENTITY, LABELS, NUMERIC, clusters)
 
 
-def predict_service_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def predict_service_outcomes(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """The probability of each good outcome for past and coming services, learnt from all but the last month."""
-    models = Models(open_tables(spark, folder))
+    models = Models(open_tables(spark, folder), parameters)
     past = models.service_features([*FUTURE_FEATURE_COLUMNS, *TARGETS])
-    return prediction.predict_outcomes(past, models.features_future_service, _NOW)
+    return prediction.predict_outcomes(past, models.features_future_service, parameters.now)
 
 
-def prediction_errors(spark: SparkSession, folder: str) -> DataFrame:
+def prediction_errors(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """How well each outcome is predicted on training and held-out services, next to always guessing the mean."""
-    return prediction.prediction_errors(predict_service_outcomes(spark, folder))
+    return prediction.prediction_errors(predict_service_outcomes(spark, folder, parameters))
 
 
-def _study(spark: SparkSession, folder: str) -> Study:
-    return Study(Models(open_tables(spark, folder)).service_features(FEATURE_TYPES), _NOW)
+def _study(spark: SparkSession, folder: str, parameters: ModelParameters) -> Study:
+    return Study(Models(open_tables(spark, folder), parameters).service_features(FEATURE_TYPES), parameters.now)
 
 
-def _features_for_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return Models(open_tables(spark, folder)).service_features([*FEATURE_TYPES, *SERVICES.weights.features])
+def _features_for_scores(spark: SparkSession, folder: str, parameters: ModelParameters) -> DataFrame:
+    return Models(open_tables(spark, folder), parameters).service_features([*FEATURE_TYPES, *SERVICES.weights.features])

@@ -26,6 +26,8 @@ from stopwise.runtime.session import concurrently
 STANDARD_SCORES = tuple(f"z_{name}" for name in NUMERIC)
 NUMERIC_NEIGHBOURS = 15
 CATEGORIC_NEIGHBOURS = 150
+# Categoric edges are ten times as many as numeric ones. At this strength, neither kind prevails in their union.
+CATEGORIC_STRENGTH = 1 / 3
 
 # Which parts of a service's vector each feature set uses: its standard scores, its one-hot positions.
 FEATURE_SETS = {"numeric": (True, False), "categoric": (False, True), "combined": (True, True)}
@@ -36,6 +38,9 @@ CLUSTER_RADIUS = 2.0
 CLUSTER_MIN_POINTS = 5
 PROFILED_LEVELS = 10
 MAP_CELLS = 40
+# The feature map has cells of this width, and shows a column by value if it has fewer than this many.
+FEATURE_CELL = 2
+MAPPED_LEVELS = 20
 
 
 class Study:
@@ -44,16 +49,21 @@ class Study:
     def __init__(self, features: DataFrame, now: datetime):
         self.frame = clean(features, now)
 
+    @cached_property
+    def size(self) -> int:
+        """The number of rows in the frame."""
+        return self.frame.count()
+
     @cached_property
     def category_shares(self) -> DataFrame:
         """How services spread over each categorical column, with weekdays by name."""
         columns = _as_is(CATEGORICAL) | {"day_of_week": weekday_name("day_of_week")}
-        return value_shares(self.frame, columns, self.frame.count())
+        return value_shares(self.frame, columns, self.size)
 
     @cached_property
     def target_counts(self) -> DataFrame:
         """Good, bad and unknown outcomes of each target."""
-        return value_shares(self.frame, _as_is(TARGETS), self.frame.count())
+        return value_shares(self.frame, _as_is(TARGETS), self.size)
 
     @cached_property
     def numeric_histograms(self) -> DataFrame:
@@ -117,12 +127,13 @@ class Study:
 
     def combined_embeddings(self) -> DataFrame:
         """Each service in a layout of the intersection, and in one of the union, of both neighbour graphs."""
-        # Numeric edges agree with each other and prevail in a union, unless it starts from the categories' map.
-        starts = {"intersection": self._linear_map("combined"), "union": self._linear_map("categoric")}
+        starts = dict.fromkeys(["intersection", "union"], self._linear_map("combined"))
         numeric, categoric = concurrently(
             self.frame.sparkSession, lambda name: materialize(self._graph(name), "graph"), ("numeric", "categoric")
         )
-        return self._layouts(starts, lambda how: combine_graphs(numeric, categoric, KEY, how, NUMERIC_NEIGHBOURS))
+        weakened = categoric.withColumn("weight", categoric["weight"] * CATEGORIC_STRENGTH)
+        partners = {"intersection": categoric, "union": weakened}
+        return self._layouts(starts, lambda how: combine_graphs(numeric, partners[how], how))
 
     def outcome_map(self, embeddings: DataFrame, cells: int = MAP_CELLS) -> DataFrame:
         """Per embedding, target and cell of a grid over the embedding: its good, bad and unknown outcomes."""
@@ -142,6 +153,22 @@ class Study:
             .agg(*named(**{name: f"count_if(outcome = '{outcome}')" for name, outcome in counts.items()}))
         )
 
+    def feature_map(self, scores: DataFrame) -> DataFrame:
+        """Per cell of the clustered map: counts by value of the columns that have few, and summaries of the rest."""
+        by_value = self._with_few_levels(CATEGORICAL, MAPPED_LEVELS - 1)
+        entries = [
+            f"'{name}', string({name}), NULL" if name in by_value else f"'{name}', 'all', try_cast({name} AS DOUBLE)"
+            for name in (*CATEGORICAL, *NUMERIC, "score_global")
+        ]
+        grid = {f"cell_{axis}": f"floor({axis} / {FEATURE_CELL})" for axis in "xy"}
+        placed = self._linear_map("categoric").select(KEY, *named(**grid)).join(self.frame, KEY).join(scores, KEY)
+        summaries = {"minimum": "min", "mean": "avg", "maximum": "max"}
+        return (
+            placed.selectExpr(*grid, f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, category, number)")
+            .groupBy("column_name", *grid, "category")
+            .agg(*named(row_count="count(*)", **{name: f"{how}(number)" for name, how in summaries.items()}))
+        )
+
     def numeric_profiles(self, clusters: DataFrame) -> DataFrame:
         """Box statistics of each numeric column within each cluster."""
         values = stack_columns(self._with_cluster(clusters), _as_is(NUMERIC), "value", keep=["cluster"])
@@ -149,10 +176,12 @@ class Study:
 
     def category_profiles(self, clusters: DataFrame) -> DataFrame:
         """Counts within each cluster for the categorical and target columns that have few levels."""
-        levels = stack_columns(self.frame, {name: f"string({name})" for name in LABELS}, "category").distinct()
-        few = levels.groupBy("column_name").count().where(f"count <= {PROFILED_LEVELS}").collect()
-        shown = _as_is(row.column_name for row in few)
-        return value_shares(self._with_cluster(clusters), shown, self.frame.count(), by=["cluster"])
+        shown = _as_is(self._with_few_levels(LABELS, PROFILED_LEVELS))
+        return value_shares(self._with_cluster(clusters), shown, self.size, by=["cluster"])
+
+    def _with_few_levels(self, columns: Iterable[str], most: int) -> list[str]:
+        levels = stack_columns(self.frame, {name: f"string({name})" for name in columns}, "category").distinct()
+        return [row.column_name for row in levels.groupBy("column_name").count().where(f"count <= {most}").collect()]
 
     def _with_cluster(self, clusters: DataFrame) -> DataFrame:
         return self.frame.join(clusters.select(KEY, "cluster"), KEY)
@@ -161,13 +190,11 @@ class Study:
         return self.moments.project(*FEATURE_SETS[feature_set], spread=MAP_SPREAD)
 
     def _graph(self, feature_set: str) -> DataFrame:
-        if feature_set == "numeric":
-            return fuzzy_graph(self.numeric_neighbours(), KEY, NUMERIC_NEIGHBOURS)
-        return fuzzy_graph(self.categoric_neighbours(), KEY, CATEGORIC_NEIGHBOURS)
+        return fuzzy_graph(self.numeric_neighbours() if feature_set == "numeric" else self.categoric_neighbours(), KEY)
 
     def _layouts(self, starts: dict[str, DataFrame], graph_of: Callable[[str], DataFrame]) -> DataFrame:
         def layout(name: str) -> DataFrame:
-            return lay_out(graph_of(name), starts[name], KEY).join(self.frame.select(*IDENTITY), KEY)
+            return lay_out(graph_of(name), starts[name], KEY, MAP_SPREAD).join(self.frame.select(*IDENTITY), KEY)
 
         return _labelled(dict(zip(starts, concurrently(self.frame.sparkSession, layout, starts), strict=True)))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -26,8 +26,8 @@ from stopwise.runtime.session import task_count
 CONSTANT_RANGE = 1e-12
 # A distance that exceeds a limit by less than this is at the limit but for floating-point error.
 TOLERANCE = 1e-9
-# With this many pairs, the standard error of a bin's share is below 0.0004.
-MIN_PAIRS = 2_000_000
+# The chance that any share of a histogram is off by more than its allowed error.
+ERROR_RISK = 1e-9
 ROWS_PER_TASK = 2_000_000
 
 
@@ -57,14 +57,16 @@ class MixedPoints:
         return cls(reduced, key, categories, tuple(scaled), len(bounds), found["_count"])
 
 
-def distance_histogram(points: MixedPoints, bins: int = 20, min_pairs: int = MIN_PAIRS) -> DataFrame:
+def distance_histogram(points: MixedPoints, bins: int = 20, max_error: float = 0.005) -> DataFrame:
     """Estimate the ``share`` of all pairs of points in each of ``bins`` equal steps of distance from 0 to 1.
 
     All points sit on a ring in random order, and each is measured against its next few. That uses every point equally
-    and is linear in their number; while there are no more than ``min_pairs`` pairs in all, it is exact.
+    and is linear in their number. The number of pairs follows from ``max_error``, the absolute error allowed in any
+    bin, by Hoeffding's inequality.
     """
+    pairs = math.log(2 * bins / ERROR_RISK) / (2 * max_error**2)
     count = max(points.count, 1)
-    reach = max(min(math.ceil(min_pairs / count), count // 2), 1)
+    reach = max(min(math.ceil(pairs / count), count // 2), 1)
     features = f"struct({', '.join(points.categories + points.numbers)})"
     shuffled = points.frame.select(points.key, *named(lot=f"xxhash64({points.key})", own=features))
     ring = with_row_numbers(shuffled, ["lot", points.key], "seat", start=0)
@@ -93,17 +95,21 @@ def chained_clusters(points: MixedPoints, max_distance: float) -> DataFrame:
 
     A point without any link is ``NOISE``. The result is exact and no pairs are listed: linked points differ in only a
     few categories, so under some mask that hides these they are equal, and differ in their numbers by no more than what
-    is left of the limit. Under each mask, that is a question of proximity on a grid.
+    is left of the limit. Under each mask, that is a question of proximity on a grid. Equal points are masked once.
     """
     key = points.key
     space = Space(points.numbers, 1.0, "manhattan", groups=("_group", "_check"))
-    masked = _under_masks(points, (max_distance + TOLERANCE) * points.terms)
+    features = [*points.categories, *points.numbers]
+    distinct = materialize(points.frame.groupBy(*features).agg(*named(**{key: f"min({key})"})), "distinct-points")
+    originals = distinct.withColumnRenamed(key, "target")
+    copies = points.frame.join(originals, features).select(*named(source=key), "target")
+    masked = _under_masks(replace(points, frame=distinct), (max_distance + TOLERANCE) * points.terms)
     shared = masked.groupBy("_group").count().where("count > 1").select("_group")
     members = materialize(lookup(masked, shared, "_group", "left_semi"), "masked-points")
     cells = materialize(occupied_cells(members, key, space), "masked-cells")
     crowds = cells.where("box.size > 1").selectExpr("box.cell AS cell", "box.node AS target")
     within_cells = members.select(*named(source=key, cell=space.cell())).join(crowds, "cell").drop("cell")
-    edges = union_all([within_cells, linked_cells(members, key, cells, space)])
+    edges = union_all([copies, within_cells, linked_cells(members, key, cells, space)])
 
     clusters = connected_components(edges.where("source <> target")).toDF(key, "cluster")
     sized = lookup(clusters, clusters.groupBy("cluster").agg(*named(cluster_size="count(*)")), "cluster")

@@ -1,12 +1,13 @@
-"""Two-dimensional layouts that keep graph neighbours close, after UMAP (McInnes, Healy and Melville, 2018).
+"""Two-dimensional layouts that keep graph neighbours close.
 
-A graph has one row per point, with the arrays ``neighbours`` and ``weights``.
+Graphs are fuzzy sets of edges, as in UMAP (McInnes, Healy and Melville, 2018): tables of ``head``, ``tail`` and
+``weight`` that list each edge in both directions. The forces are those of t-SNE, with the repulsion of all points
+worked out on a mesh (Linderman, Rachh, Hoskins, Steinerberger and Kluger, 2019).
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from itertools import product
 from typing import Literal
 
 import numpy as np
@@ -14,154 +15,122 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.expressions import named
-from stopwise.operators.arrays import numbers, owners, pack, starts, unpack
-from stopwise.operators.tiling import Tiling
-from stopwise.runtime.scratch import materialize
-
-LOG_DECAY_RANGE = (-4, 12)
-BISECTIONS = 12
-# No weight falls below exp(-MAX_DECAY), so that products of weights stay above zero.
-MAX_DECAY = 18
-
-POINTS_PER_TILE = 10_000
-LANDMARKS = 512
-# Each point draws this many of its edges by weight, and each step pulls it along a few of these.
-EDGE_DRAWS = 32
-PULLS_PER_STEP = 4
-PUSHES_PER_STEP = 4
-STEPS = 240
-SWEEPS = 12
-FIRST_RATE = 3.0
-# Repulsion grows over the steps: groups first gather, then spread out.
-REPULSION = (1.0, 25.0)
-MAX_PUSH = 0.5
+from stopwise.functions.expressions import literal, named
+from stopwise.operators.arrays import matrix, numbers
+from stopwise.operators.joins import union_all
+from stopwise.runtime.scratch import materialize, release
+from stopwise.runtime.session import task_count
+
+STEPS = 20
+MOMENTUM = 0.75
+# The standard deviation of a good start, in the unit at which the forces between two points level off.
+START_SPREAD = 2.0
 # Equal points start this far apart, or nothing could push them apart.
-JITTER = 0.05
-
-
-def fuzzy_graph(lists: DataFrame, key: str, count: int) -> DataFrame:
-    """Weigh lists of ``count`` neighbours: the nearest gets 1, and weights fall off to a sum of log2(count)."""
-
-    def weigh(column: pa.Array) -> pa.Array:
-        distances, lengths = unpack(column)
-        first = starts(lengths)
-        closest = np.minimum.reduceat(np.where(distances > 0, distances, np.inf), first)
-        beyond = np.maximum(distances - np.repeat(closest, lengths), 0)
-        beyond = (beyond / np.repeat(np.maximum.reduceat(beyond, first) + 1e-300, lengths)).astype(np.float32)
-        # Bisect on the logarithm of each point's rate of decay.
-        low, high = (np.full(len(lengths), bound, dtype=np.float32) for bound in LOG_DECAY_RANGE)
-        for _ in range(BISECTIONS):
-            middle = (low + high) / 2
-            weights = np.exp(-np.minimum(beyond * np.repeat(np.exp(middle), lengths), MAX_DECAY))
-            too_heavy = np.add.reduceat(weights, first) > math.log2(count)
-            low, high = np.where(too_heavy, middle, low), np.where(too_heavy, high, middle)
-        return pack(weights, lengths)
-
-    weights = F.arrow_udf(weigh, "ARRAY<FLOAT>")("distances").alias("weights")
-    return lists.where("size(neighbours) > 0").select(key, "neighbours", weights)
-
-
-def combine_graphs(
-    one: DataFrame, other: DataFrame, key: str, how: Literal["union", "intersection"], count: int
-) -> DataFrame:
-    """The fuzzy union or intersection of two graphs, weighed anew as if each point had ``count`` neighbours.
-
-    In an intersection, an edge that one graph lacks counts half as much there as the point's weakest edge. Edges of
-    both graphs thus prevail, yet no point is left without any.
-    """
+JITTER = 0.02
+MESH_CELLS = 128
+EDGES_PER_TASK = 4_000_000
+# In an intersection, an edge that one graph lacks has this weight there, so that no point is left without any.
+ABSENT_WEIGHT = 0.02
+
+_CORNERS = tuple(product((0, 1), repeat=2))
 
-    def merge(*columns: pa.Array) -> pa.Array:
-        (tails_one, lengths_one), (weights_one, _) = map(unpack, columns[:2])
-        (tails_other, lengths_other), (weights_other, _) = map(unpack, columns[2:])
-        names, tails = np.unique(np.r_[tails_one, tails_other], return_inverse=True)
-        heads = np.r_[owners(lengths_one), owners(lengths_other)]
-        edges, slots = np.unique(heads * len(names) + tails, return_inverse=True)
-        heads, tails = np.divmod(edges, len(names))
 
-        def spread(weights: np.ndarray, lengths: np.ndarray, own_slots: np.ndarray) -> np.ndarray:
-            absent = np.minimum.reduceat(weights, starts(lengths)) / 2 * (how == "intersection")
-            filled = absent[heads].astype(float)
-            filled[own_slots] = weights
-            return filled
+def fuzzy_graph(lists: DataFrame, key: str) -> DataFrame:
+    """The symmetric graph of neighbour lists.
+
+    Within a list, weights fall from 1 for the nearest to 1/e for the farthest. An edge that both its ends list gets
+    the fuzzy union of their weights.
+    """
+    ends = named(head=key, nearest="get(distances, 0)", farthest="try_element_at(distances, -1)")
+    edges = lists.select(*ends, F.inline(F.arrays_zip("neighbours", "distances")).alias("tail", "distance"))
+    weighed = edges.select("*", *named(weight="exp(-nvl(try_divide(distance - nearest, farthest - nearest), 0))"))
+    return _union(weighed.selectExpr("stack(2, head, tail, tail, head) AS (head, tail)", "weight"))
 
-        first = spread(weights_one, lengths_one, slots[: len(tails_one)])
-        second = spread(weights_other, lengths_other, slots[len(tails_one) :])
-        combined = first * second if how == "intersection" else first + second - first * second
-        lists = [pack(values, np.bincount(heads)) for values in (names[tails], 1 - np.log(combined))]
-        return pa.StructArray.from_arrays(lists, ["neighbours", "distances"])
 
-    both = one.join(other.toDF(key, "other_neighbours", "other_weights"), key)
-    merged = F.arrow_udf(merge, "neighbours ARRAY<BIGINT>, distances ARRAY<DOUBLE>")(*both.columns[1:])
-    return fuzzy_graph(both.select(key, merged.alias("merged")).select(key, "merged.*"), key, count)
+def combine_graphs(one: DataFrame, other: DataFrame, how: Literal["union", "intersection"]) -> DataFrame:
+    """The fuzzy union or intersection of two graphs."""
+    both = union_all([one, other])
+    if how == "union":
+        return _union(both)
+    in_both = f"max(weight) * if(count(*) > 1, min(weight), {ABSENT_WEIGHT})"
+    return both.groupBy("head", "tail").agg(*named(weight=in_both))
 
 
-def lay_out(graph: DataFrame, start: DataFrame, key: str, points_per_tile: int = POINTS_PER_TILE) -> DataFrame:
+def lay_out(graph: DataFrame, start: DataFrame, key: str, spread: float, steps: int = STEPS) -> DataFrame:
     """Move points from their ``x`` and ``y`` in ``start`` toward their neighbours and away from all other points.
 
-    Each task descends on one tile of the starting layout. During a sweep it sees other tiles as they were before it:
-    its points' neighbours there exactly, and the rest through a sample of landmarks. Between sweeps, positions are
-    exchanged.
+    Each step joins all edges to the positions of their ends and sums the pulls per point. Only the mesh, whose size is
+    fixed, passes through one machine. The result is centred, and scaled to the standard deviation ``spread``.
     """
-    shaken = {axis: f"{axis} + xxhash64('{axis}', {key}) / pow(2, 63) * {JITTER}" for axis in "xy"}
-    points = materialize(start.select(key, *named(**shaken)), "layout")
-    count = points.count()
-    tiling = Tiling.fit(points, ["x", "y"], count, math.ceil(count / points_per_tile))
-    drawn = graph.select(key, F.arrow_udf(_draw_edges, "ARRAY<BIGINT>")("neighbours", "weights").alias("tails"))
-    edges = tiling.assign(points).join(drawn, key, "left")
-    tails_or_itself = f"nvl(tails, array_repeat({key}, {EDGE_DRAWS}))"
-    edges = materialize(edges.select("tile", key, *named(tails=tails_or_itself)), "edges")
-
-    landmarks = numbers(points.select(key).orderBy(F.xxhash64(key)).limit(LANDMARKS).toArrow()[key])
-    everywhere = f"explode(from_json('{landmarks.tolist()}', 'ARRAY<BIGINT>')) AS {key}"
-    watched = edges.selectExpr("tile", f"explode(array_append(array_distinct(tails), {key})) AS {key}")
-    watched = watched.unionByName(edges.select("tile").distinct().selectExpr("tile", everywhere))
-    watched = materialize(watched.distinct(), "watched")
-
-    # A lone tile has no positions to exchange.
-    for steps in np.array_split(np.arange(STEPS), SWEEPS if tiling.tiles > 1 else 1):
-        tiles = tiling.group(edges).cogroup(tiling.group(watched.join(points, key)))
-        moved = tiles.applyInArrow(_descent(key, steps, count, landmarks), f"{key} BIGINT, x DOUBLE, y DOUBLE")
-        points = materialize(moved, "layout")
-    return points
-
-
-def _draw_edges(neighbour_lists: pa.Array, weight_lists: pa.Array) -> pa.Array:
-    """Neighbours at even steps along each point's running weight, so that each is drawn in proportion to its weight."""
-    (neighbours, lengths), (weights, _) = unpack(neighbour_lists), unpack(weight_lists)
-    running = np.r_[0, np.cumsum((weights * 2**30).astype(np.int64) + 1)]
-    before, after = running[starts(lengths), None], running[np.cumsum(lengths), None]
-    draws = before + (after - before) * np.arange(1, 2 * EDGE_DRAWS, 2) // (2 * EDGE_DRAWS)
-    return pack(neighbours[np.searchsorted(running, draws, side="right") - 1])
-
-
-def _descent(key: str, steps: np.ndarray, count: int, landmarks: np.ndarray) -> Callable[..., pa.Table]:
-    """Some steps of gradient descent on one tile. Positions are complex numbers."""
-
-    def descend(edges: pa.Table, watched: pa.Table) -> pa.Table:
-        edges, watched = edges.sort_by(key), watched.sort_by(key)
-        keys = numbers(watched[key])
-        positions = (numbers(watched["x"]) + 1j * numbers(watched["y"])).astype(np.complex64)
-        own = np.searchsorted(keys, numbers(edges[key]))
-        tails = np.searchsorted(keys, unpack(edges["tails"])[0]).reshape(len(own), EDGE_DRAWS).T.copy()
-        distant = positions[np.setdiff1d(np.searchsorted(keys, landmarks), own)]
-        random = np.random.default_rng([steps[0], edges["tile"][0].as_py()])
-
-        for step, repulsion in zip(steps.tolist(), np.geomspace(*REPULSION, STEPS)[steps].tolist()):
-            here = positions[own]
-            stride = EDGE_DRAWS // PULLS_PER_STEP
-            to_tails = positions[tails[step % stride :: stride]] - here
-            pull = (to_tails * (1 / (1 + np.abs(to_tails) ** 2))).mean(axis=0)
-
-            nearby = random.binomial(len(own), len(own) / count) if len(distant) else len(own)
-            others = np.r_[random.choice(here, nearby), random.choice(distant, len(own) - nearby)]
-            shifts = random.integers(len(own), size=PUSHES_PER_STEP)
-            away = here - np.stack([np.roll(others, shift) for shift in shifts])
-            apart = np.abs(away) + 1e-3
-            force = np.minimum(repulsion / PUSHES_PER_STEP / (apart * (1 + apart**2)), MAX_PUSH)
-            positions[own] = here + FIRST_RATE * (1 - step / STEPS) * (pull + (away * (force / apart)).sum(axis=0))
-
-        moved = positions[own].astype(complex)
-        return pa.table({key: edges[key], "x": moved.real, "y": moved.imag})
-
-    return descend
+    graph = materialize(graph, "graph")
+    edges, total_weight = graph.agg(*named(edges="count(*)", total="nvl(sum(weight), 0)")).first()
+    by_head = materialize(graph.repartition(task_count(graph.sparkSession, edges, EDGES_PER_TASK), "head"), "edges")
+    release(graph)
+    shaken = {axis: f"{axis} + xxhash64('{axis}', head) / pow(2, 63) * {JITTER}" for axis in "xy"}
+    points = _rescaled(materialize(start.select(*named(head=key), "x", "y"), "start"), START_SPREAD)
+    points = points.select("head", *named(**shaken, move_x="0D", move_y="0D"))
+    for step in range(steps if edges else 0):
+        rate = literal(min(1.0, 2.5 * (1 - step / steps)))
+        forces = _with_push(points, total_weight).join(_pulls(by_head, points), "head", "left")
+        moves = {
+            f"move_{axis}": f"{MOMENTUM} * move_{axis} + nvl({rate} * (pull_{axis} + push_{axis}) / stiffness, 0)"
+            for axis in "xy"
+        }
+        moved = forces.select("head", "x", "y", *named(**moves))
+        moved = materialize(moved.select("head", *named(x="x + move_x", y="y + move_y"), *moves), "layout")
+        release(points)
+        points = moved
+    release(by_head)
+    return _rescaled(points, spread).withColumnRenamed("head", key)
+
+
+def _union(edges: DataFrame) -> DataFrame:
+    either = "sum(weight) - if(count(*) > 1, min(weight) * max(weight), 0)"
+    return edges.groupBy("head", "tail").agg(*named(weight=either))
+
+
+def _rescaled(points: DataFrame, spread: float) -> DataFrame:
+    *means, variance = points.selectExpr("avg(x)", "avg(y)", "(var_pop(x) + var_pop(y)) / 2").first()
+    factor = literal(spread / variance**0.5 if variance else 1.0)
+    return points.select("head", *named(**{a: f"({a} - {literal(mean)}) * {factor}" for a, mean in zip("xy", means)}))
+
+
+def _pulls(edges: DataFrame, points: DataFrame) -> DataFrame:
+    """Per point, the force of its edges, and their ``stiffness``, by which a force is turned into a distance."""
+    tails = points.select(*named(tail="head", tail_x="x", tail_y="y"))
+    spring = named(spring="weight / (1 + (tail_x - x) * (tail_x - x) + (tail_y - y) * (tail_y - y))")
+    stretched = edges.join(tails, "tail").join(points.select("head", "x", "y"), "head").select("*", *spring)
+    pulls = {f"pull_{axis}": f"sum(spring * (tail_{axis} - {axis}))" for axis in "xy"}
+    return stretched.groupBy("head").agg(*named(**pulls, stiffness="sum(spring + weight / 1000)"))
+
+
+def _with_push(points: DataFrame, total_weight: float) -> DataFrame:
+    """Add the repulsion of all points: each is shared among the corners of its cell, and reads the field there."""
+    cell = 2.01 * points.selectExpr("max(greatest(abs(x), abs(y)))").first()[0] / MESH_CELLS
+    on_mesh = points.select("*", *named(**{f"at_{a}": f"{a} / {literal(cell)} + {MESH_CELLS // 2}" for a in "xy"}))
+    on_mesh = on_mesh.select("*", *named(column="int(at_x)", row="int(at_y)"))
+    shares = [f"abs(at_x - column - {1 - right}) * abs(at_y - row - {1 - up})" for right, up in _CORNERS]
+    sums = {f"share_{corner}": f"sum({share})" for corner, share in enumerate(shares)}
+    cells = on_mesh.groupBy("column", "row").agg(*named(**sums)).toArrow()
+
+    corners = [(numbers(cells["column"]) + right, numbers(cells["row"]) + up) for right, up in _CORNERS]
+    masses = np.zeros((2 * MESH_CELLS + 2,) * 2)
+    for nodes, mass in zip(corners, matrix(cells, list(sums)).T):
+        masses[nodes] += mass
+    field = _field(masses, cell) * total_weight
+    at_corners, pushes = cells.select(["column", "row"]), {}
+    for axis, component in zip("xy", (field.real, field.imag)):
+        for corner, nodes in enumerate(corners):
+            at_corners = at_corners.append_column(f"field_{axis}{corner}", pa.array(component[nodes]))
+        pushes[f"push_{axis}"] = " + ".join(f"field_{axis}{corner} * {share}" for corner, share in enumerate(shares))
+    mesh = F.broadcast(points.sparkSession.createDataFrame(at_corners))
+    return on_mesh.join(mesh, ["column", "row"]).select(*points.columns, *named(**pushes))
+
+
+def _field(masses: np.ndarray, cell: float) -> np.ndarray:
+    """The repulsion at each node as a complex number, over all pairs' affinities. Half the mesh is margin."""
+    along = np.fft.fftfreq(len(masses), 1 / len(masses)) * cell
+    offsets = along[:, None] + 1j * along
+    affinity, spectrum = 1 / (1 + np.abs(offsets) ** 2), np.fft.fft2(masses)
+    total = (np.fft.ifft2(spectrum * np.fft.fft2(affinity)).real * masses).sum()
+    return np.fft.ifft2(spectrum * np.fft.fft2(offsets * affinity**2)) / total

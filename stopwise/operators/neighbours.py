@@ -5,14 +5,14 @@ A neighbour list is a row with the arrays ``neighbours`` (keys) and ``distances`
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stopwise.functions.expressions import named
-from stopwise.operators.arrays import matrix, pack, starts, unpack
+from stopwise.operators.arrays import matrix, pack, unpack
 from stopwise.operators.joins import lookup
 from stopwise.operators.ranking import first_per_key
 from stopwise.operators.tiling import Tiling
@@ -49,11 +49,12 @@ def euclidean_neighbours(
         lists = search(residents, residents)
         distances, lengths = unpack(lists["distances"])
         bounds = np.where(lengths > count, distances[np.cumsum(lengths) - 1], np.inf)
-        home, visits = residents["tile"][0].as_py(), [[] for _ in bounds]
-        for tile, visitors in tiling.reached(matrix(residents, axes), bounds):
-            for visitor in visitors if tile != home else ():
-                visits[visitor].append(tile)
-        return lists.append_column("visits", pa.array(visits, pa.list_(pa.int32())))
+        home = residents["tile"][0].as_py()
+        tiles, visitors = zip(*tiling.reached(matrix(residents, axes), bounds))
+        tiles, visitors = np.repeat(np.int32(tiles), [len(some) for some in visitors]), np.concatenate(visitors)
+        tiles, visitors = tiles[tiles != home], visitors[tiles != home]
+        visits = pack(tiles[np.argsort(visitors, kind="stable")], np.bincount(visitors, minlength=len(bounds)))
+        return lists.append_column("visits", visits)
 
     at_home = tiling.group(tiling.assign(places)).applyInArrow(search_at_home, f"{schema}, visits ARRAY<INT>")
     at_home = materialize(at_home, "neighbours")
@@ -107,25 +108,12 @@ def representatives(points: DataFrame, key: str, columns: Sequence[str], count:
 
 def merge_lists(lists: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     """Merge each group's few lists into that of its ``count`` nearest neighbours, each at its least distance."""
-    gathered = (
-        lists.groupBy(*by)
-        .agg(*named(parts="collect_list(struct(neighbours, distances))"))
-        .select(*by, *named(neighbours="flatten(parts.neighbours)", distances="flatten(parts.distances)"))
-    )
-
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            (keys, lengths), (distances, _) = unpack(batch["neighbours"]), unpack(batch["distances"])
-            chosen = []
-            for start, length in zip(starts(lengths), lengths):
-                order = start + np.argsort(distances[start : start + length], kind="stable")
-                distinct = order[np.unique(keys[order], return_index=True)[1]]
-                chosen.append(distinct[np.argsort(distances[distinct], kind="stable")[:count]])
-            kept, lengths = np.concatenate(chosen), np.array([len(part) for part in chosen])
-            shortened = batch.select(by).append_column("neighbours", pack(keys[kept], lengths))
-            yield shortened.append_column("distances", pack(distances[kept], lengths))
-
-    return gathered.mapInArrow(shorten, gathered.schema.toNullable())
+    entries = "sort_array(flatten(collect_list(arrays_zip(distances, neighbours))))"
+    gathered = lists.groupBy(*by).agg(*named(entries=entries))
+    # A neighbour's first entry is the one with its least distance. The one-element array names the keys only once.
+    firsts = f"transform(slice(array_distinct(keys), 1, {count}), key -> entries[int(array_position(keys, key)) - 1])"
+    shortened = gathered.selectExpr(*by, f"explode(transform(array(entries.neighbours), keys -> {firsts})) AS kept")
+    return shortened.select(*by, "kept.neighbours", "kept.distances")
 
 
 def without_self(lists: DataFrame, key: str, count: int) -> DataFrame:

@@ -1,199 +1,144 @@
 """Projection onto the two main directions of variation, for vectors with a dense part and a wide, sparse 0/1 part.
 
-The sparse part grows with the data, so its covariance matrix can't be held anywhere. But rare positions carry little
-variance: the matrix of the most frequent ones is gathered in one pass, along with a bound on what all others could add.
-If that bound doesn't prove the result good enough, the directions are found by iterating over all positions in Spark.
+The sparse part grows with the data, so neither its covariance matrix nor a direction fits on one machine. Both are
+tables. One pass over the rows sums the products of positions that occur together; subspace iteration then works on that
+much smaller table, and collects only matrices of the ``BLOCK`` size. All sums are exact, so every run gives the same
+result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from stopwise.errors import ConvergenceError
 from stopwise.functions.aggregates import exact_sum
 from stopwise.functions.expressions import literal, named
-from stopwise.operators.arrays import matrix, numbers, owners, places, unpack
-from stopwise.operators.distributions import most_frequent
-from stopwise.runtime.scratch import materialize
-
-FREQUENT_POSITIONS = 1536
-# The projections keep at least this share of the greatest possible variance.
-KEPT_VARIANCE = 0.99
+from stopwise.operators.joins import union_all
+from stopwise.runtime.scratch import materialize, release
+
+# The iteration improves this many directions at once, and multiplies them this often between two looks at them.
+BLOCK = tuple(f"v{index}" for index in range(10))
+PRODUCTS_PER_LOOK = 3
+# A direction has settled once the covariance matrix turns it by less than this, in radians.
+SETTLED = 0.01
+MAX_LOOKS = 60
 NO_VARIANCE = 1e-12
 
-# The iteration improves this many directions at once, until the variance of the best two grows by less than SETTLED.
-BLOCK = tuple(f"v{index}" for index in range(8))
-SETTLED = 1e-4
-MAX_ITERATIONS = 60
+# Dense columns take the positions -1, -2 and so on. At this one, a direction notes its product with the mean vector.
+_MEAN = -(1 << 30)
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Mean and covariance of a frame's ``dense`` columns, followed by the ``frequent`` entries of its ``positions``.
-
-    ``rare_variance`` bounds the variance in any direction among the other positions. Sums over positions are whole
-    numbers, so those entries are the same, to the last bit, on every run.
-    """
+    """The mean ``value`` of the product of every two entries, at ``position`` and ``other``, that occur together."""
 
     frame: DataFrame
     key: str
     dense: tuple[str, ...]
-    frequent: np.ndarray
-    mean: np.ndarray
-    covariance: np.ndarray
-    rare_variance: float
+    products: DataFrame
 
     @classmethod
-    def of(cls, frame: DataFrame, key: str, dense: Sequence[str] = (), limit: int = FREQUENT_POSITIONS) -> Moments:
-        """Measure a frame that has a unique ``key`` and is cheap to read again."""
-        top = most_frequent(frame, "positions", limit + 1)
-        frequent = np.sort(np.array([position for position, _ in top[:limit]], dtype=int))
-        products, rare_per_row = _sums_of_products(frame, tuple(dense), frequent)
-        rows = max(products[0, 0], 1)
-        mean = products[0, 1:] / rows
-        covariance = products[1:, 1:] / rows - np.outer(mean, mean)
-        rare_share = top[limit][1] / rows if len(top) > limit else 0.0
-        return cls(frame, key, tuple(dense), frequent, mean, covariance, rare_per_row * rare_share)
-
-    def project(self, dense: bool = True, sparse: bool = True, spread: float | None = None) -> DataFrame:
+    def of(cls, frame: DataFrame, key: str, dense: Sequence[str] = ()) -> Moments:
+        """Measure a frame with ``positions`` that has a unique ``key`` and is cheap to read again."""
+        with_one = f"array_append(entries, struct({_MEAN} AS position, 1D AS value))"
+        pairs = (
+            frame.select(*named(entries=_entries(dense)))
+            .selectExpr("entries", "inline(entries) AS (position, own)")
+            .selectExpr("position", "own", f"inline({with_one}) AS (other, value)")
+        )
+        # Most products are 1, and counting them is much cheaper than a fixed-point sum.
+        total = f"count_if(own * value = 1) + nvl(double({exact_sum('nullif(own * value, 1)')}), 0)"
+        means = pairs.groupBy("position", "other").agg(*named(value=f"({total}) / {frame.count()}"))
+        return cls(frame, key, tuple(dense), materialize(means, "products"))
+
+    def project(
+        self, dense: bool = True, sparse: bool = True, spread: float | None = None, max_looks: int = MAX_LOOKS
+    ) -> DataFrame:
         """The frame with the centred projections ``x`` and ``y`` of the chosen parts of its vectors.
 
         With ``spread``, both axes are scaled to that standard deviation. A direction that doesn't exist gives 0.
+        Raises ``ConvergenceError`` if the directions haven't settled after ``max_looks``.
         """
-        chosen = np.flatnonzero(np.repeat([dense, sparse], [len(self.dense), len(self.frequent)]))
-        variances, directions = _main_directions(self.covariance[np.ix_(chosen, chosen)], spread)
-        if sparse and variances.sum() < KEPT_VARIANCE * (variances.sum() + 2 * self.rare_variance):
-            return _project_by_iteration(self.frame, self.key, self.dense if dense else (), spread)
-
-        loadings = np.zeros((len(self.mean), 2))
-        loadings[chosen] = directions
-        of_dense, of_sparse = np.split(loadings, [len(self.dense)])
-        frame, terms, weights = self.frame, list(self.dense), of_dense
-        if sparse:
-            frame = frame.withColumn("_sparse", _sum_of_loadings(self.frequent, of_sparse))
-            terms, weights = [*terms, "_sparse.x", "_sparse.y"], np.vstack([weights, np.eye(2)])
-        x, y = _combinations(terms, weights, self.mean @ loadings)
-        return frame.select(*self.frame.columns, *named(x=x, y=y))
-
-
-def _slots(positions: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Each position's index among the frequent ones; one past the last for a rare position."""
-    return np.where(np.isin(positions, frequent), np.searchsorted(frequent, positions), len(frequent))
-
-
-def _sums_of_products(frame: DataFrame, dense: tuple[str, ...], frequent: np.ndarray) -> tuple[np.ndarray, int]:
-    """The sum of the rows' outer products of (1, dense values, frequent flags), and the most rare flags in a row."""
-    lead = 1 + len(dense)
-    side = lead + len(frequent) + 1
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, rare_per_row = np.zeros(side * side), 0
-        for batch in batches:
-            # Each row becomes a few pairs of matrix slot and value, padded with zeros to a common length.
-            positions, lengths = unpack(batch["positions"])
-            slots = np.zeros((batch.num_rows, lead + lengths.max(initial=0)), dtype=int)
-            values = np.zeros(slots.shape)
-            slots[:, :lead] = np.arange(lead)
-            values[:, :lead] = np.column_stack([np.ones(batch.num_rows), matrix(batch, dense)])
-            flags = owners(lengths), lead + places(lengths)
-            slots[flags], values[flags] = lead + _slots(positions, frequent), 1
-
-            cells = slots[:, :, None] * side + slots[:, None]
-            np.add.at(sums, cells.ravel(), (values[:, :, None] * values[:, None]).ravel())
-            rare_per_row = max(rare_per_row, (slots == side - 1).sum(axis=1).max(initial=0))
-        filled = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": filled, "total": sums[filled], "rare": np.full(len(filled), rare_per_row)})
-
-    gathered = (
-        frame.select(*dense, "positions")
-        .mapInArrow(partial_sums, "cell BIGINT, total DOUBLE, rare BIGINT")
-        .groupBy("cell")
-        .agg(*named(total="sum(total)", rare="max(rare)"))
-        .toArrow()
-    )
-    products = np.zeros(side * side)
-    products[numbers(gathered["cell"])] = numbers(gathered["total"])
-    return products.reshape(side, side)[:-1, :-1], int(numbers(gathered["rare"]).max(initial=0))
-
-
-def _main_directions(covariance: np.ndarray, spread: float | None) -> tuple[np.ndarray, np.ndarray]:
-    """The two greatest variances and their directions, each with its greatest entry positive."""
-    variances, directions = np.zeros(2), np.zeros((len(covariance), 2))
-    values, vectors = np.linalg.eigh(covariance)
-    for axis, value, vector in zip(range(2), values[::-1], vectors.T[::-1]):
-        if value > NO_VARIANCE:
-            sign = np.sign(vector[np.argmax(np.abs(vector))])
-            variances[axis] = value
-            directions[:, axis] = vector * sign * (1 if spread is None else spread / np.sqrt(value))
-    return variances, directions
-
-
-def _sum_of_loadings(frequent: np.ndarray, loadings: np.ndarray) -> Column:
-    with_rare = np.vstack([loadings, np.zeros(2)])
-
-    def total(lists: pa.Array) -> pa.Array:
-        positions, lengths = unpack(lists)
-        terms = with_rare[_slots(positions, frequent)]
-        sums = [np.bincount(owners(lengths), terms[:, axis], len(lengths)).astype(float) for axis in range(2)]
-        return pa.StructArray.from_arrays(sums, ["x", "y"])
-
-    return F.arrow_udf(total, "x DOUBLE, y DOUBLE")("positions")
-
-
-def _combinations(terms: Sequence[str], weights: np.ndarray, offsets: np.ndarray) -> list[str]:
-    """SQL for each column of ``terms @ weights - offsets``."""
-    return [
-        " + ".join([*(f"{term} * {literal(weight)}" for term, weight in zip(terms, column)), literal(0.0 - offset)])
-        for column, offset in zip(weights.T, offsets, strict=True)
-    ]
-
-
-def _project_by_iteration(frame: DataFrame, key: str, dense: Sequence[str], spread: float | None) -> DataFrame:
-    """Subspace iteration. Directions and scores are tables, and only matrices of the ``BLOCK`` size are collected."""
-    flags = "transform(positions, position -> struct(position, 1D AS value))"
-    # Dense columns take negative positions, which no flag has.
+        chosen = f"if(position < 0, {dense}, {sparse}) AND (other = {_MEAN} OR if(other < 0, {dense}, {sparse}))"
+        directions, plane, centre = _main_directions(self.products.where(chosen), spread, max_looks)
+        loadings = directions.select("position", *named(**dict(zip("xy", _combinations(plane)))))
+        sums = (
+            self.frame.selectExpr(self.key, f"inline({_entries(self.dense)})")
+            .join(loadings, "position")
+            .groupBy(self.key)
+            .agg(*named(**{axis: f"double({exact_sum(f'value * {axis}')})" for axis in "xy"}))
+        )
+        centred = {axis: f"nvl({axis}, 0) - {literal(offset)}" for axis, offset in zip("xy", centre @ plane)}
+        return self.frame.join(sums, self.key, "left").select(*self.frame.columns, *named(**centred))
+
+
+def _entries(dense: Sequence[str]) -> str:
     measures = [f"array(struct({~index} AS position, double({name}) AS value))" for index, name in enumerate(dense)]
-    entries = frame.selectExpr(key, f"inline_outer(concat({', '.join([flags, *measures])}))")
-
-    def multiply(factor: DataFrame, columns: Sequence[str], on: str, by: str) -> DataFrame:
-        sums = (f"nvl(double({exact_sum(f'value * ({column})')}), 0)" for column in columns)
-        product = entries.join(factor, on, "left").groupBy(by).agg(*named(**dict(zip(BLOCK, sums, strict=True))))
-        return materialize(product.where(f"{by} IS NOT NULL"), "subspace")
-
-    noise = {name: f"xxhash64({literal(name)}, position) / pow(2, 63)" for name in BLOCK}
-    directions = entries.select("position").dropna().distinct().select("position", *named(**noise))
-    directions, captured = materialize(directions, "subspace"), 0.0
-    for _ in range(MAX_ITERATIONS):
-        _, products, width = _block_moments(directions)
-        basis = _orthonormalising(products * width)
-        scores = multiply(directions, BLOCK, on="position", by=key)
-        mean, products, rows = _block_moments(scores)
-        variances, plane = _main_directions(basis.T @ (products - np.outer(mean, mean)) @ basis, spread)
-        if variances.sum() <= captured * (1 + SETTLED):
-            break
-        captured = variances.sum()
-        # The scale keeps the entries of the next directions near 1, where fixed-point sums are precise.
-        step = basis * np.sqrt(width) / (rows * variances[0])
-        directions = multiply(scores, _combinations(BLOCK, step, mean @ step), on=key, by="position")
-
-    x, y = _combinations(BLOCK, basis @ plane, mean @ basis @ plane)
-    return frame.join(scores.select(key, *named(x=x, y=y)), key).select(*frame.columns, "x", "y")
-
-
-def _block_moments(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """The means of the block's columns, the means of their products, and the number of rows."""
-    terms = ", ".join(exact_sum(f"{left} * {right}") for left in ("1", *BLOCK) for right in BLOCK)
-    sums, count = rows.selectExpr(f"array({terms})", "count(*)").first()
-    means = np.array(sums, dtype=float).reshape(-1, len(BLOCK)) / count
-    return means[0], means[1:], count
+    return f"concat({', '.join(['transform(positions, position -> struct(position, 1D AS value))', *measures])})"
+
+
+def _covariance(products: DataFrame) -> DataFrame:
+    """A sparse matrix that acts on directions like the covariance matrix, and keeps their ``_MEAN`` entry true."""
+    rows = products.selectExpr("position", "other", f"if(other = {_MEAN}, -value, value) AS value")
+    means = products.where(f"other = {_MEAN}").selectExpr("position", "value AS mean")
+    mean_row = rows.join(means, "position").groupBy("other").agg(*named(value=f"double({exact_sum('mean * value')})"))
+    return materialize(union_all([rows, mean_row.select("*", *named(position=str(_MEAN)))]), "covariance")
+
+
+def _main_directions(products: DataFrame, spread: float | None, max_looks: int):
+    """A block of directions, the two combinations of them with the most variance, and the block's mean projection."""
+    covariance = _covariance(products)
+    # Random directions, with more weight where there is more variance to find.
+    noise = named(**{name: f"xxhash64('{name}', position) / pow(2, 63) * sqrt(abs(value))" for name in BLOCK})
+    start = covariance.where("position = other").select("position", *noise)
+    directions = materialize(_times(covariance, start), "basis")
+    for _ in range(max_looks):
+        (lengths, actions, squares), centre = _inner_products(directions, _times(covariance, directions))
+        basis = _orthonormalising(lengths)
+        variances, turn = np.linalg.eigh(basis.T @ actions @ basis)
+        variances, best = variances[::-1], (basis @ turn)[:, ::-1]
+        exists = variances > NO_VARIANCE
+        variances, best = np.where(exists, variances, 1), best * exists
+        if (np.diag(best.T @ squares @ best) <= variances**2 * (1 + SETTLED**2) + NO_VARIANCE)[:2].all():
+            release(covariance)
+            return directions, (best if spread is None else best * spread / np.sqrt(variances))[:, :2], centre
+        # Each product scales a direction by about its variance. Dividing by that keeps fixed-point sums precise.
+        improved = directions.select("position", *named(**dict(zip(BLOCK, _combinations(best)))))
+        for _ in range(PRODUCTS_PER_LOOK):
+            improved = _times(covariance.withColumn("value", covariance["value"] / variances[1]), improved)
+        earlier, directions = directions, materialize(improved, "basis")
+        release(earlier)
+    raise ConvergenceError(f"the main directions haven't settled after {max_looks} looks")
+
+
+def _times(matrix: DataFrame, directions: DataFrame) -> DataFrame:
+    sums = named(**{name: f"double({exact_sum(f'value * {name}')})" for name in BLOCK})
+    return matrix.join(directions.withColumnRenamed("position", "other"), "other").groupBy("position").agg(*sums)
+
+
+def _inner_products(directions: DataFrame, images: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The matrices V'V, V'W and W'W of directions V and their images W, and the directions' ``_MEAN`` entries."""
+    block, size = f"array({', '.join(BLOCK)})", len(BLOCK)
+    both = directions.select("position", *named(v=block)).join(images.select("position", *named(w=block)), "position")
+    outer = [f"flatten(transform({a}, left -> transform({b}, right -> left * right)))" for a, b in ("vv", "vw", "ww")]
+    entries = f"if(position = {_MEAN}, v, concat({', '.join(outer)}))"
+    terms = both.selectExpr(f"position = {_MEAN} AS is_mean", f"posexplode({entries})")
+    totals = np.zeros((2, 3 * size * size))
+    for is_mean, place, total in terms.groupBy("is_mean", "pos").agg(*named(total=exact_sum("col"))).collect():
+        totals[int(is_mean), place] = total
+    return totals[0].reshape(3, size, size), totals[1, :size]
 
 
 def _orthonormalising(inner_products: np.ndarray) -> np.ndarray:
     """The matrix that makes directions with these inner products orthonormal, and dependent ones zero."""
     lengths, axes = np.linalg.eigh(inner_products)
-    return axes / np.sqrt(np.where(lengths > 1e-9 * lengths.max(), lengths, np.inf))
+    return axes / np.sqrt(np.where(lengths > 1e-10 * max(lengths.max(), 1), lengths, np.inf))
+
+
+def _combinations(weights: np.ndarray) -> list[str]:
+    """SQL for each column of ``BLOCK @ weights``."""
+    return [" + ".join(f"{name} * {literal(weight)}" for name, weight in zip(BLOCK, column)) for column in weights.T]

@@ -17,7 +17,8 @@ from stopwise.functions.expressions import literal, named
 from stopwise.operators.distributions import stack_columns
 from stopwise.runtime.scratch import materialize
 
-SEED_SAMPLE = 4096
+# The start is found on a grid of this many cells over the numbers, which sums up all rows.
+SEED_CELLS = 4096
 SEED_STEPS = 100
 
 
@@ -120,21 +121,33 @@ class _Problem:
         return prototypes
 
     def seeds(self, clusters: int) -> Prototypes:
-        """Distinct rows spread along the widest number, moved by k-means on a sample, which saves many passes."""
-        features = [*self.numeric, *self.categorical]
-        drawn = self.rows.select(*features).distinct().orderBy(F.xxhash64(*features)).take(SEED_SAMPLE)
-        sample = [self._as_prototype(row) for row in drawn]
-        if len(sample) <= clusters:
-            return dict(enumerate(sample))
-        values = np.array([row.means for row in sample])
+        """Cells spread along the widest number, moved by k-means on the sums of all cells, which saves many passes."""
+        clusters = min(clusters, self.rows.select(*self.numeric, *self.categorical).distinct().count())
+        if not clusters:
+            return {}
+        cells = self._cells()
+        values, sizes = np.array([cell.means for cell in cells]), np.array([cell.size for cell in cells])
         order = np.argsort(values[:, np.argmax(values.std(axis=0))], kind="stable")
-        picks = [part[len(part) // 2] for part in np.array_split(order, clusters)]
+        picks = [part[len(part) // 2] for part in np.array_split(order, min(clusters, len(cells)))]
         means = values[picks]
         for _ in range(SEED_STEPS):
             nearest = np.argmin(((values[:, None] - means) ** 2).sum(axis=2), axis=1)
             for cluster in np.unique(nearest):
-                means[cluster] = values[nearest == cluster].mean(axis=0)
-        return {cluster: Prototype(tuple(means[cluster]), sample[pick].modes) for cluster, pick in enumerate(picks)}
+                means[cluster] = np.average(values[nearest == cluster], axis=0, weights=sizes[nearest == cluster])
+        seeds = {place: Prototype(tuple(means[place]), tuple(cells[pick].modes)) for place, pick in enumerate(picks)}
+        return self.with_empty_restarted(seeds, clusters)
+
+    def _cells(self) -> list[Row]:
+        """Each occupied cell's ``size``, its ``means``, and the categories of one of its rows as ``modes``."""
+        bins = int(SEED_CELLS ** (1 / len(self.numeric)))
+        bounds = self.rows.selectExpr(*(f"struct(min({name}), max({name}))" for name in self.numeric)).first()
+        places = (
+            f"least(width_bucket({name}, {literal(low)}, {literal(high)}, {bins}), {bins})"
+            for name, (low, high) in zip(self.numeric, bounds, strict=True)
+        )
+        means, modes = ", ".join(map(repeatable_mean, self.numeric)), ", ".join(self.categorical)
+        sums = named(size="count(*)", means=f"array({means})", modes=f"min(array({modes}))")
+        return sorted(self.rows.groupBy(*named(cell=f"array({', '.join(places)})")).agg(*sums).collect())
 
     def _mismatches(self, prototype: Prototype) -> str:
         return " + ".join(f"int({name} <> {literal(mode)})" for name, mode in zip(self.categorical, prototype.modes))

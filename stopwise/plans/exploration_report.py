@@ -28,13 +28,16 @@ def explore_services(warehouse: Warehouse, now: datetime) -> DataFrame:
     scored = ScoreHistory(warehouse, SERVICES).attach_latest(study.clusters, SERVICES.key)
     report_table(warehouse, "points").overwrite(scored.select(*study.clusters.columns, "score_global"))
     points = report_table(warehouse, "points").read()
+    # Each score counts in its cluster and, under a null cluster, among all.
+    twice = points.selectExpr("explode(array(cluster, NULL)) AS cluster", "score_global")
+    scores = histogram(twice, "score_global", ["cluster"])
     parts = {
         "category_shares": lambda: study.category_shares,
         "target_counts": lambda: study.target_counts,
         "numeric_histograms": lambda: study.numeric_histograms,
         "cluster_sizes": lambda: cluster_sizes(points),
-        "score_histogram": lambda: histogram(points, "score_global"),
-        "cluster_score_histograms": lambda: histogram(points, "score_global", ["cluster"]),
+        "score_histogram": lambda: scores.where("cluster IS NULL").drop("cluster"),
+        "cluster_score_histograms": lambda: scores.where("cluster IS NOT NULL"),
     }
     list(concurrently(warehouse.spark, lambda name: report_table(warehouse, name).overwrite(parts[name]()), parts))
     return points

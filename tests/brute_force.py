@@ -66,3 +66,10 @@ def closeness(layout: np.ndarray, distances: np.ndarray, count: int = 15) -> flo
     """The mean true distance of each point's nearest points in a layout, as a share of the mean over all pairs."""
     nearest = np.argsort(euclidean(layout) + np.diag(np.full(len(layout), np.inf)), axis=1)[:, :count]
     return np.take_along_axis(distances, nearest, axis=1).mean() / distances.mean()
+
+
+def kept_neighbours(layout: np.ndarray, distances: np.ndarray, count: int) -> float:
+    """The share of each point's nearest points in a layout that are among its true nearest, ties included."""
+    itself = np.diag(np.full(len(layout), np.inf))
+    nearest = np.argsort(euclidean(layout) + itself, axis=1)[:, :count]
+    return (np.take_along_axis(distances, nearest, axis=1) <= np.sort(distances + itself)[:, count - 1, None]).mean()

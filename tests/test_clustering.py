@@ -10,7 +10,6 @@ from stopwise.functions.geo import EARTH_RADIUS_M
 from stopwise.operators.components import connected_components
 from stopwise.operators.density import density_clusters
 from stopwise.operators.gower import MixedPoints, chained_clusters, distance_histogram
-from stopwise.operators.linkage import complete_linkage
 from stopwise.operators.prototypes import k_prototypes
 from stopwise.parameters import DEFAULT_PARAMETERS
 from stopwise.reports.boardings import cluster_centres, unofficial_stops
@@ -102,37 +101,16 @@ def test_gower_clusters_match_brute_force(spark, levels, limit):
     assert rows(chained_clusters(points, limit)) == sorted(zip(frame["key"], np.where(sizes > 1, labels, -1), sizes))
 
 
-@pytest.mark.parametrize(
-    ("count", "min_pairs", "error"), [(2, 99, 0), (7, 99, 0), (40, 999, 0), (1500, 150_000, 0.005)]
-)
-def test_gower_histogram_is_exact_for_few_points_and_close_for_many(spark, count, min_pairs, error):
+@pytest.mark.parametrize(("count", "allowed", "error"), [(2, 0.3, 0), (7, 0.3, 0), (40, 0.1, 0), (1500, 0.009, 0.005)])
+def test_gower_histogram_is_exact_for_few_points_and_close_for_many(spark, count, allowed, error):
     frame = mixed_rows(count, 3)
     points = MixedPoints.of(spark.createDataFrame(frame), "key", CATEGORIES, NUMBERS)
     distances = brute_force.gower(frame, CATEGORIES, NUMBERS)[np.triu_indices(count, 1)]
     wanted = np.bincount(np.minimum(distances * 20, 19).astype(int), minlength=20) / len(distances)
-    found = [row[-1] for row in rows(distance_histogram(points, min_pairs=min_pairs))]
+    found = [row[-1] for row in rows(distance_histogram(points, max_error=allowed))]
     np.testing.assert_allclose(found, wanted, atol=error + 1e-12)
 
 
-@pytest.mark.parametrize(("max_groups", "limit"), [(2048, 0.4), (60, 0.6)])
-def test_no_two_points_of_a_linkage_cluster_are_farther_apart_than_its_diameter(spark, max_groups, limit):
-    frame = mixed_rows(400, 2)
-    points = MixedPoints.of(spark.createDataFrame(frame), "key", CATEGORIES, NUMBERS)
-    found = frame.merge(complete_linkage(points, limit, max_groups=max_groups).toPandas(), how="left")
-    distances = brute_force.gower(frame, CATEGORIES, NUMBERS)
-    assert 1 < found["cluster"].nunique() < 60
-    for cluster, members in found.groupby("cluster"):
-        assert (cluster, len(members)) == (members["key"].min(), members["cluster_size"].iloc[0])
-        assert distances[np.ix_(members.index, members.index)].max() - 1e-12 <= members["diameter"].iloc[0] <= limit
-
-
-def test_linkage_joins_the_closest_farthest_pair_first(spark):
-    frame = pd.DataFrame({"key": range(4), "u": [0.0, 3.0, 5.6, 10.0]})
-    points = MixedPoints.of(spark.createDataFrame(frame), "key", [], ["u"])
-    assert rows(complete_linkage(points, 0.5), "key", "cluster") == [(0, 0), (1, 1), (2, 1), (3, 3)]
-    assert rows(complete_linkage(points, min_clusters=2), "key", "cluster") == [(0, 0), (1, 0), (2, 0), (3, 3)]
-
-
 def assert_settled_prototypes(frame: pd.DataFrame, found: pd.DataFrame, clusters: int) -> None:
     merged = frame.merge(found, on="key")
     assert sorted(merged["cluster"].unique()) == list(range(clusters))

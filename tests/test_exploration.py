@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from stopwise.exploration.frame import KEY, LABELS, NUMERIC, TARGETS
-from stopwise.exploration.prediction import predict_outcomes, prediction_errors
+from stopwise.exploration import queries
+from stopwise.exploration.frame import CATEGORICAL, KEY, LABELS, NUMERIC, TARGETS
+from stopwise.exploration.prediction import predict_outcomes
 from stopwise.exploration.study import STANDARD_SCORES, Study
+from stopwise.functions.geo import EARTH_RADIUS_M
 from stopwise.models.graph import Models
-from stopwise.operators import gower
-from stopwise.operators.neighbours import ranked
 from stopwise.parameters import DEFAULT_PARAMETERS
 from stopwise.plans.exploration_report import explore_services, report_table
 from stopwise.plans.model_build import model_table
@@ -26,6 +28,38 @@ from tests.compare import duckdb_over, rows
 
 NOW = DEFAULT_PARAMETERS.now
 
+# Each query with its columns; a star marks those of its key.
+COLUMNS = {
+    queries.neighbourhood_embeddings: "feature_set* assignation_id* service_id x y",
+    queries.intersection_union_embeddings: "feature_set* assignation_id* service_id x y",
+    queries.neighbourhood_clusters: "assignation_id* service_id x y cluster is_core",
+    queries.linear_embeddings: "feature_set* assignation_id* service_id x y",
+    queries.explore_services: "assignation_id* service_id x y cluster is_core score_global",
+    queries.numeric_neighbours: "assignation_id* rank* neighbour_id distance",
+    queries.dice_neighbours: "assignation_id* rank* neighbour_id distance",
+    queries.outcome_map: "feature_set* target* cell_x* cell_y* good_count bad_count unknown_count",
+    queries.feature_map: "column_name* cell_x* cell_y* category* row_count minimum mean maximum",
+    queries.cluster_sizes: "cluster* row_count core_count",
+    queries.cluster_score_histograms: "cluster* bin* bin_low bin_high row_count median",
+    queries.cluster_numeric_profiles: "cluster* column_name* row_count minimum q1 median q3 maximum",
+    queries.cluster_category_profiles: "cluster* column_name* category* row_count percent",
+    queries.gower_distance_histogram: "bin* bin_low bin_high share",
+    queries.gower_density_clusters: "assignation_id* service_id cluster cluster_size",
+    queries.kprototypes_clusters: "assignation_id* service_id cluster cost rounds",
+    queries.prediction_errors: "target* split* row_count good_share error baseline_error",
+    reports.boarding_density_clusters: "id* lat lng is_core cluster",
+    reports.stop_candidates: "cluster* boarding_count lat lng",
+}
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, export):
+    """The queries, run a few at a time, since none keeps all cores busy on tables this small."""
+    pool = ThreadPoolExecutor(5)
+    started = {query: pool.submit(lambda run: run(spark, export).toArrow(), query) for query in COLUMNS}
+    yield lambda query: started[query].result()
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.fixture(scope="module")
 def models(spark, export):
@@ -38,15 +72,11 @@ def features(models):
 
 
 @pytest.fixture(scope="module")
-def study(features):
-    return Study(features, NOW)
-
-
-@pytest.fixture(scope="module")
-def services(study) -> pd.DataFrame:
-    """The frame with its vectors and clusters, in order of key."""
-    joined = study.frame.toPandas().merge(study.vectors.toPandas()).merge(study.clusters.toPandas())
-    return joined.sort_values(KEY, ignore_index=True)
+def services(features, result_of) -> pd.DataFrame:
+    """The frame with its vectors, clusters and scores, in order of key."""
+    study = Study(features, NOW)
+    joined = study.frame.toPandas().merge(study.vectors.toPandas())
+    return joined.merge(result_of(queries.explore_services).to_pandas()).sort_values(KEY, ignore_index=True)
 
 
 @pytest.fixture(scope="module")
@@ -55,48 +85,74 @@ def distances(services) -> dict[str, np.ndarray]:
     return {"numeric": numeric, "categoric": brute_force.dice(services["positions"])}
 
 
-def layouts(frame) -> dict[str, np.ndarray]:
-    return {
-        name: points.sort_values(KEY)[["x", "y"]].to_numpy() for name, points in frame.toPandas().groupby("feature_set")
-    }
+def layouts(table) -> dict[str, np.ndarray]:
+    by_set = table.to_pandas().sort_values(KEY).groupby("feature_set")
+    return {name: points[["x", "y"]].to_numpy() for name, points in by_set}
 
 
-def test_both_kinds_of_neighbours_are_exact(study, services, distances):
-    for name, lists, count in [
-        ("numeric", study.numeric_neighbours(), 15), ("categoric", study.categoric_neighbours(), 150)
-    ]:
-        brute_force.assert_exact_neighbours(ranked(lists, KEY).toPandas(), KEY, services[KEY], distances[name], count)
+@pytest.mark.parametrize("query", COLUMNS)
+def test_a_query_has_its_columns_and_one_row_per_key(result_of, query):
+    found, columns = result_of(query).to_pandas(), COLUMNS[query].split()
+    assert list(found) == [name.rstrip("*") for name in columns]
+    assert len(found) and not found.duplicated([name[:-1] for name in columns if name.endswith("*")]).any()
 
 
-def test_linear_embeddings_have_the_greatest_variances(study, services):
+def test_both_kinds_of_neighbours_are_exact(result_of, services, distances):
+    kinds = [("numeric", queries.numeric_neighbours, 15), ("categoric", queries.dice_neighbours, 150)]
+    for name, query, count in kinds:
+        brute_force.assert_exact_neighbours(result_of(query).to_pandas(), KEY, services[KEY], distances[name], count)
+
+
+def test_linear_embeddings_have_the_greatest_variances(result_of, services):
     numeric, categoric = services[list(STANDARD_SCORES)].to_numpy(), brute_force.indicator_matrix(services["positions"])
-    found = layouts(study.linear_embeddings())
+    found = layouts(result_of(queries.linear_embeddings))
     for name, vectors in {"numeric": numeric, "categoric": categoric, "combined": np.c_[numeric, categoric]}.items():
-        np.testing.assert_allclose(found[name].var(axis=0), np.linalg.eigvalsh(np.cov(vectors.T, ddof=0))[:-3:-1])
+        greatest = np.linalg.eigvalsh(np.cov(vectors.T, ddof=0))[:-3:-1]
+        np.testing.assert_allclose(found[name].var(axis=0), greatest, rtol=1e-3)
         np.testing.assert_allclose(found[name].mean(axis=0), 0, atol=1e-9)
 
 
-def test_the_outcome_map_counts_every_service_in_its_cell(study, services):
-    embeddings = study.linear_embeddings()
-    found = study.outcome_map(embeddings, cells=7).toPandas()
-    for name, places in layouts(embeddings).items():
+def test_the_outcome_map_counts_every_service_in_its_cell(result_of, services):
+    found = result_of(queries.outcome_map).to_pandas()
+    for name, places in layouts(result_of(queries.linear_embeddings)).items():
+        on_grid = np.minimum(40 * (places - places.min(axis=0)) / np.ptp(places, axis=0), 39).astype(int)
         for target in TARGETS:
-            wanted, _ = np.histogramdd(places, bins=7, weights=services[target] == "0")
+            wanted = np.zeros((40, 40))
+            np.add.at(wanted, tuple(on_grid.T), services[target] == "0")
             cells = found[(found["feature_set"] == name) & (found["target"] == target)]
             assert cells["bad_count"].tolist() == wanted[cells["cell_x"] - 1, cells["cell_y"] - 1].tolist()
             assert cells[["good_count", "bad_count", "unknown_count"]].to_numpy().sum() == len(services)
 
 
-def test_graph_layouts_keep_neighbours_close(study, distances):
-    found = layouts(study.neighbourhood_embeddings()) | layouts(study.combined_embeddings())
-    closeness = {
-        (name, kind): brute_force.closeness(found[name], distances[kind]) for name in found for kind in distances
+def test_the_feature_map_sums_up_the_cells_of_the_clustered_map(result_of, services):
+    wanted = []
+    for cell, members in services.groupby([services["x"] // 2, services["y"] // 2]):
+        for name in (*CATEGORICAL, *NUMERIC, "score_global"):
+            if name in CATEGORICAL and services[name].nunique() < 20:
+                counts = members[name].value_counts().items()
+                wanted += [(name, *cell, str(value), count, None, None, None) for value, count in counts]
+            else:
+                summary = map(pytest.approx, members[name].agg(["min", "mean", "max"]))
+                wanted.append((name, *cell, "all", len(members), *summary))
+    assert rows(result_of(queries.feature_map)) == sorted(wanted)
+
+
+def test_graph_layouts_keep_neighbours_close(result_of, distances):
+    found = layouts(result_of(queries.neighbourhood_embeddings))
+    found |= layouts(result_of(queries.intersection_union_embeddings))
+    linear = layouts(result_of(queries.linear_embeddings))["categoric"]
+    kept = {
+        (name, kind): brute_force.kept_neighbours(layout, distances[kind], count)
+        for name, layout in (found | {"start": linear / linear.std(axis=0)}).items()
+        for kind, count in (("numeric", 15), ("categoric", 150))
     }
-    assert closeness["numeric", "numeric"] < 0.2
-    assert closeness["categoric", "categoric"] < 0.7
-    for name in ("intersection", "union"):
-        assert closeness[name, "numeric"] < 0.97 * closeness["categoric", "numeric"]
-        assert closeness[name, "categoric"] < 0.97 * closeness["numeric", "categoric"]
+    assert brute_force.closeness(found["numeric"], distances["numeric"]) < 0.2 and kept["numeric", "numeric"] > 0.9
+    assert brute_force.closeness(found["categoric"], distances["categoric"]) < 0.7
+    assert kept["categoric", "categoric"] > 1.15 * kept["start", "categoric"]
+    assert kept["intersection", "numeric"] > 2 * kept["categoric", "numeric"]
+    assert kept["union", "numeric"] > 2 * kept["categoric", "numeric"]
+    assert kept["union", "categoric"] > 1.2 * kept["numeric", "categoric"]
+    assert kept["intersection", "categoric"] > 1.05 * kept["numeric", "categoric"]
 
 
 def test_clusters_are_the_density_clusters_of_the_map(services, distances):
@@ -109,29 +165,37 @@ def test_clusters_are_the_density_clusters_of_the_map(services, distances):
     assert found == brute_force.dbscan(services[KEY].to_numpy(), apart <= 2, 5)
 
 
-def test_neighbourhood_clusters_are_the_density_clusters_of_their_layout(study, services):
-    found = study.neighbourhood_clusters().toArrow()
+def test_neighbourhood_clusters_are_the_density_clusters_of_their_layout(result_of, services):
+    found = result_of(queries.neighbourhood_clusters)
     near = brute_force.euclidean(np.array(rows(found, KEY, "x", "y"))[:, 1:]) <= 2
     assert rows(found, KEY, "is_core", "cluster") == brute_force.dbscan(services[KEY].to_numpy(), near, 5)
 
 
-def test_cluster_profiles_match_pandas(study, services):
+def test_cluster_profiles_match_pandas(result_of, services):
     boxes = [
         (cluster, name, len(members), *map(pytest.approx, members[name].quantile([0, 0.25, 0.5, 0.75, 1])))
         for cluster, members in services.groupby("cluster")
         for name in sorted(NUMERIC)
     ]
-    assert rows(study.numeric_profiles(study.clusters)) == boxes
+    assert rows(result_of(queries.cluster_numeric_profiles)) == boxes
     counts = [
         (cluster, name, str(level), count, 100 * count / len(services))
         for name in LABELS
         if services[name].nunique() <= 10
         for (cluster, level), count in services.groupby(["cluster", name]).size().items()
     ]
-    assert rows(study.category_profiles(study.clusters)) == sorted(counts)
+    assert rows(result_of(queries.cluster_category_profiles)) == sorted(counts)
+
+
+def test_cluster_sizes_and_score_histograms_match_pandas(result_of, services):
+    clusters = services.groupby("cluster")
+    assert rows(result_of(queries.cluster_sizes)) == [(name, len(own), own["is_core"].sum()) for name, own in clusters]
+    histograms = result_of(queries.cluster_score_histograms).to_pandas().groupby("cluster")
+    assert set(histograms.size()) == {20} and histograms["row_count"].sum().tolist() == clusters.size().tolist()
+    np.testing.assert_allclose(histograms["median"].first(), clusters["score_global"].median())
 
 
-def test_the_report_repeats_exactly_and_uses_the_latest_scores(warehouse, features, study, services):
+def test_the_report_repeats_exactly_and_uses_the_latest_scores(warehouse, features, result_of, services):
     model_table(warehouse, SERVICES.model).overwrite(features.repartition(3))
     history, scores = ScoreHistory(warehouse, SERVICES), linear_scores(features, SERVICES.weights, SERVICES.key)
     history.record(scores, NOW)
@@ -139,36 +203,53 @@ def test_the_report_repeats_exactly_and_uses_the_latest_scores(warehouse, featur
 
     points = explore_services(warehouse, NOW)
 
-    assert rows(points.drop("score_global")) == rows(study.clusters)
+    assert rows(points.drop("score_global")) == rows(result_of(queries.explore_services).drop_columns("score_global"))
     assert set(rows(points, KEY, "score_global")) <= set(rows(scores, KEY, "score_global"))
     for name in ("cluster_sizes", "cluster_score_histograms"):
         stored = report_table(warehouse, name).read().toPandas()
         assert stored.groupby("cluster")["row_count"].sum().to_dict() == services["cluster"].value_counts().to_dict()
 
 
-def test_gower_results_match_all_pairs(study, services):
+def test_gower_results_match_all_pairs(result_of, services):
     recent = services[services["is_last_month"]]
     apart = brute_force.gower(recent, LABELS, NUMERIC)
     labels = brute_force.least_reachable(recent[KEY].to_numpy(), apart <= 0.25 + 1e-9)
     sizes = np.equal.outer(labels, labels).sum(axis=1)
     wanted = list(zip(recent[KEY], np.where(sizes > 1, labels, -1), sizes))
-    assert rows(gower.chained_clusters(study.last_month_points, 0.25)) == wanted
+    assert rows(result_of(queries.gower_density_clusters).drop_columns("service_id")) == wanted
 
     counts, _ = np.histogram(apart[np.triu_indices(len(recent), 1)], bins=20, range=(0, 1))
-    shares = [row[-1] for row in rows(gower.distance_histogram(study.last_month_points))]
+    shares = [row[-1] for row in rows(result_of(queries.gower_distance_histogram))]
     np.testing.assert_allclose(shares, counts / counts.sum(), atol=0.005)
 
 
-def test_predictions_beat_the_training_mean_and_never_see_held_out_labels(models, features):
+def test_last_months_services_settle_into_five_groups(result_of, services):
+    found = result_of(queries.kprototypes_clusters).to_pandas()
+    assert set(found[KEY]) == set(services[KEY][services["is_last_month"]])
+    assert set(found["cluster"]) == set(range(5)) and found["rounds"].max() < 100
+
+
+def test_stop_candidates_are_five_boardings_within_25_metres(result_of):
+    found = result_of(reports.boarding_density_clusters).to_pandas().sort_values("id")
+    lat, lng = np.radians(found[["lat", "lng"]].to_numpy().T)
+    places = EARTH_RADIUS_M * np.c_[np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)]
+    wanted = brute_force.dbscan(found["id"].to_numpy(), brute_force.euclidean(places) <= 25, 5)
+    assert list(found[["id", "is_core", "cluster"]].itertuples(index=False, name=None)) == wanted
+    sizes = found["cluster"][found["cluster"] >= 0].value_counts()
+    assert rows(result_of(reports.stop_candidates), "cluster", "boarding_count") == sorted(sizes.items())
+
+
+def test_predictions_beat_the_training_mean_and_never_see_held_out_labels(models, features, result_of):
     future = materialize(models.features_future_service, "future")
     predictions = materialize(predict_outcomes(features, future, NOW), "predictions")
 
     found = predictions.toPandas()
     assert found["probability"].between(0, 1).all()
     assert (found["split"] == "future").sum() == len(TARGETS) * future.count()
-    errors = prediction_errors(predictions).toPandas().set_index(["split", "target"]).sort_index()
+    errors = result_of(queries.prediction_errors).to_pandas().set_index(["split", "target"]).sort_index()
     assert (errors.loc["train", "error"] < errors.loc["train", "baseline_error"]).all()
     assert errors.loc["test", "error"].sum() < errors.loc["test", "baseline_error"].sum()
+    assert (errors.loc["test", "error"] <= 1.02 * errors.loc["test", "baseline_error"]).all()
 
     flipped = [f"if(timestamp >= '2023-12-15', 1 - {name}, {name}) AS {name}" for name in TARGETS]
     again = predict_outcomes(

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from stopwise.errors import ConvergenceError
 from stopwise.operators.encoding import with_one_hot, with_standard_scores
 from stopwise.operators.layout import combine_graphs, fuzzy_graph, lay_out
 from stopwise.operators.neighbours import euclidean_neighbours, nearest, ranked
@@ -71,13 +72,15 @@ def test_standard_scores_use_the_population_spread(spark):
     assert rows(with_standard_scores(frame, frame.columns), "z_varied", "z_constant") == [(-1.0, 0.0), (1.0, 0.0)]
 
 
-@pytest.mark.parametrize(("limit", "dense"), [(1000, True), (1000, False), (2, True)])
-def test_projection_keeps_the_greatest_variance(spark, limit, dense):
+@pytest.mark.parametrize(("rare_positions", "dense"), [(0, True), (1700, False)])
+def test_projection_keeps_the_greatest_variance(spark, rare_positions, dense):
     draw = np.random.default_rng(4)
     sets = random_sets(300, draw)
+    for position in range(rare_positions):
+        sets[1 + position % 299].append(200 + position)
     sizes = [len(elements) / 2 for elements in sets]
     frame = small_frame(spark, zip(range(len(sets)), sizes, sets), "key BIGINT, load DOUBLE, positions ARRAY<INT>")
-    moments = Moments.of(frame.coalesce(2), "key", ["load"], limit)
+    moments = Moments.of(frame.coalesce(2), "key", ["load"])
     plane = np.array(rows(moments.project(dense=dense), "key", "x", "y"))[:, 1:]
 
     vectors = np.column_stack([np.array(sizes) * dense, brute_force.indicator_matrix(sets)])
@@ -92,26 +95,35 @@ def test_projection_keeps_the_greatest_variance(spark, limit, dense):
 
 def test_a_direction_that_does_not_exist_gives_zero(spark):
     frame = small_frame(spark, [(1, [0]), (2, [])], "key BIGINT, positions ARRAY<INT>")
-    assert rows(Moments.of(frame, "key").project(spread=10), "x", "y") == [(-10.0, 0.0), (10.0, 0.0)]
+    found = rows(Moments.of(frame, "key").project(spread=10), "x", "y")
+    assert found == [(pytest.approx(-10), 0.0), (pytest.approx(10), 0.0)]
+    assert rows(Moments.of(frame.limit(1), "key").project(spread=10), "x", "y") == [(0.0, 0.0)]
+    assert Moments.of(frame.limit(0), "key").project().isEmpty()
 
 
-def test_graph_weights_fall_from_one_and_combine_fuzzily(spark):
-    one = fuzzy_graph(small_frame(spark, [(0, [1, 2, 3, 4], [0.5, 0.6, 2.0, 9.0])], LISTS), "key", 4)
-    other = fuzzy_graph(small_frame(spark, [(0, [5, 2, 6, 7], [0.5, 0.6, 2.0, 9.0])], LISTS), "key", 4)
-    weights = one.first().weights
-    assert weights[0] == 1 and weights == sorted(weights, reverse=True) and sum(weights) == pytest.approx(2, rel=0.01)
+def test_a_projection_that_has_not_settled_is_refused(spark):
+    frame = small_frame(spark, enumerate(random_sets(99, np.random.default_rng(4))), "key BIGINT, positions ARRAY<INT>")
+    with pytest.raises(ConvergenceError):
+        Moments.of(frame, "key").project(max_looks=1)
 
-    def strongest(how):
-        edges = combine_graphs(one, other, "key", how, 7).first()
-        assert sorted(edges.neighbours) == [1, 2, 3, 4, 5, 6, 7]
-        return {neighbour for neighbour, weight in zip(edges.neighbours, edges.weights) if weight == 1}
 
-    assert strongest("intersection") == {2}
-    assert strongest("union") == {1, 5}
+def test_graphs_are_symmetric_and_combine_fuzzily(spark):
+    lists = [(0, [1, 2], [0.5, 9.0]), (2, [3, 0], [1.0, 9.0]), (4, [], [])]
+    one = fuzzy_graph(small_frame(spark, lists, LISTS), "key")
+    other = fuzzy_graph(small_frame(spark, [(0, [2], [0.5])], LISTS), "key")
 
+    def weights(graph):
+        edges = {(head, tail): weight for head, tail, weight in rows(graph)}
+        assert all(edges[tail, head] == weight for (head, tail), weight in edges.items())
+        return {edge: pytest.approx(weight) for edge, weight in edges.items() if edge[0] < edge[1]}
 
-@pytest.mark.parametrize("points_per_tile", [80, 1000])
-def test_layout_gathers_groups_that_start_out_mixed(spark, points_per_tile):
+    listed_twice = 2 / np.e - 1 / np.e**2
+    assert weights(one) == {(0, 1): 1, (0, 2): listed_twice, (2, 3): 1}
+    assert weights(combine_graphs(one, other, "union")) == {(0, 1): 1, (0, 2): 1, (2, 3): 1}
+    assert weights(combine_graphs(one, other, "intersection")) == {(0, 1): 0.02, (0, 2): listed_twice, (2, 3): 0.02}
+
+
+def test_layout_gathers_groups_that_start_out_mixed(spark):
     draw = np.random.default_rng(5)
     groups = np.arange(600) % 6
     distances = brute_force.euclidean(np.eye(6)[groups] * 8 + draw.normal(size=(600, 6)))
@@ -123,7 +135,7 @@ def test_layout_gathers_groups_that_start_out_mixed(spark, points_per_tile):
         pd.DataFrame(draw.normal(0, 3, (601, 2)), columns=["x", "y"]).reset_index(names="key")
     )
 
-    layout = np.array(rows(lay_out(fuzzy_graph(lists, "key", 15), start, "key", points_per_tile)))
+    layout = np.array(rows(lay_out(fuzzy_graph(lists, "key"), start, "key", spread=10)))
 
     assert layout[:, 0].tolist() == list(range(601))
     assert brute_force.closeness(layout[:600, 1:], np.not_equal.outer(groups, groups) * 1.0) < 0.1
