@@ -10,33 +10,58 @@ from pyspark.sql import DataFrame, SparkSession
 from stopwise.checks import integrity, reconciliation
 from stopwise.models.graph import Models
 from stopwise.operators.coercion import coerce
-from stopwise.parameters import DEFAULT_PARAMETERS
-from stopwise.sources.warehouse import open_tables
+from stopwise.parameters import DEFAULT_PARAMETERS as DEFAULTS
+from stopwise.parameters import DEFAULT_WINDOW, LoadWindow, ModelParameters
+from stopwise.plans.incremental_load import load_changes
+from stopwise.plans.model_build import store_model
+from stopwise.sources.changes import CHANGE_FEED
+from stopwise.sources.core_tables import SOURCE_TABLES
+from stopwise.sources.warehouse import Warehouse, open_tables
 
 POSITION_TYPES = {f"{end}{part}": "double" for end in ("arrival", "departure") for part in ("lat", "lng", "distance")}
 
 
-def check_ontime_monthly(spark: SparkSession, folder: str, until: datetime = datetime(2023, 12, 31)) -> DataFrame:
+def check_ontime_monthly(
+    spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS, until: datetime = datetime(2023, 12, 31)
+) -> DataFrame:
     """Monthly counts of raw stop events against those of the resolved ones."""
-    return reconciliation.stop_events_by_month(Models(open_tables(spark, folder)), until)
+    return reconciliation.stop_events_by_month(Models(open_tables(spark, folder), parameters), until)
 
 
-def check_services_monthly(spark: SparkSession, folder: str, until: datetime = datetime(2023, 11, 30)) -> DataFrame:
+def check_services_monthly(
+    spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS, until: datetime = datetime(2023, 11, 30)
+) -> DataFrame:
     """Monthly counts of valid services against those of the enriched ones."""
-    models = Models(open_tables(spark, folder))
+    models = Models(open_tables(spark, folder), parameters)
     return reconciliation.services_by_month(models, models.service_enriched, until)
 
 
+def check_stored_models(
+    spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS, window: LoadWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """On a copy of the export: store two models, load changes without rebuilding them, and show what is stale."""
+    export, warehouse = open_tables(spark, folder, verify=True), Warehouse.temporary(spark)
+    tables = [spec.name for spec in SOURCE_TABLES]
+    models = Models(export, parameters)
+    stored = [store_model(warehouse, models, model) for model in reconciliation.RECONCILED_MODELS]
+    load_changes(warehouse.copy_from(export, tables), export[CHANGE_FEED], window, tables)
+    return reconciliation.stored_models_by_month(Models(warehouse.sources(), parameters), *stored)
+
+
 def check_ontime_nulls(
-    spark: SparkSession, folder: str, since: datetime = datetime(2023, 1, 1), until: datetime = datetime(2023, 11, 30)
+    spark: SparkSession,
+    folder: str,
+    parameters: ModelParameters = DEFAULTS,
+    since: datetime = datetime(2023, 1, 1),
+    until: datetime = datetime(2023, 11, 30),
 ) -> DataFrame:
     """Monthly counts of stop events that lack a planned or an actual time."""
-    return reconciliation.missing_stop_times(Models(open_tables(spark, folder)), since, until)
+    return reconciliation.missing_stop_times(Models(open_tables(spark, folder), parameters), since, until)
 
 
-def check_valid_consumptions(spark: SparkSession, folder: str) -> DataFrame:
+def check_valid_consumptions(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """The number of ticket scans on services that have a passenger list."""
-    return reconciliation.scans_on_listed_services(Models(open_tables(spark, folder)))
+    return reconciliation.scans_on_listed_services(Models(open_tables(spark, folder), parameters))
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,10 +74,10 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.foreign_key_report(open_tables(spark, folder))
 
 
-def incident_match_audit(spark: SparkSession, folder: str) -> DataFrame:
+def incident_match_audit(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """How many more services each watched incident code flags as a substring than it would exactly."""
     incidents = open_tables(spark, folder)["traffic_control_incidents"]
-    return reconciliation.incident_matches(incidents, DEFAULT_PARAMETERS.incidents)
+    return reconciliation.incident_matches(incidents, parameters.incidents)
 
 
 def coerce_ontime_positions(spark: SparkSession, folder: str, types: Mapping[str, str] = POSITION_TYPES) -> DataFrame:

@@ -7,15 +7,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from stopwise.functions.expressions import named, one_of
+from stopwise.functions.expressions import literal, named, one_of
 from stopwise.functions.times import year_month
 from stopwise.models.graph import Models
 from stopwise.models.incidents import CODE, exclusions, live
 from stopwise.models.services import in_period
 from stopwise.operators.joins import union_all
 from stopwise.parameters import IncidentCodes
+from stopwise.sources.core_tables import SERVICES
 
 STOP_TIMES = ("stop_arrival_hour", "stop_departure_hour", "arrivaltime", "departuretime")
+RECONCILED_MODELS = ("service_enriched", "ontime_resolved")
 
 
 def stop_events_by_month(models: Models, until: datetime) -> DataFrame:
@@ -34,6 +36,35 @@ def services_by_month(models: Models, service_enriched: DataFrame, until: dateti
     return _compare_by_month(raw, model, until)
 
 
+def stored_models_by_month(models: Models, service_enriched: DataFrame, ontime_resolved: DataFrame) -> DataFrame:
+    """Per stored model and month: its rows, the raw rows behind it, and the rows that a new build would have.
+
+    Only services that are valid now count. A stored service is judged by its own stored values, and a stored event by
+    its service as it is now. A model ``is_stale`` where a new build would change its count.
+    """
+    as_stored = models.sources.replacing(services=service_enriched.select(*SERVICES.columns))
+    valid = models.weighted_services
+
+    def of_valid_services(events: DataFrame) -> DataFrame:
+        return valid.join(events.groupBy("service_id").count(), "service_id")
+
+    sides = [
+        ("service_enriched", "raw", valid, "1"),
+        ("service_enriched", "stored", Models(as_stored, models.parameters).analysed_services, "1"),
+        ("service_enriched", "expected", valid, "assignment_rows"),
+        ("ontime_resolved", "raw", of_valid_services(models.sources["ontime"]), "count"),
+        ("ontime_resolved", "stored", of_valid_services(ontime_resolved), "count"),
+        ("ontime_resolved", "expected", models.resolved_events, "assignment_rows"),
+    ]
+    tallies = union_all(
+        rows.select(*named(model=literal(model), year_month=year_month("timestamp"), **{side: weight}))
+        for model, side, rows, weight in sides
+    )
+    counts = named(**{f"{side}_count": f"nvl(sum({side}), 0)" for side in ("raw", "stored", "expected")})
+    verdict = named(difference="stored_count - raw_count", is_stale="stored_count <> expected_count")
+    return tallies.groupBy("model", "year_month").agg(*counts).select("*", *verdict)
+
+
 def missing_stop_times(models: Models, since: datetime, until: datetime) -> DataFrame:
     """Per month, how many stop events lack each planned or actual time. Circular routes and incidents count too."""
     parameters = models.parameters

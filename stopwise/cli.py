@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.checks import queries as check_queries
 from stopwise.checks.integrity import foreign_key_report, key_report
+from stopwise.checks.reconciliation import RECONCILED_MODELS, stored_models_by_month
 from stopwise.errors import ConfigurationError, StopwiseError
 from stopwise.exploration import queries as exploration_queries
+from stopwise.models.graph import Models
 from stopwise.parameters import LoadWindow, ModelParameters
 from stopwise.plans import exploration_report, incremental_load, initial_load, model_build, nightly, stop_refresh
 from stopwise.plans.live_tables import STREAMED_INPUTS, LiveTables
@@ -28,11 +30,14 @@ from stopwise.sources.warehouse import Warehouse, open_tables
 
 SHOWN_ROWS = 200
 
+# These work on an export with fixed dates. On a warehouse, "reconcile" and "country_overview" take their places.
+_EXPORT_ONLY = (check_queries.check_stored_models, report_queries.report_as_of)
+
 REPORTS = {
     name: query
     for queries in (check_queries, report_queries, exploration_queries)
     for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
+    if query.__module__ == queries.__name__ and not name.startswith("_") and query not in _EXPORT_ONLY
 }
 
 
@@ -56,6 +61,14 @@ def load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show(incremental_load.describe_loads(warehouse, loads))
 
 
+def load_reporting(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge the changes of the reporting tables, after a first load of those that have had none."""
+    window = _window(warehouse, options, incremental_load.REPORTING_TARGETS)
+    feed = warehouse.spark.read.parquet(options.reporting_changes)
+    loads = incremental_load.load_reporting_tables(warehouse, feed, _changes(warehouse, options), window)
+    _show(incremental_load.describe_loads(warehouse, loads))
+
+
 def catch_up(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge a backlog of upstream changes day by day, resuming where the last attempt stopped."""
     for table in options.tables:
@@ -91,6 +104,14 @@ def check(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show(foreign_key_report(sources))
 
 
+def reconcile(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Compare the stored service and stop-event models with the warehouse, month by month, and store the result."""
+    stored = (model_build.model_table(warehouse, model).read() for model in RECONCILED_MODELS)
+    table = warehouse.table("reports/stored_models")
+    table.overwrite(stored_models_by_month(Models(warehouse.sources(), _parameters(options)), *stored))
+    _show(table.read())
+
+
 def explore(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Map and cluster the services, and store the numbers behind the service report."""
     exploration_report.explore_services(warehouse, options.now)
@@ -99,15 +120,18 @@ def explore(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Bring one live table up to date with the files that have landed since its last run."""
-    LiveTables(warehouse, warehouse.sources(), _parameters(options)).catch_up(options.live, options.landing)
+    live = LiveTables(warehouse, warehouse.sources(), _parameters(options), options.watermark)
+    live.catch_up(options.live, options.landing)
 
 
 def report(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run one query on the warehouse's tables, and store its result under reports/."""
+    """Run one query on the warehouse's tables as of now, and store its result under reports/."""
     if options.query not in REPORTS:
         raise ConfigurationError(f"the query must be one of {', '.join(sorted(REPORTS))}")
-    table = warehouse.table(f"reports/{options.query}")
-    table.overwrite(REPORTS[options.query](warehouse.spark, warehouse.root))
+    query, table = REPORTS[options.query], warehouse.table(f"reports/{options.query}")
+    settings = {"parameters": _parameters(options), "until": options.now}
+    taken = {name: value for name, value in settings.items() if name in inspect.signature(query).parameters}
+    table.overwrite(query(warehouse.spark, warehouse.root, **taken))
     _show(table.read())
 
 
@@ -121,6 +145,7 @@ _OPTIONS = {
     "boxes": {"required": True, "help": "CSV of city, west, east, north, south"},
     "holidays": {"required": True, "help": "CSV of city, date, description"},
     "changes": {"required": True, "help": "Parquet path of the upstream change feed"},
+    "reporting-changes": {"required": True, "help": "Parquet path of the reporting tables' change feed"},
     "tables": {"nargs": "+", "default": incremental_load.CORE_TARGETS, "help": "tables to merge into"},
     "watermark": {"type": _moment, "help": "take changes after this UTC time (default: where the last load ended)"},
     "overlap": {"type": float, "default": 3, "help": "days before the last load's end to search for late deliveries"},
@@ -136,15 +161,17 @@ _COMMANDS = {
     "create": (create, ["export"]),
     "seeds": (seeds, ["boxes", "holidays"]),
     "load": (load, ["changes", "tables", "watermark", "overlap", "now"]),
+    "load-reporting": (load_reporting, ["reporting-changes", "changes", "watermark", "overlap", "now"]),
     "catch-up": (catch_up, ["changes", "tables", "watermark", "now"]),
     "build": (build, ["now", "parameters"]),
     "refresh-stops": (refresh_stops, ["now", "parameters"]),
     "score": (score, ["now", "weights"]),
     "nightly": (run_nightly, ["changes", "watermark", "overlap", "now", "parameters", "weights"]),
     "check": (check, []),
+    "reconcile": (reconcile, ["now", "parameters"]),
     "explore": (explore, ["now"]),
-    "stream": (stream, ["live", "landing", "now", "parameters"]),
-    "report": (report, ["query"]),
+    "stream": (stream, ["live", "landing", "watermark", "now", "parameters"]),
+    "report": (report, ["query", "now", "parameters"]),
 }
 
 

@@ -33,6 +33,13 @@ def unit_vector(lat: str, lng: str) -> str:
     return f"named_struct('x', cos({lat}) * cos({lng}), 'y', cos({lat}) * sin({lng}), 'z', sin({lat}))"
 
 
+def great_circle_metres(lat: str, lng: str, other_lat: str, other_lng: str) -> str:
+    """The distance between two positions in degrees, by the haversine formula."""
+    north, east = (f"pow(sin(radians({one} - {other}) / 2), 2)" for one, other in ((lat, other_lat), (lng, other_lng)))
+    haversine = f"({north} + cos(radians({lat})) * cos(radians({other_lat})) * {east})"
+    return f"({literal(2 * EARTH_RADIUS_M)} * nanvl(asin(sqrt({haversine})), pi() / 2))"
+
+
 def chord(metres: float) -> float:
     """The straight distance between the unit vectors of two places that lie ``metres`` apart."""
     return 2 * math.sin(metres / EARTH_RADIUS_M / 2)

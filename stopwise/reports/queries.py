@@ -2,23 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.models.graph import Models
-from stopwise.parameters import DEFAULT_PARAMETERS
-from stopwise.reports import boardings, fleet, punctuality
-from stopwise.sources.warehouse import open_tables
-
-
-def punctuality_by_country(
-    spark: SparkSession, folder: str, limits: Mapping[int, int] = DEFAULT_PARAMETERS.delay_limits
-) -> DataFrame:
+from stopwise.operators.joins import union_all
+from stopwise.parameters import DEFAULT_PARAMETERS as DEFAULTS
+from stopwise.parameters import DEFAULT_WINDOW, LoadWindow, ModelParameters
+from stopwise.reports import boardings, fleet, overview, punctuality, stop_passes
+from stopwise.runtime.session import concurrently
+from stopwise.sources.changes import REPORTING_FEED, Snapshot
+from stopwise.sources.warehouse import Warehouse, open_tables
+
+# The standard view, and a stricter one of the autumn and winter in three countries, taken at the end of January.
+COMPARED_VIEWS = (
+    DEFAULTS,
+    ModelParameters(
+        now=datetime(2024, 1, 31, 12),
+        start=datetime(2023, 9, 1),
+        countries=(73, 41, 112),
+        past_statuses=(40,),
+        future_statuses=(10,),
+        delay_limits={73: 3, 41: 10, 112: 15},
+        look_back_days=14,
+    ),
+)
+
+
+def country_overview(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
+    """Past, last month's and coming services per country, with their mean scores, as of the parameters' time."""
+    return overview.country_overview(Models(open_tables(spark, folder), parameters))
+
+
+def report_as_of(spark: SparkSession, folder: str, views: Sequence[ModelParameters] = COMPARED_VIEWS) -> DataFrame:
+    """The overview of countries under several current times and sets of parameters, side by side."""
+    return union_all(concurrently(spark, lambda parameters: country_overview(spark, folder, parameters), views))
+
+
+def detect_stop_passes(spark: SparkSession, folder: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Whether and when each tracked service passed its stops, from a warehouse's GPS table or an export's feed."""
+    tables, stored = open_tables(spark, folder), Warehouse(spark, folder).table("tracking")
+    tracking = stored.read() if stored.exists() else Snapshot(tables[REPORTING_FEED], window).current("tracking")
+    return stop_passes.stop_passes(tracking, tables["services"], tables["route_stops"], tables["track_stops"])
+
+
+def punctuality_by_country(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """Stop punctuality in all countries, each judged by its own delay limit in minutes."""
-    models = Models(open_tables(spark, folder))
+    models = Models(open_tables(spark, folder), parameters)
     events, services = models.sources["ontime"], models.services_with_country
-    return punctuality.punctuality_by_country(events, services, models.stop_directory, limits)
+    return punctuality.punctuality_by_country(events, services, models.stop_directory, parameters.delay_limits)
 
 
 def reconstruct_stop_schedule(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,12 +74,14 @@ def approx_distinct_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.monthly_resources(export["services"], export["service_assignation"])
 
 
-def stop_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def stop_candidates(spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS) -> DataFrame:
     """One row per place where riders keep boarding away from any stop, with its centre and its number of boardings."""
-    return boardings.cluster_centres(boarding_density_clusters(spark, folder))
+    return boardings.cluster_centres(boarding_density_clusters(spark, folder, parameters))
 
 
-def boarding_density_clusters(spark: SparkSession, folder: str, metres: float = 25, min_scans: int = 5) -> DataFrame:
+def boarding_density_clusters(
+    spark: SparkSession, folder: str, parameters: ModelParameters = DEFAULTS, metres: float = 25, min_scans: int = 5
+) -> DataFrame:
     """The places away from any stop where at least ``min_scans`` boardings lie within ``metres`` of each other."""
     scans = open_tables(spark, folder)["ticket_consumptions"]
-    return boardings.unofficial_stops(scans, DEFAULT_PARAMETERS, metres, min_scans)
+    return boardings.unofficial_stops(scans, parameters, metres, min_scans)

@@ -5,23 +5,33 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
-from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
+from stopwise.checks import queries as checks
 from stopwise.definitions import definition, definition_after_load, definition_files
+from stopwise.exploration import queries as exploration
 from stopwise.ingest import queries as ingest
 from stopwise.models import queries as models
+from stopwise.models.graph import SERVICE_FEATURE_COLUMNS, Models
 from stopwise.parameters import DEFAULT_WINDOW
+from stopwise.reports import queries as reports
 from stopwise.scoring import queries as scoring
+from stopwise.scoring.entities import SERVICES
+from stopwise.scoring.linear import linear_scores
+from stopwise.sources.warehouse import open_tables
+from stopwise.streaming import queries as streaming
 from tests.compare import assert_same_rows, duckdb_over
 
+PACKAGES = {module.__package__: module for module in (checks, exploration, ingest, models, reports, scoring, streaming)}
+
 
 def defined_queries() -> Iterator[tuple[Callable, str]]:
     yield models.refresh_service_stops, definition_after_load("service_stops")
     yield scoring.nightly_refresh, definition_after_load("score_services")
     for name, path in definition_files().items():
-        queries = import_module(f"stopwise.{path.parents[1].name}.queries")
+        queries = PACKAGES.get(f"stopwise.{path.parents[1].name}")
         query_name = name.replace("merged_traffic_control_", "upsert_").replace("merged_", "upsert_")
         if hasattr(queries, query_name):
             yield getattr(queries, query_name), definition(name)
@@ -71,3 +81,57 @@ def test_daily_catch_up_matches_ten_single_merges(spark, export):
         database.sql(f"CREATE OR REPLACE TABLE fresh AS {fresh}")
         database.sql("DELETE FROM stored WHERE id IN (SELECT id FROM fresh); INSERT INTO stored BY NAME FROM fresh")
     assert_same_rows(ingest.upsert_daily_catch_up(spark, export), database.sql("FROM stored").to_arrow_table())
+
+
+def test_stored_models_are_counted_as_built_and_judged_as_merged(spark, export):
+    database = duckdb_over(export)
+    for name in ("service_enriched", "ontime_resolved"):
+        database.sql(f"CREATE TABLE stored_{name} AS {definition(name)}")
+    for name in ("valid_services", "ontime_resolved", "service_incident_lists"):
+        database.sql(f"CREATE TABLE new_{name} AS {definition_after_load(name)}")
+    for name in ("ontime", "routes", "sites"):
+        database.sql(f"CREATE TABLE new_{name} AS {definition(f'merged_{name}')}")
+    expected = database.sql(
+        """WITH valid AS (SELECT DISTINCT service_id, timestamp AS day FROM new_valid_services),
+        counted (model, side, day) AS (
+            SELECT 'service_enriched', 'raw', day FROM valid
+            UNION ALL SELECT 'service_enriched', 'expected', timestamp FROM new_valid_services
+            UNION ALL SELECT 'service_enriched', 'stored', timestamp FROM stored_service_enriched AS own
+                JOIN new_routes ON new_routes.id = route_id JOIN new_sites ON new_sites.id = primary_site
+                LEFT JOIN new_service_incident_lists AS incidents ON service_id = own.id
+                WHERE new_sites.country_id = 73 AND NOT circular
+                    AND NOT contains(coalesce(incidents.traffic_control_incident_code, ''), '11')
+            UNION ALL SELECT 'ontime_resolved', 'raw', day FROM valid JOIN new_ontime USING (service_id)
+            UNION ALL SELECT 'ontime_resolved', 'expected', day FROM valid JOIN new_ontime_resolved USING (service_id)
+            UNION ALL SELECT 'ontime_resolved', 'stored', day FROM valid JOIN stored_ontime_resolved USING (service_id))
+        SELECT model, strftime(day, '%Y-%m') AS year_month, count(*) FILTER (side = 'raw') AS raw_count,
+            count(*) FILTER (side = 'stored') AS stored_count, count(*) FILTER (side = 'expected') AS expected_count,
+            stored_count - raw_count AS difference, stored_count <> expected_count AS is_stale
+        FROM counted GROUP BY model, year_month"""
+    ).to_arrow_table()
+    assert set(expected["is_stale"].to_pylist()) == {False, True}
+    assert_same_rows(checks.check_stored_models(spark, export), expected)
+
+
+def test_the_overview_sums_up_the_models_of_each_view(spark, export):
+    database, expected = duckdb_over(export), []
+    for view in reports.COMPARED_VIEWS:
+        built = Models(open_tables(spark, export), view)
+        scored = linear_scores(built.features_service, SERVICES.weights, SERVICE_FEATURE_COLUMNS)
+        database.register("past", scored.toArrow())
+        database.register("coming", built.features_future_service.toArrow())
+        summary = f"""
+            SELECT TIMESTAMP '{view.now}' AS as_of, country AS country_id, count(service_id) AS past_rows,
+                count(*) FILTER (recent) AS last_month_rows,
+                (SELECT count(*) FROM coming WHERE coming.country_id = country) AS future_rows,
+                avg(score_global) AS mean_score, avg(score_global) FILTER (recent) AS last_month_mean_score,
+                avg(perc_stop_on_time_driver) AS past_driver_punctuality,
+                (SELECT avg(num_past_services_driver) FROM coming WHERE coming.country_id = country)
+                    AS future_driver_experience
+            FROM (SELECT unnest({list(view.countries)}) AS country) LEFT JOIN (
+                SELECT *, driver_id + operator_id + hour_of_day IS NOT NULL
+                    AND timestamp >= '{view.now.replace(year=2023, month=12)}' AS recent
+                FROM past) AS scored ON scored.country_id = country
+            GROUP BY country"""
+        expected.append(database.sql(summary).to_arrow_table())
+    assert_same_rows(reports.report_as_of(spark, export), pa.concat_tables(expected))

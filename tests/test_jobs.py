@@ -16,7 +16,7 @@ from stopwise.runtime.session import temporary_settings
 from stopwise.scoring.entities import ENTITIES, ROUTES
 from stopwise.scoring.history import ScoreHistory
 from stopwise.sources.warehouse import open_tables
-from tests.builders import ROUTE, at, service, sources, table
+from tests.builders import ROUTE, at, feed, service, sources, table
 from tests.compare import assert_same_rows, rows
 
 
@@ -92,6 +92,49 @@ def test_reports_and_live_tables_run_on_a_stored_warehouse(spark, warehouse, net
     assert rows(warehouse.table("live/service_boardings").read(), "service_id", "scan_count") == [(1, 3)]
 
 
+def test_the_assignment_stream_needs_a_first_watermark_and_loses_nothing(spark, warehouse, small_export, tmp_path):
+    def land(*changes):
+        versions = [(id_, day, "providers_services", {"id": -id_, "drivers_id": id_}) for id_, day in changes]
+        landed = feed(spark, {"providers_services": "id BIGINT, drivers_id BIGINT"}, versions)
+        landed.write.mode("append").parquet(str(tmp_path / "source_changes"))
+
+    stream = ["stream", warehouse.root, "--live", "assignments", "--landing", str(tmp_path)]
+    assert main(["create", warehouse.root, "--export", small_export], spark) == 0
+    land((1, "2024-01-14"), (2, "2024-01-20"))
+    assert main(stream, spark) == 1
+    assert main([*stream, "--watermark", "2024-01-15"], spark) == 0
+    land((3, "2024-01-16"), (4, "2024-01-21"))
+    assert main(stream, spark) == 0
+    assert rows(warehouse.table("service_assignation").read().where("id < 0"), "driver") == [(2,), (3,), (4,)]
+
+
+def test_a_report_follows_the_given_time_and_parameters(spark, warehouse, network, tmp_path):
+    def overview(now, **parameters):
+        (tmp_path / "parameters.json").write_text(json.dumps(parameters))
+        options = ["--query", "country_overview", "--now", now, "--parameters", str(tmp_path / "parameters.json")]
+        assert main(["report", warehouse.root, *options], spark) == 0
+        return rows(warehouse.table("reports/country_overview").read(), "country_id", "past_rows", "last_month_rows")
+
+    crews = [{"id": id_, "service_id": id_, "driver": 7, "provider": 1} for id_ in (1, 2, 3)]
+    staffed = network.replacing(service_assignation=table(spark, "service_assignation", crews))
+    warehouse.copy_from(staffed, INPUT_COLUMNS)
+    assert overview("2023-07-01") == [(73, 3, 3)]
+    assert overview("2023-07-02", countries=[73, 41]) == [(41, 0, 0), (73, 3, 1)]
+
+
+def test_reconciling_shows_a_model_that_was_not_rebuilt(spark, warehouse, network):
+    def stale_months():
+        assert main(["reconcile", warehouse.root], spark) == 0
+        return rows(warehouse.table("reports/stored_models").read().where("is_stale OR difference <> 0"))
+
+    warehouse.copy_from(network, INPUT_COLUMNS)
+    for model in ("service_enriched", "ontime_resolved"):
+        store_model(warehouse, Models(network), model)
+    assert stale_months() == []
+    warehouse.table("ontime").merge(table(spark, "ontime", [{"id": 4, "service_id": 2, "stop_id": 1}]), ["id"])
+    assert stale_months() == [("ontime_resolved", "2023-07", 2, 1, 2, -1, True)]
+
+
 def test_sorted_models_are_stored_in_order_across_their_files(spark, warehouse, small_export):
     models = Models(open_tables(spark, small_export))
     for model, column in (("passenger_list", "reservation_id"), ("ontime_resolved", "service_id")):
