@@ -71,8 +71,9 @@ def metric_join(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     ball_sizes = placed.groupBy("ball").agg(*named(all_copies="sum(copies)"))
     in_balls = lookup(placed, ball_sizes, "ball").select("set_id", *named(reaches="ball", links="all_copies - copies"))
 
-    leaves = _split_recursively(_members(placed, settings), sets, settings)
-    tiles = _tiles(leaves, settings).join(sets.select("set_id", "shingles", "copies"), "set_id")
+    members = _members(placed, settings)
+    unsettled = materialize(sets.join(members.select("set_id"), "set_id", "semi"), "unsettled-sets")
+    tiles = _tiles(_split_recursively(members, unsettled, settings), settings).join(unsettled, "set_id")
     in_tiles = tiles.groupBy("region", "tile").applyInArrow(
         lambda tile: _join_tile(tile, settings.similarity_percent), "set_id BIGINT, reaches BIGINT, links BIGINT"
     )

@@ -53,12 +53,13 @@ def _groups(documents: DataFrame, width: int, settings: JoinSettings) -> DataFra
     """Per row: its ``document`` key, its set's ``size``, the ``first`` document of its component, and ``n_links``."""
     texts = documents.select(*named(document=DOCUMENT_KEY), "text")
     with temporary_settings(documents.sparkSession, _DROP_SHUFFLE_FILES):
-        rows, sets = _distinct_sets(texts, width, min(100 - settings.similarity_percent + SPARE_PERCENT, 100))
+        rows, partial = _distinct_sets(texts, width, min(100 - settings.similarity_percent + SPARE_PERCENT, 100))
+        sets = materialize(partial.drop("shingles"), "sets")
         # Most sets are proven alone by a part of their shingles. Only the others are spelled out in full.
-        hopeful = sets.drop("shingles").join(reachable_pivots(sets, settings.similarity_percent), "set_id", "semi")
-        whole = _once(texts.join(materialize(hopeful, "hopeful"), "document")).select(
-            "set_id", "size", "copies", shingle_set("text", width)["shingles"].alias("shingles")
-        )
+        hopeful = sets.join(reachable_pivots(partial, settings.similarity_percent), "set_id", "semi")
+        release(partial)
+        shingles = shingle_set("text", width)["shingles"].alias("shingles")
+        whole = _once(texts).join(hopeful, "document").select("set_id", "size", "copies", shingles)
         whole = materialize(whole, "whole-sets")
         links = metric_join(whole, settings)
         release(whole)
@@ -79,7 +80,7 @@ def _distinct_sets(texts: DataFrame, width: int, percent: int) -> tuple[DataFram
         .agg(*named(copies="count(*)", document=_FIRST_DOCUMENT, shingles="any_value(shingles)"))
         .select("*", *named(set_id="monotonically_increasing_id()"))
     )
-    sets = materialize(sets, "sets")
+    sets = materialize(sets, "partial-sets")
     release(shingled)
     return rows, sets
 
