@@ -28,6 +28,8 @@ JOIN_SETTINGS = {
     # Where every partition of one side has turned out this small, hashing it saves sorting both.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
 }
+# A batch is held both outside the JVM's heap and in the Python worker, so batches of wide rows are kept small.
+ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8MB"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,7 +48,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give the session the settings that the jobs are tuned for, except those that its owner has set."""
-    settings = dict(JOIN_SETTINGS)
+    settings = JOIN_SETTINGS | ARROW_SETTINGS
     if is_local(spark):
         # Listing a table's files would otherwise take a task per file.
         settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(parallelism(spark))
