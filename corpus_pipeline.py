@@ -1,13 +1,14 @@
 """From raw documents to token ids: drop toxic texts, shared lines and near copies, mix the sources, and encode.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of the tables.
+Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. All but
+the last return the columns that they were given. Null ids, repeated rows and an empty corpus are fine at any stage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from stopwise.llm.line_dedup import LineRule, apply_bitmaps, keep_bitmaps
 from stopwise.llm.near_duplicates import drop_near_duplicates
 from stopwise.llm.queries import read_table, standard_mixture, standard_tokenizer, standard_toxicity_model
 from stopwise.runtime.scratch import materialize, release
@@ -21,9 +22,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the lines that ten or more of them have. One that has no other line goes."""
+    """The documents without the lines that ten or more of them have. One that is left without a line goes.
+
+    A line's first occurrence stays, or a text with ten copies would vanish from the corpus altogether.
+    """
     apply_defaults(spark)
-    return apply_bitmaps(docs, keep_bitmaps(docs))
+    return apply_bitmaps(docs, keep_bitmaps(docs, LineRule(keep_first=True)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         kept[name] = rows(docs, "doc_id", "text")
 
     assert kept["toxicity"] == corpus.in_order(clean + copies + odd)
-    trimmed = [(number, prose(number, 60)) for number in range(100)]
+    trimmed = [clean[0], *((number, prose(number, 60)) for number in range(1, 100))]
     assert kept["line_dedup"] == corpus.in_order([*trimmed, *copies[:2], trimmed[2], *odd])
     assert kept["jaccard_join"] == corpus.in_order(trimmed + odd)
     sizes = [sum(len(words(text)) for _, text in kept[name]) for name in ("jaccard_join", "source_mix")]
