@@ -13,11 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from stopwise.functions.expressions import named
-from stopwise.llm.texts import chunks, code_points, from_code_points, text_udf
+from stopwise.llm.texts import as_strings, chunks, code_points, from_code_points, text_udf
 from stopwise.operators.arrays import numbers, places, starts
 
 # Characters, and the letters that they are written for.
@@ -162,7 +161,7 @@ def _symbol_table() -> np.ndarray:
 
 def _lower_case(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts end to end, with a line break between them and some around them, and their lengths."""
-    lowered = pc.utf8_lower(texts).fill_null("").to_pylist()
+    lowered = [text.lower() for text in as_strings(texts)]
     for character in INVISIBLE:
         lowered = [text.replace(character, "") for text in lowered]
     margin = "\n" * CONTEXT

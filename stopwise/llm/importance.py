@@ -58,7 +58,8 @@ def gumbel_top_k(documents: DataFrame, model: ImportanceModel, share: float, see
 
     The key is the log weight plus Gumbel noise, and the given share of rows with the highest keys is kept. That draws
     them without replacement, in proportion to their weights. The noise is a hash of seed, id and text, so reruns agree
-    and null ids do no harm. Repeated rows tie and take consecutive ranks.
+    and null ids do no harm. Repeated rows tie and take consecutive ranks. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if not 0 <= share <= 1:
         raise ConfigurationError("the share to keep must be from 0 to 1")
@@ -72,7 +73,7 @@ def gumbel_top_k(documents: DataFrame, model: ImportanceModel, share: float, see
 
 
 def resample(documents: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
-    """The documents that ``gumbel_top_k`` keeps. Repeated rows stay if any of them does."""
+    """The documents that ``gumbel_top_k`` keeps, with all their columns. Repeated rows stay if any of them does."""
     key = unused_name(documents, "document")
     kept = gumbel_top_k(documents, model, share, seed).where("kept").select(F.col("document").alias(key))
     return documents.join(kept, F.expr(f"{DOCUMENT_KEY} = {quoted(key)}"), "semi")

@@ -48,7 +48,8 @@ def keep_bitmaps(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame
     that it can't judge, at the two ends of its range, are judged together afterwards.
 
     Texts of any length are split at line feeds; a null or empty text is one empty line. Rows that are equal in id and
-    text count as one document. Otherwise ids may repeat or be null, which sorts first.
+    text count as one document. Otherwise ids may repeat or be null, which sorts first. Other columns are ignored, and
+    an empty table has no bitmaps.
     """
     keyed = documents.select(*named(document=DOCUMENT_KEY), "text").select("document.*", "text")
     schema = f"high BIGINT, low BIGINT, doc_id {dict(keyed.dtypes)['doc_id']}, digest BIGINT, position INT"
@@ -66,7 +67,10 @@ def keep_bitmaps(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame
 
 
 def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The documents with the lines that they keep. One that keeps none goes, and a null text stays null."""
+    """The documents with the lines that they keep. One that keeps none goes, and a null text stays null.
+
+    Repeated rows all stay, and other columns pass through under any name.
+    """
     bitmap = unused_name(documents, "bitmap")
     joined = attach(documents, DOCUMENT_KEY, materialize(bitmaps, "bitmaps"), "document", bitmap)
     surviving = joined.where(f"{_dropped_count(bitmap)} < {_LINE_COUNT}")

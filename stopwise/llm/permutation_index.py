@@ -46,7 +46,8 @@ class PermutationIndex:
     however popular, overloads a task.
 
     Rows take no part, in the index or as queries, if their id is null, or their vector is null, zero, not of the most
-    common length, or holds a null or non-finite number. Of rows with one id, one counts.
+    common length, or holds a null or non-finite number. Of rows with one id, one counts. Other columns are ignored,
+    and an empty index finds nothing.
     """
 
     def __init__(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from stopwise.errors import ConfigurationError
-from stopwise.llm.texts import code_points, from_code_points, record, scramble, text_udf
+from stopwise.llm.texts import as_strings, code_points, from_code_points, record, scramble, text_udf
 from stopwise.operators.arrays import numbers, pack, places, starts
 
 # How pieces spell a blank.
@@ -71,6 +71,7 @@ class PieceTokenizer:
 
         Without dropout the ids are SentencePiece's own, except that a "▁" in the text is spelled in bytes, so that it
         doesn't come back as a blank. Texts may have any length. An empty one has no ids, and a null one has null.
+        Only bytes that aren't UTF-8 don't come back. Other columns are ignored, and an empty table gives no rows.
         """
         if not 0 <= dropout <= 1:
             raise ConfigurationError("dropout must be from 0 to 1")
@@ -99,7 +100,7 @@ class PieceTokenizer:
         return record(token_ids=ids, n_tokens=ids.value_lengths().fill_null(0).cast(pa.int64()), lossless=lossless)
 
     def _encode(self, texts: pa.Array, keys: pa.Array, dropout: float) -> pa.ListArray:
-        spaced = [f" {text}" if text else "" for text in texts.to_pylist()]
+        spaced = [f" {text}" if text else "" for text in as_strings(texts)]
         points, lengths = code_points("".join(spaced)), np.array([len(text) for text in spaced])
         table = np.full(sys.maxunicode + 1, self._unknown, np.int32)
         table[list(self._characters)] = list(self._characters.values())

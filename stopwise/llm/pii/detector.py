@@ -65,13 +65,14 @@ class PiiDetector:
 
         Spans are sorted by start and then kind, count code points, and may overlap in part. Whole texts are searched;
         a null or empty one has no spans. Ids may be null or repeat, and every row gets the spans of its own text.
+        Other columns are ignored, and an empty table gives no rows.
         """
         keys = documents.select(*named(document=DOCUMENT_KEY))
         found = keys.join(self._spans(documents), "document", "left")
         return found.select("document.doc_id", *named(spans="nvl(spans, array())"))
 
     def redact(self, documents: DataFrame) -> DataFrame:
-        """The documents with each span replaced by its kind, as in "[EMAIL]". A null text stays null."""
+        """All rows and columns, with each span replaced by its kind, as in "[EMAIL]". A null text stays null."""
         found = unused_name(documents, "found")
         joined = attach(documents, DOCUMENT_KEY, self._spans(documents), "document", found)
         # Each span brings the text between those before it and itself. Slicing characters keeps long texts linear.

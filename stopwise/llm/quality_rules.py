@@ -88,11 +88,14 @@ class QualityRules:
         return text_udf(self._assess, _REPORT)(text)
 
     def report(self, documents: DataFrame) -> DataFrame:
-        """``doc_id`` and the fields of ``assessment``. Each row is judged by its text alone, be it a repeated one."""
+        """Per row, ``doc_id`` and the fields of ``assessment``; nothing for an empty table.
+
+        Each row is judged by its text alone, so ids may be null or repeat. Other columns are ignored.
+        """
         return documents.select("doc_id", self.assessment("text").alias("found")).select("doc_id", "found.*")
 
     def keep_good(self, documents: DataFrame) -> DataFrame:
-        """The rows that are kept."""
+        """The rows that are kept, with all their columns."""
         return documents.where(self.assessment("text")["kept"])
 
     def _assess(self, texts: pa.Array) -> pa.StructArray:

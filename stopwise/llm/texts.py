@@ -54,6 +54,11 @@ def record(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """The texts as Python strings. Null becomes empty, and bytes that aren't UTF-8 become U+FFFD."""
+    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
+
+
 def code_points(text: str) -> np.ndarray:
     """A text as an array of numbers."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -69,7 +69,10 @@ class ToxicityModel:
         return text_udf(partial(_score, self.deobfuscator, self.hazards, self.background), "DOUBLE")(text)
 
     def keep_clean(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows that score below the threshold. Each is judged by its text alone."""
+        """The rows that score below the threshold; none of an empty table.
+
+        Each is judged by its text alone, so ids may be null or repeat, and other columns pass through under any name.
+        """
         return documents.where(self.score("text") < threshold)
 
 

@@ -43,7 +43,7 @@ def apply_list(pages: DataFrame, listed: Sequence[ListedRule], id_column: str =
 
     The host follows the first "://", with A-Z in lower case; the path runs up to "?" or "#". A null URL, or one
     without "://", has both empty. Where no entry fits, rule and verdict are null. Of equally long entries, the one
-    listed first wins.
+    listed first wins. URLs may have any length, ids may be null or repeat, and other columns are ignored.
     """
     fits, verdicts = {}, {}
     for rule in sorted(listed, key=lambda rule: -len(rule.name)):
@@ -66,7 +66,7 @@ def mine_rules(
     FP-growth proposes the combinations, which are then counted on whole URLs. A rule stays if its ``support``, the
     blocked URLs that it fits, is ``min_urls`` and the share ``min_support`` of all, if its ``confidence`` is high
     enough, and if no part of it is a rule too. ``anchor`` is its rarest token, under which it is indexed. A URL counts
-    once per verdict, and rows with a null are ignored.
+    once per verdict, and rows with a null are ignored. An empty table gives no rules.
     """
     spark = labelled.sparkSession
     examples = labelled.select("url", "verdict").dropna().distinct()

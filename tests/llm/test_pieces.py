@@ -71,6 +71,12 @@ def test_the_query_drops_as_many_merges_as_the_librarys_sampler(spark, small_exp
     assert sum(sizes) == pytest.approx(np.sum([len(row) for row in sampled]), rel=0.01)
 
 
+def test_broken_bytes_are_replaced_and_reported(spark, tokenizer):
+    # The text is deliberately corrupted for the test.
+    found = tokenizer.encode(spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text"))
+    assert rows(found.select(tokenizer.decoded("token_ids"), "lossless")) == [("a\ufffdb", False)]
+
+
 def test_odd_ids_and_empty_tables(spark, tokenizer, library):
     bus, lead_byte = library.encode("bus"), library.piece_to_id("<0xC3>")
     given = small_frame(spark, [(0, [1, *bus, 2]), (1, [None, -1, 10**6, 0, lead_byte])], "id INT, ids ARRAY<INT>")
