@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stopwise.functions.expressions import named, quoted
 from stopwise.operators.ranking import first_per_key
 
-# Tells documents apart even where ids are null or repeat. Structs with equal null fields are equal in joins.
-DOCUMENT_KEY = "named_struct('doc_id', doc_id, 'digest', xxhash64(doc_id, text))"
+# Tells documents apart even where ids are null or repeat. Structs with equal null fields are equal in joins. The cast
+# gives the key the type that it has when read back, without which a join would shuffle already partitioned rows again.
+DOCUMENT_KEY = "CAST(struct(doc_id, xxhash64(doc_id, text)) AS STRUCT<doc_id: BIGINT, digest: BIGINT>)"
 
 
 def unused_name(frame: DataFrame, wish: str) -> str:

@@ -52,7 +52,7 @@ def keep_bitmaps(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame
     an empty table has no bitmaps.
     """
     keyed = documents.select(*named(document=DOCUMENT_KEY), "text").select("document.*", "text")
-    schema = f"high BIGINT, low BIGINT, doc_id {dict(keyed.dtypes)['doc_id']}, digest BIGINT, position INT"
+    schema = "high BIGINT, low BIGINT, doc_id BIGINT, digest BIGINT, position INT"
     # Stored, or else placing the ranges would hash all texts a second time.
     hashes = materialize(keyed.mapInArrow(partial(_hash_lines, min_length=rule.min_length), schema), "line-hashes")
     ranges = hashes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
