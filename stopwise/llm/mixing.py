@@ -13,9 +13,6 @@ from stopwise.llm.documents import attach, unused_name, with_new_text
 from stopwise.operators.ranking import with_row_numbers
 from stopwise.runtime.scratch import materialize, release
 
-# Ranges outnumber the shuffle's partitions by this factor, so that hashing deals them out evenly.
-RANGES_PER_PARTITION = 16
-
 _WORD_COUNT = r"bigint(nvl(regexp_count(text, r'\S+'), 0))"
 # Wrapped in a struct, a null source joins like any other.
 _SOURCE_KEY = "named_struct('source', source)"
@@ -91,15 +88,23 @@ class Mixture:
         ranged = ranged.select("*", *position)
         totals = ranged.groupBy("origin", "part").agg(*named(total="sum(words)"))
         offset = named(offset="sum(total) OVER (PARTITION BY origin ORDER BY part) - total")
-        within = "sum(words) OVER (PARTITION BY origin, part ORDER BY turn ROWS UNBOUNDED PRECEDING)"
+        within = "sum(words) OVER (PARTITION BY task, origin, part ORDER BY turn ROWS UNBOUNDED PRECEDING)"
+        tasks = _sort_tasks(budgets)
         return (
             ranged.join(totals.select("origin", "part", *offset), ["origin", "part"])
+            # A source's ranges go to consecutive tasks, which spreads a large one more evenly than hashing would.
+            .select("*", *named(task=f"int(pmod(hash(origin) + part, {tasks}))"))
+            .repartitionById(tasks, "task")
             .select("*", *named(before=f"offset + {within} - words"))
             .where("before < rest AND rest <= before + words")
             .select("origin", "turn", *named(last_words="(rest - before) div count"))
         )
 
 
+def _sort_tasks(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _weighed_sources(sizes: DataFrame, weights: DataFrame, max_epochs: int) -> DataFrame:
     positive = weights.where("weight > 0").groupBy(*named(origin=_SOURCE_KEY)).agg(*named(weight="sum(weight)"))
     totals = sizes.groupBy("origin").agg(*named(source_size="sum(size)", documents="count(*)"))
@@ -123,11 +128,10 @@ def _budgets(sources: DataFrame, budget_share: float) -> DataFrame:
         if sums.exhausted == exhausted or not sums.open_weight:
             break
         level, exhausted = max(level, (budget_share * sums.words - sums.supplied) / sums.open_weight), sums.exhausted
-    all_ranges = RANGES_PER_PARTITION * int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     budget, epoch = "bigint(round(target))", "greatest(source_size, 1)"
     return sources.select(
         "origin",
         "source_size",
         *named(target=f"least(double(supply), {literal(level)} * weight)"),
-        *named(ranges=f"ceil(documents / {sums.documents} * {all_ranges})"),
+        *named(ranges=f"ceil(documents / {sums.documents} * {_sort_tasks(sources)})"),
     ).select("*", *named(epochs=f"{budget} div {epoch}", rest=f"{budget} % {epoch}"))
