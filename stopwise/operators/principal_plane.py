@@ -22,11 +22,13 @@ from stopwise.runtime.scratch import materialize, release
 
 # The iteration improves this many directions at once, and multiplies them this often between two looks at them.
 BLOCK = tuple(f"v{index}" for index in range(10))
-PRODUCTS_PER_LOOK = 3
+PRODUCTS_PER_LOOK = 5
+# It multiplies less often where the first direction would outgrow the second by more than this, and drown it.
+MAX_LEAD = 1000
 # A direction has settled once the covariance matrix turns it by less than this, in radians.
-SETTLED = 0.01
+SETTLED = 0.02
 MAX_LOOKS = 60
-NO_VARIANCE = 1e-12
+NO_VARIANCE = 1e-11
 
 # Dense columns take the positions -1, -2 and so on. At this one, a direction notes its product with the mean vector.
 _MEAN = -(1 << 30)
@@ -93,33 +95,47 @@ def _main_directions(products: DataFrame, spread: float | None, max_looks: int):
     """A block of directions, the two combinations of them with the most variance, and the block's mean projection."""
     covariance = _covariance(products)
     # Random directions, with more weight where there is more variance to find.
-    noise = named(**{name: f"xxhash64('{name}', position) / pow(2, 63) * sqrt(abs(value))" for name in BLOCK})
-    start = covariance.where("position = other").select("position", *noise)
-    directions = materialize(_times(covariance, start), "basis")
+    weight = "(value * if(position < 0, 1, 1 - value) + 0.001D)"
+    noise = named(**{name: f"xxhash64('{name}', position) / pow(2, 63) * {weight}" for name in BLOCK})
+    start = products.where("position = other").select("position", *noise)
+    means = products.where(f"other = {_MEAN}").selectExpr("other AS position", "position AS other", "value")
+    directions = materialize(union_all([start, _times(means, start)]), "basis")
     for _ in range(max_looks):
         (lengths, actions, squares), centre = _inner_products(directions, _times(covariance, directions))
         basis = _orthonormalising(lengths)
         variances, turn = np.linalg.eigh(basis.T @ actions @ basis)
         variances, best = variances[::-1], (basis @ turn)[:, ::-1]
-        exists = variances > NO_VARIANCE
+        # The variances outside the block lie below its least. Centring them on 0 makes them fade fastest.
+        shift, exists = variances[-1] / 2, variances > NO_VARIANCE
         variances, best = np.where(exists, variances, 1), best * exists
         if (np.diag(best.T @ squares @ best) <= variances**2 * (1 + SETTLED**2) + NO_VARIANCE)[:2].all():
             release(covariance)
             return directions, (best if spread is None else best * spread / np.sqrt(variances))[:, :2], centre
-        # Each product scales a direction by about its variance. Dividing by that keeps fixed-point sums precise.
+        shifted = f"(value - if(position = other, {literal(shift)}, 0)) / {literal(variances[1] - shift)}"
         improved = directions.select("position", *named(**dict(zip(BLOCK, _combinations(best)))))
-        for _ in range(PRODUCTS_PER_LOOK):
-            improved = _times(covariance.withColumn("value", covariance["value"] / variances[1]), improved)
+        lead = (variances[0] - shift) / (variances[1] - shift)
+        for _ in range(1 + sum(lead**power <= MAX_LEAD for power in range(2, PRODUCTS_PER_LOOK + 1))):
+            improved = _times(covariance.select("position", "other", *named(value=shifted)), improved)
         earlier, directions = directions, materialize(improved, "basis")
         release(earlier)
     raise ConvergenceError(f"the main directions haven't settled after {max_looks} looks")
 
 
 def _times(matrix: DataFrame, directions: DataFrame) -> DataFrame:
-    sums = named(**{name: f"double({exact_sum(f'value * {name}')})" for name in BLOCK})
+    sums = named(**{name: _grid_sum(f"value * {name}") for name in BLOCK})
     return matrix.join(directions.withColumnRenamed("position", "other"), "other").groupBy("position").agg(*sums)
 
 
+def _grid_sum(value: str) -> str:
+    """A sum that is the same in any order, and far cheaper than a decimal one.
+
+    Each value is split into multiples of 2⁻¹⁴ and of 2⁻⁴⁴. Doubles add up both without rounding, to a total of 2³⁹.
+    """
+    coarse = f"rint(({value}) * {2**14}D)"
+    fine = f"rint((({value}) * {2**14}D - {coarse}) * {2**30}D)"
+    return f"sum({coarse}) / {2**14}D + sum({fine}) / {2**44}D"
+
+
 def _inner_products(directions: DataFrame, images: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The matrices V'V, V'W and W'W of directions V and their images W, and the directions' ``_MEAN`` entries."""
     block, size = f"array({', '.join(BLOCK)})", len(BLOCK)
@@ -128,7 +144,7 @@ def _inner_products(directions: DataFrame, images: DataFrame) -> tuple[np.ndarra
     entries = f"if(position = {_MEAN}, v, concat({', '.join(outer)}))"
     terms = both.selectExpr(f"position = {_MEAN} AS is_mean", f"posexplode({entries})")
     totals = np.zeros((2, 3 * size * size))
-    for is_mean, place, total in terms.groupBy("is_mean", "pos").agg(*named(total=exact_sum("col"))).collect():
+    for is_mean, place, total in terms.groupBy("is_mean", "pos").agg(*named(total=_grid_sum("col"))).collect():
         totals[int(is_mean), place] = total
     return totals[0].reshape(3, size, size), totals[1, :size]
 
