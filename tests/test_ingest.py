@@ -20,7 +20,7 @@ from tests.builders import at, feed
 from tests.compare import rows
 
 COUNTRIES = {"countries": "id BIGINT, name STRING, is_available BIGINT"}
-PROMOTERS = {"commuting_promoters": "id BIGINT, name STRING, updated_at TIMESTAMP_NTZ, created_at TIMESTAMP_NTZ"}
+PROMOTERS = {"promoters": "id BIGINT, name STRING, updated_at TIMESTAMP_NTZ, created_at TIMESTAMP_NTZ"}
 
 
 def country(change_id: int, time: str, id_: int | None, name: str | None):
@@ -68,7 +68,7 @@ def test_a_second_load_changes_neither_table_nor_quarantine(spark, warehouse):
 
 
 def test_a_failed_merge_keeps_earlier_tables_and_stops_later_ones(spark, warehouse):
-    changes = [country(1, "2024-01-20", 1, "Norland"), (2, "2024-01-20", "commuting_promoters", {"id": 1})]
+    changes = [country(1, "2024-01-20", 1, "Norland"), (2, "2024-01-20", "promoters", {"id": 1})]
     changes = feed(spark, COUNTRIES | PROMOTERS | {"vehicles": "id BIGINT"}, changes)
 
     with pytest.raises(SchemaError, match="vehicles"):
