@@ -15,7 +15,7 @@ from stopwise.functions.expressions import named
 from stopwise.operators.arrays import matrix, pack, unpack
 from stopwise.operators.joins import lookup
 from stopwise.operators.ranking import first_per_key
-from stopwise.operators.tiling import Tiling
+from stopwise.operators.tiling import BOXES_PER_LAYER, Tiling
 from stopwise.runtime.scratch import materialize
 from stopwise.runtime.session import task_count
 
@@ -26,7 +26,12 @@ _LIST = ("neighbours", "distances")
 
 
 def euclidean_neighbours(
-    points: DataFrame, key: str, axes: Sequence[str], count: int, places_per_tile: int = PLACES_PER_TILE
+    points: DataFrame,
+    key: str,
+    axes: Sequence[str],
+    count: int,
+    places_per_tile: int = PLACES_PER_TILE,
+    boxes_per_layer: int = BOXES_PER_LAYER,
 ) -> DataFrame:
     """Each point's list of its ``count`` nearest other points.
 
@@ -35,7 +40,8 @@ def euclidean_neighbours(
     """
     places = materialize(representatives(points, key, axes, count + 1), "places")
     distinct = places.count()
-    tiling = Tiling.fit(places, axes, distinct, task_count(points.sparkSession, distinct, places_per_tile))
+    tasks = task_count(points.sparkSession, distinct, places_per_tile)
+    tiling = Tiling.fit(places, axes, distinct, tasks, boxes_per_layer)
     schema = ", ".join(f"{axis} DOUBLE" for axis in axes) + ", neighbours ARRAY<BIGINT>, distances ARRAY<DOUBLE>"
 
     def search(seekers: pa.Table, residents: pa.Table) -> pa.Table:

@@ -7,11 +7,16 @@ has only a few. It joins one *circle* for each subset of them, the empty one too
 Within a circle, points are compared by profile, as if they shared no rare element but the circle's. That never
 understates a distance, and it is exact in the circle of precisely the rare elements that two points share. So the best
 of a point's lists from all its circles are its true neighbours, at their true distances.
+
+Similar profiles seek together as a *party*. The bits that all or none of them have put a floor under their distance to
+any candidate, and only candidates whose floor is below a seeker's search radius are compared with it. More data make
+parties more alike and radii shorter, so an ever smaller share of the profiles is compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +27,7 @@ from stopwise.operators.arrays import numbers, pack, places, starts, unpack
 from stopwise.operators.distributions import most_frequent
 from stopwise.operators.joins import lookup
 from stopwise.operators.neighbours import merge_lists, representatives, smallest_per_row, without_self
+from stopwise.operators.ranking import with_row_numbers
 from stopwise.runtime.scratch import materialize
 from stopwise.runtime.session import task_count
 
@@ -30,7 +36,9 @@ PROFILE_BITS = 64
 SEEKERS_PER_BLOCK = 1024
 CANDIDATE_FACTOR = 64
 POINTS_PER_TASK = 8192
-DISTANCES_AT_ONCE = 1 << 18
+SEEKERS_PER_PARTY = 32
+# A seeker's radius is taken from this many of its party's likeliest candidates per neighbour wanted.
+TRIAL_FACTOR = 3
 
 _PROFILE = ["circle", "bits", "size"]
 _BLOCK = ["circle", "seeking_part", "candidate_part"]
@@ -70,7 +78,7 @@ def dice_neighbours(
 def _memberships(points: DataFrame, key: str, elements: str, frequent: list[int]) -> DataFrame:
     """One row per point and circle. A circle is named by its rare elements, each followed by a comma."""
     is_frequent = one_of("element", frequent)
-    bit = f"shiftleft(1L, int(array_position(array({', '.join(map(str, frequent)) or 0}), element)) - 1)"
+    bit = f"shiftleft(1L, 64 - int(array_position(array({', '.join(map(str, frequent)) or 0}), element)))"
     subsets = """aggregate(rare, array(''), (circles, element) ->
         concat(circles, transform(circles, circle -> concat(circle, element, ','))))"""
     return points.select(
@@ -84,18 +92,23 @@ def _memberships(points: DataFrame, key: str, elements: str, frequent: list[int]
 
 
 def _blocks(profiles: DataFrame, seekers_per_block: int) -> DataFrame:
-    """Lay each circle out as a grid of blocks. A profile seeks along its row and is a candidate along its column."""
+    """Lay each circle out as a grid of blocks. A profile seeks along its row and is a candidate along its column.
+
+    Rows are runs of the sorted profiles, so those of one row agree in the most frequent elements.
+    """
+    profiles = with_row_numbers(profiles, _PROFILE, "seat")
     grids = (
         profiles.groupBy("circle")
-        .agg(*named(rows=f"ceil(count(*) / {seekers_per_block})", points="sum(size(members))"))
+        .agg(*named(rows=f"ceil(count(*) / {seekers_per_block})", first_seat="min(seat)", points="sum(size(members))"))
         .where("points > 1")
-        .select("circle", "rows", *named(columns=f"ceil(rows / {CANDIDATE_FACTOR})"))
+        .select("circle", "rows", "first_seat", *named(columns=f"ceil(rows / {CANDIDATE_FACTOR})"))
     )
+    own_parts = named(own_row=f"(seat - first_seat) div {seekers_per_block}", own_column="pmod(hash(seat), columns)")
     own_row = "transform(sequence(0L, columns - 1), part -> struct(own_row AS seeking_part, part AS candidate_part))"
     own_column = "transform(sequence(0L, rows - 1), part -> struct(part AS seeking_part, own_column AS candidate_part))"
     return (
         lookup(profiles, grids, "circle")
-        .select("*", *named(own_row="pmod(xxhash64(bits, size), rows)", own_column="pmod(hash(bits, size), columns)"))
+        .select("*", *own_parts)
         .selectExpr("*", f"inline(array_union({own_row}, {own_column}))")
         .select(
             *_PROFILE,
@@ -107,6 +120,64 @@ def _blocks(profiles: DataFrame, seekers_per_block: int) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Circle:
+    """A task's profiles, compared as in a circle of ``rare_shared`` elements. Methods take and give row numbers."""
+
+    bits: np.ndarray
+    sizes: np.ndarray
+    copies: np.ndarray
+    rare_shared: int
+
+    def comparisons(self, seekers: np.ndarray, pool: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each seeker once, in small groups, with a part of the pool that holds the group's nearest points."""
+        trial = TRIAL_FACTOR * count
+        if len(pool) <= 2 * trial:
+            yield seekers, pool
+            return
+        for party in self._parties(seekers):
+            floors = self._floors(party, pool)
+            likeliest = np.argpartition(floors, trial)[:trial]
+            _, distances, filled = self.nearest(party, pool[likeliest], count)
+            radii = distances[np.arange(len(party)), (filled < count).sum(axis=1)]
+            floors[likeliest] = -1
+            for radius in np.unique(radii):
+                yield party[radii == radius], pool[floors < radius]
+
+    def nearest(self, seekers: np.ndarray, pool: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per seeker: its nearest profiles, their distances, and their running total of points, up to ``count``."""
+        shared = np.bitwise_count(self.bits[seekers, None] & self.bits[pool]) + np.int32(self.rare_shared)
+        dice = _dice(shared, self.sizes[seekers, None] + self.sizes[pool])
+        best = smallest_per_row(dice, count)
+        filled = np.minimum(np.cumsum(self.copies[pool[best]], axis=1), count)
+        return pool[best], np.take_along_axis(dice, best, axis=1), filled
+
+    def _parties(self, seekers: np.ndarray) -> Iterator[np.ndarray]:
+        """Part the seekers, by the bit that divides them most evenly, until they are few or have the same bits."""
+        pending = [seekers]
+        while pending:
+            party = pending.pop()
+            has = np.unpackbits(self.bits[party, None].view(np.uint8), axis=1).astype(bool)
+            side = has[:, np.argmin(np.abs(has.mean(axis=0) - 0.5))]
+            if len(party) > SEEKERS_PER_PARTY and 0 < side.sum() < len(party):
+                pending += [party[side], party[~side]]
+            else:
+                yield party
+
+    def _floors(self, party: np.ndarray, pool: np.ndarray) -> np.ndarray:
+        """Each candidate's distance to the most similar profile that the party's bits and sizes allow."""
+        own, sizes, bits = self.bits[party], self.sizes[party], self.bits[pool]
+        shareable = np.bitwise_count(bits & np.bitwise_or.reduce(own)) + np.int32(self.rare_shared)
+        rare_unshared = (sizes - np.bitwise_count(own)).min() - self.rare_shared
+        unshared = np.bitwise_count(~bits & np.bitwise_and.reduce(own)) + rare_unshared
+        size = np.clip(shareable + unshared, sizes.min(), sizes.max())
+        return _dice(np.minimum(shareable, size - unshared), size + self.sizes[pool])
+
+
+def _dice(shared: np.ndarray, total: np.ndarray) -> np.ndarray:
+    return (total - 2 * shared) / np.maximum(total, 1)
+
+
 def _search_blocks(rows: pa.Table, count: int) -> pa.Table:
     """One list per block and seeking profile: members of its nearest profiles, until there are ``count``."""
     rows = rows.sort_by([(name, "ascending") for name in (*_BLOCK, "bits", "size")])
@@ -114,18 +185,15 @@ def _search_blocks(rows: pa.Table, count: int) -> pa.Table:
     members, copies = unpack(rows["members"])
 
     served, lengths, chosen, taken, distances = ([np.zeros(0, dtype=int)] for _ in range(5))
-    for rare_shared, seekers, pool in _comparisons(rows):
-        shared = np.bitwise_count(bits[seekers, None] & bits[pool]) + np.int32(rare_shared)
-        total = sizes[seekers, None] + sizes[pool]
-        dice = (total - 2 * shared) / np.maximum(total, 1)
-        best = smallest_per_row(dice, count)
-        filled = np.minimum(np.cumsum(copies[pool[best]], axis=1), count)
-
-        served.append(seekers)
-        lengths.append(filled[:, -1])
-        chosen.append(pool[best].ravel())
-        taken.append(np.diff(filled, axis=1, prepend=0).ravel())
-        distances.append(np.take_along_axis(dice, best, axis=1).ravel())
+    for rare_shared, seeking, candidates in _sides(rows):
+        circle = _Circle(bits, sizes, copies, rare_shared)
+        for seekers, pool in circle.comparisons(seeking, candidates, count):
+            best, dice, filled = circle.nearest(seekers, pool, count)
+            served.append(seekers)
+            lengths.append(filled[:, -1])
+            chosen.append(best.ravel())
+            taken.append(np.diff(filled, axis=1, prepend=0).ravel())
+            distances.append(dice.ravel())
 
     # Each chosen profile contributes the first ``taken`` of its members, all at its distance.
     served, lengths, chosen, taken, distances = map(np.concatenate, (served, lengths, chosen, taken, distances))
@@ -134,14 +202,11 @@ def _search_blocks(rows: pa.Table, count: int) -> pa.Table:
     return lists.append_column("distances", pack(np.repeat(distances.astype(float), taken), lengths))
 
 
-def _comparisons(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For rows sorted by block: a circle's number of rare elements, a few seeking rows, and their candidate rows."""
+def _sides(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For rows sorted by block: each block's number of rare elements, its seeking rows and its candidate rows."""
     seeks, is_candidate = numbers(rows["seeks"]), numbers(rows["is_candidate"])
     numbered = rows.select(_BLOCK).append_column("row", pa.array(np.arange(rows.num_rows)))
     for block in numbered.group_by(_BLOCK).aggregate([("row", "min"), ("row", "max")]).to_pylist():
         span = np.arange(block["row_min"], block["row_max"] + 1)
-        seekers, pool = span[seeks[span]], span[is_candidate[span]]
-        if len(pool):
-            step = DISTANCES_AT_ONCE // len(pool) + 1
-            for start in range(0, len(seekers), step):
-                yield block["circle"].count(","), seekers[start : start + step], pool
+        if seeks[span].any() and is_candidate[span].any():
+            yield block["circle"].count(","), span[seeks[span]], span[is_candidate[span]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from stopwise.operators.arrays import matrix, numbers
 
-SAMPLES_PER_TILE = 64
-MAX_TILES = 16_384
+SAMPLES_PER_BOX = 64
+BOXES_PER_LAYER = 16_384
 
 
 @dataclass(frozen=True)
@@ -27,39 +28,53 @@ class _Cut:
 
 @dataclass(frozen=True)
 class Tiling:
-    """A k-d tree whose leaves are tile numbers. It covers all of space; a sample only decides where the cuts lie."""
+    """A k-d tree of boxes. It covers all of space; a sample only decides where the cuts lie.
+
+    Where more tiles are needed than a small tree has boxes, each box is dealt by hash into ``layers`` tiles. So neither
+    the tree nor any tile grows with the data.
+    """
 
     axes: tuple[str, ...]
-    tiles: int
+    boxes: int
+    layers: int
     root: _Cut | int
 
     @classmethod
-    def fit(cls, points: DataFrame, axes: Sequence[str], count: int, tiles: int) -> Tiling:
+    def fit(
+        cls, points: DataFrame, axes: Sequence[str], count: int, tiles: int, boxes_per_layer: int = BOXES_PER_LAYER
+    ) -> Tiling:
         """About ``tiles`` tiles for ``count`` points; fewer if each would hold only a handful."""
-        tiles = max(min(tiles, count // SAMPLES_PER_TILE, MAX_TILES), 1)
-        wanted = tiles * SAMPLES_PER_TILE
+        tiles = max(min(tiles, count // SAMPLES_PER_BOX), 1)
+        layers = math.ceil(tiles / boxes_per_layer)
+        boxes = math.ceil(tiles / layers)
+        wanted = boxes * SAMPLES_PER_BOX
         sample = points.select(*axes).where(f"pmod(xxhash64({', '.join(axes)}), {max(count, 1)}) < {wanted}")
         positions = matrix(sample.limit(2 * wanted).toArrow(), axes)
-        return cls(tuple(axes), tiles, _grow(positions, tiles, itertools.count()))
+        return cls(tuple(axes), boxes, layers, _grow(positions, boxes, itertools.count()))
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's ``tile``."""
 
-        def tile_of(*coordinates: pa.Array) -> pa.Array:
+        def box_of(*coordinates: pa.Array) -> pa.Array:
             positions = np.column_stack([numbers(column) for column in coordinates])
-            tiles = np.zeros(len(positions), dtype=np.int32)
-            for tile, members in self.reached(positions, np.zeros(len(positions))):
-                tiles[members] = tile
-            return pa.array(tiles)
+            boxes = np.zeros(len(positions), dtype=np.int32)
+            for box, members in self._reached_boxes(positions, np.zeros(len(positions))):
+                boxes[members] = box
+            return pa.array(boxes)
 
-        return points.withColumn("tile", F.arrow_udf(tile_of, "int")(*self.axes))
+        layer = F.pmod(F.hash(*self.axes), F.lit(self.layers))
+        return points.withColumn("tile", F.arrow_udf(box_of, "int")(*self.axes) * self.layers + layer)
 
     def group(self, rows: DataFrame) -> GroupedData:
         """Group rows by their ``tile``, with one task per tile."""
-        return rows.repartitionById(self.tiles, "tile").groupBy("tile")
+        return rows.repartitionById(self.boxes * self.layers, "tile").groupBy("tile")
 
     def reached(self, positions: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each tile that the balls around the positions may reach, with the indexes of those that do."""
+        for box, members in self._reached_boxes(positions, radii):
+            yield from ((box * self.layers + layer, members) for layer in range(self.layers))
+
+    def _reached_boxes(self, positions: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         pending = [(self.root, np.arange(len(positions)))]
         while pending:
             node, members = pending.pop()
@@ -71,14 +86,14 @@ class Tiling:
                 pending.append((node.above, members[centre + radius >= node.value]))
 
 
-def _grow(sample: np.ndarray, tiles: int, tile_numbers: Iterator[int]) -> _Cut | int:
+def _grow(sample: np.ndarray, boxes: int, box_numbers: Iterator[int]) -> _Cut | int:
     """Cut along the axis that is widest and, where many points share a coordinate, still splits evenly."""
-    if tiles > 1 and len(sample) > 1:
-        cuts = np.quantile(sample, (tiles // 2) / tiles, axis=0)
+    if boxes > 1 and len(sample) > 1:
+        cuts = np.quantile(sample, (boxes // 2) / boxes, axis=0)
         axis = int(np.argmax(np.ptp(sample, axis=0) * (sample < cuts).mean(axis=0) ** 2))
         is_below = sample[:, axis] < cuts[axis]
         if is_below.any():
-            share = min(max(round(tiles * is_below.mean()), 1), tiles - 1)
-            below = _grow(sample[is_below], share, tile_numbers)
-            return _Cut(axis, float(cuts[axis]), below, _grow(sample[~is_below], tiles - share, tile_numbers))
-    return next(tile_numbers)
+            share = min(max(round(boxes * is_below.mean()), 1), boxes - 1)
+            below = _grow(sample[is_below], share, box_numbers)
+            return _Cut(axis, float(cuts[axis]), below, _grow(sample[~is_below], boxes - share, box_numbers))
+    return next(box_numbers)

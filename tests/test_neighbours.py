@@ -12,6 +12,7 @@ from stopwise.operators.layout import combine_graphs, fuzzy_graph, lay_out
 from stopwise.operators.neighbours import euclidean_neighbours, nearest, ranked
 from stopwise.operators.principal_plane import Moments
 from stopwise.operators.set_neighbours import dice_neighbours
+from stopwise.operators.tiling import Tiling
 from stopwise.runtime.session import small_frame
 from tests import brute_force
 from tests.compare import rows
@@ -39,16 +40,23 @@ def test_block_search_matches_brute_force():
     np.testing.assert_allclose(distances, np.sort(brute_force.euclidean(points), axis=1)[:, :7], atol=1e-12)
 
 
-@pytest.mark.parametrize("size", [1, 4, None])
-def test_euclidean_neighbours_are_exact(spark, size):
+@pytest.mark.parametrize(("size", "boxes_per_layer"), [(1, 99), (4, 99), (None, 99), (None, 4)])
+def test_euclidean_neighbours_are_exact(spark, size, boxes_per_layer):
     draw = np.random.default_rng(1)
     points = awkward_points(draw)[:size]
     keys = draw.permutation(len(points)) * 7
     frame = spark.createDataFrame(pd.DataFrame({"key": keys, "x": points[:, 0], "y": points[:, 1]}))
-    found = ranked(euclidean_neighbours(frame, "key", ["x", "y"], 15, places_per_tile=60), "key").toPandas()
+    found = ranked(euclidean_neighbours(frame, "key", ["x", "y"], 15, 60, boxes_per_layer), "key").toPandas()
     brute_force.assert_exact_neighbours(found, "key", keys, brute_force.euclidean(points), 15)
 
 
+def test_tiles_stay_small_when_the_tree_is_full(spark):
+    frame = spark.createDataFrame(pd.DataFrame(np.random.default_rng(6).normal(size=(8000, 2)), columns=["x", "y"]))
+    tiling = Tiling.fit(frame, ["x", "y"], 8000, tiles=40, boxes_per_layer=4)
+    sizes = [size for _, size in rows(tiling.assign(frame).groupBy("tile").count())]
+    assert tiling.boxes == 4 and len(sizes) == 40 and max(sizes) < 400
+
+
 @pytest.mark.parametrize(("size", "profile_bits", "seekers_per_block"), [(4, 64, 1024), (500, 64, 2), (500, 5, 1024)])
 def test_dice_neighbours_are_exact(spark, size, profile_bits, seekers_per_block):
     sets = random_sets(size, np.random.default_rng(2))
@@ -57,6 +65,15 @@ def test_dice_neighbours_are_exact(spark, size, profile_bits, seekers_per_block)
     brute_force.assert_exact_neighbours(found, "key", range(len(sets)), brute_force.dice(sets), 20)
 
 
+@pytest.mark.parametrize(("count", "profile_bits", "seekers_per_block"), [(5, 64, 1024), (12, 20, 1024), (3, 64, 8)])
+def test_dice_neighbours_stay_exact_where_most_candidates_are_skipped(spark, count, profile_bits, seekers_per_block):
+    sets = random_sets(2500, np.random.default_rng(7))
+    frame = small_frame(spark, enumerate(sets), "key BIGINT, positions ARRAY<INT>")
+    lists = dice_neighbours(frame, "key", "positions", count, profile_bits, seekers_per_block)
+    found = ranked(lists, "key").toPandas()
+    brute_force.assert_exact_neighbours(found, "key", range(len(sets)), brute_force.dice(sets), count)
+
+
 def test_one_hot_matches_pandas_for_few_and_many_levels(spark):
     draw = np.random.default_rng(3)
     columns = {"word": draw.choice(["1", "0", "na", "é"], 400), "same": 5, "many": draw.integers(-5, 150, 400)}
