@@ -20,7 +20,7 @@ from stopwise.operators.density import NOISE
 from stopwise.operators.joins import lookup, union_all
 from stopwise.operators.proximity import Space, linked_cells, occupied_cells
 from stopwise.operators.ranking import with_row_numbers
-from stopwise.runtime.scratch import materialize
+from stopwise.runtime.scratch import materialize, release
 from stopwise.runtime.session import task_count
 
 CONSTANT_RANGE = 1e-12
@@ -33,7 +33,10 @@ ROWS_PER_TASK = 2_000_000
 
 @dataclass(frozen=True)
 class MixedPoints:
-    """Points with a unique whole-number key, reduced to the columns that vary; numbers are scaled to a range of 1."""
+    """Points with a unique whole-number key, reduced to the columns that vary.
+
+    Categories with more levels come first, and numbers are scaled to a range of 1.
+    """
 
     frame: DataFrame
     key: str
@@ -45,9 +48,11 @@ class MixedPoints:
     @classmethod
     def of(cls, frame: DataFrame, key: str, categorical: Sequence[str], numeric: Sequence[str]) -> MixedPoints:
         """Measure a frame without nulls that is cheap to read again."""
-        bounds = {name: f"struct(min({name}) AS low, max({name}) AS high)" for name in (*categorical, *numeric)}
+        extent = "struct(min({0}) AS low, max({0}) AS high, approx_count_distinct({0}, 0.2) AS levels)"
+        bounds = {name: extent.format(name) for name in (*categorical, *numeric)}
         found = frame.agg(*named(_count="count(*)", **bounds)).first()
-        categories = tuple(name for name in categorical if found[name].low != found[name].high)
+        varying = (name for name in categorical if found[name].low != found[name].high)
+        categories = tuple(sorted(varying, key=lambda name: -found[name].levels))
         scaled = {
             name: f"({name} - {literal(found[name].low)}) / {literal(found[name].high - found[name].low)}"
             for name in numeric
@@ -103,9 +108,7 @@ def chained_clusters(points: MixedPoints, max_distance: float) -> DataFrame:
     distinct = materialize(points.frame.groupBy(*features).agg(*named(**{key: f"min({key})"})), "distinct-points")
     originals = distinct.withColumnRenamed(key, "target")
     copies = points.frame.join(originals, features).select(*named(source=key), "target")
-    masked = _under_masks(replace(points, frame=distinct), (max_distance + TOLERANCE) * points.terms)
-    shared = masked.groupBy("_group").count().where("count > 1").select("_group")
-    members = materialize(lookup(masked, shared, "_group", "left_semi"), "masked-points")
+    members = _under_masks(replace(points, frame=distinct), (max_distance + TOLERANCE) * points.terms)
     cells = materialize(occupied_cells(members, key, space), "masked-cells")
     crowds = cells.where("box.size > 1").selectExpr("box.cell AS cell", "box.node AS target")
     within_cells = members.select(*named(source=key, cell=space.cell())).join(crowds, "cell").drop("cell")
@@ -117,25 +120,50 @@ def chained_clusters(points: MixedPoints, max_distance: float) -> DataFrame:
 
 
 def _under_masks(points: MixedPoints, budget: float) -> DataFrame:
-    """Each point once per mask: a 128-bit hash of its visible categories, and its numbers over the budget left."""
+    """Each point once per mask under which it has company, with its numbers over the budget left.
+
+    The half of the categories with the most levels is masked first. Where that alone leaves a point visible values
+    that no other has, no way of masking the other half is tried.
+    """
     most = min(math.ceil(budget) - 1, len(points.categories))
     # Once the numbers can't exceed what is left, hiding fewer categories finds nothing new.
     fewest = min(max(math.floor(budget) - len(points.numbers), 0), most)
+    half = math.ceil(len(points.categories) / 2)
+    wide, narrow = points.categories[:half], points.categories[half:]
+    masks = sum(math.comb(len(points.categories), size) for size in range(fewest, most + 1))
+    tasks = task_count(points.frame.sparkSession, points.count * masks, ROWS_PER_TASK)
+
+    unmasked = points.frame.select("*", *named(_spent="0", _group="1L", _check="2L"))
+    coarse = materialize(_in_company(_mask(unmasked.repartition(tasks, points.key), wide, most)), "half-masked-points")
+    fine = _mask(coarse.repartition(tasks, points.key), narrow, most).where(f"_spent >= {fewest}")
+    scaled = named(**{name: f"{name} / ({literal(budget)} - _spent)" for name in points.numbers})
+    members = materialize(_in_company(fine.select(points.key, "_group", "_check", *scaled)), "masked-points")
+    release(coarse)
+    return members
+
+
+def _mask(rows: DataFrame, categories: Sequence[str], most: int) -> DataFrame:
+    """Each row once per way of hiding some of these categories, as long as no more than ``most`` are ``_spent``.
+
+    The visible ones are folded into the 128-bit hash of ``_group`` and ``_check``.
+    """
     masks = [
-        {"_hidden": sum(1 << index for index in hidden), "_left": budget - size}
-        for size in range(fewest, most + 1)
-        for hidden in combinations(range(len(points.categories)), size)
+        sum(1 << index for index in hidden)
+        for size in range(most + 1)
+        for hidden in combinations(range(len(categories)), size)
     ]
     # The mask is hashed too, since the hash skips nulls and wouldn't tell which categories are hidden.
-    visible = ["_hidden"]
-    visible += [f"if(getbit(_hidden, {index}) = 0, {name}, NULL)" for index, name in enumerate(points.categories)]
-    tasks = task_count(points.frame.sparkSession, points.count * len(masks), ROWS_PER_TASK)
+    shown = (f"if(getbit(_hidden, {index}) = 0, {name}, NULL)" for index, name in enumerate(categories))
+    visible = ", ".join(["_hidden", *shown])
+    folded = {name: f"xxhash64({name}, {visible})" for name in ("_group", "_check")}
+    folded["_spent"] = "_spent + bit_count(_hidden)"
     return (
-        points.frame.repartition(tasks, points.key)
-        .selectExpr("*", f"inline(from_json('{json.dumps(masks)}', 'ARRAY<STRUCT<_hidden: BIGINT, _left: DOUBLE>>'))")
-        .select(
-            points.key,
-            *named(_group=f"xxhash64(1, {', '.join(visible)})", _check=f"xxhash64(2, {', '.join(visible)})"),
-            *named(**{name: f"{name} / _left" for name in points.numbers}),
-        )
+        rows.selectExpr("*", f"explode(from_json('{json.dumps(masks)}', 'ARRAY<BIGINT>')) AS _hidden")
+        .select(*(name for name in rows.columns if name not in (*categories, *folded)), *named(**folded))
+        .where(f"_spent <= {most}")
     )
+
+
+def _in_company(masked: DataFrame) -> DataFrame:
+    shared = masked.groupBy("_group").count().where("count > 1").select("_group")
+    return lookup(masked, shared, "_group", "left_semi")
