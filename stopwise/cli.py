@@ -82,8 +82,9 @@ def build(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def refresh_stops(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Update the stop facts of the services that have changed."""
-    stop_refresh.refresh_service_stops(warehouse, _parameters(options))
+    """Merge the upstream changes since the watermark, and update the stop facts of the services that they touch."""
+    window = _window(warehouse, options, incremental_load.CORE_TARGETS)
+    stop_refresh.load_and_refresh(warehouse, _changes(warehouse, options), window, _parameters(options))
 
 
 def score(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -164,7 +165,7 @@ _COMMANDS = {
     "load-reporting": (load_reporting, ["reporting-changes", "changes", "watermark", "overlap", "now"]),
     "catch-up": (catch_up, ["changes", "tables", "watermark", "now"]),
     "build": (build, ["now", "parameters"]),
-    "refresh-stops": (refresh_stops, ["now", "parameters"]),
+    "refresh-stops": (refresh_stops, ["changes", "watermark", "overlap", "now", "parameters"]),
     "score": (score, ["now", "weights"]),
     "nightly": (run_nightly, ["changes", "watermark", "overlap", "now", "parameters", "weights"]),
     "check": (check, []),

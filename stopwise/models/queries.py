@@ -15,7 +15,7 @@ from stopwise.models.service_features import CONDUCT_FLAGS
 from stopwise.models.services import VALID_SERVICE_COLUMNS
 from stopwise.parameters import DEFAULT_PARAMETERS as DEFAULTS
 from stopwise.parameters import DEFAULT_WINDOW, LoadWindow, ModelParameters
-from stopwise.plans import incremental_load, model_build, stop_refresh
+from stopwise.plans import model_build, stop_refresh
 from stopwise.sources.changes import CHANGE_FEED
 from stopwise.sources.warehouse import Warehouse, open_tables
 
@@ -83,8 +83,7 @@ def refresh_service_stops(
     export = open_tables(spark, folder, verify=True)
     warehouse = Warehouse.temporary(spark).copy_from(export, EXPORTED_TARGETS)
     stop_refresh.refresh_service_stops(warehouse, parameters)
-    incremental_load.load_changes(warehouse, export[CHANGE_FEED], window)
-    stop_refresh.refresh_service_stops(warehouse, parameters)
+    stop_refresh.load_and_refresh(warehouse, export[CHANGE_FEED], window, parameters)
     return model_build.model_table(warehouse, "service_stops").read()
 
 

@@ -37,9 +37,7 @@ class TableLoad(NamedTuple):
     """What one load did to one table."""
 
     target_table: str
-    version: int
-    ids_inserted: int
-    ids_updated: int
+    merge: Merge
     ids_rejected: int
 
 
@@ -155,22 +153,18 @@ def read_quarantine(warehouse: Warehouse) -> DataFrame:
 
 
 def describe_loads(warehouse: Warehouse, loads: Sequence[TableLoad]) -> DataFrame:
-    """One row per loaded table, with the stored rows counted in the versions before and after its merge."""
-
-    def rows(load: TableLoad, version: int) -> DataFrame:
-        stored = warehouse.table(load.target_table).read(version)
-        return stored.select(*named(target_table=literal(load.target_table), is_after=literal(version == load.version)))
-
-    sizes = (
-        union_all(rows(load, version) for load in loads for version in (load.version - 1, load.version))
-        .groupBy("target_table")
-        .agg(*named(rows_before="count_if(NOT is_after)", rows_after="count_if(is_after)"))
+    """One row per table of the latest load, with its stored rows before and after. Only inserts change their number."""
+    stored = union_all(
+        warehouse.table(load.target_table).read().select(*named(target_table=literal(load.target_table)))
+        for load in loads
     )
-    counts = "target_table STRING, version BIGINT, ids_inserted BIGINT, ids_updated BIGINT, ids_rejected BIGINT"
+    counts = [(load.target_table, load.merge.inserted, load.merge.updated, load.ids_rejected) for load in loads]
+    columns = "target_table STRING, ids_inserted BIGINT, ids_updated BIGINT, ids_rejected BIGINT"
     return (
-        small_frame(warehouse.spark, loads, counts)
-        .join(sizes, "target_table", "left")
+        small_frame(warehouse.spark, counts, columns)
+        .join(stored.groupBy("target_table").agg(*named(rows_after="count(*)")), "target_table", "left")
         .fillna(0)
+        .select("*", *named(rows_before="rows_after - ids_inserted"))
         .select("target_table", "rows_before", "ids_inserted", "ids_updated", "ids_rejected", "rows_after")
     )
 
@@ -198,7 +192,7 @@ def _publish(warehouse: Warehouse, staged: _Staged, merge: Merge) -> TableLoad:
         _quarantine(warehouse, staged.target, staged.window, staged.delta)
     warehouse.table(staged.target).publish(merge.version, {_WATERMARK_NOTE: staged.window.snapshot.isoformat()})
     log.info("%s: %d inserted, %d updated, %d rejected", staged.target, merge.inserted, merge.updated, staged.rejects)
-    return TableLoad(staged.target, merge.version.number, merge.inserted, merge.updated, staged.rejects)
+    return TableLoad(staged.target, merge, staged.rejects)
 
 
 def _quarantine(warehouse: Warehouse, target: str, window: LoadWindow, delta: DataFrame) -> None:

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from stopwise.functions.expressions import named
 from stopwise.models.graph import Models
 from stopwise.models.passengers import is_list_void
 from stopwise.operators.joins import interval_join, lookup, union_all
 from stopwise.operators.ranking import sorted_in_ranges
-from stopwise.parameters import ModelParameters
+from stopwise.parameters import LoadWindow, ModelParameters
+from stopwise.plans.incremental_load import load_changes
 from stopwise.plans.model_build import model_table
 from stopwise.runtime.scratch import materialize
 from stopwise.runtime.session import concurrently
+from stopwise.sources.table import Merge
 from stopwise.sources.warehouse import Sources, Warehouse
 
 # The source columns that stop facts are computed from. A change in any other column needs no refresh.
@@ -44,28 +48,39 @@ INPUT_COLUMNS = {
 log = logging.getLogger(__name__)
 
 
-def refresh_service_stops(warehouse: Warehouse, parameters: ModelParameters) -> None:
+def load_and_refresh(warehouse: Warehouse, changes: DataFrame, window: LoadWindow, parameters: ModelParameters) -> None:
+    """Merge the changes of a window, and recompute the stop facts of the services that they touch."""
+    loads = load_changes(warehouse, changes, window)
+    refresh_service_stops(warehouse, parameters, {load.target_table: load.merge for load in loads})
+
+
+def refresh_service_stops(
+    warehouse: Warehouse, parameters: ModelParameters, merges: Mapping[str, Merge] | None = None
+) -> None:
     """Make the stored ``service_stops`` equal to a full build from the warehouse's current tables.
 
-    The table notes which source versions it reflects. Rows that differ since then lead to the services to recompute,
-    and only the files that hold those are rewritten. Everything is built anew the first time, and when the parameters
-    or a rule that concerns all services have changed.
+    The table notes which source versions it reflects. If ``merges``, by table name, are all that has happened since,
+    their rows lead to the services to recompute, and only the files that hold those are rewritten. Everything is built
+    anew the first time, after any other write, and when the parameters or a rule for all services have changed.
     """
     table, sources = model_table(warehouse, "service_stops"), warehouse.sources()
     built = table.latest().notes
-    notes = {
-        # Stop facts don't depend on the current time, which differs from run to run.
-        "rules": [repr(replace(parameters, now=None)), is_list_void(sources["traffic_control_incidents"], parameters)],
-        "versions": {name: warehouse.table(name).latest().number for name in INPUT_COLUMNS},
-    }
-    if built.get("rules") != notes["rules"]:
-        log.info("building all stop facts, as none are stored under these rules")
+    versions = {name: warehouse.table(name).latest().number for name in INPUT_COLUMNS}
+    # Stop facts don't depend on the current time, which differs from run to run.
+    rules = [repr(replace(parameters, now=None)), is_list_void(sources["traffic_control_incidents"], parameters)]
+    notes = {"rules": rules, "versions": versions}
+    reflected = built.get("versions", {})
+    news = {name: merge for name, merge in (merges or {}).items() if merge.version.number - 1 == reflected.get(name)}
+    explained = reflected | {name: merge.version.number for name, merge in news.items()}
+    if built.get("rules") != rules or explained != versions:
+        log.info("building all stop facts, as the stored ones don't reflect these rules and the tables before the load")
         table.overwrite(_by_service(Models(sources, parameters).service_stops), notes)
-    elif built["versions"] != notes["versions"]:
+    elif news:
 
         def changed_rows(name: str) -> DataFrame:
-            changes = warehouse.table(name).changes_since(built["versions"][name], INPUT_COLUMNS[name])
-            return materialize(changes, f"changed-{name}")
+            if name not in news:
+                return sources[name].select(*INPUT_COLUMNS[name]).limit(0)
+            return materialize(_old_and_new(news[name], INPUT_COLUMNS[name]), f"changed-{name}")
 
         changed = dict(zip(INPUT_COLUMNS, concurrently(warehouse.spark, changed_rows, INPUT_COLUMNS), strict=True))
         affected = materialize(affected_services(sources, changed), "affected-services")
@@ -91,6 +106,14 @@ def affected_services(sources: Sources, changed: dict[str, DataFrame]) -> DataFr
     return union_all(rows.select("service_id") for rows in touched).where("service_id IS NOT NULL").distinct()
 
 
+def _old_and_new(merge: Merge, columns: tuple[str, ...]) -> DataFrame:
+    """Both forms of the merged rows that differ in any of the columns from those that they replaced."""
+    compared = list(dict.fromkeys(("id", *columns)))
+    old, new = merge.replaced.selectExpr(*compared, "0 AS _side"), merge.offered.selectExpr(*compared, "1 AS _side")
+    forms = old.union(new).groupBy(*compared).agg(*named(_differs="min(_side) = max(_side)"))
+    return forms.where("_differs").select(*columns)
+
+
 def _limited_to(sources: Sources, services: DataFrame) -> Sources:
     """The sources without the rows of other services. Incidents stay whole, as one without a service concerns all."""
     own_rows = {

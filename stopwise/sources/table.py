@@ -2,8 +2,8 @@
 
 Spark can't replace files of a plain Parquet table atomically, nor overwrite a folder that it is reading. So each write
 goes to a new folder under ``data``, and becomes visible when a small numbered file under ``versions`` lists its files.
-Files cover sorted ranges, and a merge rewrites only those that hold a matched key. Nothing is ever deleted, which keeps
-earlier versions readable and makes a failed write harmless. A table has one writer at a time.
+Files cover sorted ranges, and a merge rewrites only those that hold a matched key. No file is changed or deleted, so a
+write disturbs no running reader, and a failed one is harmless. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -41,11 +41,13 @@ class Version:
 
 @dataclass(frozen=True)
 class Merge:
-    """A written but unpublished merge, with the numbers of keys that were new and that were stored already."""
+    """A written merge: how many keys were new and stored, the rows ``offered``, and the stored ones ``replaced``."""
 
     version: Version
     inserted: int
     updated: int
+    offered: DataFrame
+    replaced: DataFrame
 
 
 class Table:
@@ -69,7 +71,7 @@ class Table:
             else:
                 stride //= 2
         if number != self._latest.number:
-            self._latest = self._version(number)
+            self._latest = Version(**json.loads(self._folder.read_text(_version_file(number))))
         return self._latest
 
     def exists(self) -> bool:
@@ -80,9 +82,9 @@ class Table:
         """The names under which the current rows were appended."""
         return set(self.latest().files.values())
 
-    def read(self, version: int | None = None, with_partitions: bool = False) -> DataFrame:
-        """The rows of the current or an earlier version. Filters on partition columns, if asked for, skip folders."""
-        state = self._current() if version is None else self._version(version)
+    def read(self, with_partitions: bool = False) -> DataFrame:
+        """The current rows. Filters on partition columns, if these are asked for, skip folders."""
+        state = self._current()
         rows = self._scan(state, state.files)
         return rows if with_partitions else rows.drop(*self._layout.partition_columns)
 
@@ -91,14 +93,6 @@ class Table:
         state = self._current()
         return self._scan(state, state.files_of(batch)).drop(*self._layout.partition_columns)
 
-    def changes_since(self, version: int, columns: Sequence[str]) -> DataFrame:
-        """The distinct values of ``columns`` that gained or lost rows since a version. Reads only rewritten files."""
-        before, now = self._version(version), self._current()
-        gone = self._scan(before, before.files.keys() - now.files.keys()).selectExpr(*columns, "-1 AS _change")
-        come = self._scan(now, now.files.keys() - before.files.keys()).selectExpr(*columns, "1 AS _change")
-        balance = gone.unionByName(come).groupBy(*columns).agg(*named(_change="sum(_change)"))
-        return balance.where("_change <> 0").drop("_change")
-
     def overwrite(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
         """Replace the table's rows, schema and notes."""
         rows = self.spec.conform(rows) if self.spec else rows
@@ -131,15 +125,17 @@ class Table:
     def prepare_merge(self, rows: DataFrame, key: Sequence[str]) -> Merge:
         """Write a merge without publishing it. ``rows`` is read more than once, and its keys must be unique."""
         state, key = self._current(), list(key)
-        rows = self._matching(state, rows)
+        offered = rows = self._matching(state, rows)
         touched, inserted, updated = self._locate(state, rows.select(*key))
+        replaced = rows.limit(0)
         if touched:
             stored = self._scan(state, touched).drop(*self._layout.partition_columns)
             # Stored rows meet only the new keys, not the new rows, so most merges needn't shuffle them.
-            kept = stored.join(rows.select(*key), key, "left_anti")
+            kept, replaced = (stored.join(rows.select(*key), key, how) for how in ("left_anti", "left_semi"))
             once_per_copy = with_details(rows, stored.select(*key), key)
             rows = kept.unionByName(once_per_copy).selectExpr(*map(quoted, stored.columns))
-        return Merge(self._rewrite(state, touched, rows if inserted or updated else None), inserted, updated)
+        version = self._rewrite(state, touched, rows if inserted or updated else None)
+        return Merge(version, inserted, updated, offered, replaced)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
         """Remove the stored rows that match a row of ``keys``, which must be distinct, and add ``rows``."""
@@ -162,9 +158,6 @@ class Table:
             raise TableError(f"there is no table at {self._folder.path}")
         return self._latest
 
-    def _version(self, number: int) -> Version:
-        return Version(**json.loads(self._folder.read_text(_version_file(number))))
-
     def _scan(self, state: Version, files: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(state.schema).toNullable()
         for column in self._layout.partition_columns:

@@ -60,25 +60,39 @@ def test_a_change_affects_only_the_services_that_it_reaches(spark, network, name
     assert rows(affected_services(network, changed)) == [(id_,) for id_ in services]
 
 
-def test_a_refresh_follows_moved_events_and_stray_exclusions(spark, warehouse, network):
+def test_a_refresh_follows_moved_events_and_stray_exclusions(spark, warehouse, network, caplog):
     warehouse.copy_from(network, INPUT_COLUMNS)
     stops = model_table(warehouse, "service_stops")
     refresh_service_stops(warehouse, DEFAULT_PARAMETERS)
 
-    warehouse.table("ontime").merge(table(spark, "ontime", [{"id": 3, "service_id": 2, "stop_id": 1}]), ["id"])
-    refresh_service_stops(warehouse, DEFAULT_PARAMETERS)
+    moved = warehouse.table("ontime").merge(table(spark, "ontime", [{"id": 3, "service_id": 2, "stop_id": 1}]), ["id"])
+    with caplog.at_level("INFO", "stopwise"):
+        refresh_service_stops(warehouse, DEFAULT_PARAMETERS, {"ontime": moved})
+    assert "recomputing the stop facts of 2 services" in caplog.messages
     assert rows(stops.read(), "ontime_id", "service_id", "is_stop_reserved") == [(1, 1, 1), (2, 2, 0), (3, 2, 1)]
 
     stray = table(spark, "traffic_control_incidents", [{"id": 1, "traffic_control_incident_code": 11}])
-    warehouse.table("traffic_control_incidents").merge(stray, ["id"])
-    refresh_service_stops(warehouse, DEFAULT_PARAMETERS)
+    merges = {"traffic_control_incidents": warehouse.table("traffic_control_incidents").merge(stray, ["id"])}
+    refresh_service_stops(warehouse, DEFAULT_PARAMETERS, merges)
     assert rows(stops.read(), "is_stop_reserved") == [(0,)] * 3
 
     refreshed = stops.latest()
     refresh_service_stops(warehouse, DEFAULT_PARAMETERS)
+    refresh_service_stops(warehouse, DEFAULT_PARAMETERS, merges)
     assert stops.latest() == refreshed
 
 
+def test_a_refresh_also_reflects_a_merge_that_it_was_not_told_of(spark, warehouse, network):
+    warehouse.copy_from(network, INPUT_COLUMNS)
+    refresh_service_stops(warehouse, DEFAULT_PARAMETERS)
+    events = [table(spark, "ontime", [{"id": 10 + id_, "service_id": id_, "stop_id": 1}]) for id_ in (1, 2)]
+    _, last = (warehouse.table("ontime").merge(event, ["id"]) for event in events)
+
+    refresh_service_stops(warehouse, DEFAULT_PARAMETERS, {"ontime": last})
+
+    assert rows(model_table(warehouse, "service_stops").read(), "ontime_id") == [(1,), (2,), (3,), (11,), (12,)]
+
+
 def test_reports_and_live_tables_run_on_a_stored_warehouse(spark, warehouse, network, tmp_path):
     warehouse.copy_from(network, INPUT_COLUMNS)
     assert main(["report", warehouse.root, "--query", "punctuality_by_country"], spark) == 0

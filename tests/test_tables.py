@@ -25,11 +25,14 @@ def test_a_merge_replaces_every_copy_and_inserts_once(spark, warehouse):
     delta = table(spark, incidents.spec.name, [{"id": 1}, {"id": 3, "message": "new"}])
     wanted = [(1, None), (1, None), (2, "old"), (2, "old"), (3, "new")]
 
-    first, second = (incidents.merge(delta.select(*reversed(delta.columns)), ["id"]) for _ in range(2))
+    reordered = delta.select(*reversed(delta.columns))
+    first, merged_once = incidents.merge(reordered, ["id"]), incidents.read()
+    second = incidents.merge(reordered, ["id"])
 
     assert (first.inserted, first.updated, second.inserted, second.updated) == (1, 1, 0, 2)
-    assert rows(incidents.read(2), "id", "message") == rows(incidents.read(), "id", "message") == wanted
-    assert rows(incidents.changes_since(1, ["id", "message"])) == [(1, None), (1, "old"), (3, "new")]
+    assert rows(merged_once, "id", "message") == rows(incidents.read(), "id", "message") == wanted
+    assert rows(first.replaced, "id", "message") == [(1, "old"), (1, "old")]
+    assert rows(first.offered, "id", "message") == [(1, None), (3, "new")]
     with pytest.raises(ConstraintError, match="same id"):
         incidents.merge(delta.union(delta), ["id"])
     with pytest.raises(SchemaError):
