@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import heapq
 import sys
-from functools import partial
+from collections.abc import Iterator
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,16 +18,19 @@ from sentencepiece import SentencePieceProcessor
 
 from stopwise.errors import ConfigurationError
 from stopwise.llm.texts import as_strings, code_points, from_code_points, record, scramble, text_udf
-from stopwise.operators.arrays import numbers, pack, places, starts
+from stopwise.operators.arrays import numbers, pack, starts
 
 # How pieces spell a blank.
 BLANK_MARK = "▁"
 # Segments up to this length work off their agendas side by side. A longer one gets a heap, with the same result.
 SHORT_SEGMENT = 48
+# Texts are merged in windows of about this many characters, so that the agenda doesn't grow with a long one.
+WINDOW = 1 << 17
 
 _PROBE = "The  Quick brown ﬁ Ｆox  jumps, übermäßig 123 times\n\tinternationalization "
 _EMPTY = np.iinfo(np.int64).max
 _NO_PIECE = -1
+_BORDER_SEARCH = 1024
 
 
 class PieceTokenizer:
@@ -105,16 +109,36 @@ class PieceTokenizer:
         table = np.full(sys.maxunicode + 1, self._unknown, np.int32)
         table[list(self._characters)] = list(self._characters.values())
         symbols = table[points]
-        salts = np.repeat(numbers(keys), lengths) + places(lengths) * self._unknown
-        self._merge(symbols, starts(lengths), _Dropout(salts.view(np.uint64), dropout))
-
+        bounds = np.r_[0, np.cumsum(lengths)]
+        # A place's salt is its text's key plus a step for each character of that text before it.
+        origins = numbers(keys) - bounds[:-1] * self._unknown
+
+        ids, counts = [], np.zeros(len(lengths), np.int64)
+        for first, end in self._windows(symbols):
+            inside = np.diff(np.clip(bounds, first, end))
+            salts = np.repeat(origins, inside) + np.arange(first, end) * self._unknown
+            self._merge(symbols[first:end], starts(inside), _Dropout(salts.view(np.uint64), dropout))
+            spelled, widths = self._with_bytes(symbols[first:end], points[first:end])
+            ids.append(spelled)
+            counts += np.diff(np.r_[0, np.cumsum(widths)][np.r_[0, np.cumsum(inside)]])
+        return pc.if_else(texts.is_valid(), pack(np.concatenate(ids), counts), None)
+
+    def _windows(self, symbols: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Consecutive spans that end where no merge can cross, so that the result doesn't depend on them."""
+        borders = [0]
+        for mark in range(WINDOW, len(symbols), WINDOW):
+            ahead = symbols[mark : mark + min(_BORDER_SEARCH, WINDOW)]
+            borders.extend(mark + 1 + np.flatnonzero(self._pair_numbers(ahead[:-1], ahead[1:]) < 0)[:1])
+        return pairwise([*borders, len(symbols)])
+
+    def _with_bytes(self, symbols: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of merged symbols, with unknown characters spelled in bytes, and how many stand at each place."""
         unknown = symbols == self._unknown
         widths = (symbols != _NO_PIECE).astype(np.int64)
         widths[unknown] += np.searchsorted([0x80, 0x800, 0x10000], points[unknown], "right")
         ids = np.repeat(symbols, widths)
         ids[ids == self._unknown] = self._bytes[np.frombuffer(from_code_points(points[unknown]).encode(), np.uint8)]
-        counts = np.diff(np.r_[0, np.cumsum(widths)][np.r_[0, np.cumsum(lengths)]])
-        return pc.if_else(texts.is_valid(), pack(ids, counts), None)
+        return ids, widths
 
     def _merge(self, symbols: np.ndarray, text_starts: np.ndarray, dropout: _Dropout) -> None:
         """Merge in place. A piece stands where its first character stood, and ``_NO_PIECE`` where the others did."""
@@ -125,10 +149,8 @@ class PieceTokenizer:
         cuts = np.flatnonzero(opens)
         segments, sizes = np.column_stack([cuts[:-1], cuts[1:]]), np.diff(cuts)
         self._merge_short(symbols, self._merged[pair], segments[(sizes > 1) & (sizes <= SHORT_SEGMENT)], opens, dropout)
-        if (long := segments[sizes > SHORT_SEGMENT]).size:
-            merges = dict(zip(self._pairs.tolist(), self._merged.tolist()))
-            for first, end in long.tolist():
-                symbols[first:end] = self._merge_long(symbols[first:end].tolist(), first, merges, dropout)
+        for first, end in segments[sizes > SHORT_SEGMENT].tolist():
+            symbols[first:end] = self._merge_long(symbols[first:end].tolist(), first, dropout)
 
     def _merge_short(
         self, symbols: np.ndarray, proposed: np.ndarray, segments: np.ndarray, opens: np.ndarray, dropout: _Dropout
@@ -156,13 +178,17 @@ class PieceTokenizer:
             changed = np.concatenate([preceding[left[~opens[left]]], left[~opens[after]]])
             enter(changed, self._merged[self._pair_numbers(symbols[changed], symbols[following[changed]])])
 
-    def _merge_long(self, symbols: list[int], offset: int, merges: dict[int, int], dropout: _Dropout) -> list[int]:
+    @cached_property
+    def _merges(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._merged.tolist()))
+
+    def _merge_long(self, symbols: list[int], offset: int, dropout: _Dropout) -> list[int]:
         size, agenda = len(symbols), []
         following, preceding = list(range(1, size + 2)), list(range(-1, size))
 
         def enter(left: int) -> None:
             if left >= 0 and (right := following[left]) < size:
-                piece = merges.get(self._key(symbols[left], symbols[right]), _NO_PIECE)
+                piece = self._merges.get(self._key(symbols[left], symbols[right]), _NO_PIECE)
                 if piece != _NO_PIECE:
                     heapq.heappush(agenda, (int(self._ranks[piece]), left, following[right], piece))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,27 @@ def test_both_kinds_of_agenda_skip_the_same_merges(tokenizer, texts, monkeypatch
     assert tokenizer._encode(*given, 0.3) == side_by_side
 
 
+@pytest.mark.parametrize("window", [61, 5000])
+def test_windows_leave_no_trace_in_the_ids(tokenizer, texts, monkeypatch, window):
+    given = pa.array([None, *texts[:-1], ""]), pa.array(range(len(texts) + 1))
+    monkeypatch.setattr(pieces, "WINDOW", 1 << 30)
+    at_once = tokenizer._encode(*given, 0.3)
+    monkeypatch.setattr(pieces, "WINDOW", window)
+    assert tokenizer._encode(*given, 0.3) == at_once
+
+
+def test_a_very_long_text_takes_few_bytes_per_character(tokenizer):
+    text = prose(4, 20_000) * 30
+    given = pa.array([text]), pa.array([0])
+    tracemalloc.start()
+    try:
+        [encoded] = tokenizer._encode_and_verify(*given, 0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert encoded["lossless"].as_py() and peak < 30 * len(text)
+
+
 def test_segmentations_depend_on_seed_and_key_alone(spark, tokenizer):
     given = documents(spark, [(number, prose(1, 200)) for number in range(20)])
     first = rows(tokenizer.encode(given), "doc_id", "token_ids")
