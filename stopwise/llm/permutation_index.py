@@ -17,7 +17,7 @@ from stopwise.operators.ranking import first_per_key
 from stopwise.runtime.scratch import materialize
 
 MIN_SHARDS = 8
-_ROWS_PER_PRODUCT = 256
+_COSINES_PER_PRODUCT = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,8 @@ class IndexSettings:
     A vector is posted under its ``posted`` nearest pivots, and a query reads the files of its ``probed`` nearest. In
     each shard of about ``shard_rows`` vectors, it compares ``rerank_share`` of them exactly, and at least
     ``rerank_factor`` for each neighbour wanted. The standard values suit even vectors without any cluster structure.
+
+    ``pivots`` and ``rerank_share`` are the values for far fewer than ``base_rows`` vectors; see ``for_rows``.
     """
 
     pivots: int = 4096
@@ -37,6 +39,18 @@ class IndexSettings:
     shard_rows: int = 8192
     block_queries: int = 8192
     seed: int = 0
+    base_rows: float = 100_000
+    max_pivots: int = 32_768
+
+    def for_rows(self, count: int) -> IndexSettings:
+        """The settings for an index of so many vectors. An infinite ``base_rows`` keeps them as given.
+
+        Among more vectors the nearest lie closer, and stand out more by their pivots. So the pivots multiply with the
+        root of the count, up to ``max_pivots``, which shortens each file, and the reranked share falls likewise.
+        """
+        growth = math.sqrt(1 + count / self.base_rows)
+        pivots = min(round(self.pivots * growth), self.max_pivots)
+        return replace(self, pivots=pivots, rerank_share=self.rerank_share / growth, base_rows=math.inf)
 
 
 class PermutationIndex:
@@ -57,10 +71,11 @@ class PermutationIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ):
-        self.settings, self._columns = settings, (id_column, vector_column)
+        self._columns = id_column, vector_column
         usable = _usable(rows, *self._columns)
         lengths = usable.groupBy(*named(length="size(vector)")).count()
         self._length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+        self.settings = settings = settings.for_rows(count)
         self._shards = max(MIN_SHARDS, math.ceil(count / settings.shard_rows))
         drawn = usable.where(f"size(vector) = {self._length}").orderBy(F.xxhash64(F.lit(settings.seed), "id", "vector"))
         sample = drawn.limit(settings.pivots).toArrow()["vector"]
@@ -132,9 +147,9 @@ def _shard_search(pivots: int, length: int, count: int, settings: IndexSettings)
             files = _InvertedFiles(unpack(shard["permutation"])[0].reshape(len(ids), -1), pivots)
             shortlist = min(len(ids), max(math.ceil(settings.rerank_share * len(ids)), settings.rerank_factor * count))
             orders = unpack(queries["permutation"])[0].reshape(queries.num_rows, -1)
+            by_id = np.arange(len(ids)) / len(ids)
             for query, vector, order in zip(numbers(queries["id"]), _unit(_matrix(queries["vector"], length)), orders):
-                ranking = files.footrule(order) + np.arange(len(ids)) / len(ids)
-                rows = np.sort(np.argpartition(ranking, shortlist - 1)[:shortlist])
+                rows = np.sort(np.argpartition(files.footrule(order) + by_id, shortlist - 1)[:shortlist])
                 rows = rows[ids[rows] != query]
                 # Unlike a matrix product, this gives equal vectors equal scores to the last bit.
                 scores = (vectors[rows] * vector).sum(axis=1)
@@ -172,8 +187,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
     count = min(count, len(pivots))
     orders = np.empty((len(vectors), count), np.int32)
-    for first in range(0, len(vectors), _ROWS_PER_PRODUCT):
-        rows = slice(first, first + _ROWS_PER_PRODUCT)
+    step = math.ceil(_COSINES_PER_PRODUCT / max(len(pivots), 1))
+    for first in range(0, len(vectors), step):
+        rows = slice(first, first + step)
         remoteness = -(vectors[rows] @ pivots.T)
         nearest = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
         orders[rows] = np.take_along_axis(nearest, np.take_along_axis(remoteness, nearest, 1).argsort(axis=1), 1)

@@ -42,6 +42,25 @@ def test_a_third_of_copies_in_many_blocks_keeps_recall_and_ties_go_to_lesser_ids
     assert rows(index.search(given.where("vec_id = 6"), 4), "rank", "vec_id") == [(1, 0), (2, 3), (3, 9), (4, 12)]
 
 
+def test_a_hundred_times_the_rows_take_ten_times_the_reranking_and_a_bounded_sample():
+    large, huge = (IndexSettings().for_rows(count) for count in (10**7, 10**9))
+    assert huge.rerank_share * 10**9 == pytest.approx(10 * large.rerank_share * 10**7, rel=0.01)
+    assert IndexSettings().for_rows(0).pivots == IndexSettings().pivots < huge.pivots == huge.max_pivots
+    assert huge.for_rows(10**9) == huge
+
+
+def test_an_index_far_above_its_base_size_keeps_recall(spark):
+    vectors = np.random.default_rng(2).normal(size=(12_000, 16))
+    given = embeddings(spark, enumerate(vectors.tolist()))
+    index = PermutationIndex(given, IndexSettings(pivots=256, posted=16, probed=32, base_rows=800))
+    assert (index.settings.pivots, index.settings.rerank_share) == (1024, 0.02)
+
+    cosines = vectors[::50] @ vectors.T / np.linalg.norm(vectors, axis=1)
+    true = {(50 * query, row) for query, order in enumerate(np.argsort(-cosines)) for row in order[1:6].tolist()}
+    found = rows(index.search(given.where("vec_id % 50 = 0"), 5), "query_id", "vec_id")
+    assert len(true.intersection(found)) >= 0.95 * len(true)
+
+
 def test_inverted_files_give_the_footrule_distance():
     draw = np.random.default_rng(1)
     posted, query = np.array([draw.permutation(12)[:4] for _ in range(50)]), draw.permutation(12)[:6]
