@@ -11,18 +11,18 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.errors import ConfigurationError
 from stopwise.functions.expressions import first_that_applies, literal, named, quoted, translate
 from stopwise.operators.joins import lookup
-from stopwise.runtime.scratch import materialize
+from stopwise.runtime.scratch import materialize, release
 from stopwise.runtime.session import small_frame, task_count
 
 ALLOW, BLOCK = "allow", "block"
-# FP-growth lists every subset of a frequent basket, so a long URL is dealt into several baskets of this many tokens.
-BASKET_TOKENS = 12
+# A long URL is cut into groups of this many tokens. That divides the work of mining, and never affects the rules.
+GROUP_TOKENS = 3
 BASKETS_PER_TASK = 1_000_000
 
 _PARTS = r"r'(?s)://([^/?#]*)([^?#]*)(.*)'"
-_RULES = "tokens ARRAY<STRING>, anchor STRING, support BIGINT, confidence DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -59,51 +59,53 @@ def apply_list(pages: DataFrame, listed: Sequence[ListedRule], id_column: str =
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.95, min_urls: int = 5
+    labelled: DataFrame,
+    min_support: float = 0.005,
+    min_confidence: float = 0.95,
+    min_urls: int = 5,
+    rule_tokens: int = 3,
 ) -> DataFrame:
-    """Combinations of ``tokens`` that call for blocking, from rows with a ``url`` and a ``verdict``.
+    """Combinations of up to ``rule_tokens`` ``tokens`` that call for blocking, from rows with ``url`` and ``verdict``.
 
-    FP-growth proposes the combinations, which are then counted on whole URLs. A rule stays if its ``support``, the
-    blocked URLs that it fits, is ``min_urls`` and the share ``min_support`` of all, if its ``confidence`` is high
-    enough, and if no part of it is a rule too. ``anchor`` is its rarest token, under which it is indexed. A URL counts
-    once per verdict, and rows with a null are ignored. An empty table gives no rules.
+    FP-growth finds the combinations that are frequent in blocked URLs, wherever in them the tokens stand, and these are
+    then counted on all URLs. A rule stays if its ``support``, the blocked URLs that it fits, is ``min_urls`` and the
+    share ``min_support`` of all, if its ``confidence`` is high enough, and if no part of it is a rule too. ``anchor``
+    is its rarest token, under which it is indexed. Of tokens that occur in exactly the same URLs, as those of a
+    template do, the least stands for all in combinations.
+
+    A URL counts once per verdict, and rows with a null are ignored. An empty table gives no rules.
     """
-    spark = labelled.sparkSession
-    examples = labelled.select("url", "verdict").dropna().distinct()
-    examples = materialize(examples.select(*named(held=_tokens(), blocked=f"verdict = '{BLOCK}'")), "labelled-urls")
-    baskets_of = f"int(greatest(ceil(size(held) / {BASKET_TOKENS}), 1))"
-    totals = examples.agg(*named(urls="count(*)", blocked="count_if(blocked)", baskets=f"sum({baskets_of})")).first()
-    needed = max(min_urls, math.ceil(min_support * totals.urls), 1)
-    if totals.blocked < needed:
-        return small_frame(spark, [], _RULES)
-
-    basket = f"slice(held, part * {BASKET_TOKENS} + 1, {BASKET_TOKENS})"
-    baskets = examples.select("*", *named(part=f"explode(sequence(0, {baskets_of} - 1))"))
-    model = FPGrowth(
-        minSupport=(needed - 0.5) / totals.baskets,
-        minConfidence=min_confidence,
-        numPartitions=task_count(spark, totals.baskets, BASKETS_PER_TASK),
-    ).fit(baskets.select(*named(items=f"if(blocked, array_append({basket}, '{BLOCK}'), {basket})")))
-    frequencies = model.freqItemsets.where("size(items) = 1").select(*named(token="items[0]"), "freq")
-    confident = model.associationRules.where(f"consequent = array('{BLOCK}')")
-    confident = materialize(confident.select(*named(tokens="array_sort(antecedent)")), "confident-rules")
-    # Nearly all combinations merely add a token to a confident one. They are dropped before any URL is matched.
-    shortened = confident.select("tokens", *named(part="explode(transform(tokens, t -> array_remove(tokens, t)))"))
-    extensions = shortened.join(confident.toDF("part"), "part", "semi").select("tokens")
+    if rule_tokens < 1:
+        raise ConfigurationError("a rule needs at least one token")
+    described = named(example="monotonically_increasing_id()", held=_tokens(), blocked=f"verdict = '{BLOCK}'")
+    examples = materialize(labelled.select("url", "verdict").dropna().distinct().select(*described), "labelled-urls")
+    needed = max(min_urls, math.ceil(min_support * examples.count()), 1)
+    confident = f"support / urls >= {literal(min_confidence)}"
+
+    postings = examples.select("example", "blocked", *named(token="explode(held)"))
+    frequent = materialize(_frequent_tokens(postings, needed, confident), "frequent-tokens")
+    combining = postings.join(frequent.where("combines"), "token", "semi").groupBy("example", "blocked")
+    reduced = materialize(combining.agg(*named(held="array_sort(collect_list(token))")), "reduced-urls")
+    baskets = materialize(_baskets(reduced.where("blocked AND size(held) > 1"), rule_tokens), "baskets")
     proposed = (
-        confident.subtract(extensions)
+        _frequent_combinations(baskets, needed, rule_tokens)
         .select("tokens", *named(token="explode(tokens)"))
-        .join(frequencies, "token")
+        .join(frequent, "token")
         .groupBy("tokens")
-        .agg(*named(anchor="min_by(token, struct(freq, token))"))
+        .agg(*named(anchor="min_by(token, struct(urls, token))"))
     )
+    proposed = materialize(proposed, "proposed-rules")
+    alike = reduced.groupBy("held").agg(*named(urls="count(*)", support="count_if(blocked)"))
     strong = (
-        _fitting(examples, materialize(proposed, "proposed-rules"))
+        _fitting(alike, proposed)
         .groupBy("tokens", "anchor")
-        .agg(*named(support="count_if(blocked)", confidence="avg(int(blocked))"))
-        .where(f"support >= {needed} AND confidence >= {literal(min_confidence)}")
+        .agg(*named(urls="sum(urls)", support="sum(support)"))
+        .union(frequent.select(*named(tokens="array(token)", anchor="token"), "urls", "support"))
+        .where(f"support >= {needed} AND {confident}")
+        .select("tokens", "anchor", "support", *named(confidence="support / urls"))
     )
     strong = materialize(strong, "strong-rules")
+    release(examples, frequent, reduced, baskets, proposed)
     implied = _fitting(strong.select(*named(held="tokens")), strong).where("size(tokens) < size(held)")
     return materialize(strong.join(implied.select(*named(tokens="held")), "tokens", "anti"), "url-rules")
 
@@ -135,6 +137,38 @@ def _tokens() -> str:
     return f"array_distinct(concat({', '.join(marked)}))"
 
 
+def _frequent_tokens(postings: DataFrame, needed: int, confident: str) -> DataFrame:
+    """Each ``token`` with enough ``support``, its number of ``urls``, and whether it ``combines`` into longer rules."""
+    holders = named(urls="count(*)", support="count_if(blocked)", holders="bit_xor(xxhash64(example))")
+    counted = postings.groupBy("token").agg(*holders).where(f"support >= {needed}")
+    stands_for_all = "token = min(token) OVER (PARTITION BY urls, holders)"
+    return counted.select("token", "urls", "support", *named(combines=f"{stands_for_all} AND NOT {confident}"))
+
+
+def _baskets(urls: DataFrame, rule_tokens: int) -> DataFrame:
+    """Short baskets of ``items``, such that any ``rule_tokens`` of a URL's ``held`` tokens are together in one.
+
+    FP-growth lists every subset of a frequent basket, which would take exponential time for a whole long URL.
+    """
+    groups = f"int(greatest(ceil(size(held) / {GROUP_TOKENS}), {rule_tokens}))"
+    baskets = urls.select("held", *named(items="slice(held, 1, 0)", chosen="-1"))
+    for lacking in range(rule_tokens, 0, -1):
+        baskets = baskets.select("held", "items", *named(chosen=f"explode(sequence(chosen + 1, {groups} - {lacking}))"))
+        group = f"slice(held, chosen * {GROUP_TOKENS} + 1, {GROUP_TOKENS})"
+        baskets = baskets.select("held", "chosen", *named(items=f"concat(items, {group})"))
+    return baskets.select("items")
+
+
+def _frequent_combinations(baskets: DataFrame, needed: int, rule_tokens: int) -> DataFrame:
+    """The sorted ``tokens`` of each combination of two to ``rule_tokens`` that at least ``needed`` baskets hold."""
+    spark, count = baskets.sparkSession, baskets.count()
+    if count < needed:
+        return small_frame(spark, [], "tokens ARRAY<STRING>")
+    growth = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=task_count(spark, count, BASKETS_PER_TASK))
+    found = growth.fit(baskets).freqItemsets.where(f"size(items) BETWEEN 2 AND {rule_tokens}")
+    return found.select(*named(tokens="array_sort(items)"))
+
+
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair rows with the rules whose tokens are all ``held``. Only rules indexed under one of these are looked at."""
     probes = rows.select("*", *named(anchor="explode(held)"))

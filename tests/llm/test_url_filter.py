@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 from stopwise.llm import queries
 from stopwise.llm.url_filter import apply_list, apply_rules, mine_rules
@@ -81,6 +81,17 @@ def test_a_long_common_template_doesnt_make_mining_explode(spark):
     assert (["host:spam"],) in rows(mine_rules(small_frame(spark, urls, "url STRING, verdict STRING")), "tokens")
 
 
+def test_tokens_combine_however_far_apart_they_stand_in_a_long_url(spark):
+    draw, urls = random.Random(3), []
+    template = "/".join(map(str, range(1000, 1500)))
+    for host, offer, action in list(product(["casino", "news"], ["free", "paid"], ["download", "view"])) * 40:
+        filler = "/".join(map(str, draw.sample(range(20), 12)))
+        bad = (host, offer, action) == ("casino", "free", "download")
+        urls.append((f"x://{host}.test/{filler}/{offer}/{template}?{action}", "block" if bad else "allow"))
+    rules = mine_rules(small_frame(spark, urls, "url STRING, verdict STRING"))
+    assert rows(rules, "tokens", "support", "confidence") == [(["host:casino", "path:free", "query:download"], 40, 1.0)]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     given = apply_list(pages(spark, []), queries.URL_LIST)
     assert apply_rules(given, mine_rules(given)).isEmpty()
