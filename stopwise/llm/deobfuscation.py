@@ -40,11 +40,12 @@ SPELLED_OUT_COST, BROKEN_WORD_COST = 0.5, 4.0
 # The model's alphabet: 0 between words, 1 to 26 for a to z, and five classes that all other letters are dealt into.
 SYMBOLS = 32
 CONTEXT = 3
-# A longer stretch without three plain characters in a row is decoded in consecutive parts of this length.
-LATTICE_LENGTH = 96
+# A longer stretch without three plain characters in a row is decoded in parts of this length. Each part also reads
+# the overlap on both sides, so that a word on a border is seen whole.
+LATTICE_LENGTH, LATTICE_OVERLAP = 96, 24
 
 _STATES = SYMBOLS**CONTEXT
-_SKIP = 3
+_SKIP, _UNDECIDED = 3, -1
 _ASCII = 128
 
 
@@ -143,12 +144,7 @@ class Deobfuscator:
             steps.append((place[best], reading[best], parent[best], finished[best]))
             going = best[~finished[best]]
             position, end, state, cost = position[going] + 1, end[going], state[going], cost[going]
-
-        chosen, wanted = np.zeros(len(doubtful) + 1, np.int64), np.empty(0, np.int64)
-        for place, reading, parent, finished in reversed(steps):
-            on_path = np.r_[np.flatnonzero(finished), np.flatnonzero(~finished)[wanted]]
-            chosen[place[on_path]], wanted = reading[on_path], parent[on_path]
-        return chosen[:-1]
+        return _trace_back(steps, len(doubtful) + 1)[:-1]
 
 
 def _symbol_table() -> np.ndarray:
@@ -197,9 +193,21 @@ def _lattices(doubtful: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the stretches begin and end that must be decoded together."""
     opens = np.diff(doubtful, prepend=-CONTEXT - 1) > CONTEXT
     begins, ends = doubtful[opens], doubtful[np.roll(opens, -1)] + CONTEXT + 1
-    parts = -((begins - ends) // LATTICE_LENGTH)
+    parts = np.maximum(-((begins + LATTICE_OVERLAP - ends) // LATTICE_LENGTH), 1)
     begins = np.repeat(begins, parts) + places(parts) * LATTICE_LENGTH
-    return begins, np.minimum(begins + LATTICE_LENGTH, np.repeat(ends, parts))
+    return begins, np.minimum(begins + LATTICE_LENGTH + 2 * LATTICE_OVERLAP, np.repeat(ends, parts))
+
+
+def _trace_back(steps: list[tuple[np.ndarray, ...]], size: int) -> np.ndarray:
+    """The reading of each place on the cheapest paths. Where two parts overlap, each decides the half nearer to it."""
+    chosen, wanted = np.full(size, _UNDECIDED), np.empty(0, np.int64)
+    for step, (place, reading, parent, finished) in reversed(list(enumerate(steps))):
+        on_path = np.r_[np.flatnonzero(finished), np.flatnonzero(~finished)[wanted]]
+        wanted = parent[on_path]
+        if step < LATTICE_LENGTH + LATTICE_OVERLAP:
+            own = on_path[chosen[place[on_path]] == _UNDECIDED]
+            chosen[place[own]] = reading[own]
+    return chosen
 
 
 def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ The insults and their disguises are made up for the tests.
 from __future__ import annotations
 
 import random
+import string
 import zlib
 from itertools import product
 
@@ -74,6 +75,16 @@ def test_the_decoder_finds_the_cheapest_of_all_readings(model):
         assert cost(decoder._best_path(points, symbols, doubtful, channel)) == pytest.approx(cheapest, abs=1e-3)
 
 
+def test_a_long_disguised_stretch_reads_the_same_in_parts_as_in_one_lattice(model, monkeypatch):
+    stretched = {letter: letter * 3 for letter in string.ascii_lowercase}
+    disguise = str.maketrans(stretched | dict(zip("oileast", "0113457")))
+    texts = pa.array([f"{prose(seed, 60)} idiot {prose(seed + 50, 10)}".translate(disguise) for seed in range(50)])
+    in_parts = model.deobfuscator.restore(texts).to_pylist()
+    monkeypatch.setattr(deobfuscation, "LATTICE_LENGTH", 1_000_000)
+    assert in_parts == model.deobfuscator.restore(texts).to_pylist()
+    assert all("idiot" in text.split() for text in in_parts)
+
+
 def test_disguised_insults_are_caught_anywhere_and_odd_rows_stay(spark, model):
     long = prose(1, 200_000)
     toxic = [(1, "ba 1d10t"), (2, "ne L 0 S 3 R"), (3, f"{long} fooool")]
