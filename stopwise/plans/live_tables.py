@@ -19,6 +19,8 @@ from stopwise.streaming import operations, runner, upstream
 
 LATE_MINUTES = 5
 
+_BYPASSED_FOLDER = "live/bypassed_boardings"
+
 
 def _columns_of(table: str, columns: Sequence[str]) -> dict[str, StructType]:
     return {table: StructType([SPECS[table].schema[name] for name in columns])}
@@ -86,8 +88,14 @@ class LiveTables:
 
     def bypassed_boardings(self, events: DataFrame, scans: DataFrame) -> DataStreamWriter:
         """Append each boarding at a stop that was reported as bypassed."""
-        table = self.warehouse.table("live/bypassed_boardings")
-        return operations.append_bypassed_boardings(events, scans, self.fixed["track_stops"], table, self.parameters)
+        folder = f"{self.warehouse.root}/{_BYPASSED_FOLDER}"
+        return operations.append_bypassed_boardings(events, scans, self.fixed["track_stops"], folder, self.parameters)
+
+    def read(self, job: str) -> DataFrame:
+        """The current rows of the table that a job keeps."""
+        if job == "bypassed_boardings":
+            return operations.read_bypassed_boardings(self.warehouse.spark, f"{self.warehouse.root}/{_BYPASSED_FOLDER}")
+        return self.warehouse.table("service_assignation" if job == "assignments" else f"live/{job}").read()
 
     def catch_up(self, job: str, landing: str) -> None:
         """Resume a job, work off the files that have arrived in ``<landing>/<table>`` since it last ran, and stop."""

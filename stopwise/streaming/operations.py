@@ -6,7 +6,7 @@ batch merges only the result rows that it changes, in a way that is safe to repe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stopwise.functions.expressions import flag, named, one_of
@@ -25,6 +25,14 @@ from stopwise.streaming.runner import each_id_once, for_each_batch
 SCAN_COLUMNS = ("id", "service_id", "timestamp", "error", "route_stop_id", "distance_route_stop")
 EVENT_COLUMNS = ("id", "service_id", "mode", "stop_id", "arrivaltime", "bypassed", "stop_departure_hour")
 SERVICE_COLUMNS = ("id", "timestamp", "status", "error_type")
+BYPASSED_BOARDINGS = {
+    "ontime_id": "BIGINT",
+    "boarding_id": "BIGINT",
+    "service_id": "BIGINT",
+    "route_stop_id": "BIGINT",
+    "arrivaltime": "TIMESTAMP_NTZ",
+    "boarding_timestamp": "TIMESTAMP_NTZ",
+}
 
 # The scans at one stop are spread over this many state partitions; the much rarer bypasses go to each of them.
 SCAN_SALTS = 8
@@ -122,9 +130,12 @@ def keep_driver_history(
 
 
 def append_bypassed_boardings(
-    events: DataFrame, scans: DataFrame, track_stops: DataFrame, table: Table, parameters: ModelParameters
+    events: DataFrame, scans: DataFrame, track_stops: DataFrame, folder: str, parameters: ModelParameters
 ) -> DataStreamWriter:
-    """Append each pair of a stop reported as bypassed and a boarding at that stop to a table, exactly once."""
+    """Append each pair of a stop reported as bypassed and a boarding at that stop to a Parquet folder, exactly once.
+
+    No row ever changes, so Spark's own file sink does. Spark's readers see only the batches that it has committed.
+    """
     bypasses = (
         events.where("bypassed")
         .transform(each_id_once)
@@ -145,11 +156,13 @@ def append_bypassed_boardings(
             *named(boarding_id="id", boarding_timestamp="timestamp", salt=f"pmod(xxhash64(id), {SCAN_SALTS})"),
         )
     )
-    pairs = bypasses.join(boardings, ["service_id", "route_stop_id", "salt"]).select(
-        "ontime_id", "boarding_id", "service_id", "route_stop_id", "arrivaltime", "boarding_timestamp"
-    )
-    table.create_if_missing(pairs.schema)
-    return pairs.writeStream.foreachBatch(lambda found, batch_number: table.append(found, str(batch_number)))
+    pairs = bypasses.join(boardings, ["service_id", "route_stop_id", "salt"]).select(*BYPASSED_BOARDINGS)
+    return pairs.writeStream.format("parquet").option("path", folder)
+
+
+def read_bypassed_boardings(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs that ``append_bypassed_boardings`` has committed, which may be none."""
+    return spark.read.schema(", ".join(map(" ".join, BYPASSED_BOARDINGS.items()))).parquet(folder)
 
 
 def _is_new(batch_number: int, table: Table) -> bool:

@@ -13,8 +13,9 @@ def stream_upsert_assignations(spark: SparkSession, folder: str) -> DataFrame:
     """The assignment table, kept current from the upstream changes made after the export."""
     export = open_tables(spark, folder, verify=True)
     warehouse = Warehouse.temporary(spark).copy_from(export, ["service_assignation"])
-    LiveTables(warehouse, export, first_watermark=DEFAULT_WINDOW.watermark).backfill("assignments", folder)
-    return warehouse.table("service_assignation").read()
+    live = LiveTables(warehouse, export, first_watermark=DEFAULT_WINDOW.watermark)
+    live.backfill("assignments", folder)
+    return live.read("assignments")
 
 
 def stream_live_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +46,6 @@ def stream_bypassed_boardings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _backfilled(spark: SparkSession, folder: str, job: str) -> DataFrame:
-    warehouse = Warehouse.temporary(spark)
-    LiveTables(warehouse, open_tables(spark, folder)).backfill(job, folder)
-    return warehouse.table(f"live/{job}").read()
+    live = LiveTables(Warehouse.temporary(spark), open_tables(spark, folder))
+    live.backfill(job, folder)
+    return live.read(job)

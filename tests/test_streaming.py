@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stopwise.parameters import DEFAULT_PARAMETERS
+from stopwise.plans.live_tables import STREAMED_INPUTS, LiveTables
+from stopwise.runtime.session import temporary_settings
 from stopwise.streaming import operations, upstream
 from stopwise.streaming.runner import read_landing, start
-from tests.builders import at, feed, service, table
+from tests.builders import at, feed, service, sources, table
 from tests.compare import rows
 
 INCIDENTS = {
@@ -94,3 +96,22 @@ def test_a_late_service_corrects_the_later_days(spark, warehouse, deliver):
 
     found = rows(history.read(), "service_date", "duty_count", "num_past_services_driver", "perc_pressed_play_driver")
     assert found == [(date(2023, 1, 1), 1, 0, None), (date(2023, 6, 1), 2, 1, None), (date(2023, 6, 20), 1, 3, 0.5)]
+
+
+def test_a_bypassed_boarding_is_appended_once_across_restarts_and_repeats(spark, warehouse, tmp_path):
+    live = LiveTables(warehouse, sources(spark))
+    event = {"id": 1, "service_id": 5, "stop_id": 7, "bypassed": True}
+    scan = {"id": 2, "service_id": 5, "route_stop_id": 7, "error": False, "distance_route_stop": 10}
+
+    def after(**deliveries):
+        for name, records in deliveries.items():
+            table(spark, name, records).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+            live.catch_up("bypassed_boardings", str(tmp_path))
+        return rows(live.read("bypassed_boardings"), "ontime_id", "boarding_id")
+
+    for name in STREAMED_INPUTS["bypassed_boardings"]:
+        (tmp_path / name).mkdir()
+    assert after() == []
+    assert after(ontime=[event], ticket_consumptions=[scan]) == [(1, 2)]
+    assert after(ontime=[event], ticket_consumptions=[scan, scan | {"id": 3}]) == [(1, 2), (1, 3)]
