@@ -13,6 +13,7 @@ from stopwise.functions.expressions import literal, named
 from stopwise.functions.times import weekday_name
 from stopwise.operators.density import density_clusters
 from stopwise.operators.distributions import histogram, quantiles, stack_columns, value_shares
+from stopwise.operators.edge_blocks import one_way
 from stopwise.operators.encoding import with_one_hot, with_standard_scores
 from stopwise.operators.gower import MixedPoints
 from stopwise.operators.joins import lookup, union_all
@@ -20,7 +21,7 @@ from stopwise.operators.layout import combine_graphs, fuzzy_graph, lay_out
 from stopwise.operators.neighbours import euclidean_neighbours
 from stopwise.operators.principal_plane import Moments
 from stopwise.operators.set_neighbours import dice_neighbours
-from stopwise.runtime.scratch import materialize
+from stopwise.runtime.scratch import materialize, release
 from stopwise.runtime.session import concurrently
 
 STANDARD_SCORES = tuple(f"z_{name}" for name in NUMERIC)
@@ -129,11 +130,15 @@ class Study:
         """Each service in a layout of the intersection, and in one of the union, of both neighbour graphs."""
         starts = dict.fromkeys(["intersection", "union"], self._linear_map("combined"))
         numeric, categoric = concurrently(
-            self.frame.sparkSession, lambda name: materialize(self._graph(name), "graph"), ("numeric", "categoric")
+            self.frame.sparkSession,
+            lambda name: materialize(one_way(self._graph(name)), "graph"),
+            ("numeric", "categoric"),
         )
         weakened = categoric.withColumn("weight", categoric["weight"] * CATEGORIC_STRENGTH)
         partners = {"intersection": categoric, "union": weakened}
-        return self._layouts(starts, lambda how: combine_graphs(numeric, partners[how], how))
+        layouts = self._layouts(starts, lambda how: combine_graphs(numeric, partners[how], how, self.size))
+        release(numeric, categoric)
+        return layouts
 
     def outcome_map(self, embeddings: DataFrame, cells: int = MAP_CELLS) -> DataFrame:
         """Per embedding, target and cell of a grid over the embedding: its good, bad and unknown outcomes."""
@@ -190,7 +195,8 @@ class Study:
         return self.moments.project(*FEATURE_SETS[feature_set], spread=MAP_SPREAD)
 
     def _graph(self, feature_set: str) -> DataFrame:
-        return fuzzy_graph(self.numeric_neighbours() if feature_set == "numeric" else self.categoric_neighbours(), KEY)
+        lists = self.numeric_neighbours() if feature_set == "numeric" else self.categoric_neighbours()
+        return fuzzy_graph(lists, KEY, self.size)
 
     def _layouts(self, starts: dict[str, DataFrame], graph_of: Callable[[str], DataFrame]) -> DataFrame:
         def layout(name: str) -> DataFrame:

@@ -3,23 +3,29 @@
 Graphs are fuzzy sets of edges, as in UMAP (McInnes, Healy and Melville, 2018): tables of ``head``, ``tail`` and
 ``weight`` that list each edge in both directions. The forces are those of t-SNE, with the repulsion of all points
 worked out on a mesh (Linderman, Rachh, Hoskins, Steinerberger and Kluger, 2019).
+
+Edges outnumber points by far, so they are read in one direction only, travel in compressed blocks, and stay where they
+are while the points move.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import product
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.expressions import literal, named
-from stopwise.operators.arrays import matrix, numbers
+from stopwise.operators.arrays import matrix, numbers, owners, pack, places
+from stopwise.operators.edge_blocks import Grid, both_ways, compressed, decompressed, one_way, weights_per_edge
 from stopwise.operators.joins import union_all
 from stopwise.runtime.scratch import materialize, release
-from stopwise.runtime.session import task_count
 
 STEPS = 20
 MOMENTUM = 0.75
@@ -28,15 +34,18 @@ START_SPREAD = 2.0
 # Equal points start this far apart, or nothing could push them apart.
 JITTER = 0.02
 MESH_CELLS = 128
-EDGES_PER_TASK = 4_000_000
 # In an intersection, an edge that one graph lacks has this weight there, so that no point is left without any.
 ABSENT_WEIGHT = 0.02
 
 _CORNERS = tuple(product((0, 1), repeat=2))
+_ENDS = ("head", "tail")
+# A shard's points lie side by side in arrays, sorted by key. ``repeats`` counts the earlier points with the same key.
+_MOTION = ("x", "y", "move_x", "move_y")
+_SHARD = "shard INT, repeats ARRAY<BIGINT>, " + ", ".join(f"{name} ARRAY<DOUBLE>" for name in _MOTION)
 
 
-def fuzzy_graph(lists: DataFrame, key: str) -> DataFrame:
-    """The symmetric graph of neighbour lists.
+def fuzzy_graph(lists: DataFrame, key: str, points: int | None = None) -> DataFrame:
+    """The symmetric graph of neighbour lists. They are counted, unless their number is given as ``points``.
 
     Within a list, weights fall from 1 for the nearest to 1/e for the farthest. An edge that both its ends list gets
     the fuzzy union of their weights.
@@ -44,49 +53,63 @@ def fuzzy_graph(lists: DataFrame, key: str) -> DataFrame:
     ends = named(head=key, nearest="get(distances, 0)", farthest="try_element_at(distances, -1)")
     edges = lists.select(*ends, F.inline(F.arrays_zip("neighbours", "distances")).alias("tail", "distance"))
     weighed = edges.select("*", *named(weight="exp(-nvl(try_divide(distance - nearest, farthest - nearest), 0))"))
-    return _union(weighed.selectExpr("stack(2, head, tail, tail, head) AS (head, tail)", "weight"))
+    listed = one_way(weighed.selectExpr("stack(2, head, tail, tail, head) AS (head, tail)", "weight"))
+    return _union(listed, lists.count() if points is None else points)
 
 
-def combine_graphs(one: DataFrame, other: DataFrame, how: Literal["union", "intersection"]) -> DataFrame:
-    """The fuzzy union or intersection of two graphs."""
-    both = union_all([one, other])
+def combine_graphs(
+    one: DataFrame, other: DataFrame, how: Literal["union", "intersection"], points: int | None = None
+) -> DataFrame:
+    """The fuzzy union or intersection of two graphs. Their points are counted, unless that number is given."""
+    both = one_way(union_all([one, other]))
+    points = both.selectExpr("explode(array(head, tail))").distinct().count() if points is None else points
     if how == "union":
-        return _union(both)
-    in_both = f"max(weight) * if(count(*) > 1, min(weight), {ABSENT_WEIGHT})"
-    return both.groupBy("head", "tail").agg(*named(weight=in_both))
+        return _union(both, points)
+    in_both = f"weight_max * if(weight_count > 1, weight_min, {ABSENT_WEIGHT})"
+    return both_ways(weights_per_edge(both, points).select(*_ENDS, *named(weight=in_both)))
 
 
 def lay_out(graph: DataFrame, start: DataFrame, key: str, spread: float, steps: int = STEPS) -> DataFrame:
     """Move points from their ``x`` and ``y`` in ``start`` toward their neighbours and away from all other points.
 
-    Each step joins all edges to the positions of their ends and sums the pulls per point. Only the mesh, whose size is
-    fixed, passes through one machine. The result is centred, and scaled to the standard deviation ``spread``.
+    Each step sends the positions to the tiles that hold their edges, and gets back the sum of all pulls per point. Only
+    the mesh, whose size is fixed, passes through one machine. The result is centred, and scaled to the standard
+    deviation ``spread``.
     """
-    graph = materialize(graph, "graph")
-    edges, total_weight = graph.agg(*named(edges="count(*)", total="nvl(sum(weight), 0)")).first()
-    by_head = materialize(graph.repartition(task_count(graph.sparkSession, edges, EDGES_PER_TASK), "head"), "edges")
-    release(graph)
+    start = materialize(start.select(*named(head=key), "x", "y"), "start")
+    grid, kind = Grid.of(start.sparkSession, start.count()), dict(start.dtypes)["head"]
     shaken = {axis: f"{axis} + xxhash64('{axis}', head) / pow(2, 63) * {JITTER}" for axis in "xy"}
-    points = _rescaled(materialize(start.select(*named(head=key), "x", "y"), "start"), START_SPREAD)
-    points = points.select("head", *named(**shaken, move_x="0D", move_y="0D"))
-    for step in range(steps if edges else 0):
-        rate = literal(min(1.0, 2.5 * (1 - step / steps)))
-        forces = _with_push(points, total_weight).join(_pulls(by_head, points), "head", "left")
-        moves = {
-            f"move_{axis}": f"{MOMENTUM} * move_{axis} + nvl({rate} * (pull_{axis} + push_{axis}) / stiffness, 0)"
-            for axis in "xy"
-        }
-        moved = forces.select("head", "x", "y", *named(**moves))
-        moved = materialize(moved.select("head", *named(x="x + move_x", y="y + move_y"), *moves), "layout")
-        release(points)
-        points = moved
-    release(by_head)
-    return _rescaled(points, spread).withColumnRenamed("head", key)
-
-
-def _union(edges: DataFrame) -> DataFrame:
-    either = "sum(weight) - if(count(*) > 1, min(weight) * max(weight), 0)"
-    return edges.groupBy("head", "tail").agg(*named(weight=either))
+    points = _rescaled(start, START_SPREAD).select(*named(shard=grid.shard_of("head")), "head", *named(**shaken))
+    first = materialize(grid.by_shard(points).applyInArrow(_at_rest, f"{_SHARD}, keys ARRAY<{kind}>"), "layout")
+
+    # An edge pulls at both its ends, so one from a point to itself would count twice.
+    ends = {end: f"try_cast({end} AS {kind})" for end in _ENDS}
+    edges = one_way(graph).select(*named(**ends, weight="if(head <=> tail, weight / 2, weight)"))
+    with_keys = grid.edges_by_block(edges).cogroup(grid.shards_by_block(first.select("shard", "keys", "repeats")))
+    schema = "head_shard INT, tail_shard INT, total_weight DOUBLE, edges BINARY"
+    blocks = materialize(with_keys.applyInArrow(_indexed, schema), "edges")
+    total_weight = blocks.selectExpr("2 * sum(total_weight)").first()[0]
+    # A cached frame keeps its partitioning, so no join shuffles it again. A lost tile is rebuilt from the files.
+    tiles = grid.blocks_in_tiles(blocks.where("head_shard IS NOT NULL")).persist(StorageLevel.DISK_ONLY)
+
+    shards = first.drop("keys")
+    try:
+        for step in range(steps if tiles.count() else 0):
+            moved = materialize(_step(grid, tiles, shards, total_weight, min(1.0, 2.5 * (1 - step / steps))), "layout")
+            release(shards)
+            shards = moved
+    finally:
+        tiles.unpersist()
+    keys, last = (rows.repartitionById(grid.shards, "shard") for rows in (first.select("shard", "keys"), shards))
+    placed = last.join(keys.hint("shuffle_hash"), "shard").selectExpr("inline(arrays_zip(keys, x, y)) AS (head, x, y)")
+    placed = materialize(placed, "layout")
+    release(start, first, blocks, shards)
+    return _rescaled(placed, spread).withColumnRenamed("head", key)
+
+
+def _union(edges: DataFrame, points: int) -> DataFrame:
+    either = "weight_sum - if(weight_count > 1, weight_min * weight_max, 0)"
+    return both_ways(weights_per_edge(edges, points).select(*_ENDS, *named(weight=either)))
 
 
 def _rescaled(points: DataFrame, spread: float) -> DataFrame:
@@ -95,17 +118,94 @@ def _rescaled(points: DataFrame, spread: float) -> DataFrame:
     return points.select("head", *named(**{a: f"({a} - {literal(mean)}) * {factor}" for a, mean in zip("xy", means)}))
 
 
-def _pulls(edges: DataFrame, points: DataFrame) -> DataFrame:
-    """Per point, the force of its edges, and their ``stiffness``, by which a force is turned into a distance."""
-    tails = points.select(*named(tail="head", tail_x="x", tail_y="y"))
-    spring = named(spring="weight / (1 + (tail_x - x) * (tail_x - x) + (tail_y - y) * (tail_y - y))")
-    stretched = edges.join(tails, "tail").join(points.select("head", "x", "y"), "head").select("*", *spring)
-    pulls = {f"pull_{axis}": f"sum(spring * (tail_{axis} - {axis}))" for axis in "xy"}
-    return stretched.groupBy("head").agg(*named(**pulls, stiffness="sum(spring + weight / 1000)"))
+def _at_rest(points: pa.Table) -> pa.Table:
+    """The points of one shard as its row."""
+    points = points.sort_by([(name, "ascending") for name in ("head", "x", "y")])
+    keys = points["head"].combine_chunks()
+    repeats = np.arange(len(keys)) - numbers(pc.index_in(keys, keys))
+    row = _shard_row(points["shard"][:1], repeats, matrix(points, "xy").T, np.zeros((2, len(keys))))
+    return row.append_column("keys", pa.ListArray.from_arrays([0, len(keys)], keys))
+
+
+def _shard_row(shard: pa.ChunkedArray, repeats: np.ndarray, positions: np.ndarray, moves: np.ndarray) -> pa.Table:
+    arrays = zip(("repeats", *_MOTION), (repeats, *positions, *moves))
+    return pa.table({"shard": shard} | {name: pack(values[None]) for name, values in arrays})
 
 
-def _with_push(points: DataFrame, total_weight: float) -> DataFrame:
-    """Add the repulsion of all points: each is shared among the corners of its cell, and reads the field there."""
+def _indexed(pieces: pa.Table, shards: pa.Table) -> pa.Table:
+    """One block as a row, whose edges name places in their shards instead of keys.
+
+    Like a join, this drops an edge whose end is no point, and repeats one for all points that share a key.
+    """
+    schema = {"head_shard": pa.int32(), "tail_shard": pa.int32(), "total_weight": pa.float64(), "edges": pa.binary()}
+    if not pieces.num_rows or not shards.num_rows:
+        weights = [{"total_weight": pc.sum(decompressed([piece])["weight"]).as_py()} for piece in pieces["edges"]]
+        return pa.Table.from_pylist(weights, pa.schema(schema))
+    edges, shards = decompressed(pieces["edges"]), shards.sort_by("shard").take([0, shards.num_rows - 1])
+    found = {end: pc.index_in(edges[end], keys.values, skip_nulls=True) for end, keys in zip(_ENDS, shards["keys"])}
+    heads, tails, weights = map(numbers, pa.table(found | {"weight": edges["weight"]}).drop_null().columns)
+    row = {"total_weight": pc.sum(edges["weight"]).as_py()}
+    if len(weights):
+        head_copies, tail_copies = (np.bincount(_first_copies(repeats)) for repeats in shards["repeats"])
+        pairs = head_copies[heads] * tail_copies[tails]
+        edge = owners(pairs)
+        head_copy, tail_copy = np.divmod(places(pairs), tail_copies[tails[edge]])
+        ends = {"head": np.int32(heads[edge] + head_copy), "tail": np.int32(tails[edge] + tail_copy)}
+        row["head_shard"], row["tail_shard"] = shards["shard"].to_pylist()
+        row["edges"] = compressed(pa.table(ends | {"weight": weights[edge]}))
+    return pa.Table.from_pylist([row], pa.schema(schema))
+
+
+def _first_copies(repeats: pa.ListScalar) -> np.ndarray:
+    """For each point of a shard, the place of the first one with its key."""
+    return np.arange(len(repeats)) - numbers(repeats.values)
+
+
+def _step(grid: Grid, tiles: DataFrame, shards: DataFrame, total_weight: float, rate: float) -> DataFrame:
+    """The shards after one move. A point without edges stays where it is."""
+    field, cell = _mesh(shards.selectExpr("inline(arrays_zip(x, y))"))
+
+    def move(shard: pa.Table, pulls: pa.Table) -> pa.Table:
+        positions, moves = np.array([numbers(shard[name][0].values) for name in _MOTION]).reshape(2, 2, -1)
+        repeats = shard["repeats"][0]
+        sums, firsts = np.zeros((3, len(repeats))), _first_copies(repeats)
+        for part in pulls.sort_by("tile")["sums"]:
+            sums += numbers(part.values).reshape(sums.shape)
+        *pull, stiffness = (np.bincount(firsts, total)[firsts] for total in sums)
+        forces = rate * (np.array(pull) + _push(positions, field * total_weight, cell))
+        moves = MOMENTUM * moves + np.divide(forces, stiffness, out=np.zeros_like(forces), where=stiffness != 0)
+        return _shard_row(shard["shard"], numbers(repeats.values), positions + moves, moves)
+
+    ends = {f"{end}_{axis}": f"shards[{end}_shard].{axis}" for end in _ENDS for axis in "xy"}
+    pulls = (
+        tiles.join(grid.shards_in_tiles(shards.select("shard", "x", "y")).hint("shuffle_hash"), "tile")
+        .select("tile", "head_shard", "tail_shard", "edges", *named(**ends))
+        .mapInArrow(_pulls, "shard INT, tile INT, sums ARRAY<DOUBLE>")
+    )
+    return grid.by_shard(shards).cogroup(grid.by_shard(pulls)).applyInArrow(move, _SHARD)
+
+
+def _pulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per tile and point: the force of its edges along both axes, and the stiffness that turns it into a distance."""
+    sums = {}
+    for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+        edges = decompressed(block["edges"])
+        ends, weights = {end: numbers(edges[end]).astype(np.intp) for end in _ENDS}, numbers(edges["weight"])
+        at = {(end, axis): numbers(block[f"{end}_{axis}"][0].values) for end in _ENDS for axis in "xy"}
+        across, up = (at["tail", axis][ends["tail"]] - at["head", axis][ends["head"]] for axis in "xy")
+        springs = weights / (1 + across * across + up * up)
+        terms = (springs * across, springs * up, springs + weights / 1000)
+        for end, sign in zip(_ENDS, (1, -1)):
+            totals = np.array([np.bincount(ends[end], term, len(at[end, "x"])) for term in terms])
+            part = block[f"{end}_shard"][0].as_py(), block["tile"][0].as_py()
+            sums[part] = sums.get(part, 0) + totals * [[sign], [sign], [1]]
+    for (shard, tile), totals in sums.items():
+        row = {"shard": np.int32([shard]), "tile": np.int32([tile]), "sums": pack(totals.reshape(1, -1))}
+        yield pa.record_batch(row)
+
+
+def _mesh(points: DataFrame) -> tuple[np.ndarray, float]:
+    """The repulsion of all points at each node, and a cell's width. A point is shared among the corners of its cell."""
     cell = 2.01 * points.selectExpr("max(greatest(abs(x), abs(y)))").first()[0] / MESH_CELLS
     on_mesh = points.select("*", *named(**{f"at_{a}": f"{a} / {literal(cell)} + {MESH_CELLS // 2}" for a in "xy"}))
     on_mesh = on_mesh.select("*", *named(column="int(at_x)", row="int(at_y)"))
@@ -117,14 +217,18 @@ def _with_push(points: DataFrame, total_weight: float) -> DataFrame:
     masses = np.zeros((2 * MESH_CELLS + 2,) * 2)
     for nodes, mass in zip(corners, matrix(cells, list(sums)).T):
         masses[nodes] += mass
-    field = _field(masses, cell) * total_weight
-    at_corners, pushes = cells.select(["column", "row"]), {}
-    for axis, component in zip("xy", (field.real, field.imag)):
-        for corner, nodes in enumerate(corners):
-            at_corners = at_corners.append_column(f"field_{axis}{corner}", pa.array(component[nodes]))
-        pushes[f"push_{axis}"] = " + ".join(f"field_{axis}{corner} * {share}" for corner, share in enumerate(shares))
-    mesh = F.broadcast(points.sparkSession.createDataFrame(at_corners))
-    return on_mesh.join(mesh, ["column", "row"]).select(*points.columns, *named(**pushes))
+    return _field(masses, cell)[: MESH_CELLS + 1, : MESH_CELLS + 1].copy(), cell
+
+
+def _push(positions: np.ndarray, field: np.ndarray, cell: float) -> np.ndarray:
+    """The repulsion along both axes, which each point reads at the corners of its cell."""
+    at = positions / cell + MESH_CELLS // 2
+    (columns, rows), (across, above) = at.astype(int), at % 1
+    push = sum(
+        field[columns + right, rows + up] * np.abs(across - (1 - right)) * np.abs(above - (1 - up))
+        for right, up in _CORNERS
+    )
+    return np.array([push.real, push.imag])
 
 
 def _field(masses: np.ndarray, cell: float) -> np.ndarray:
