@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,9 @@ from stopwise.runtime.session import parallelism
 POINTS_PER_BLOCK = 4096
 POINTS_PER_BAND = 2_000_000
 LEAST_BANDS = 4
+# Up to this many edges per point, a graph is sparse and may have fewer bands.
+SPARSE_EDGES = 32
+LEAST_SPARSE_BANDS = 3
 # A task sorts this many edges into their blocks at a time.
 EDGES_PER_SORT = 1_000_000
 
@@ -32,6 +35,7 @@ _SUMMARIES = ("count", "sum", "min", "max")
 class Grid:
     """How a graph is cut."""
 
+    points: int
     shards: int
     bands: int
 
@@ -39,7 +43,13 @@ class Grid:
     def of(cls, spark: SparkSession, points: int) -> Grid:
         """The grid for a graph of about this many points."""
         bands = max(LEAST_BANDS, math.isqrt(parallelism(spark)) + 1, math.ceil(points / POINTS_PER_BAND))
-        return cls(bands * max(1, math.ceil(math.sqrt(points / POINTS_PER_BLOCK) / bands)), bands)
+        return cls(points, bands * max(1, math.ceil(math.sqrt(points / POINTS_PER_BLOCK) / bands)), bands)
+
+    def for_edges(self, edges: int) -> Grid:
+        """The same shards, in fewer bands if the graph is so sparse that copying its points is most of the work."""
+        if edges > SPARSE_EDGES * self.points:
+            return self
+        return replace(self, bands=max(LEAST_SPARSE_BANDS, math.ceil(self.points / POINTS_PER_BAND)))
 
     def shard_of(self, key: str) -> str:
         """SQL for the shard of a point."""

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopwise.functions.expressions import literal, named
 from stopwise.operators.arrays import matrix, numbers, owners, pack, places
@@ -39,6 +40,9 @@ ABSENT_WEIGHT = 0.02
 
 _CORNERS = tuple(product((0, 1), repeat=2))
 _ENDS = ("head", "tail")
+_BLOCK = pa.schema(
+    {"head_shard": "int32", "tail_shard": "int32", "size": "int64", "total_weight": "double", "edges": "binary"}
+)
 # A shard's points lie side by side in arrays, sorted by key. ``repeats`` counts the earlier points with the same key.
 _MOTION = ("x", "y", "move_x", "move_y")
 _SHARD = "shard INT, repeats ARRAY<BIGINT>, " + ", ".join(f"{name} ARRAY<DOUBLE>" for name in _MOTION)
@@ -86,11 +90,11 @@ def lay_out(graph: DataFrame, start: DataFrame, key: str, spread: float, steps:
     ends = {end: f"try_cast({end} AS {kind})" for end in _ENDS}
     edges = one_way(graph).select(*named(**ends, weight="if(head <=> tail, weight / 2, weight)"))
     with_keys = grid.edges_by_block(edges).cogroup(grid.shards_by_block(first.select("shard", "keys", "repeats")))
-    schema = "head_shard INT, tail_shard INT, total_weight DOUBLE, edges BINARY"
-    blocks = materialize(with_keys.applyInArrow(_indexed, schema), "edges")
-    total_weight = blocks.selectExpr("2 * sum(total_weight)").first()[0]
+    blocks = materialize(with_keys.applyInArrow(_indexed, from_arrow_schema(_BLOCK)), "edges")
+    size, total_weight = blocks.selectExpr("nvl(sum(size), 0)", "2 * sum(total_weight)").first()
+    grid = grid.for_edges(size)
     # A cached frame keeps its partitioning, so no join shuffles it again. A lost tile is rebuilt from the files.
-    tiles = grid.blocks_in_tiles(blocks.where("head_shard IS NOT NULL")).persist(StorageLevel.DISK_ONLY)
+    tiles = grid.blocks_in_tiles(blocks.where("size > 0")).persist(StorageLevel.DISK_ONLY)
 
     shards = first.drop("keys")
     try:
@@ -137,14 +141,13 @@ def _indexed(pieces: pa.Table, shards: pa.Table) -> pa.Table:
 
     Like a join, this drops an edge whose end is no point, and repeats one for all points that share a key.
     """
-    schema = {"head_shard": pa.int32(), "tail_shard": pa.int32(), "total_weight": pa.float64(), "edges": pa.binary()}
     if not pieces.num_rows or not shards.num_rows:
         weights = [{"total_weight": pc.sum(decompressed([piece])["weight"]).as_py()} for piece in pieces["edges"]]
-        return pa.Table.from_pylist(weights, pa.schema(schema))
+        return pa.Table.from_pylist(weights, _BLOCK)
     edges, shards = decompressed(pieces["edges"]), shards.sort_by("shard").take([0, shards.num_rows - 1])
     found = {end: pc.index_in(edges[end], keys.values, skip_nulls=True) for end, keys in zip(_ENDS, shards["keys"])}
     heads, tails, weights = map(numbers, pa.table(found | {"weight": edges["weight"]}).drop_null().columns)
-    row = {"total_weight": pc.sum(edges["weight"]).as_py()}
+    row = {"size": len(weights), "total_weight": pc.sum(edges["weight"]).as_py()}
     if len(weights):
         head_copies, tail_copies = (np.bincount(_first_copies(repeats)) for repeats in shards["repeats"])
         pairs = head_copies[heads] * tail_copies[tails]
@@ -153,7 +156,7 @@ def _indexed(pieces: pa.Table, shards: pa.Table) -> pa.Table:
         ends = {"head": np.int32(heads[edge] + head_copy), "tail": np.int32(tails[edge] + tail_copy)}
         row["head_shard"], row["tail_shard"] = shards["shard"].to_pylist()
         row["edges"] = compressed(pa.table(ends | {"weight": weights[edge]}))
-    return pa.Table.from_pylist([row], pa.schema(schema))
+    return pa.Table.from_pylist([row], _BLOCK)
 
 
 def _first_copies(repeats: pa.ListScalar) -> np.ndarray:

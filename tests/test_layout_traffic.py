@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -55,3 +56,10 @@ def ring(spark, count: int):
 def test_combining_graphs_shuffles_a_few_bytes_per_edge(spark, shuffled_bytes, how):
     one, other = (materialize(ring(spark, count), "graph") for count in (15, 150))
     assert 0 < shuffled_bytes(lambda: layout.combine_graphs(one, other, how)) < 8 * 165 * POINTS
+
+
+@pytest.mark.parametrize("count", [15, 150])
+def test_a_step_shuffles_points_but_no_edges(spark, shuffled_bytes, count):
+    graph, start = ring(spark, count), spark.range(POINTS).selectExpr("id", "sin(id) AS x", "cos(id * 0.7) AS y")
+    one, three = (shuffled_bytes(partial(layout.lay_out, graph, start, "id", 10, steps)) for steps in (1, 3))
+    assert 0 < (three - one) / 2 < 250 * POINTS
