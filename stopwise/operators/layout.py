@@ -44,8 +44,7 @@ _BLOCK = pa.schema(
     {"head_shard": "int32", "tail_shard": "int32", "size": "int64", "total_weight": "double", "edges": "binary"}
 )
 # A shard's points lie side by side in arrays, sorted by key. ``repeats`` counts the earlier points with the same key.
-_MOTION = ("x", "y", "move_x", "move_y")
-_SHARD = "shard INT, repeats ARRAY<BIGINT>, " + ", ".join(f"{name} ARRAY<DOUBLE>" for name in _MOTION)
+_SHARD = "shard INT, repeats ARRAY<BIGINT>, x ARRAY<DOUBLE>, y ARRAY<DOUBLE>"
 
 
 def fuzzy_graph(lists: DataFrame, key: str, points: int | None = None) -> DataFrame:
@@ -96,18 +95,19 @@ def lay_out(graph: DataFrame, start: DataFrame, key: str, spread: float, steps:
     # A cached frame keeps its partitioning, so no join shuffles it again. A lost tile is rebuilt from the files.
     tiles = grid.blocks_in_tiles(blocks.where("size > 0")).persist(StorageLevel.DISK_ONLY)
 
-    shards = first.drop("keys")
+    earlier = shards = first.drop("keys")
     try:
         for step in range(steps if tiles.count() else 0):
-            moved = materialize(_step(grid, tiles, shards, total_weight, min(1.0, 2.5 * (1 - step / steps))), "layout")
-            release(shards)
-            shards = moved
+            rate = min(1.0, 2.5 * (1 - step / steps))
+            moved = materialize(_step(grid, tiles, earlier, shards, total_weight, rate), "layout")
+            release(earlier)
+            earlier, shards = shards, moved
     finally:
         tiles.unpersist()
     keys, last = (rows.repartitionById(grid.shards, "shard") for rows in (first.select("shard", "keys"), shards))
     placed = last.join(keys.hint("shuffle_hash"), "shard").selectExpr("inline(arrays_zip(keys, x, y)) AS (head, x, y)")
     placed = materialize(placed, "layout")
-    release(start, first, blocks, shards)
+    release(start, first, blocks, earlier, shards)
     return _rescaled(placed, spread).withColumnRenamed("head", key)
 
 
@@ -127,12 +127,12 @@ def _at_rest(points: pa.Table) -> pa.Table:
     points = points.sort_by([(name, "ascending") for name in ("head", "x", "y")])
     keys = points["head"].combine_chunks()
     repeats = np.arange(len(keys)) - numbers(pc.index_in(keys, keys))
-    row = _shard_row(points["shard"][:1], repeats, matrix(points, "xy").T, np.zeros((2, len(keys))))
+    row = _shard_row(points["shard"][:1], repeats, matrix(points, "xy").T)
     return row.append_column("keys", pa.ListArray.from_arrays([0, len(keys)], keys))
 
 
-def _shard_row(shard: pa.ChunkedArray, repeats: np.ndarray, positions: np.ndarray, moves: np.ndarray) -> pa.Table:
-    arrays = zip(("repeats", *_MOTION), (repeats, *positions, *moves))
+def _shard_row(shard: pa.ChunkedArray, repeats: np.ndarray, positions: np.ndarray) -> pa.Table:
+    arrays = zip(("repeats", "x", "y"), (repeats, *positions))
     return pa.table({"shard": shard} | {name: pack(values[None]) for name, values in arrays})
 
 
@@ -164,20 +164,24 @@ def _first_copies(repeats: pa.ListScalar) -> np.ndarray:
     return np.arange(len(repeats)) - numbers(repeats.values)
 
 
-def _step(grid: Grid, tiles: DataFrame, shards: DataFrame, total_weight: float, rate: float) -> DataFrame:
-    """The shards after one move. A point without edges stays where it is."""
+def _step(
+    grid: Grid, tiles: DataFrame, earlier: DataFrame, shards: DataFrame, total_weight: float, rate: float
+) -> DataFrame:
+    """The shards after a move that has the momentum of their last, from ``earlier``. A point without edges stays."""
     field, cell = _mesh(shards.selectExpr("inline(arrays_zip(x, y))"))
 
     def move(shard: pa.Table, pulls: pa.Table) -> pa.Table:
-        positions, moves = np.array([numbers(shard[name][0].values) for name in _MOTION]).reshape(2, 2, -1)
+        shard = shard.sort_by("age")
+        positions, before = (np.array([numbers(shard[axis][age].values) for axis in "xy"]) for age in (0, 1))
         repeats = shard["repeats"][0]
         sums, firsts = np.zeros((3, len(repeats))), _first_copies(repeats)
         for part in pulls.sort_by("tile")["sums"]:
             sums += numbers(part.values).reshape(sums.shape)
         *pull, stiffness = (np.bincount(firsts, total)[firsts] for total in sums)
         forces = rate * (np.array(pull) + _push(positions, field * total_weight, cell))
-        moves = MOMENTUM * moves + np.divide(forces, stiffness, out=np.zeros_like(forces), where=stiffness != 0)
-        return _shard_row(shard["shard"], numbers(repeats.values), positions + moves, moves)
+        moves = np.divide(forces, stiffness, out=np.zeros_like(forces), where=stiffness != 0)
+        moves += MOMENTUM * (positions - before)
+        return _shard_row(shard["shard"][:1], numbers(repeats.values), positions + moves)
 
     ends = {f"{end}_{axis}": f"shards[{end}_shard].{axis}" for end in _ENDS for axis in "xy"}
     pulls = (
@@ -185,7 +189,8 @@ def _step(grid: Grid, tiles: DataFrame, shards: DataFrame, total_weight: float,
         .select("tile", "head_shard", "tail_shard", "edges", *named(**ends))
         .mapInArrow(_pulls, "shard INT, tile INT, sums ARRAY<DOUBLE>")
     )
-    return grid.by_shard(shards).cogroup(grid.by_shard(pulls)).applyInArrow(move, _SHARD)
+    both = union_all(rows.select("*", *named(age=str(age))) for age, rows in enumerate((shards, earlier)))
+    return grid.by_shard(both).cogroup(grid.by_shard(pulls)).applyInArrow(move, _SHARD)
 
 
 def _pulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,3 +63,7 @@ def test_a_step_shuffles_points_but_no_edges(spark, shuffled_bytes, count):
     graph, start = ring(spark, count), spark.range(POINTS).selectExpr("id", "sin(id) AS x", "cos(id * 0.7) AS y")
     one, three = (shuffled_bytes(partial(layout.lay_out, graph, start, "id", 10, steps)) for steps in (1, 3))
     assert 0 < (three - one) / 2 < 250 * POINTS
+
+
+def test_making_lists_symmetric_shuffles_a_few_bytes_per_edge(spark, shuffled_bytes):
+    assert 0 < shuffled_bytes(lambda: ring(spark, 150)) < 8 * 150 * POINTS
