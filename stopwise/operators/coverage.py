@@ -8,15 +8,26 @@ from pyspark.sql import DataFrame
 
 from stopwise.functions.expressions import named
 from stopwise.operators.joins import union_all
+from stopwise.runtime.scratch import materialize
+
+BUSY_KEY_ROWS = 4096
 
 
 def with_interval_counts(
-    points: DataFrame, intervals: DataFrame, on: Sequence[str], at: str, start: str, end: str, name: str
+    points: DataFrame,
+    intervals: DataFrame,
+    on: Sequence[str],
+    at: str,
+    start: str,
+    end: str,
+    name: str,
+    busy_key_rows: int = BUSY_KEY_ROWS,
 ) -> DataFrame:
     """The points that have a time, with the number of intervals of the same key that hold it, ends included.
 
-    Null keys match each other. The count is a running sum of starts and ends. It restarts each day from the balance of
-    the days before, so a busy key is spread over as many groups as it has days.
+    Null keys match each other. The count is a running sum of starts and ends. For a key with more than
+    ``busy_key_rows`` points and intervals, it restarts each day from the balance of the days before, so that the key is
+    spread over as many groups as it has days. Other keys need no balances, which would be as many as their rows.
     """
     key = ", ".join(on)
     # At one instant, starts come before points, and points before ends.
@@ -27,9 +38,16 @@ def with_interval_counts(
         .agg(*named(_change="-_turn * count(*)"))
     )
     timeline = union_all([points.where(f"{at} IS NOT NULL").select("*", *named(_turn="0", _change="0L")), changes])
-    timeline = timeline.select("*", *named(_day=f"date({at})"))
+    sizes = union_all(rows.select(*on) for rows in (points, intervals)).groupBy(*on).agg(*named(_rows="count(*)"))
+    busy = sizes.where(f"_rows > {busy_key_rows}").select(*named(_key=f"struct({key})", _is_busy="true"))
+    timeline = (
+        timeline.select("*", *named(_key=f"struct({key})"))
+        .join(materialize(busy, "busy-keys"), "_key", "left")
+        .select("*", *named(_day=f"if(_is_busy, date({at}), NULL)"))
+    )
     balances = (
-        timeline.groupBy(*on, "_day")
+        timeline.where("_is_busy")
+        .groupBy(*on, "_day")
         .agg(*named(_net="sum(_change)"))
         .select(*on, "_day", *named(_change=f"sum(_net) OVER (PARTITION BY {key} ORDER BY _day) - _net"))
     )

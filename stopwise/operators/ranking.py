@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from stopwise.functions.expressions import named
+from stopwise.functions.expressions import named, quoted
 from stopwise.runtime.scratch import pin_partitions
 
+QUANTILE_SAMPLE_SHARE = 0.02
+
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
@@ -34,6 +38,23 @@ def sorted_in_ranges(frame: DataFrame, order: Sequence[str], ranges: int | None
     return spread.drop("_origin").sortWithinPartitions(*order)
 
 
+def sorted_in_quantiles(frame: DataFrame, order: Sequence[str], like: DataFrame, ranges: int) -> DataFrame:
+    """Like ``sorted_in_ranges``, which computes the whole frame a second time only to place its cuts.
+
+    Here the cuts are quantiles of the first column, a number, in ``like``, which has about the same values and is cheap
+    to read. They only choose where rows go. If one value fills a range, the cuts are left to ``sorted_in_ranges``.
+    """
+    lead = named(_lead=f"nvl(double({quoted(order[0])}), double('-inf'))")
+    shares = [part / ranges for part in range(1, ranges)]
+    cuts = like.select(*lead).sample(QUANTILE_SAMPLE_SHARE, seed=0).approxQuantile("_lead", shares, 0.05 / ranges)
+    splits = [-math.inf, *cuts, math.inf]
+    if not cuts or len(set(splits)) < len(splits):
+        return sorted_in_ranges(frame, order, ranges)
+    placed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_range").transform(frame.select("*", *lead))
+    spread = placed.drop("_lead").repartitionById(ranges, placed["_range"].cast("int"))
+    return spread.drop("_range").sortWithinPartitions(*order)
+
+
 def with_row_numbers(frame: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number all rows without gaps by the ``order`` columns, nulls first. The result is sorted by that number.
 

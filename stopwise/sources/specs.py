@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from stopwise.errors import ConstraintError, SchemaError
 from stopwise.functions.expressions import literal, named, quoted
-from stopwise.operators.ranking import sorted_in_ranges
+from stopwise.operators.ranking import sorted_in_quantiles, sorted_in_ranges
 from stopwise.runtime.session import BYTES_PER_TASK, input_bytes, task_count
 
 BIGINT = T.LongType()
@@ -26,6 +26,10 @@ DOUBLE = T.DoubleType()
 STRING = T.StringType()
 SECONDS_OF_DAY = T.IntegerType()
 
+# Rows from files smaller than this in all are read twice sooner than a job of their own finds their quantiles.
+QUANTILE_BYTES = 16 << 20
+FILE_BYTES_PER_RANGE = 32 << 20
+
 _IS_MISSING = "is required but null"
 
 
@@ -58,14 +62,20 @@ class Layout:
         """The columns that exist only as folder names."""
         return [self.day_partition[0]] if self.day_partition else []
 
-    def arrange(self, frame: DataFrame, key: Iterable[str]) -> DataFrame:
-        """Shuffle rows into this layout. Ranges end in the table's key, so a hot day or cluster is split as well."""
+    def arrange(self, frame: DataFrame, key: Iterable[str], like: DataFrame | None = None) -> DataFrame:
+        """Shuffle rows into this layout. Ranges end in the table's key, so a hot day or cluster is split as well.
+
+        ``like`` is a scan of about the same rows. With it, a large frame is computed only once.
+        """
         if self.day_partition:
             day, moment = self.day_partition
             tasks = task_count(frame.sparkSession, input_bytes(frame), BYTES_PER_TASK)
             dated = frame.select("*", *named(**{day: f"date({quoted(moment)})"}))
             return sorted_in_ranges(dated, [day, *key], tasks)
         order = [*self.cluster_by, *key]
+        is_numbered = like is not None and order and frame.schema[order[0]].dataType == BIGINT
+        if is_numbered and (size := input_bytes(like)) >= QUANTILE_BYTES:
+            return sorted_in_quantiles(frame, order, like, task_count(frame.sparkSession, size, FILE_BYTES_PER_RANGE))
         return sorted_in_ranges(frame, order) if order else frame
 
 

@@ -93,11 +93,11 @@ class Table:
         state = self._current()
         return self._scan(state, state.files_of(batch)).drop(*self._layout.partition_columns)
 
-    def overwrite(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
-        """Replace the table's rows, schema and notes."""
+    def overwrite(self, rows: DataFrame, notes: Mapping[str, object] | None = None, is_scan: bool = False) -> None:
+        """Replace the table's rows, schema and notes. ``is_scan`` says that one column of the rows is cheap to read."""
         rows = self.spec.conform(rows) if self.spec else rows
         number = self.latest().number + 1
-        self.publish(Version(number, rows.schema.jsonValue(), self._write(rows)), notes)
+        self.publish(Version(number, rows.schema.jsonValue(), self._write(rows, like=rows if is_scan else None)), notes)
 
     def create_if_missing(self, schema: StructType | None = None) -> None:
         """Make the table exist, empty, with the given or the declared schema."""
@@ -127,14 +127,14 @@ class Table:
         state, key = self._current(), list(key)
         offered = rows = self._matching(state, rows)
         touched, inserted, updated = self._locate(state, rows.select(*key))
-        replaced = rows.limit(0)
+        replaced, like = rows.limit(0), None
         if touched:
             stored = self._scan(state, touched).drop(*self._layout.partition_columns)
             # Stored rows meet only the new keys, not the new rows, so most merges needn't shuffle them.
             kept, replaced = (stored.join(rows.select(*key), key, how) for how in ("left_anti", "left_semi"))
-            once_per_copy = with_details(rows, stored.select(*key), key)
+            once_per_copy, like = with_details(rows, stored.select(*key), key), stored.unionByName(rows)
             rows = kept.unionByName(once_per_copy).selectExpr(*map(quoted, stored.columns))
-        version = self._rewrite(state, touched, rows if inserted or updated else None)
+        version = self._rewrite(state, touched, rows if inserted or updated else None, like=like)
         return Merge(version, inserted, updated, offered, replaced)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
@@ -199,15 +199,22 @@ class Table:
             raise ConstraintError(f"several rows for {self._folder.path} have the same {', '.join(key)}")
         return [_data_file(uri) for uri in found.files], found.inserted, found.updated
 
-    def _rewrite(self, state: Version, dropped: Iterable[str], rows: DataFrame | None, batch: str = "") -> Version:
+    def _rewrite(
+        self,
+        state: Version,
+        dropped: Iterable[str],
+        rows: DataFrame | None,
+        batch: str = "",
+        like: DataFrame | None = None,
+    ) -> Version:
         dropped = set(dropped)
         kept = {name: written_by for name, written_by in state.files.items() if name not in dropped}
-        added = {} if rows is None else self._write(rows, batch)
+        added = {} if rows is None else self._write(rows, batch, like)
         return Version(state.number + 1, state.schema, kept | added, state.notes)
 
-    def _write(self, rows: DataFrame, batch: str = "") -> dict[str, str]:
+    def _write(self, rows: DataFrame, batch: str = "", like: DataFrame | None = None) -> dict[str, str]:
         """Write rows to a new folder and list its files. The first null in a required column ends the write."""
-        rows = self._layout.arrange(rows, self.spec.key if self.spec else ())
+        rows = self._layout.arrange(rows, self.spec.key if self.spec else (), like)
         rows = self.spec.guarded(rows) if self.spec else rows
         folder = f"{self._data}/write=w{uuid.uuid4().hex}"
         with reporting_missing_values():

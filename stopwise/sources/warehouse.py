@@ -82,5 +82,5 @@ class Warehouse:
 
     def copy_from(self, sources: Sources, names: Iterable[str]) -> Warehouse:
         """Store tables in their declared layouts, with every value exactly as given."""
-        list(concurrently(self.spark, lambda name: self.table(name).overwrite(sources[name]), names))
+        list(concurrently(self.spark, lambda name: self.table(name).overwrite(sources[name], is_scan=True), names))
         return self

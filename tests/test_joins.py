@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 
 from stopwise.models.passengers import counts_per_stop
+from stopwise.operators.coverage import with_interval_counts
 from stopwise.operators.joins import interval_join, lookup, with_details
 from stopwise.parameters import DEFAULT_PARAMETERS
 from stopwise.runtime.session import small_frame, temporary_settings
@@ -98,3 +99,23 @@ def test_passengers_of_a_route_with_many_services_and_bookings_are_counted_witho
 
     wanted = [(service, 7, 1000 * min(service % 100 + 1, 50), None, None) for service in range(1, size)]
     assert rows(counts) == [(0, 7, 1001, 2, 1.0), *wanted]
+
+
+def test_interval_counts_are_exact_for_quiet_and_busy_keys(spark):
+    draw = random.Random(3)
+
+    def moment():
+        return at("2023-01-01") + timedelta(hours=12 * draw.randrange(20))
+
+    lines = [None] * 30 + [1] * 30 + [2] * 8 + [3]
+    points = [(number, line, moment()) for number, line in enumerate([*lines, 4])]
+    spans = [(line, moment(), moment()) for line in lines]
+    frames = (
+        small_frame(spark, points, "point INT, line INT, time TIMESTAMP_NTZ"),
+        small_frame(spark, spans, "line INT, opens TIMESTAMP_NTZ, closes TIMESTAMP_NTZ"),
+    )
+
+    counted = with_interval_counts(*frames, ["line"], "time", "opens", "closes", "spans", busy_key_rows=20)
+
+    wanted = [sum(line == own and opens <= time <= closes for own, opens, closes in spans) for _, line, time in points]
+    assert rows(counted, "point", "spans") == list(enumerate(wanted))

@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 
 from stopwise.errors import ConfigurationError, ConstraintError, SchemaError, TableError
+from stopwise.operators.ranking import sorted_in_quantiles
 from stopwise.plans.initial_load import create_tables, holiday_calendar, load_seeds
 from stopwise.runtime.scratch import LOCAL_FOLDER_VARIABLE, materialize, release, shared_folder
 from stopwise.runtime.session import temporary_settings
@@ -63,6 +64,29 @@ def test_stop_events_are_stored_in_order_of_service(spark, warehouse):
     assert len(stored) == 31 and stored == sorted(stored)
 
 
+def test_large_copies_and_merges_are_sorted_without_computing_their_rows_twice(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("stopwise.sources.specs.QUANTILE_BYTES", 0)
+    monkeypatch.setattr("stopwise.sources.specs.task_count", lambda *_: 4)
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", lambda *_: pytest.fail("whole rows were sampled"))
+    wanted = {id_: id_ * 7 % 1000 or None for id_ in range(5000)}
+    records = [{"id": id_, "service_id": service_id} for id_, service_id in wanted.items()]
+    events = warehouse.copy_from(sources(spark, ontime=records), ["ontime"]).table("ontime")
+
+    changes = {id_: id_ % 900 + 1 for id_ in range(0, 5500, 50)}
+    events.merge(table(spark, "ontime", [{"id": id_, "service_id": new} for id_, new in changes.items()]), ["id"])
+
+    assert rows(events.read(), "id", "service_id") == sorted((wanted | changes).items())
+    files = [spark.read.parquet(f"{warehouse.root}/ontime/data/{name}") for name in sorted(events.latest().files)]
+    stored = [row.service_id or 0 for file in files for row in file.select("service_id").collect()]
+    assert len(files) == 4 and stored == sorted(stored)
+
+
+def test_quantile_ranges_still_split_a_hot_value(spark):
+    frame = spark.range(5000).selectExpr("id", "if(id % 10 = 0, id, 7) AS service_id")
+    ranges = sorted_in_quantiles(frame, ["service_id", "id"], frame, 4).selectExpr("spark_partition_id() AS part")
+    assert max(count for _, count in rows(ranges.groupBy("part").count())) < 2000
+
+
 def test_a_repeated_batch_replaces_itself_and_may_add_columns(spark, warehouse):
     log = warehouse.table("log")
     log.append(spark.range(1), "monday")
